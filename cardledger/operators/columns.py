@@ -1,0 +1,33 @@
+"""Checking and shaping rows against a declared schema."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+
+class SchemaMismatch(ValueError):
+    """Rows lack a declared column or hold it in another type."""
+
+
+def named(name: str) -> Column:
+    """The column with exactly this name, even if the name holds a dot."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
+def check_columns(rows: DataFrame, schema: StructType, table: str) -> None:
+    """Raise `SchemaMismatch`, naming every problem, unless the rows have all of a schema's columns."""
+    found = dict(rows.dtypes)
+    problems = [
+        f"{field.name} should be {field.dataType.simpleString()} but is {found.get(field.name, 'missing')}"
+        for field in schema
+        if found.get(field.name) != field.dataType.simpleString()
+    ]
+    if problems:
+        raise SchemaMismatch(f"{table}: {'; '.join(problems)}")
+
+
+def with_schema(rows: DataFrame, schema: StructType) -> DataFrame:
+    """Return exactly a schema's columns, in its order and types. Columns that the rows lack are null."""
+    present = set(rows.columns)
+    values = (named(name) if name in present else F.lit(None) for name in schema.names)
+    return rows.select([value.cast(field.dataType).alias(field.name) for value, field in zip(values, schema)])

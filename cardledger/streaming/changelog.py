@@ -1,0 +1,49 @@
+"""Keyed tables that a stream can change without rewriting them for every batch."""
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from cardledger.operators.latest import latest_row
+from cardledger.sinks.tables import StoredTable
+from cardledger.sinks.versions import VERSION_COLUMN
+
+# Reduces the rows of several versions, which carry their version number, to the table's rows.
+Merge = Callable[[DataFrame], DataFrame]
+
+MAX_VERSIONS = 50
+
+
+def last_written(keys: Sequence[str]) -> Merge:
+    """Merge by upsert: a key's row from the newest version stands."""
+    return lambda rows: latest_row(rows, keys, [VERSION_COLUMN])
+
+
+def added_up(keys: Sequence[str], counts: Sequence[str]) -> Merge:
+    """Merge by addition: each version holds what its batch added to the counts."""
+    return lambda rows: rows.groupBy(*keys).agg(*(F.sum(count).alias(count) for count in counts))
+
+
+class Changelog:
+    """A stored table to which each batch appends only its changes, at most one row per key.
+
+    Readers merge the versions. Once there are `MAX_VERSIONS` of them, they are folded into one.
+    """
+
+    def __init__(self, table: StoredTable, merge: Merge) -> None:
+        self._table = table
+        self._merge = merge
+
+    def add(self, changes: DataFrame, batch_id: int) -> DataFrame:
+        """Append a batch's changes unless they are stored already, and return them as stored."""
+        # Folding comes before appending, so that the batch which a restart repeats is still recognised.
+        if len(self._table.versions.live()) >= MAX_VERSIONS and not self._table.has_batch(batch_id):
+            self._table.replace(self.read())
+        return self._table.append(changes, batch_id)
+
+    def read(self) -> DataFrame:
+        """Return the table's current rows."""
+        versions = self._table.versions.live()
+        rows = self._table.read_versions(versions)
+        return (self._merge(rows) if len(versions) > 1 else rows).select(self._table.schema.names)
