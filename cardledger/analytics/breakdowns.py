@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from cardledger.functions.dates import month_boundaries, unit_start
 from cardledger.functions.money import MONEY, money_sum, percent
+from cardledger.functions.nulls import present
 from cardledger.functions.periods import period_year
 from cardledger.operators.joins import lookup
 from cardledger.plans.cards import card_totals, is_unused, order_id
@@ -52,7 +53,7 @@ def top_clients(cards: DataFrame, client_dim: DataFrame, top: int = 10) -> DataF
     """The clients with the most breakage per month and currency, with their share of all positive breakage."""
     breakage = F.col("breakage")
     sums = cards.groupBy("month_year", "client_id").agg(money_sum(breakage).alias("breakage"))
-    clients = with_currency(sums, client_dim).where(F.col("currency").isNotNull())
+    clients = with_currency(sums, client_dim).where(present("currency"))
     # The totals are a separate aggregate, so that each task can cut to its own top before the shuffle.
     markets = clients.groupBy(*MARKET).agg(money_sum(F.when(breakage > 0, breakage)).alias("market_breakage"))
     rank = F.row_number().over(Window.partitionBy(*MARKET).orderBy(breakage.desc(), "client_id"))
@@ -112,7 +113,7 @@ def regional_totals(cards: DataFrame, feed_detail: DataFrame, client_dim: DataFr
 
 def breakage_quantiles(cards: DataFrame, client_dim: DataFrame) -> DataFrame:
     """Estimated quantiles of the balance left per card, by month and currency. Each is a real balance."""
-    known = with_currency(cards.where(F.col("breakage").isNotNull()), client_dim, "row_id")
+    known = with_currency(cards.where(present("breakage")), client_dim, "row_id")
     estimates = F.percentile_approx("breakage", list(QUANTILES.values()), QUANTILE_ACCURACY)
     return known.groupBy(*MARKET).agg(
         F.count("*").alias("card_count"), *(estimates[place].alias(name) for place, name in enumerate(QUANTILES))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardledger.functions.money import MONEY
+from cardledger.functions.nulls import present
 from cardledger.functions.periods import period_start, sweep_date
 from cardledger.operators.joins import lookup
 from cardledger.plans.cards import PHYSICAL_CARD, PLACEHOLDER_PROXY, is_identified
@@ -37,16 +38,16 @@ def sweep_balances(cards: DataFrame, feed_detail: DataFrame) -> DataFrame:
     its program if the row has none. `status` is 'unknown', 'unfunded', 'unused', 'spent' or 'partly_spent'.
     """
     columns = ["row_id", *PROGRAM, "month_year", *PHYSICAL_CARD, "value_load", "breakage"]
-    records = feed_detail.where(F.col("proxy_number") != PLACEHOLDER_PROXY).dropna(subset=PROGRAM)
+    records = feed_detail.where(F.col("proxy_number") != PLACEHOLDER_PROXY).where(present(*PROGRAM))
     accounts = latest_profiles(records, [*PROGRAM, "currency"]).select(
         "proxy_number", F.struct(*PROGRAM).alias("account"), "currency"
     )
     swept = lookup(physical_cards(cards.select(columns)), accounts, ["proxy_number"], row_id="row_id")
 
-    lacks_program = F.col("client_id").isNull() | F.col("subprogram_id").isNull()
+    lacks_program = ~present(*PROGRAM)
     program = F.coalesce(F.when(lacks_program, F.col("account")), F.struct(*PROGRAM))
     load, reported = F.col("value_load"), F.col("breakage")
-    balance = F.when(load.isNotNull() & reported.isNotNull(), F.greatest(F.least(reported, load), F.lit(0)))
+    balance = F.when(present(load, reported), F.greatest(F.least(reported, load), F.lit(0)))
     status = (
         F.when(balance.isNull(), "unknown")
         .when(load <= 0, "unfunded")

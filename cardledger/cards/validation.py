@@ -2,9 +2,10 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardledger.functions.nulls import present
 from cardledger.functions.periods import month_year_of
 from cardledger.functions.text import true_labels
 from cardledger.operators.joins import lookup
@@ -32,10 +33,10 @@ def with_problems(cards: DataFrame) -> DataFrame:
     # Few cards are loaded twice. Once stored they are seen to be few, and the wide rows need no shuffle.
     marked = lookup(cards, materialize(reloaded, "reloaded-cards"), PHYSICAL_CARD, row_id="row_id")
     problems = {
-        "missing_id": _any_null("client_id", "subprogram_id", "proxy_number"),
-        "missing_amount": _any_null("value_load", "breakage"),
+        "missing_id": ~present("client_id", "subprogram_id", "proxy_number"),
+        "missing_amount": ~present("value_load", "breakage"),
         "bad_amount": (F.col("breakage") < 0) | (F.col("breakage") > F.col("value_load")),
-        "missing_date": _any_null("create_date", "expiration_date"),
+        "missing_date": ~present("create_date", "expiration_date"),
         "bad_dates": F.col("create_date") > F.col("expiration_date"),
         "wrong_month": month_year_of(F.col("expiration_date")) != F.col("month_year"),
         "repeat": F.col("row_id") > F.col("first_row_id"),
@@ -49,7 +50,3 @@ def validate_cards(cards: DataFrame, path: str) -> Validation:
     checked = with_problems(cards).withColumn("area", F.when(F.col("problems") == "", "valid").otherwise("quarantine"))
     stored = StoredTable(cards.sparkSession, path, checked.schema, ["area"]).replace(checked)
     return Validation(stored.where(area == "valid").drop("area"), stored.where(area == "quarantine").drop("area"))
-
-
-def _any_null(*columns: str) -> Column:
-    return F.greatest(*(F.col(column).isNull() for column in columns))

@@ -9,6 +9,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardledger.functions.nulls import present
 from cardledger.operators.joins import lookup, not_in
 from cardledger.operators.latest import latest_row
 from cardledger.operators.versioning import bounded_version_history
@@ -25,7 +26,7 @@ def imported_programs(
     A missing date leaves that end of the span open. Records without a client are ignored.
     """
     imports = daily_imports(feed_header)
-    records = feed_detail.where(F.col("client_id").isNotNull())
+    records = feed_detail.where(present("client_id"))
     if first_date:
         imports = imports.where(F.col("work_date") >= first_date)
     if last_date:
@@ -61,7 +62,7 @@ def synced_dimension(client_dim: DataFrame, imported: DataFrame) -> DataFrame:
 
 def name_history(feed_header: DataFrame, feed_detail: DataFrame) -> DataFrame:
     """Every name that the daily job has given each client, with the dates between which it held."""
-    imported = feed_detail.dropna(subset="client_id").join(daily_imports(feed_header), "header_id")
+    imported = feed_detail.where(present("client_id")).join(daily_imports(feed_header), "header_id")
     daily_names = imported.groupBy("client_id", "work_date").agg(F.max("client_name").alias("client_name"))
     versions = bounded_version_history(daily_names, ["client_id"], "work_date", ["client_name"])
     return versions.select("client_id", "version_no", "client_name", "valid_from", "valid_to")

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardledger.functions.money import or_zero
+from cardledger.functions.nulls import present
 from cardledger.plans.feed import dated_imports
 
 # HyperLogLog sketches of 2^14 registers have a standard error of 0.8%, and are near exact for small sets.
@@ -18,7 +19,7 @@ SKETCH_GROUPS = 256
 def cards_per_client(feed_detail: DataFrame) -> DataFrame:
     """Per client, its exact `feed_rows` and `approx_cards`, an estimate of its distinct cards."""
     return (
-        feed_detail.dropna(subset="client_id")
+        feed_detail.where(present("client_id"))
         .groupBy("client_id")
         .agg(F.count("*").alias("feed_rows"), F.hll_sketch_estimate(_card_sketch()).alias("approx_cards"))
     )
@@ -58,7 +59,8 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], min_share: float, t
     groups = rows.withColumn("_group", F.spark_partition_id() % SKETCH_GROUPS).groupBy("_group")
     values = groups.agg(sketches.alias("sketches")).select(F.inline("sketches")).select("key_name", F.inline("top"))
     estimates = values.groupBy("key_name", F.col("item").alias("key_value")).agg(F.sum("count").alias("approx_rows"))
-    return estimates.dropna().where(F.col("approx_rows") >= rows.agg(F.count("*") * min_share).scalar())
+    threshold = rows.agg(F.count("*") * min_share).scalar()
+    return estimates.where(present("key_value") & (F.col("approx_rows") >= threshold))
 
 
 def _card_sketch() -> Column:

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cardledger.functions.nulls import present
 from cardledger.plans.feed import with_work_date
 from cardledger.sinks.tables import StoredTable
-from cardledger.sources.schemas import SCHEMAS
+from cardledger.sources.schemas import PROGRAM, SCHEMAS
 
 LOADED = "loaded"
 QUARANTINE = "quarantine"
@@ -27,7 +28,7 @@ def classified_records(feed_detail: DataFrame, feed_header: DataFrame) -> DataFr
     records = feed_detail.groupBy("detail_id").agg(*copied, F.count("*").alias("copies"))
     outcome = (
         F.when(F.col("work_date").isNull(), "no_date")
-        .when(F.col("client_id").isNull() | F.col("subprogram_id").isNull(), "no_program")
+        .when(~present(*PROGRAM), "no_program")
         .when(F.col("proxy_number").isNull(), "no_proxy")
         .otherwise(LOADED)
     )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cardledger.functions.nulls import present
 from cardledger.operators.joins import lookup
 from cardledger.operators.latest import as_of
 from cardledger.operators.versioning import version_history
@@ -48,7 +49,7 @@ def merge_into_snapshot(spark: SparkSession, path: str, records: DataFrame) -> D
 
 def profile_versions(feed_detail: DataFrame) -> DataFrame:
     """Every version of each card's profile. Moving back to an earlier address starts a new version."""
-    versions = version_history(feed_detail.dropna(subset="proxy_number"), ["proxy_number"], "detail_id", PROFILE)
+    versions = version_history(feed_detail.where(present("proxy_number")), ["proxy_number"], "detail_id", PROFILE)
     return versions.withColumnsRenamed({"valid_from": "from_detail_id", "valid_to": "to_detail_id"})
 
 

@@ -3,12 +3,12 @@
 from collections.abc import Sequence
 from datetime import datetime
 from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardledger.functions.dates import clock_time, day_start
+from cardledger.functions.nulls import present
 from cardledger.functions.text import true_labels
 from cardledger.migration.conversions import converted, has_value, target_type
 from cardledger.migration.declarations import ColumnDeclaration, Family, TableDeclaration
@@ -86,7 +86,7 @@ def constraint_violations(export: DataFrame, table: TableDeclaration) -> DataFra
     found = [report(export.limit(0), "", [])]
     primary_key = table.named(*table.primary_key)
     if is_exported(primary_key):
-        lacking = reduce(or_, (converted(named(part.name), part).isNull() for part in primary_key))
+        lacking = ~present(*(converted(named(part.name), part) for part in primary_key))
         found.append(report(export.where(lacking), "primary_key_null", primary_key))
         found.append(report(_repeats(export, table, primary_key), "primary_key_repeated", primary_key))
     for key in filter(is_exported, (table.named(*names) for names in table.unique)):
@@ -100,7 +100,7 @@ def constraint_violations(export: DataFrame, table: TableDeclaration) -> DataFra
 def _repeats(export: DataFrame, table: TableDeclaration, key: Sequence[ColumnDeclaration]) -> DataFrame:
     """The positions of the rows whose key another row has too, with the `count` of such rows."""
     parts = {f"_key{place}": converted(named(part.name), part) for place, part in enumerate(key)}
-    keyed = export.withColumns(parts).select(table.position, *parts).dropna(subset=list(parts))
+    keyed = export.withColumns(parts).select(table.position, *parts).where(present(*parts))
     repeated = keyed.groupBy(*parts).count().where(F.col("count") > 1)
     return lookup(keyed, repeated, list(parts), "inner", table.position)
 
@@ -116,5 +116,5 @@ def _default(column: ColumnDeclaration, load_time: Column) -> Column:
 
 
 def _exported_columns(export: DataFrame, columns: Sequence[ColumnDeclaration]) -> list[ColumnDeclaration]:
-    present = set(export.columns)
-    return [column for column in columns if column.name in present]
+    exported = set(export.columns)
+    return [column for column in columns if column.name in exported]

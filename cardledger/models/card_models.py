@@ -38,7 +38,8 @@ def _learn_and_score(
 ) -> DataFrame:
     is_past = month_index(F.col("month_year")) < cutoff.index
     label = F.col("label")
-    labelled = measurable_cards(cards).withColumns({"outcome": outcome, "label": F.when(is_past, outcome.cast("double"))})
+    known_outcome = F.when(is_past, outcome.cast("double"))
+    labelled = measurable_cards(cards).withColumns({"outcome": outcome, "label": known_outcome})
     mean, varies = labelled.agg(F.avg(label), F.min(label) < F.max(label)).first()
     if not varies:
         return labelled.where(label.isNull()).select("row_id", "outcome", F.lit(UNINFORMED if mean is None else mean))

@@ -10,7 +10,9 @@ from cardledger.functions.money import or_zero
 from cardledger.operators.joins import lookup
 from cardledger.sources.schemas import PROGRAM
 
-FEATURES = ["client_effect", "program_effect", "log_load", "log_load_squared", "log_term", "log_term_squared", "no_term"]
+FEATURES = [
+    "client_effect", "program_effect", "log_load", "log_load_squared", "log_term", "log_term_squared", "no_term",
+]
 
 FOLDS = 5
 # A track record is pulled toward the overall mean as if it had this many more, average cards.

@@ -5,6 +5,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardledger.functions.nulls import present
 from cardledger.functions.periods import Period, month_index
 from cardledger.models.features import measurable_cards, share_left
 from cardledger.plans.cards import is_unused
@@ -44,7 +45,7 @@ def spending_habits(cards: DataFrame, min_cards: int = 5) -> DataFrame:
     """Per program with enough cards: the mean share left, and the shares of unused and of spent cards."""
     habits = (
         measurable_cards(cards)
-        .dropna(subset=PROGRAM)
+        .where(present(*PROGRAM))
         .groupBy(*PROGRAM)
         .agg(
             F.count("*").alias("cards"),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from cardledger.functions.dates import clock_time
 from cardledger.functions.money import MONEY, or_zero
+from cardledger.functions.nulls import present
 from cardledger.functions.periods import Period, in_period
 from cardledger.operators.joins import lookup
 from cardledger.plans.cards import card_totals
@@ -28,7 +29,7 @@ def facts_from_cards(cards: DataFrame) -> FactSource:
     """A source of facts that sums the period's cards."""
 
     def fetch(clients: DataFrame, period: Period) -> DataFrame:
-        totals = card_totals(in_period(cards, period).dropna(subset=PROGRAM), PROGRAM)
+        totals = card_totals(in_period(cards, period).where(present(*PROGRAM)), PROGRAM)
         return lookup(totals, clients, ["client_id"], "left_semi", "subprogram_id")
 
     return fetch
@@ -93,7 +94,7 @@ def restated_facts(program_month: DataFrame, cards: DataFrame, clock: datetime |
         F.struct(*(F.max(figure).alias(figure) for figure in FIGURES)).alias("stated"),
         *(F.max(name).alias(name) for name in NAMES),
     )
-    compared = card_totals(cards.dropna(subset=PROGRAM), PROGRAM_MONTH).join(stored, PROGRAM_MONTH, "left")
+    compared = card_totals(cards.where(present(*PROGRAM)), PROGRAM_MONTH).join(stored, PROGRAM_MONTH, "left")
     agrees = F.col("fact_rows").eqNullSafe(1) & F.col("stated").eqNullSafe(F.struct(*FIGURES))
     action = F.when(F.col("fact_rows").isNull(), "inserted").otherwise("replaced")
     changes = compared.where(~agrees).withColumns({"insert_date": clock_time(clock), "merge_action": action})

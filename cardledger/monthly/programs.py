@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardledger.functions.money import average, fitted, percent
+from cardledger.functions.nulls import present
 from cardledger.functions.periods import Period, in_period, month_index, period_month, period_year
 from cardledger.operators.joins import lookup
 from cardledger.operators.totals import with_totals
@@ -66,7 +67,7 @@ def totals_to_date(program_month: DataFrame, period: Period, mode: ToDate = ToDa
 def totals_to_date_by_mode(program_month: DataFrame, period: Period) -> DataFrame:
     """`totals_to_date` under every rule, named in `to_date_mode`, from one pass over the facts."""
     modes = F.array(*(F.when(mode.covers(period), mode.value) for mode in ToDate))
-    facts = program_month.withColumn("to_date_mode", F.explode(modes)).dropna(subset="to_date_mode")
+    facts = program_month.withColumn("to_date_mode", F.explode(modes)).where(present("to_date_mode"))
     return _sum_facts(facts, [*PROGRAM, "to_date_mode"])
 
 

@@ -11,6 +11,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardledger.functions.nulls import present
 from cardledger.operators.joins import lookup
 from cardledger.sinks.scratch import materialize
 
@@ -28,7 +29,7 @@ def linked_groups(items: DataFrame, item: str, links: str) -> DataFrame:
     """
     memberships = items.select(item, F.explode_outer(links).alias("link"))
     anchors = (
-        memberships.dropna(subset="link")
+        memberships.where(present("link"))
         .groupBy("link")
         .agg(F.min(item).alias("anchor"), F.count("*").alias("members"))
         .where(F.col("members") > 1)

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardledger.functions.nulls import present
 from cardledger.operators.joins import lookup
 
 _RANK = "_rank"
@@ -41,8 +42,9 @@ def as_of(probes: DataFrame, history: DataFrame, keys: Sequence[str], day: str,
     moment = [*keys, day]
     carried = [column for column in history.columns if column not in moment]
     ranked = F.struct(*order, *(column for column in carried if column not in order))
-    daily_best = latest_row(history.dropna(subset=moment), moment, order).select(*moment, ranked.alias(_VALUE))
-    timeline = daily_best.unionByName(probes.select(moment).dropna().distinct(), allowMissingColumns=True)
+    daily_best = latest_row(history.where(present(*moment)), moment, order).select(*moment, ranked.alias(_VALUE))
+    questions = probes.where(present(*moment)).select(moment).distinct()
+    timeline = daily_best.unionByName(questions, allowMissingColumns=True)
     is_probe = F.col(_VALUE).isNull()
     so_far = Window.partitionBy(*keys).orderBy(day, is_probe).rowsBetween(Window.unboundedPreceding, 0)
     answered = timeline.withColumn("_best", F.max(_VALUE).over(so_far)).where(is_probe)

@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardledger.functions.nulls import present
 from cardledger.functions.text import list_items
 
 
@@ -17,4 +18,4 @@ def split_lists(rows: DataFrame, keep: Sequence[str], lists: Mapping[str, str],
     items = [list_items(F.col(column), separator).alias(item) for column, item in lists.items()]
     zipped = rows.select(*keep, F.posexplode(F.arrays_zip(*items)).alias("place", "items"))
     paired = zipped.select(*keep, (F.col("place") + 1).alias("item_no"), "items.*")
-    return paired.dropna(subset=list(lists.values()))
+    return paired.where(present(*lists.values()))

@@ -6,10 +6,10 @@ The input is read up to four times, though in full width only once, so materiali
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from cardledger.operators.slices import SLICE, plan_slices
+from cardledger.operators.slices import SLICE, Slicing
 
 _BEFORE = "_before"
 _WHOLE = "_whole"
@@ -30,17 +30,19 @@ def running_total(
         order: ascending, with nulls first. It should leave no ties between rows that differ.
         total: the name of a further column for the sum over the whole group, if that is wanted.
     """
-    slicing = plan_slices(rows, group, order, slice_rows)
-    sliced = rows.withColumn(SLICE, slicing.slice_id)
-    in_slice = Window.partitionBy(*group, SLICE).orderBy(*order)
-    running = F.sum(amount).over(in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    whole = F.sum(amount).over(in_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    slicing = Slicing(rows, group, order, slice_rows)
+    sliced = slicing.with_slices(rows)
+    in_slice = Window.partitionBy(SLICE, *group).orderBy(*order)
+    sums = {name: F.sum(amount).over(in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow))}
+    corrections = {name: F.col(name) + F.coalesce(_BEFORE, F.lit(0))}
+    if total:
+        sums[total] = F.sum(amount).over(_whole(in_slice))
+        corrections[total] = F.coalesce(_WHOLE, total)
+    summed = sliced.withColumns(sums)
     if slicing.has_cuts:
-        # One row per slice, which MAX_CUTS bounds.
-        sliced = sliced.join(F.broadcast(_other_slices(sliced, amount, group)), SLICE, "left")
-        running, whole = running + F.coalesce(_BEFORE, F.lit(0)), F.coalesce(_WHOLE, whole)
-    added = {name: running, total: whole} if total else {name: running}
-    return sliced.withColumns(added).drop(SLICE, _BEFORE, _WHOLE)
+        other_slices = _other_slices(slicing.in_cut_groups(sliced), amount, group)
+        summed = slicing.join_per_slice(summed, other_slices).withColumns(corrections)
+    return summed.drop(SLICE, _BEFORE, _WHOLE)
 
 
 def number_rows(
@@ -58,10 +60,15 @@ def number_rows(
 
 def _other_slices(sliced: DataFrame, amount: Column, group: Sequence[str]) -> DataFrame:
     """For each slice of a cut group, the sum over the slices before it and over all the group's slices."""
-    sums = sliced.where(F.col(SLICE) > 0).groupBy(*group, SLICE).agg(F.sum(amount).alias("_sum"))
+    sums = sliced.groupBy(*group, SLICE).agg(F.sum(amount).alias("_sum"))
     slices = Window.partitionBy(*group).orderBy(SLICE)
     return sums.select(
+        *group,
         SLICE,
         F.sum("_sum").over(slices.rowsBetween(Window.unboundedPreceding, -1)).alias(_BEFORE),
-        F.sum("_sum").over(slices.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias(_WHOLE),
+        F.sum("_sum").over(_whole(slices)).alias(_WHOLE),
     )
+
+
+def _whole(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -2,7 +2,7 @@
 
 A window sends each group to one task, which fails when one currency holds most cards or the group is
 the whole table. So large groups are cut at sampled keys. A window then runs inside each slice, and a
-table with a row or two per slice carries what a slice must know about its neighbours.
+table with one row per slice carries what a slice must know about the others.
 
 The cut points are fixed as literals before the work starts. A row's slice therefore depends on its
 values alone, and stays the same when a lost task is run again. They affect balance, never the result.
@@ -10,7 +10,6 @@ values alone, and stays the same when a lost task is run again. They affect bala
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,67 +24,79 @@ SLICES_PER_CORE = 8
 MAX_CUTS = 50_000
 SAMPLES_PER_SLICE = 20
 
+_KEY = "_key"
+# Rows that are counted to be few form one slice, which begins at the lowest of all keys: all nulls.
+_UNCUT = "[{}]"
 _JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 
-@dataclass(frozen=True)
 class Slicing:
-    """How a table's groups are cut.
-
-    Attributes:
-        slice_id: 0 for the rows of every uncut group. Else a number that belongs to one slice of one group
-            and rises along that group's order. There are at most two such numbers per cut point.
-        has_cuts: whether any group is cut.
-    """
-
-    slice_id: Column
-    has_cuts: bool
-
-
-def plan_slices(
-    rows: DataFrame, group: Sequence[str], order: Sequence[str], slice_rows: int | None = None
-) -> Slicing:
-    """Count and sample the rows at once, and decide where to cut their groups.
+    """Where the groups of some rows are cut. Creating it counts and samples the rows at once.
 
     Args:
         order: the columns that order a group, ascending with nulls first. Rows that tie stay together.
         slice_rows: the wanted size of a slice; by default it follows from the row count and the cluster.
     """
-    key = F.struct(F.struct(F.lit(0).alias("_table"), *group).alias("group"), F.struct(*order).alias("order"))
-    keys = rows.select(key.alias("key"))
-    row_count = rows.count()
-    if slice_rows is None:
-        wanted_slices = SLICES_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
-        slice_rows = min(max(row_count // wanted_slices, MIN_SLICE_ROWS), MAX_SLICE_ROWS)
-    slice_rows = max(slice_rows, math.ceil(row_count / MAX_CUTS))
-    cut_count, cuts_json = _sample_cuts(keys, slice_rows) if row_count > 2 * slice_rows else (0, "[]")
-    cuts = F.from_json(F.lit(cuts_json), ArrayType(keys.schema["key"].dataType), _JSON_OPTIONS)
-    return Slicing(_slice_id(key, F.sort_array(cuts), cut_count), cut_count > 0)
-
-
-def _sample_cuts(keys: DataFrame, slice_rows: int) -> tuple[int, str]:
-    """Return the number of cut points and the points as JSON: evenly spaced keys inside the large groups."""
-    stride = min(SAMPLES_PER_SLICE, slice_rows)
-    sample = F.col("sample")
-
-    def is_cut(key: Column, place: Column) -> Column:
-        return (place % stride == 0) & (F.get(sample, place - stride)["group"] == key["group"])
-
-    sampled = keys.sample(stride / slice_rows, seed=0).agg(F.sort_array(F.collect_list("key")).alias("sample"))
-    cuts = sampled.select(F.filter(sample, is_cut).alias("cuts"))
-    return tuple(cuts.select(F.array_size("cuts"), F.to_json("cuts", _JSON_OPTIONS)).first())
-
-
-def _slice_id(key: Column, cuts: Column, cut_count: int) -> Column:
-    """Find a key among the sorted cut points by binary search."""
-
-    def advance(passed: Column, step: Column) -> Column:
-        return F.when(F.get(cuts, passed + step - 1) <= key, passed + step).otherwise(passed)
-
-    def identify(passed: Column) -> Column:
-        follows_a_cut = F.get(cuts, passed - 1)["group"] == key["group"]
-        precedes_a_cut = F.get(cuts, passed)["group"] == key["group"]
-        return F.when(follows_a_cut, 2 * passed).when(precedes_a_cut, 2 * passed + 1).otherwise(0)
 
-    steps = [2**power for power in reversed(range(max(cut_count.bit_length(), 1)))]
-    return F.aggregate(F.lit(steps), F.lit(0), advance, identify)
+    def __init__(
+        self, rows: DataFrame, group: Sequence[str], order: Sequence[str], slice_rows: int | None = None
+    ) -> None:
+        self._group = list(group)
+        self._key = F.struct(*group, *order)
+        keys = rows.select(self._key.alias(_KEY))
+        row_count = rows.count()
+        slice_rows = max(slice_rows or _default_slice_rows(rows, row_count), math.ceil(row_count / MAX_CUTS))
+        self._cut_groups, cuts = self._sample_cuts(keys, slice_rows) if row_count > 2 * slice_rows else ([], _UNCUT)
+        self._cuts = F.sort_array(F.from_json(F.lit(cuts), ArrayType(keys.schema[_KEY].dataType), _JSON_OPTIONS))
+
+    @property
+    def has_cuts(self) -> bool:
+        return bool(self._cut_groups)
+
+    def with_slices(self, rows: DataFrame) -> DataFrame:
+        """Add `SLICE`, which rises along a group's order and is the same throughout an uncut group.
+
+        Do not filter on it; use `in_cut_groups`. The optimizer would inline the steps into each other.
+        """
+        # A binary search, one projection per step, which stays inside generated code.
+        passed = F.col(SLICE)
+        rows = rows.withColumns({_KEY: self._key, SLICE: F.lit(0)})
+        for power in reversed(range(max(len(self._cut_groups).bit_length(), 1))):
+            reached = F.get(self._cuts, passed + (2**power - 1)) <= F.col(_KEY)
+            rows = rows.withColumn(SLICE, passed + F.when(reached, 2**power).otherwise(0))
+        return rows.drop(_KEY)
+
+    def in_cut_groups(self, rows: DataFrame) -> DataFrame:
+        """Keep the rows of the groups that have several slices."""
+        return rows.where(_group_hash([F.col(column) for column in self._group]).isin(set(self._cut_groups)))
+
+    def join_per_slice(self, rows: DataFrame, per_slice: DataFrame) -> DataFrame:
+        """Add the columns of a table that has one row per group and `SLICE` of the cut groups; else nulls."""
+        identity = [*self._group, SLICE]
+        keyed = per_slice.withColumn(_KEY, F.struct(*identity)).drop(*identity)
+        # There are at most two such slices per cut point, so MAX_CUTS bounds the broadcast.
+        return rows.withColumn(_KEY, F.struct(*identity)).join(F.broadcast(keyed), _KEY, "left").drop(_KEY)
+
+    def _sample_cuts(self, keys: DataFrame, slice_rows: int) -> tuple[list[int], str]:
+        """Pick evenly spaced keys inside the large groups. Returns their groups' hashes and them as JSON."""
+        stride = min(SAMPLES_PER_SLICE, slice_rows)
+
+        def group_of(key: Column) -> Column:
+            return _group_hash([key[column] for column in self._group])
+
+        def is_cut(key: Column, place: Column) -> Column:
+            fills_stride = group_of(F.get("sample", place - stride)) == group_of(key)
+            return (place > 0) & (place % stride == 0) & fills_stride
+
+        sample = keys.sample(stride / slice_rows, seed=0).agg(F.sort_array(F.collect_list(_KEY)).alias("sample"))
+        cuts = sample.select(F.filter("sample", is_cut).alias("cuts"))
+        return tuple(cuts.select(F.transform("cuts", group_of), F.to_json("cuts", _JSON_OPTIONS)).first())
+
+
+def _default_slice_rows(rows: DataFrame, row_count: int) -> int:
+    slices = SLICES_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
+    return min(max(row_count // slices, MIN_SLICE_ROWS), MAX_SLICE_ROWS)
+
+
+def _group_hash(values: Sequence[Column]) -> Column:
+    return F.xxhash64(*values) if values else F.lit(0)

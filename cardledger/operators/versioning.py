@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardledger.operators.slices import SLICE, plan_slices
+from cardledger.operators.slices import SLICE, Slicing
 
 
 def bounded_version_history(
@@ -48,25 +48,23 @@ def version_history(
     across a cut are joined and all are renumbered.
     """
     records = records.select(*keys, position, *values)
-    slicing = plan_slices(records, keys, [position], slice_rows)
-    sliced = records.distinct().withColumn(SLICE, slicing.slice_id)
-    versions = bounded_version_history(sliced, [*keys, SLICE], position, values)
+    slicing = Slicing(records, keys, [position], slice_rows)
+    versions = bounded_version_history(slicing.with_slices(records.distinct()), [SLICE, *keys], position, values)
     if not slicing.has_cuts:
         return versions.drop(SLICE)
 
-    # One row per slice, which MAX_CUTS bounds.
-    seams = F.broadcast(_seams(versions, keys, values))
+    seams = _seams(slicing.in_cut_groups(versions), keys, values)
     continued = (F.col("version_no") == 1) & F.col("_first_continues").eqNullSafe(True)
-    ends_slice = F.col("valid_to").isNull() & (F.col(SLICE) > 0)
+    joined_count = F.when(F.col("valid_to").isNull(), F.col("_last_count"))
     return (
-        versions.join(seams, SLICE, "left")
+        slicing.join_per_slice(versions, seams)
         .where(~continued)
         .select(
             *keys,
             (F.col("version_no") + F.coalesce("_versions_before", F.lit(0))).alias("version_no"),
             "valid_from",
             F.coalesce("valid_to", "_last_valid_to").alias("valid_to"),
-            F.when(ends_slice, F.col("_last_count")).otherwise(F.col("record_count")).alias("record_count"),
+            F.coalesce(joined_count, "record_count").alias("record_count"),
             *values,
         )
     )
@@ -75,7 +73,7 @@ def version_history(
 def _seams(versions: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
     """Work out each slice's corrections from the first and last version of every slice of its key."""
     is_first, is_last = F.col("version_no") == 1, F.col("valid_to").isNull()
-    edges = versions.where((F.col(SLICE) > 0) & (is_first | is_last))
+    edges = versions.where(is_first | is_last)
 
     in_order = Window.partitionBy(*keys).orderBy("valid_from")
     state = F.struct(*values)
@@ -95,7 +93,7 @@ def _seams(versions: DataFrame, keys: Sequence[str], values: Sequence[str]) -> D
             "true_end": F.max_by("ends_at", "valid_from").over(pieces),
         }
     )
-    return edges.groupBy(SLICE).agg(
+    return edges.groupBy(*keys, SLICE).agg(
         F.bool_or("continues").alias("_first_continues"),
         F.max(F.col("true_no") - F.col("version_no")).alias("_versions_before"),
         F.max_by("true_count", "version_no").alias("_last_count"),

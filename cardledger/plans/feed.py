@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardledger.functions.nulls import present
 from cardledger.operators.joins import lookup
 from cardledger.operators.latest import latest_row
 from cardledger.sources.schemas import PROFILE
@@ -15,7 +16,8 @@ REGISTERED = {column: f"reg_{column}" for column in PROFILE}
 
 def dated_imports(feed_header: DataFrame) -> DataFrame:
     """The `header_id` and `work_date` of every import that has a date."""
-    return feed_header.select("header_id", F.col("work_of_date").cast("date").alias("work_date")).dropna()
+    work_date = F.col("work_of_date").cast("date").alias("work_date")
+    return feed_header.where(present("work_of_date")).select("header_id", work_date)
 
 
 def daily_imports(feed_header: DataFrame) -> DataFrame:
@@ -30,7 +32,7 @@ def with_work_date(records: DataFrame, feed_header: DataFrame) -> DataFrame:
 
 def latest_profiles(records: DataFrame, columns: Sequence[str] = tuple(PROFILE)) -> DataFrame:
     """Per `proxy_number`, the `detail_id` and the given columns of its newest record, nulls included."""
-    known = records.select("proxy_number", "detail_id", *columns).dropna(subset="proxy_number")
+    known = records.select("proxy_number", "detail_id", *columns).where(present("proxy_number"))
     return latest_row(known, ["proxy_number"], ["detail_id"])
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardledger.functions.money import money_sum, or_zero
+from cardledger.functions.nulls import present
 from cardledger.functions.text import integer_value
 from cardledger.operators.joins import lookup, update_from
 from cardledger.sources.schemas import PROGRAM
@@ -18,12 +19,12 @@ def with_integer_ids(client_dim: DataFrame) -> DataFrame:
 
 def listed_programs(client_dim: DataFrame) -> DataFrame:
     """The distinct programs that the dimension lists."""
-    return with_integer_ids(client_dim).select(PROGRAM).dropna().distinct()
+    return with_integer_ids(client_dim).where(present(*PROGRAM)).select(PROGRAM).distinct()
 
 
 def currencies(client_dim: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One `currency` per client or program. Where the dimension has several, the greatest stands."""
-    return with_integer_ids(client_dim).dropna(subset=keys).groupBy(*keys).agg(F.max("currency").alias("currency"))
+    return with_integer_ids(client_dim).where(present(*keys)).groupBy(*keys).agg(F.max("currency").alias("currency"))
 
 
 def with_currency(rows: DataFrame, client_dim: DataFrame, row_id: str | None = None) -> DataFrame:

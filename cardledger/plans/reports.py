@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardledger.functions.dates import clock_time
+from cardledger.functions.nulls import present
 from cardledger.functions.periods import Period
 from cardledger.functions.text import integer_items
 from cardledger.operators.joins import lookup
@@ -35,7 +36,7 @@ def owned_summaries(report_month: DataFrame, report_defs: DataFrame, companies:
 def automatic_entries(ledger: DataFrame) -> DataFrame:
     """The system's own dated ledger entries, the only ones that carry a balance forward."""
     entries = ledger.where(F.col("trans_by") == AUTOMATIC).drop("trans_by")
-    return entries.where(F.col("report_id").isNotNull() & F.col("transaction_date").isNotNull())
+    return entries.where(present("report_id", "transaction_date"))
 
 
 def negative_balance() -> Column:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardledger.functions.money import money_sum, or_zero
+from cardledger.functions.nulls import present
 from cardledger.functions.periods import Period, month_index, month_year_at
 from cardledger.plans.cards import card_totals
 from cardledger.plans.programs import currencies, listed_programs, with_currency, with_integer_ids
@@ -28,7 +29,7 @@ def conflicting_clients(client_dim: DataFrame) -> DataFrame:
 
     `folded_name_count` tells real renames from differences in case and trailing spaces.
     """
-    rows = with_integer_ids(client_dim).dropna(subset="client_id")
+    rows = with_integer_ids(client_dim).where(present("client_id"))
     is_repeated = F.col("subprogram_id").isNotNull() & (F.col("count") > 1)
     repeats = (
         rows.groupBy(*PROGRAM)
@@ -49,7 +50,7 @@ def orphan_counts(child: DataFrame, parent: DataFrame, key: list[str]) -> DataFr
     """One row that counts a child's rows, those with a null key, and the rows and keys without a parent."""
     parents = parent.select(key).distinct().withColumn("has_parent", F.lit(True))
     keys = child.groupBy(*key).count().join(parents, key, "left")
-    lacks_key = F.array_contains(F.array(*(F.col(column).isNull() for column in key)), True)
+    lacks_key = ~present(*key)
     is_orphan = ~lacks_key & F.col("has_parent").isNull()
     return keys.agg(
         or_zero(F.sum("count")).alias("child_rows"),
@@ -73,9 +74,9 @@ def warehouse_orphans(warehouse: Warehouse) -> DataFrame:
 def fact_gaps(client_dim: DataFrame, program_month: DataFrame, period: Period) -> DataFrame:
     """Each run of months without a fact, from a listed program's first fact through the period."""
     month = F.col("month")
-    present = program_month.select(*PROGRAM, month_index(F.col("month_year")).alias("month"))
+    months = program_month.select(*PROGRAM, month_index(F.col("month_year")).alias("month"))
     # After `distinct`, a program has one row per calendar month at most.
-    listed = present.where(month <= period.index).distinct().join(listed_programs(client_dim), PROGRAM)
+    listed = months.where(month <= period.index).distinct().join(listed_programs(client_dim), PROGRAM)
     following = F.lead(month, default=period.index + 1).over(Window.partitionBy(*PROGRAM).orderBy(month))
     gaps = listed.withColumn("missing_months", following - month - 1).where(F.col("missing_months") > 0)
     return gaps.select(

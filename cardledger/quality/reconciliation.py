@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardledger.functions.money import MONEY, money_sum, or_zero
+from cardledger.functions.nulls import present
 from cardledger.operators.joins import lookup
 from cardledger.plans.cards import card_totals
 from cardledger.plans.programs import fact_totals
@@ -16,7 +17,7 @@ def facts_against_cards(program_month: DataFrame, cards: DataFrame) -> DataFrame
     stated = ["fact_cards", "fact_load", "fact_breakage"]
     counted = ["detail_cards", "detail_load", "detail_breakage"]
     facts = fact_totals(program_month, PROGRAM_MONTH).toDF(*PROGRAM_MONTH, *stated)
-    details = card_totals(cards.dropna(subset=PROGRAM), PROGRAM_MONTH).toDF(*PROGRAM_MONTH, *counted)
+    details = card_totals(cards.where(present(*PROGRAM)), PROGRAM_MONTH).toDF(*PROGRAM_MONTH, *counted)
     finding = F.when(F.isnull("fact_cards"), "no_fact").when(F.isnull("detail_cards"), "no_cards")
     compared = facts.join(details, PROGRAM_MONTH, "full").select(
         *PROGRAM_MONTH,

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from cardledger.functions.dates import shift_months
 from cardledger.functions.money import MONEY, money_sum
+from cardledger.functions.nulls import present
 from cardledger.functions.periods import month_index, month_year_of, period_start
 from cardledger.operators.latest import as_of, latest_with_ties
 from cardledger.plans.reports import LEDGER_ORDER, automatic_entries, negative_balance
@@ -13,7 +14,7 @@ from cardledger.sources.schemas import REPORT_MONTH
 
 def closing_entries(ledger: DataFrame) -> DataFrame:
     """All entries at each report's latest date. Where `tied_entries` is above 1, its balance is ambiguous."""
-    dated = ledger.dropna(subset=["report_id", "transaction_date"])
+    dated = ledger.where(present("report_id", "transaction_date"))
     latest = latest_with_ties(dated, ["report_id"], "transaction_date", "transaction_id")
     is_last = F.col("transaction_id") == F.col("last_id")
     return latest.select(*ledger.columns, F.col("ties").alias("tied_entries"), is_last.alias("is_last"))

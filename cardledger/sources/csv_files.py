@@ -17,6 +17,8 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
         mode="FAILFAST",
         enforceSchema=False,
         columnPruning=False,
+        # Left unset, this is the NUL character, which then vanishes from values that also hold a quote.
+        charToEscapeQuoteEscaping='"',
         # Spark reads `""` as null too, unless null has a spelling of its own. No value has this one.
         nullValue=uuid.uuid4().hex,
     )

@@ -52,7 +52,8 @@ class CardEnrichmentStream(StreamJob):
         self._cards = StoredTable(spark, f"{folder}/cards", schema, ["month_year"])
 
     def changes(self, source: DataFrame) -> DataFrame:
-        return source.select("row_id", "month_year", "breakage", "client_id", "proxy_number", order_id().alias("order_id"))
+        needed = ["row_id", "month_year", "breakage", "client_id", "proxy_number"]
+        return source.select(*needed, order_id().alias("order_id"))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         cards = with_currency(batch, self._client_dim, "row_id")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cardledger.functions.nulls import present
 from cardledger.operators.columns import with_schema
 from cardledger.operators.latest import latest_row
 from cardledger.plans.feed import latest_profiles, with_work_date
@@ -33,7 +34,7 @@ class ClientDimensionStream(StreamJob):
 
     def changes(self, source: DataFrame) -> DataFrame:
         return (
-            source.dropna(subset="client_id")
+            source.where(present("client_id"))
             .groupBy(*PROGRAM)
             .agg(
                 F.min_by("currency", "detail_id").alias("currency"),
@@ -45,7 +46,7 @@ class ClientDimensionStream(StreamJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self._sightings.add(batch, batch_id)
         sightings = self._sightings.read()
-        added = sightings.dropna(subset=PROGRAM).join(listed_programs(self._start), PROGRAM, "left_anti")
+        added = sightings.where(present(*PROGRAM)).join(listed_programs(self._start), PROGRAM, "left_anti")
         rows = self._start.unionByName(with_schema(added, SCHEMAS["client_dim"]))
         self._dimension.replace(with_client_names(rows, latest_row(sightings, ["client_id"], ["last_detail_id"])))
 

@@ -5,7 +5,8 @@ from pathlib import Path
 
 import pytest
 
-from cardledger.session import build_session
+from cardledger.operators import joins, slices
+from cardledger.session import build_session, session_settings
 
 
 @pytest.fixture(scope="session")
@@ -30,3 +31,15 @@ def spark(tmp_path_factory):
 def data_root() -> Path:
     """The folder that holds the sample warehouses."""
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture
+def as_if_large(spark, monkeypatch):
+    """Make small tables take the paths of large ones: nothing broadcast, keys salted and groups sliced."""
+    monkeypatch.setattr(joins, "NEGLIGIBLE_BYTES", 0)
+    monkeypatch.setattr(joins, "SAMPLE_FRACTION", 1.0)
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 10)
+    monkeypatch.setattr(slices, "MIN_SLICE_ROWS", 5)
+    monkeypatch.setattr(slices, "MAX_SLICE_ROWS", 20)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield

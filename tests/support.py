@@ -1,5 +1,6 @@
 """Helpers for building small tables and comparing results."""
 
+import csv
 from collections import Counter
 from datetime import datetime
 from decimal import Decimal
@@ -10,6 +11,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from cardledger.sources.schemas import SCHEMAS
 
@@ -33,6 +35,13 @@ def table(spark, name: str, columns: str = "", *records) -> DataFrame:
     return spark.createDataFrame(arrow_table(name, dicts), SCHEMAS[name])
 
 
+def frame(spark, schema: str, records) -> DataFrame:
+    """Any rows from tuples and a DDL schema, spread over several partitions."""
+    declared = StructType.fromDDL(schema)
+    dicts = [dict(zip(declared.names, record, strict=True)) for record in records]
+    return spark.createDataFrame(pa.Table.from_pylist(dicts, to_arrow_schema(declared)), declared)
+
+
 def write_warehouse(folder: Path, **tables) -> str:
     """Write every warehouse table, empty unless its rows are given as dicts, and return the folder."""
     folder.mkdir(parents=True, exist_ok=True)
@@ -41,14 +50,28 @@ def write_warehouse(folder: Path, **tables) -> str:
     return str(folder)
 
 
-def rows(frame: DataFrame, columns: str = "") -> list[tuple]:
+def rows(result: DataFrame, columns: str = "") -> list[tuple]:
     """A result as tuples, in its own order, optionally of some space-separated columns only."""
-    return _tuples((frame.select(columns.split()) if columns else frame).toArrow())
+    return _tuples((result.select(columns.split()) if columns else result).toArrow())
 
 
-def bag(frame: DataFrame, columns: str = "") -> Counter:
+def bag(result: DataFrame, columns: str = "") -> Counter:
     """A result as a multiset of tuples."""
-    return Counter(rows(frame, columns))
+    return Counter(rows(result, columns))
+
+
+def sheet_lines(folder) -> list[list[str]]:
+    """A CSV output's header and records, read in the order of its parts without Spark."""
+    parts = []
+    for path in sorted(Path(folder).glob("*.csv")):
+        with path.open(newline="", encoding="utf-8") as part:
+            parts.append(list(csv.reader(part)))
+    return [parts[0][0], *(record for part in parts for record in part[1:])]
+
+
+def plan(result: DataFrame) -> str:
+    """The physical plan as text."""
+    return result._jdf.queryExecution().executedPlan().toString()
 
 
 def run_sql(statement: str, folder) -> pa.Table:
@@ -60,13 +83,13 @@ def run_sql(statement: str, folder) -> pa.Table:
         return pa.table(database.sql(statement))
 
 
-def assert_matches_sql(frame: DataFrame, statement: str, folder) -> None:
+def assert_matches_sql(result: DataFrame, statement: str, folder) -> None:
     """Check that a result has the columns, types and rows of a DuckDB statement."""
-    actual, expected = frame.toArrow(), run_sql(statement, folder)
+    actual, expected = result.toArrow(), run_sql(statement, folder)
     assert [(field.name, field.type) for field in actual.schema] == [
         (field.name, field.type) for field in expected.schema
     ]
-    found, wanted = (Counter(map(_rounded, _tuples(result))) for result in (actual, expected))
+    found, wanted = (Counter(map(_rounded, _tuples(side))) for side in (actual, expected))
     assert found == wanted, f"extra: {list(found - wanted)[:3]}, missing: {list(wanted - found)[:3]}"
 
 
