@@ -60,7 +60,7 @@ def spending_habits(cards: DataFrame, min_cards: int = 5) -> DataFrame:
 def segmented(habits: DataFrame, segments: int = 4, seed: int = 1) -> DataFrame:
     """Cluster programs by their habits with k-means. `segment_no` 1 leaves the least on its cards."""
     habits = materialize(habits, "spending-habits")
-    if habits.isEmpty():
+    if len(habits.take(2)) < 2:
         return habits.withColumn("segment_no", F.lit(1))
     points = VectorAssembler(inputCols=HABITS, outputCol="features").transform(habits)
     model = KMeans(k=segments, seed=seed, tol=1e-3).fit(points)

@@ -24,7 +24,7 @@ def with_totals(details: DataFrame, order: Sequence[str], per: str, sums: Sequen
     """
     columns, types = details.columns, dict(details.dtypes)
     # Stored ids tell identical rows apart, so that even a long run of them can be cut into slices.
-    details = materialize(details.withColumn(_COPY, F.monotonically_increasing_id()), "sheet")
+    details = materialize(details.withColumn(_COPY, F.monotonically_increasing_id()), "sheet-details")
     blank = details.sparkSession.range(1, numPartitions=1).select()
     totals = details.groupBy(per).agg(
         F.lit(TOTAL_LABEL).alias(label), *(fitted(F.sum(column), types[column]).alias(column) for column in sums)
@@ -34,7 +34,9 @@ def with_totals(details: DataFrame, order: Sequence[str], per: str, sums: Sequen
         .unionByName(_section(blank, 2, "blank"), allowMissingColumns=True)
         .unionByName(_section(totals, 3, "total"), allowMissingColumns=True)
     )
-    return number_rows(sheet, "row_no", [_SECTION, *order, _COPY]).select("row_no", "row_kind", *columns)
+    numbered = number_rows(sheet, "row_no", [_SECTION, *order, _COPY])
+    # Sorting a sheet for writing reads it twice, which should not number it twice.
+    return materialize(numbered.select("row_no", "row_kind", *columns), "sheet")
 
 
 def _section(rows: DataFrame, place: int, kind: str) -> DataFrame:

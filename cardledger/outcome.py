@@ -18,6 +18,8 @@ def reported(job: str) -> Iterator[None]:
     started = time.monotonic()
     try:
         yield
+    except JobFailed:
+        raise
     except Exception as cause:
         raise JobFailed(f"{job} failed: {cause}") from cause
     logger.info("%s succeeded in %.1f s", job, time.monotonic() - started)

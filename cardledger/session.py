@@ -16,6 +16,10 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording the Python call site of every expression slows the building of wide plans severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The monthly job generates more classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # No session artifacts are used, and asking for them on every class lookup slows code generation.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.ui.enabled": "false",
 }
 

@@ -1,11 +1,16 @@
 """What all streaming jobs share: starting, resuming and reading their result."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
+from typing import ClassVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from cardledger.session import session_settings
+from cardledger.sinks.tables import StoredTable
+from cardledger.sources.warehouse import Warehouse
 
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -24,8 +29,11 @@ class StreamJob(ABC):
     flight, and the tables recognise it by its id, so no row is lost or doubled.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.spark = spark
+    # The warehouse table whose files the stream takes in.
+    SOURCE: ClassVar[str]
+
+    def __init__(self, warehouse: Warehouse, folder: str) -> None:
+        self.warehouse = warehouse
         self.folder = folder
 
     @abstractmethod
@@ -40,17 +48,20 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """Return the stored result as of the last complete batch."""
 
-    def start(self, source: DataFrame, interval: str | None = None, partitions: int | None = None) -> StreamingQuery:
+    def start(
+        self, interval: str | None = None, files_per_batch: int | None = None, partitions: int | None = None
+    ) -> StreamingQuery:
         """Start or resume the stream.
 
         Args:
-            interval: how often to look for rows, like '5 minutes'. Without one, the stream ends once it
+            interval: how often to look for files, like '5 minutes'. Without one, the stream ends once it
                 has taken in all that is there.
+            files_per_batch: the most files in one batch; by default all that have arrived.
             partitions: how many ways the work is split, by default the session's shuffle partitions. The
                 first start fixes this for the life of the folder.
         """
         writer = (
-            self.changes(source)
+            self.changes(self.warehouse.stream(self.SOURCE, files_per_batch))
             .writeStream.outputMode("update")
             .foreachBatch(self.store)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
@@ -58,10 +69,14 @@ class StreamJob(ABC):
         )
         sizing = {"spark.sql.shuffle.partitions": str(partitions)} if partitions else {}
         # A stream takes a copy of the session's settings as it starts.
-        with session_settings(source.sparkSession, {**STATE_SETTINGS, **sizing}):
+        with session_settings(self.warehouse.spark, {**STATE_SETTINGS, **sizing}):
             return writer.start()
 
-    def catch_up(self, source: DataFrame, partitions: int | None = None) -> DataFrame:
-        """Take in all rows that have arrived, then return the result."""
-        self.start(source, partitions=partitions).awaitTermination()
+    def catch_up(self, files_per_batch: int | None = None, partitions: int | None = None) -> DataFrame:
+        """Take in all files that have arrived, then return the result."""
+        self.start(None, files_per_batch, partitions).awaitTermination()
         return self.result()
+
+    def _table(self, name: str, schema: StructType | str, partition_by: Sequence[str] = ()) -> StoredTable:
+        schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        return StoredTable(self.warehouse.spark, f"{self.folder}/{name}", schema, partition_by)

@@ -2,17 +2,16 @@
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from cardledger.operators.joins import lookup
 from cardledger.plans.cards import card_totals, order_id
 from cardledger.plans.feed import REGISTERED, registered_profiles
 from cardledger.plans.programs import with_currency
 from cardledger.sinks.scratch import materialize
-from cardledger.sinks.tables import StoredTable
 from cardledger.sources.schemas import PROGRAM_MONTH
+from cardledger.sources.warehouse import Warehouse
 from cardledger.streaming.base import StreamJob
 from cardledger.streaming.changelog import Changelog, last_written
 
@@ -20,13 +19,15 @@ from cardledger.streaming.changelog import Changelog, last_written
 class ProgramTotalsStream(StreamJob):
     """Keeps cards, load and breakage per program and month. A card counts in its month whenever it comes."""
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(spark, folder)
-        schema = StructType.fromDDL(
+    SOURCE = "cards"
+
+    def __init__(self, warehouse: Warehouse, folder: str) -> None:
+        super().__init__(warehouse, folder)
+        schema = (
             "client_id bigint, subprogram_id bigint, month_year int, total_cards bigint,"
             " total_load decimal(19,4), breakage decimal(19,4), last_row_id bigint"
         )
-        self._totals = Changelog(StoredTable(spark, f"{folder}/totals", schema), last_written(PROGRAM_MONTH))
+        self._totals = Changelog(self._table("totals", schema), last_written(PROGRAM_MONTH))
 
     def changes(self, source: DataFrame) -> DataFrame:
         return card_totals(source, PROGRAM_MONTH, F.max("row_id").alias("last_row_id"))
@@ -41,22 +42,20 @@ class ProgramTotalsStream(StreamJob):
 class CardEnrichmentStream(StreamJob):
     """Appends each card once to a table split by month, with its currency, order and registered profile."""
 
-    def __init__(self, spark: SparkSession, folder: str, client_dim: DataFrame, feed_detail: DataFrame) -> None:
-        super().__init__(spark, folder)
-        self._client_dim = client_dim
-        self._feed_detail = feed_detail
-        schema = StructType.fromDDL(
-            "row_id bigint, month_year int, breakage decimal(19,4), currency string, order_id string, "
-            + ", ".join(f"{column} string" for column in REGISTERED.values())
-        )
-        self._cards = StoredTable(spark, f"{folder}/cards", schema, ["month_year"])
+    SOURCE = "cards"
+
+    def __init__(self, warehouse: Warehouse, folder: str) -> None:
+        super().__init__(warehouse, folder)
+        profile = ", ".join(f"{column} string" for column in REGISTERED.values())
+        schema = f"row_id bigint, month_year int, breakage decimal(19,4), currency string, order_id string, {profile}"
+        self._cards = self._table("cards", schema, ["month_year"])
 
     def changes(self, source: DataFrame) -> DataFrame:
         needed = ["row_id", "month_year", "breakage", "client_id", "proxy_number"]
         return source.select(*needed, order_id().alias("order_id"))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        cards = with_currency(batch, self._client_dim, "row_id")
+        cards = with_currency(batch, self.warehouse.table("client_dim"), "row_id")
         enriched = lookup(cards, self._profiles, ["proxy_number"], row_id="row_id")
         self._cards.append(enriched.select(self._cards.schema.names).hint("rebalance", "month_year"), batch_id)
 
@@ -66,4 +65,4 @@ class CardEnrichmentStream(StreamJob):
     @cached_property
     def _profiles(self) -> DataFrame:
         """The feed is reduced once for the whole run, not once per batch."""
-        return materialize(registered_profiles(self._feed_detail), "registered-profiles")
+        return materialize(registered_profiles(self.warehouse.table("feed_detail")), "registered-profiles")

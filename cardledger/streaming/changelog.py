@@ -37,8 +37,11 @@ class Changelog:
 
     def add(self, changes: DataFrame, batch_id: int) -> DataFrame:
         """Append a batch's changes unless they are stored already, and return them as stored."""
-        # Folding comes before appending, so that the batch which a restart repeats is still recognised.
-        if len(self._table.versions.live()) >= MAX_VERSIONS and not self._table.has_batch(batch_id):
+        if self._table.has_batch(batch_id):
+            # Spark commits a stream's state only as the batch is computed, so a repeat is computed too.
+            changes.write.format("noop").mode("overwrite").save()
+        elif len(self._table.versions.live()) >= MAX_VERSIONS:
+            # Folding comes before appending, so that the batch which a restart repeats is still recognised.
             self._table.replace(self.read())
         return self._table.append(changes, batch_id)
 

@@ -1,6 +1,6 @@
 """Streams over the profile feed."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -9,28 +9,28 @@ from cardledger.operators.columns import with_schema
 from cardledger.operators.latest import latest_row
 from cardledger.plans.feed import latest_profiles, with_work_date
 from cardledger.plans.programs import listed_programs, with_client_names
-from cardledger.sinks.tables import StoredTable
 from cardledger.sources.schemas import PROFILE, PROGRAM, SCHEMAS
+from cardledger.sources.warehouse import Warehouse
 from cardledger.streaming.base import StreamJob
 from cardledger.streaming.changelog import Changelog, added_up, last_written
 
 
 class ClientDimensionStream(StreamJob):
-    """Keeps the client dimension current, starting from a given one.
+    """Keeps the client dimension current, starting from the warehouse's.
 
     A new program is added once, with the currency of its oldest record, and all of a client's rows carry
     the name on that client's newest record. The stream tracks both records per program, so one that
     arrives out of order can still correct a currency and can never bring back an old name.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, starting_dimension: DataFrame) -> None:
-        super().__init__(spark, folder)
-        self._start = starting_dimension
-        schema = StructType.fromDDL(
-            "client_id bigint, subprogram_id bigint, currency string, client_name string, last_detail_id bigint"
-        )
-        self._sightings = Changelog(StoredTable(spark, f"{folder}/sightings", schema), last_written(PROGRAM))
-        self._dimension = StoredTable(spark, f"{folder}/client_dim", SCHEMAS["client_dim"])
+    SOURCE = "feed_detail"
+
+    def __init__(self, warehouse: Warehouse, folder: str) -> None:
+        super().__init__(warehouse, folder)
+        schema = "client_id bigint, subprogram_id bigint, currency string, client_name string, last_detail_id bigint"
+        self._start = warehouse.table("client_dim")
+        self._sightings = Changelog(self._table("sightings", schema), last_written(PROGRAM))
+        self._dimension = self._table("client_dim", SCHEMAS["client_dim"])
 
     def changes(self, source: DataFrame) -> DataFrame:
         return (
@@ -57,12 +57,13 @@ class ClientDimensionStream(StreamJob):
 class LatestProfilesStream(StreamJob):
     """Keeps each card's latest registered name and address. An older or repeated record changes nothing."""
 
+    SOURCE = "feed_detail"
     CARRIED = ("header_id", *PROFILE)
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(spark, folder)
-        schema = StructType([SCHEMAS["feed_detail"][name] for name in ("proxy_number", "detail_id", *self.CARRIED)])
-        self._profiles = Changelog(StoredTable(spark, f"{folder}/profiles", schema), self._newest)
+    def __init__(self, warehouse: Warehouse, folder: str) -> None:
+        super().__init__(warehouse, folder)
+        schema = StructType([SCHEMAS[self.SOURCE][name] for name in ("proxy_number", "detail_id", *self.CARRIED)])
+        self._profiles = Changelog(self._table("profiles", schema), self._newest)
 
     def changes(self, source: DataFrame) -> DataFrame:
         return source.select("proxy_number", "detail_id", *self.CARRIED)
@@ -84,16 +85,15 @@ class DailyCountsStream(StreamJob):
     the row groups that overlap its own range of ids.
     """
 
+    SOURCE = "feed_detail"
     KEY = ("work_date", "client_id")
     COUNTS = ("record_count", "nameless_records")
 
-    def __init__(self, spark: SparkSession, folder: str, feed_header: DataFrame) -> None:
-        super().__init__(spark, folder)
-        self._feed_header = feed_header
-        counted = StructType.fromDDL("detail_id bigint")
-        counts = StructType.fromDDL("work_date date, client_id bigint, record_count bigint, nameless_records bigint")
-        self._counted = Changelog(StoredTable(spark, f"{folder}/counted", counted), lambda ids: ids)
-        self._counts = Changelog(StoredTable(spark, f"{folder}/counts", counts), added_up(self.KEY, self.COUNTS))
+    def __init__(self, warehouse: Warehouse, folder: str) -> None:
+        super().__init__(warehouse, folder)
+        schema = "work_date date, client_id bigint, record_count bigint, nameless_records bigint"
+        self._counted = Changelog(self._table("counted", "detail_id bigint"), lambda ids: ids)
+        self._counts = Changelog(self._table("counts", schema), added_up(self.KEY, self.COUNTS))
 
     def changes(self, source: DataFrame) -> DataFrame:
         is_nameless = F.col("first_name").isNull() & F.col("last_name").isNull()
@@ -105,7 +105,7 @@ class DailyCountsStream(StreamJob):
         # A repeated batch gets back the records that it stored the first time, and counts those.
         new = self._counted.add(batch.distinct().join(known, "detail_id", "left_anti"), batch_id)
         counts = (
-            with_work_date(new, self._feed_header)
+            with_work_date(new, self.warehouse.table("feed_header"))
             .groupBy(*self.KEY)
             .agg(F.count("*").alias("record_count"), F.count_if("is_nameless").alias("nameless_records"))
         )

@@ -1,11 +1,10 @@
 """The stream over arriving ledger entries."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from cardledger.plans.reports import LEDGER_ORDER, automatic_entries, negative_balance
-from cardledger.sinks.tables import StoredTable
+from cardledger.sources.warehouse import Warehouse
 from cardledger.streaming.base import StreamJob
 from cardledger.streaming.changelog import Changelog, last_written
 
@@ -13,13 +12,15 @@ from cardledger.streaming.changelog import Changelog, last_written
 class LedgerBalancesStream(StreamJob):
     """Keeps each report's carried debt. A backdated entry is counted but does not displace a later one."""
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(spark, folder)
-        schema = StructType.fromDDL(
+    SOURCE = "ledger"
+
+    def __init__(self, warehouse: Warehouse, folder: str) -> None:
+        super().__init__(warehouse, folder)
+        schema = (
             "report_id string, transaction_id bigint, transaction_date timestamp_ntz,"
             " carried_negative decimal(19,4), auto_entries bigint"
         )
-        self._balances = Changelog(StoredTable(spark, f"{folder}/balances", schema), last_written(["report_id"]))
+        self._balances = Changelog(self._table("balances", schema), last_written(["report_id"]))
 
     def changes(self, source: DataFrame) -> DataFrame:
         entry = F.struct(*LEDGER_ORDER, negative_balance().alias("carried_negative"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cardledger.sinks.scratch import scratch_folder
-from cardledger.sources.warehouse import Warehouse, read_table, read_tables
+from cardledger.sources.warehouse import Warehouse
 from cardledger.streaming.base import StreamJob
 from cardledger.streaming.cards import CardEnrichmentStream, ProgramTotalsStream
 from cardledger.streaming.feed import ClientDimensionStream, DailyCountsStream, LatestProfilesStream
@@ -12,39 +12,35 @@ from cardledger.streaming.ledger import LedgerBalancesStream
 
 def stream_client_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """The client dimension, kept current by every arriving feed record."""
-    client_dim = read_table(spark, data_dir, "client_dim")
-    job = ClientDimensionStream(spark, scratch_folder(spark, "dimension-stream"), client_dim)
-    return _catch_up(job, data_dir, "feed_detail")
+    return _catch_up(ClientDimensionStream, spark, data_dir)
 
 
 def stream_latest_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each card's latest registered name and address, from the arriving feed."""
-    return _catch_up(LatestProfilesStream(spark, scratch_folder(spark, "profile-stream")), data_dir, "feed_detail")
+    return _catch_up(LatestProfilesStream, spark, data_dir)
 
 
 def stream_feed_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The arriving feed's distinct records per work day and client."""
-    feed_header = read_table(spark, data_dir, "feed_header")
-    job = DailyCountsStream(spark, scratch_folder(spark, "count-stream"), feed_header)
-    return _catch_up(job, data_dir, "feed_detail")
+    return _catch_up(DailyCountsStream, spark, data_dir)
 
 
 def stream_program_month_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly totals of each program, from the arriving cards."""
-    return _catch_up(ProgramTotalsStream(spark, scratch_folder(spark, "totals-stream")), data_dir, "cards")
+    return _catch_up(ProgramTotalsStream, spark, data_dir)
 
 
 def stream_card_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every arriving card with its currency, order id and latest registered profile."""
-    fixed = read_tables(spark, data_dir, "client_dim", "feed_detail")
-    return _catch_up(CardEnrichmentStream(spark, scratch_folder(spark, "card-stream"), *fixed), data_dir, "cards")
+    return _catch_up(CardEnrichmentStream, spark, data_dir)
 
 
 def stream_ledger_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each report's carried debt, from the arriving ledger entries."""
-    return _catch_up(LedgerBalancesStream(spark, scratch_folder(spark, "ledger-stream")), data_dir, "ledger")
+    return _catch_up(LedgerBalancesStream, spark, data_dir)
 
 
-def _catch_up(job: StreamJob, data_dir: str, table: str) -> DataFrame:
+def _catch_up(stream: type[StreamJob], spark: SparkSession, data_dir: str) -> DataFrame:
+    job = stream(Warehouse(spark, data_dir), scratch_folder(spark, "stream"))
     # Every partition opens a state store of its own, so a single run takes one per core.
-    return job.catch_up(Warehouse(job.spark, data_dir).stream(table), job.spark.sparkContext.defaultParallelism)
+    return job.catch_up(partitions=spark.sparkContext.defaultParallelism)

@@ -1,12 +1,16 @@
 """Fixtures that all tests share."""
 
 import os
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
 
 from cardledger.operators import joins, slices
 from cardledger.session import build_session, session_settings
+from cardledger.sinks.folders import Folder
+from tests.odd_warehouse import odd_tables
+from tests.support import write_warehouse
 
 
 @pytest.fixture(scope="session")
@@ -43,3 +47,35 @@ def as_if_large(spark, monkeypatch):
     monkeypatch.setattr(slices, "MAX_SLICE_ROWS", 20)
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield
+
+
+@pytest.fixture
+def stop_before_publishing(monkeypatch):
+    """A context in which a write below a matching path dies after its files are written."""
+
+    @contextmanager
+    def stopping(path_part: str):
+        mark = Folder.mark
+
+        def mark_or_stop(folder, name):
+            if path_part in folder.path:
+                raise OSError("stopped by the test")
+            mark(folder, name)
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+            patch.setattr(Folder, "mark", mark_or_stop)
+            yield
+
+    return stopping
+
+
+@pytest.fixture(scope="session")
+def odd_folder(tmp_path_factory) -> str:
+    """A small warehouse of awkward rows."""
+    return write_warehouse(tmp_path_factory.mktemp("odd"), **odd_tables(seed=1))
+
+
+@pytest.fixture(params=["sample", "odd"])
+def any_warehouse(request, data_root, odd_folder) -> str:
+    """In turn, the largest sample warehouse and the awkward one."""
+    return str(data_root / "sf0.1") if request.param == "sample" else odd_folder
