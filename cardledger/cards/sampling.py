@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from cardledger.functions.money import MONEY
 from cardledger.operators.ordering import running_total
+from cardledger.sinks.scratch import materialize
 
 AUDIT_POINTS = 50
 
@@ -16,7 +17,7 @@ def audit_sample(cards: DataFrame, points: int = AUDIT_POINTS) -> DataFrame:
     picked if it covers the middle of a part; `hits` counts the middles it covers. The same cards always
     give the same sample, so an auditor can repeat it.
     """
-    amounts = cards.where(F.col("breakage") > 0).select("row_id", "currency", "breakage")
+    amounts = materialize(cards.where(F.col("breakage") > 0).select("row_id", "currency", "breakage"), "balances")
     laid_out = running_total(amounts, F.col("breakage"), "running", ["row_id"], ["currency"], total="total")
     running, total = F.col("running").cast(MONEY), F.col("total").cast(MONEY)
 

@@ -25,6 +25,8 @@ from cardledger.monthly.programs import ToDate
 from cardledger.outcome import JobFailed, logger, reported
 from cardledger.registry import ready_made_queries
 from cardledger.session import build_session
+from cardledger.settlement.calculation import summaries_from_settlement
+from cardledger.sinks.scratch import scratch_scope
 from cardledger.sources.warehouse import Warehouse
 from cardledger.streaming.cards import CardEnrichmentStream, ProgramTotalsStream
 from cardledger.streaming.feed import ClientDimensionStream, DailyCountsStream, LatestProfilesStream
@@ -45,9 +47,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logger.setLevel(logging.INFO)
+    spark = build_session(f"cardledger {arguments.command}")
     try:
-        with reported(arguments.command):
-            arguments.run(build_session(f"cardledger {arguments.command}"), arguments)
+        with reported(arguments.command), scratch_scope(spark):
+            arguments.run(spark, arguments)
     except JobFailed as failure:
         logger.error("%s", failure)
         return 1
@@ -66,8 +69,9 @@ def _catch_up(spark: SparkSession, arguments: Namespace) -> None:
 
 def _monthly_report(spark: SparkSession, arguments: Namespace) -> None:
     """Fill the period's tables, then publish its sheets and payables."""
-    options = ReportOptions(arguments.page_size, arguments.leave_out, arguments.to_date)
     warehouse = _warehouse(spark, arguments)
+    source = summaries_from_settlement(warehouse) if arguments.settle else None
+    options = ReportOptions(arguments.page_size, arguments.leave_out, arguments.to_date, summary_source=source)
     report = run_monthly_report(warehouse, arguments.output, arguments.run_date, arguments.environment, options)
     print(report.folder, report.payables_path, sep="\n")
 
@@ -165,6 +169,7 @@ def _parser() -> ArgumentParser:
     monthly.add_argument("--page-size", type=int, default=PAGE_SIZE, help="the most cards on one sheet")
     monthly.add_argument("--leave-out", nargs="+", default=[], choices=CARD_HEADINGS, metavar="COLUMN")
     monthly.add_argument("--to-date", type=ToDate, choices=ToDate, default=ToDate.SAME_MONTHS)
+    monthly.add_argument("--settle", action="store_true", help="work out the amounts of missing summaries too")
 
     history = command("payables-history", _payables_history, warehouse, output)
     history.add_argument("--months", nargs="+", type=_month, metavar="YYYY-MM", help="default: all stored months")

@@ -32,10 +32,11 @@ def imported_programs(
     if last_date:
         imports = imports.where(F.col("work_date") <= last_date)
     if first_date or last_date:
-        # These bounds reach the scan, which then skips the row groups of all other days.
-        lowest, highest = (imports.agg(bound("header_id")).scalar() for bound in (F.min, F.max))
+        # As literals, these bounds reach the scan, which then skips the row groups of all other days.
+        lowest, highest = imports.agg(F.min("header_id"), F.max("header_id")).first()
         records = records.where(F.col("header_id").between(lowest, highest))
-    return records.join(imports, "header_id").select("work_date", *PROGRAM, "currency", "client_name").distinct()
+    programs = records.select("header_id", *PROGRAM, "currency", "client_name").distinct()
+    return lookup(programs, imports, ["header_id"], "inner").drop("header_id")
 
 
 def new_programs(imported: DataFrame, client_dim: DataFrame) -> DataFrame:
@@ -60,10 +61,19 @@ def synced_dimension(client_dim: DataFrame, imported: DataFrame) -> DataFrame:
     return refresh_client_names(client_dim.unionByName(new_programs(imported, client_dim)), imported)
 
 
+def pending_changes(client_dim: DataFrame, imported: DataFrame) -> DataFrame:
+    """The rows that `synced_dimension` would add or rename, with the `change` and any `previous_name`."""
+    existing = client_dim.withColumns({"previous_name": F.col("client_name"), "change": F.lit("renamed")})
+    added = new_programs(imported, client_dim).withColumn("change", F.lit("added"))
+    rows = refresh_client_names(existing.unionByName(added, allowMissingColumns=True), imported)
+    return rows.where((F.col("change") == "added") | ~F.col("client_name").eqNullSafe(F.col("previous_name")))
+
+
 def name_history(feed_header: DataFrame, feed_detail: DataFrame) -> DataFrame:
     """Every name that the daily job has given each client, with the dates between which it held."""
-    imported = feed_detail.where(present("client_id")).join(daily_imports(feed_header), "header_id")
-    daily_names = imported.groupBy("client_id", "work_date").agg(F.max("client_name").alias("client_name"))
+    clients = feed_detail.where(present("client_id")).groupBy("header_id", "client_id")
+    names = clients.agg(F.max("client_name").alias("client_name"))
+    daily_names = lookup(names, daily_imports(feed_header), ["header_id"], "inner")
     versions = bounded_version_history(daily_names, ["client_id"], "work_date", ["client_name"])
     return versions.select("client_id", "version_no", "client_name", "valid_from", "valid_to")
 

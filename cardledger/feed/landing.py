@@ -49,7 +49,7 @@ class LandingZone:
         records = classified_records(feed_detail, feed_header)
         if self._table.exists():
             # Ids rise in load order, so this bound spares reading nearly all that is stored.
-            lowest = feed_detail.agg(F.min("detail_id")).scalar()
+            (lowest,) = feed_detail.agg(F.min("detail_id")).first()
             records = records.join(self.records().where(F.col("detail_id") >= lowest), "detail_id", "left_anti")
         area = F.when(F.col("outcome") == LOADED, LOADED).otherwise(QUARANTINE)
         placed = records.withColumns({"area": area, "work_month": F.trunc("work_date", "month")})

@@ -36,6 +36,27 @@ def conform(export: DataFrame, table: TableDeclaration) -> DataFrame:
     return typed.withColumn(ERRORS, true_labels(lost)).drop(_EXPORTED)
 
 
+def column_losses(export: DataFrame, table: TableDeclaration) -> DataFrame:
+    """Per exported column, how many values it has, how many `conform` would flag and where the first is."""
+
+    def measures(column: ColumnDeclaration) -> Column:
+        exported = named(column.name)
+        lost = has_value(exported, column) & converted(exported, column).isNull()
+        return F.struct(
+            F.lit(column.name).alias("column_name"),
+            F.lit(target_type(column)).alias("target_type"),
+            has_value(exported, column).alias("has_value"),
+            F.when(lost, named(table.position)).alias("lost_at"),
+        )
+
+    values = export.select(F.inline(F.array(*map(measures, _exported_columns(export, table.columns)))))
+    return values.groupBy("column_name", "target_type").agg(
+        F.count_if("has_value").alias("exported_values"),
+        F.count("lost_at").alias("flagged_values"),
+        F.min("lost_at").alias("first_flagged_at"),
+    )
+
+
 def apply_defaults(rows: DataFrame, table: TableDeclaration, clock: datetime | None = None) -> DataFrame:
     """Add the declared columns that the rows lack, filled from their defaults.
 

@@ -10,7 +10,7 @@ from cardledger.defaults import MIGRATION_CLOCK
 from cardledger.functions.dates import day_start, shift_months, shift_period
 from cardledger.functions.json_values import array_length, integer_member, json_kind, string_member
 from cardledger.functions.money import whole_units
-from cardledger.migration.conform import apply_defaults, conform, constraint_violations
+from cardledger.migration.conform import apply_defaults, column_losses, conform, constraint_violations
 from cardledger.migration.conversions import converted
 from cardledger.migration.declarations import TableDeclaration
 from cardledger.migration.job import run_migration
@@ -30,6 +30,11 @@ def legacy_table_migration(spark: SparkSession, data_dir: str, clock: datetime =
     return flagged.withColumnRenamed("options_json", "has_options")
 
 
+def migration_column_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many values of each of the orders' columns a migration would lose, to check declarations first."""
+    return column_losses(read_table(spark, data_dir, "legacy_orders"), LEGACY_ORDERS)
+
+
 def conform_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders' character and large-object columns as strings, flagging values longer than declared."""
     columns = ["order_guid", "company_id", "contact_name", "currency", "order_status", "notes", "artwork"]

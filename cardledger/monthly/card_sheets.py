@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cardledger.functions.dates import date_text
 from cardledger.functions.periods import Period, in_period
-from cardledger.operators.joins import lookup, narrowed_to
+from cardledger.operators.joins import join_many, narrowed_to
 from cardledger.operators.ordering import number_rows
 from cardledger.plans.cards import order_id
 from cardledger.plans.feed import with_registered_profile
@@ -79,9 +79,12 @@ def card_sheet_rows(
 ) -> DataFrame:
     """The period's cards with `row_id`, `sheet_name` and the columns of a card sheet."""
     period_cards = in_period(cards, period)
-    paged = paginate(with_currency(period_cards, client_dim, "row_id"), page_size)
+    # Pages and profiles are found for the cards' keys alone, so the wide rows take part in just one join.
+    keys = period_cards.select("row_id", "month_year", "client_id", "proxy_number")
+    paged = paginate(with_currency(keys, client_dim, "row_id"), page_size)
+    found = with_registered_profile(paged, narrowed_to(feed_detail, keys, ["proxy_number"]))
     return (
-        with_registered_profile(paged, narrowed_to(feed_detail, period_cards, ["proxy_number"]))
+        period_cards.join(found.drop("client_id", "proxy_number"), "row_id")
         .withColumns(
             {
                 "sheet_name": F.concat(F.lit(SHEET_PREFIX), "page_name"),
@@ -127,7 +130,8 @@ def report_lines(report_defs: DataFrame, cards: DataFrame, period: Period) -> Da
     """For each live report, the period's cards of the clients it lists, with `line_no` in sheet order."""
     columns = ["client_id", "client_name", "acct_ending", "value_load", "breakage"]
     listings = listed_clients(live_reports(report_defs), "report_id")
-    lines = lookup(in_period(cards, period).select("row_id", *columns), listings, ["client_id"], "inner", "row_id")
+    period_cards = in_period(cards, period).select("row_id", *columns)
+    lines = join_many(period_cards, listings, ["client_id"], "row_id", "report_id")
     return number_rows(lines, "line_no", LINE_ORDER, ["report_id"]).select("report_id", "row_id", "line_no", *columns)
 
 

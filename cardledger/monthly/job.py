@@ -14,6 +14,7 @@ again. A rerun adds no facts, and publishes a new version that holds none of the
 from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -108,11 +109,14 @@ def run_monthly_report(
 
 def fill_tables(warehouse: Warehouse, period: Period, options: ReportOptions = ReportOptions()) -> None:
     """Append the period's missing facts and summaries to the stored tables. Doing it again adds nothing."""
-    run_together(
-        warehouse.spark,
-        lambda: fill_facts(warehouse, period, options.fact_source, options.clock),
-        lambda: fill_summaries(warehouse, period, options.summary_source),
-    )
+    facts = partial(fill_facts, warehouse, period, options.fact_source, options.clock)
+    summaries = partial(fill_summaries, warehouse, period, options.summary_source)
+    if options.summary_source:
+        # A caller's source of summaries may read the facts, so it waits for them.
+        facts()
+        summaries()
+    else:
+        run_together(warehouse.spark, facts, summaries)
 
 
 def _write_card_detail(warehouse: Warehouse, period: Period, options: ReportOptions, folder: str) -> None:

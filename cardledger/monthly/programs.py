@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cardledger.functions.money import average, fitted, percent
 from cardledger.functions.nulls import present
 from cardledger.functions.periods import Period, in_period, month_index, period_month, period_year
-from cardledger.operators.joins import lookup
+from cardledger.operators.joins import join_many, lookup
 from cardledger.operators.totals import with_totals
 from cardledger.plans.programs import with_integer_ids
 from cardledger.sinks.csv_files import write_sheet
@@ -84,9 +84,8 @@ def program_report(
         F.col("total_load").alias("load_to_date"),
         F.col("breakage").alias("breakage_to_date"),
     )
-    # Repeated dimension rows travel as a count and are only unfolded after the joins.
-    listings = with_integer_ids(client_dim).groupBy(*PROGRAM, "currency").agg(F.count("*").alias("listings"))
-    facts = lookup(lookup(in_period(program_month, period), listings, PROGRAM, "inner"), to_date, PROGRAM)
+    facts = lookup(in_period(program_month, period), to_date, PROGRAM)
+    facts = join_many(facts, with_integer_ids(client_dim).where(present(*PROGRAM)).drop("client_name"), PROGRAM)
     lines = facts.withColumns(
         {
             "client_name": F.upper("client_name"),
@@ -98,7 +97,7 @@ def program_report(
             "breakage_pct_to_date": percent(F.col("breakage_to_date"), F.col("load_to_date"), places=0),
         }
     )
-    return lines.withColumn("listing", F.explode(F.sequence(F.lit(1), "listings"))).select(*PROGRAM_HEADINGS)
+    return lines.select(*PROGRAM_HEADINGS)
 
 
 def program_sheet_rows(report: DataFrame) -> DataFrame:

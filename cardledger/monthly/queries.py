@@ -71,14 +71,14 @@ def client_statement_sheet(spark: SparkSession, data_dir: str, period: Period =
 
 def payments_sheet(spark: SparkSession, data_dir: str, period: Period = PERIOD) -> DataFrame:
     """Write and return the sheet of amounts to pay, with remittance instructions."""
-    payments = payables.payments_due(_period_summaries(spark, data_dir, period))
+    payments = materialize(payables.payments_due(_period_summaries(spark, data_dir, period)), "payments")
     payables.write_payments_sheet(payments, scratch_folder(spark, "payments-sheet"))
     return payments
 
 
 def payables_export(spark: SparkSession, data_dir: str, period: Period = PERIOD) -> DataFrame:
     """Write the period's accounts-payable import file, and return its invoices and credit memos."""
-    documents = payables.payable_documents(_period_summaries(spark, data_dir, period))
+    documents = materialize(payables.payable_documents(_period_summaries(spark, data_dir, period)), "payables")
     payables.export_payables(documents, scratch_folder(spark, "payables"), Environment.TEST)
     return documents.drop("month_year")
 
@@ -102,8 +102,7 @@ def card_detail_export(
 def card_page_numbers(spark: SparkSession, data_dir: str, page_size: int = 100) -> DataFrame:
     """The page of every card within its month and currency."""
     cards = with_currency(*read_tables(spark, data_dir, "cards", "client_dim"), "row_id")
-    paged = card_sheets.paginate(cards, page_size)
-    return paged.select("row_id", "month_year", "currency", "seq_no", "page_no", "page_name")
+    return card_sheets.paginate(materialize(cards.select("row_id", "month_year", "currency"), "cards"), page_size)
 
 
 def report_card_lines(spark: SparkSession, data_dir: str, period: Period = PERIOD) -> DataFrame:

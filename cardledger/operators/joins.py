@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 # A key is spread over one salt for about this many of its rows.
 ROWS_PER_SALT = 20_000
+# In a many-to-many join, the most rows of one key that each salt of the other side should meet.
+PARTNERS_PER_SALT = 100
 # The share of rows that is counted to find the hot keys.
 SAMPLE_FRACTION = 0.002
 # Only the heaviest keys are salted. Any other holds under a thousandth of the rows and is joined as it is.
@@ -22,6 +24,7 @@ MAX_HOT_KEYS = 1_000
 NEGLIGIBLE_BYTES = 512 * 1024
 
 _SALT = "_salt"
+_PARTNER_SALT = "_partner_salt"
 _UPDATE = "_update"
 
 
@@ -40,16 +43,29 @@ def lookup(
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be a {how} join")
-    keys = list(keys)
-    hot = {} if fits_broadcast(table) or _estimated_bytes(rows) < NEGLIGIBLE_BYTES else _hot_keys(rows, keys)
+    if fits_broadcast(table) or _estimated_bytes(rows) < NEGLIGIBLE_BYTES:
+        return rows.join(table, list(keys), how)
+    hot = _hot_keys(rows.select(*keys).sample(SAMPLE_FRACTION, seed=0), ROWS_PER_SALT * SAMPLE_FRACTION)
     if not hot:
-        return rows.join(table, keys, how)
+        return rows.join(table, list(keys), how)
     salts = _salt_count(keys, hot)
-    # Either choice gives a row the same salt when its task is run again.
-    spread = F.xxhash64(row_id) if row_id else F.spark_partition_id()
-    salted = rows.withColumn(_SALT, F.pmod(spread, salts).cast("int"))
-    copied = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(copied, [*keys, _SALT], how).drop(_SALT)
+    return _spread(rows, _SALT, salts, row_id).join(_copied(table, _SALT, salts), [*keys, _SALT], how).drop(_SALT)
+
+
+def join_many(
+    rows: DataFrame, partners: DataFrame, keys: Sequence[str], row_id: str | None = None, partner_id: str | None = None
+) -> DataFrame:
+    """An inner join in which a key may be hot on either side, or on both.
+
+    The partners of a crowded key are dealt into blocks, which turns the join into a `lookup` of blocks.
+    """
+    crowded = {} if fits_broadcast(partners) else _hot_keys(partners.select(*keys), PARTNERS_PER_SALT)
+    if not crowded:
+        return lookup(rows, partners, keys, "inner", row_id)
+    salts = _salt_count(keys, crowded)
+    blocks = _spread(partners, _PARTNER_SALT, salts, partner_id)
+    joined = lookup(_copied(rows, _PARTNER_SALT, salts), blocks, [*keys, _PARTNER_SALT], "inner", row_id)
+    return joined.drop(_PARTNER_SALT)
 
 
 def update_from(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -95,17 +111,25 @@ def _estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """Return the number of salts for the hash of each hot key, heaviest first."""
-    sampled_per_salt = ROWS_PER_SALT * SAMPLE_FRACTION
-    max_salts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sample = rows.select(*keys).sample(SAMPLE_FRACTION, seed=0)
-    counts = sample.groupBy(F.xxhash64(*keys)).count().where(F.col("count") > sampled_per_salt)
+def _hot_keys(keys: DataFrame, rows_per_salt: float) -> dict[int, int]:
+    """Return the number of salts for the hash of each key that needs several, heaviest first."""
+    max_salts = 4 * int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = keys.groupBy(F.xxhash64(*keys.columns)).count().where(F.col("count") > rows_per_salt)
     heaviest = counts.orderBy(F.desc("count")).take(MAX_HOT_KEYS)
-    return {key_hash: min(math.ceil(count / sampled_per_salt), max_salts) for key_hash, count in heaviest}
+    return {key_hash: min(math.ceil(count / rows_per_salt), max_salts) for key_hash, count in heaviest}
 
 
 def _salt_count(keys: Sequence[str], hot: dict[int, int]) -> Column:
     key_hash = F.xxhash64(*keys)
     salts = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
     return F.when(key_hash.isin(list(hot)), salts[key_hash]).otherwise(1)
+
+
+def _spread(rows: DataFrame, salt: str, salts: Column, row_id: str | None) -> DataFrame:
+    # Unlike a random salt, either choice gives a row the same salt when its task is run again.
+    source = F.xxhash64(row_id) if row_id else F.spark_partition_id()
+    return rows.withColumn(salt, F.pmod(source, salts).cast("int"))
+
+
+def _copied(rows: DataFrame, salt: str, salts: Column) -> DataFrame:
+    return rows.withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1)))

@@ -21,12 +21,12 @@ MIN_SLICE_ROWS = 10_000
 MAX_SLICE_ROWS = 2_000_000
 SLICES_PER_CORE = 8
 # Bounds the sample, the cut points and every per-slice table. Beyond it, slices get larger instead.
-MAX_CUTS = 50_000
+MAX_CUTS = 30_000
 SAMPLES_PER_SLICE = 20
 
 _KEY = "_key"
-# Rows that are counted to be few form one slice, which begins at the lowest of all keys: all nulls.
-_UNCUT = "[{}]"
+# Where the first slice begins, as JSON: at the key whose columns are all null.
+_LOWEST_KEY = "{}"
 _JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 
@@ -46,24 +46,25 @@ class Slicing:
         keys = rows.select(self._key.alias(_KEY))
         row_count = rows.count()
         slice_rows = max(slice_rows or _default_slice_rows(rows, row_count), math.ceil(row_count / MAX_CUTS))
-        self._cut_groups, cuts = self._sample_cuts(keys, slice_rows) if row_count > 2 * slice_rows else ([], _UNCUT)
-        self._cuts = F.sort_array(F.from_json(F.lit(cuts), ArrayType(keys.schema[_KEY].dataType), _JSON_OPTIONS))
+        self._cuts, self._cut_groups = self._sample_cuts(keys, slice_rows) if row_count > 2 * slice_rows else ([], [])
+        self._cuts_type = ArrayType(keys.schema[_KEY].dataType)
 
     @property
     def has_cuts(self) -> bool:
-        return bool(self._cut_groups)
+        return bool(self._cuts)
 
     def with_slices(self, rows: DataFrame) -> DataFrame:
         """Add `SLICE`, which rises along a group's order and is the same throughout an uncut group.
 
         Do not filter on it; use `in_cut_groups`. The optimizer would inline the steps into each other.
         """
-        # A binary search, one projection per step, which stays inside generated code.
-        passed = F.col(SLICE)
+        starts = [_LOWEST_KEY, *self._cuts]
         rows = rows.withColumns({_KEY: self._key, SLICE: F.lit(0)})
-        for power in reversed(range(max(len(self._cut_groups).bit_length(), 1))):
-            reached = F.get(self._cuts, passed + (2**power - 1)) <= F.col(_KEY)
-            rows = rows.withColumn(SLICE, passed + F.when(reached, 2**power).otherwise(0))
+        # A binary search that stays in generated code: each projection finds one more bit of the slice's number.
+        for bit in reversed(range(len(starts).bit_length())):
+            pivots = F.lit(f"[{','.join(starts[2**bit - 1 :: 2 ** (bit + 1)])}]")
+            pivot = F.get(F.from_json(pivots, self._cuts_type, _JSON_OPTIONS), F.col(SLICE))
+            rows = rows.withColumn(SLICE, 2 * F.col(SLICE) + F.when(pivot <= F.col(_KEY), 1).otherwise(0))
         return rows.drop(_KEY)
 
     def in_cut_groups(self, rows: DataFrame) -> DataFrame:
@@ -77,8 +78,8 @@ class Slicing:
         # There are at most two such slices per cut point, so MAX_CUTS bounds the broadcast.
         return rows.withColumn(_KEY, F.struct(*identity)).join(F.broadcast(keyed), _KEY, "left").drop(_KEY)
 
-    def _sample_cuts(self, keys: DataFrame, slice_rows: int) -> tuple[list[int], str]:
-        """Pick evenly spaced keys inside the large groups. Returns their groups' hashes and them as JSON."""
+    def _sample_cuts(self, keys: DataFrame, slice_rows: int) -> tuple[list[str], list[int]]:
+        """Pick evenly spaced keys inside the large groups. Returns them as JSON, and their groups' hashes."""
         stride = min(SAMPLES_PER_SLICE, slice_rows)
 
         def group_of(key: Column) -> Column:
@@ -90,7 +91,8 @@ class Slicing:
 
         sample = keys.sample(stride / slice_rows, seed=0).agg(F.sort_array(F.collect_list(_KEY)).alias("sample"))
         cuts = sample.select(F.filter("sample", is_cut).alias("cuts"))
-        return tuple(cuts.select(F.transform("cuts", group_of), F.to_json("cuts", _JSON_OPTIONS)).first())
+        as_json = F.transform("cuts", lambda key: F.to_json(key, _JSON_OPTIONS))
+        return tuple(cuts.select(as_json, F.transform("cuts", group_of)).first())
 
 
 def _default_slice_rows(rows: DataFrame, row_count: int) -> int:

@@ -16,9 +16,14 @@ AUTOMATIC = "Auto"
 LEDGER_ORDER = ["transaction_date", "transaction_id"]
 
 
+def is_live() -> Column:
+    """Whether a report is active and not deleted; null if a null flag leaves that open."""
+    return F.col("is_active") & ~F.col("is_deleted")
+
+
 def live_reports(report_defs: DataFrame) -> DataFrame:
-    """The reports known to be active and not deleted. A null flag is neither."""
-    return report_defs.where(F.col("is_active") & ~F.col("is_deleted"))
+    """The reports known to be live."""
+    return report_defs.where(is_live())
 
 
 def listed_clients(reports: DataFrame, *keep: str) -> DataFrame:

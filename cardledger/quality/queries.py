@@ -46,6 +46,11 @@ def payables_to_payments_reconciliation(spark: SparkSession, data_dir: str) -> D
     return reconciliation.payables_against_payments(owned_summaries(*tables))
 
 
+def unbooked_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The summaries of all months that the payables file leaves out or books incompletely, and why."""
+    return reconciliation.unbooked_summaries(*read_tables(spark, data_dir, "report_month", "report_defs", "companies"))
+
+
 def program_breakage_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The months in which a program's breakage percentage is far from its own norm."""
     return breakage_outliers(read_table(spark, data_dir, "program_month"))

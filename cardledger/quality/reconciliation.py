@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from cardledger.functions.money import MONEY, money_sum, or_zero
 from cardledger.functions.nulls import present
+from cardledger.monthly.payables import currency_code
 from cardledger.operators.joins import lookup
 from cardledger.plans.cards import card_totals
 from cardledger.plans.programs import fact_totals
-from cardledger.plans.reports import listed_clients
+from cardledger.plans.reports import is_live, listed_clients
 from cardledger.sources.schemas import PROGRAM, PROGRAM_MONTH, REPORT_MONTH
 
 
@@ -55,3 +56,24 @@ def payables_against_payments(summaries: DataFrame) -> DataFrame:
         F.count_if(owed.isNull()).alias("unknown_rows"),
     )
     return compared.withColumn("difference", (F.col("invoiced") - F.col("credited") - F.col("paid")).cast(MONEY))
+
+
+def unbooked_summaries(report_month: DataFrame, report_defs: DataFrame, companies: DataFrame) -> DataFrame:
+    """The summaries whose result cannot be booked properly, each with the first `reason` that applies.
+
+    'unknown_report', 'not_live' and 'unknown_company' keep a summary out of every output. 'no_amount' keeps
+    it out of the payables file. With 'no_vendor' or 'unknown_currency' its document is incomplete.
+    """
+    reports = lookup(report_defs, companies.withColumn("has_company", F.lit(True)), ["company_id"], row_id="report_id")
+    amount = F.col("current_month_breakage")
+    summaries = report_month.where(~amount.eqNullSafe(0)).select(*REPORT_MONTH, "currency", amount)
+    reason = (
+        F.when(F.isnull("has_report"), "unknown_report")
+        .when(~is_live().eqNullSafe(True), "not_live")
+        .when(F.isnull("has_company"), "unknown_company")
+        .when(amount.isNull(), "no_amount")
+        .when(F.isnull("vendor_id"), "no_vendor")
+        .when(currency_code(F.col("currency")) == "", "unknown_currency")
+    )
+    explained = lookup(summaries, reports.withColumn("has_report", F.lit(True)), ["report_id"])
+    return explained.select(*summaries.columns, "company_id", reason.alias("reason")).where(present("reason"))

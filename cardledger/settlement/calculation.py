@@ -21,10 +21,12 @@ from pyspark.sql import functions as F
 
 from cardledger.functions.money import fitted, money_sum, or_zero
 from cardledger.functions.periods import Period, in_period
+from cardledger.monthly.summaries import SummarySource
 from cardledger.operators.joins import lookup
 from cardledger.plans.cards import PHYSICAL_CARD, is_identified
-from cardledger.plans.programs import fact_totals
+from cardledger.plans.programs import fact_totals, with_currency
 from cardledger.plans.reports import carried_balances, listed_clients
+from cardledger.sources.warehouse import Warehouse
 
 _COUNTS = ["total_cards", "shared_reissue_count", "client_reissue_count"]
 _AMOUNTS = [
@@ -112,3 +114,14 @@ def settlements(
             fitted(F.col("current_month_breakage") + F.col("previous_month_negative")).alias("breakage_owed"),
         )
     )
+
+
+def summaries_from_settlement(warehouse: Warehouse, fees: Fees = Fees()) -> SummarySource:
+    """A source of summaries for the monthly job that settles each due report, so that it is booked and paid."""
+
+    def fetch(reports: DataFrame, period: Period) -> DataFrame:
+        settled = settlements(reports, *warehouse.tables("program_month", "cards", "ledger"), period, fees)
+        clients = with_currency(listed_clients(reports, "report_id"), warehouse.table("client_dim"), "report_id")
+        return settled.join(clients.groupBy("report_id").agg(F.max("currency").alias("currency")), "report_id", "left")
+
+    return fetch

@@ -1,13 +1,17 @@
 """Which clients the reports cover, and whose reports are up to date."""
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardledger.functions.periods import Period, month_index, month_year_at
+from cardledger.functions.money import fitted, or_zero
+from cardledger.functions.periods import Period, in_period, month_index, month_year_at
 from cardledger.functions.text import integer_items
 from cardledger.operators.components import linked_groups
 from cardledger.operators.lists import split_lists
-from cardledger.plans.reports import live_reports
+from cardledger.plans.programs import fact_totals
+from cardledger.plans.reports import listed_clients, live_reports
 from cardledger.sources.schemas import REPORT_MONTH
 
 
@@ -23,6 +27,30 @@ def overlap_groups(report_defs: DataFrame) -> DataFrame:
     return groups.withColumnsRenamed({"group_size": "group_reports", "shared_links": "shared_clients"})
 
 
+def share_coverage(report_defs: DataFrame, program_month: DataFrame, period: Period) -> DataFrame:
+    """Per client with facts in the period: its breakage, and how much of it the live reports share out.
+
+    `coverage` is 'unlisted' if no live report lists the client, 'overshared' if the shares of those that
+    do add up to more than 100%, else 'shared'.
+    """
+    promised = (
+        listed_clients(live_reports(report_defs), "client_share")
+        .groupBy("client_id")
+        .agg(F.count("*").alias("live_reports"), F.sum("client_share").alias("total_share"))
+    )
+    share = or_zero("total_share")
+    coverage = F.when(F.isnull("live_reports"), "unlisted").when(share > 100, "overshared").otherwise("shared")
+    clients = fact_totals(in_period(program_month, period), ["client_id"]).join(promised, "client_id", "left")
+    return clients.select(
+        "client_id",
+        "breakage",
+        or_zero("live_reports").alias("live_reports"),
+        share.alias("total_share"),
+        fitted(F.col("breakage") * share * Decimal("0.01")).alias("shared_breakage"),
+        coverage.alias("coverage"),
+    )
+
+
 def report_owners(report_month: DataFrame, database: str, period: Period) -> DataFrame:
     """Per company with live reports: how many it has, how many cover the period, and their latest month.
 

@@ -1,7 +1,5 @@
 """Ready-made queries on reports and their ledger."""
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 from cardledger.defaults import PERIOD
@@ -9,8 +7,8 @@ from cardledger.functions.periods import Period
 from cardledger.plans.reports import live_reports
 from cardledger.settlement import balances, coverage
 from cardledger.settlement.calculation import settlements
-from cardledger.sinks.scratch import scratch_folder
-from cardledger.sources.catalog import create_database
+from cardledger.sinks.scratch import materialize
+from cardledger.sources.catalog import scratch_database
 from cardledger.sources.warehouse import read_table, read_tables
 
 
@@ -50,10 +48,16 @@ def external_report_owners(
 ) -> DataFrame:
     """Whose reports are up to date, with reports and companies read from another database.
 
-    If no database is named, the folder's two tables are first kept in a new one in scratch storage.
+    If no database is named, the folder's two tables are kept in a new one while the query runs.
     """
-    if database is None:
-        database = f"customers_{uuid.uuid4().hex}"
-        tables = {name: read_table(spark, data_dir, name) for name in ("report_defs", "companies")}
-        create_database(spark, database, scratch_folder(spark, "customers"), tables)
-    return coverage.report_owners(read_table(spark, data_dir, "report_month"), database, period)
+    report_month = read_table(spark, data_dir, "report_month")
+    if database:
+        return coverage.report_owners(report_month, database, period)
+    tables = {name: read_table(spark, data_dir, name) for name in ("report_defs", "companies")}
+    with scratch_database(spark, tables) as database:
+        return materialize(coverage.report_owners(report_month, database, period), "report-owners")
+
+
+def client_share_coverage(spark: SparkSession, data_dir: str, period: Period = PERIOD) -> DataFrame:
+    """How much of each client's breakage the live reports together promise to companies."""
+    return coverage.share_coverage(*read_tables(spark, data_dir, "report_defs", "program_month"), period)

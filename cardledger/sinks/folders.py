@@ -18,24 +18,25 @@ class Folder:
 
     def find(self, pattern: str) -> list[str]:
         """Return the full paths below this folder that match a glob pattern."""
-        file_system, path = (self / pattern)._locate()
+        file_system, path = (self / pattern).locate()
         return [status.getPath().toString() for status in file_system.globStatus(path) or []]
 
     def mark(self, name: str) -> None:
         """Create an empty file in this folder. It appears at once or not at all, on object stores too."""
-        file_system, path = (self / name)._locate()
+        file_system, path = (self / name).locate()
         file_system.create(path, False).close()
 
     def move_to(self, target: Self) -> None:
         """Give this folder a new path, which must not exist yet."""
-        file_system, source = self._locate()
-        _, destination = target._locate()
+        file_system, source = self.locate()
+        _, destination = target.locate()
         if file_system.exists(destination):
             raise FileExistsError(target.path)
         file_system.mkdirs(destination.getParent())
         if not file_system.rename(source, destination):
             raise OSError(f"could not move {self.path} to {target.path}")
 
-    def _locate(self) -> tuple[Any, Any]:
+    def locate(self) -> tuple[Any, Any]:
+        """Return Hadoop's `FileSystem` and `Path` objects for this folder."""
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path

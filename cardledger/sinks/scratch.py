@@ -2,15 +2,43 @@
 
 import tempfile
 import uuid
+from collections import defaultdict
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cardledger.sinks.folders import Folder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Per application and open `scratch_scope`, innermost last, the folders made inside it.
+_scopes: defaultdict[str, list[list[str]]] = defaultdict(list)
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Return a path that nothing has used before, below the folder named by `spark.checkpoint.dir`."""
-    return f"{_checkpoint_root(spark).rstrip('/')}/cardledger/{purpose}-{uuid.uuid4().hex}"
+    path = f"{_checkpoint_root(spark).rstrip('/')}/cardledger/{purpose}-{uuid.uuid4().hex}"
+    if open_scopes := _scopes[spark.sparkContext.applicationId]:
+        open_scopes[-1].append(path)
+    return path
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove, at the end of a block, the scratch folders that this application made during it.
+
+    Results may still be reading from them, so write or collect those inside the block. Outside a scope,
+    scratch folders stay, as Spark's own checkpoints do.
+    """
+    open_scopes = _scopes[spark.sparkContext.applicationId]
+    open_scopes.append([])
+    try:
+        yield
+    finally:
+        for path in open_scopes.pop():
+            file_system, own_folder = Folder(spark, path).locate()
+            file_system.delete(own_folder, True)
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:

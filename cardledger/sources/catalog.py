@@ -1,16 +1,28 @@
 """Tables that are reached by name: other databases and staged views."""
 
+import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cardledger.sinks.scratch import scratch_folder
 
-def create_database(spark: SparkSession, name: str, location: str, tables: Mapping[str, DataFrame]) -> None:
-    """Keep tables in a new catalog database: Parquet files below `location`, with no server behind them."""
-    spark.sql("CREATE DATABASE IDENTIFIER(:name) LOCATION :location", args={"name": name, "location": location})
-    for table, rows in tables.items():
-        rows.write.format("parquet").saveAsTable(f"{name}.{table}")
+
+@contextmanager
+def scratch_database(spark: SparkSession, tables: Mapping[str, DataFrame]) -> Iterator[str]:
+    """Keep copies of tables in a new catalog database for the length of a block, and yield its name.
+
+    The database is Parquet files in scratch storage, with no server behind them.
+    """
+    name = f"cardledger_{uuid.uuid4().hex}"
+    spark.sql(f"CREATE DATABASE {name} LOCATION :location", args={"location": scratch_folder(spark, "database")})
+    try:
+        for table, rows in tables.items():
+            rows.write.format("parquet").saveAsTable(f"{name}.{table}")
+        yield name
+    finally:
+        spark.sql(f"DROP DATABASE {name} CASCADE")
 
 
 @contextmanager

@@ -2,11 +2,13 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from functools import partial
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cardledger.operators.columns import check_columns
+from cardledger.session import run_together
 from cardledger.sinks.scratch import scratch_folder
 from cardledger.sinks.tables import StoredTable
 from cardledger.sources.schemas import SCHEMAS
@@ -50,7 +52,8 @@ class Warehouse:
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """Return a source table as a stream of its files, those present and those still to arrive."""
-        reader = self.spark.readStream.schema(SCHEMAS[name])
+        # By default Spark would pass over a file that was written a week before the newest one.
+        reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A stream cannot be pointed at a single file, but it can at a pattern that matches one.
@@ -58,14 +61,7 @@ class Warehouse:
 
     def check(self, *names: str) -> None:
         """Raise `SchemaMismatch` unless these tables really have their declared columns and types."""
-        for name in names:
-            if self._has_copy(name):
-                continue
-            if name in self.catalog_tables:
-                found = self.spark.table(self.catalog_tables[name])
-            else:
-                found = self.spark.read.parquet(self._source_path(name))
-            check_columns(found, SCHEMAS[name], name)
+        run_together(self.spark, *(partial(self._check_source, name) for name in names if not self._has_copy(name)))
 
     def stored(self, name: str) -> StoredTable:
         """Return the place of a maintained table in the store, whether or not it has been written."""
@@ -80,6 +76,13 @@ class Warehouse:
             table.replace(self.table(name).hint("rebalance", *table.partition_by))
         return table
 
+    def _check_source(self, name: str) -> None:
+        if name in self.catalog_tables:
+            found = self.spark.table(self.catalog_tables[name])
+        else:
+            found = self.spark.read.parquet(self._source_path(name))
+        check_columns(found, SCHEMAS[name], name)
+
     def _has_copy(self, name: str) -> bool:
         return self.store is not None and name in MAINTAINED and self.stored(name).exists()
 

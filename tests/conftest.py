@@ -9,6 +9,7 @@ import pytest
 from cardledger.operators import joins, slices
 from cardledger.session import build_session, session_settings
 from cardledger.sinks.folders import Folder
+from cardledger.sinks.scratch import scratch_scope
 from tests.odd_warehouse import odd_tables
 from tests.support import write_warehouse
 
@@ -28,7 +29,8 @@ def spark(tmp_path_factory):
         },
     )
     session.sparkContext.setLogLevel("OFF")
-    return session
+    with scratch_scope(session):
+        yield session
 
 
 @pytest.fixture(scope="session")
@@ -43,6 +45,7 @@ def as_if_large(spark, monkeypatch):
     monkeypatch.setattr(joins, "NEGLIGIBLE_BYTES", 0)
     monkeypatch.setattr(joins, "SAMPLE_FRACTION", 1.0)
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 10)
+    monkeypatch.setattr(joins, "PARTNERS_PER_SALT", 2)
     monkeypatch.setattr(slices, "MIN_SLICE_ROWS", 5)
     monkeypatch.setattr(slices, "MAX_SLICE_ROWS", 20)
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):

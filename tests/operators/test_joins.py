@@ -4,7 +4,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from cardledger.operators.joins import lookup, narrowed_to, not_in, update_from
+from cardledger.operators.joins import join_many, lookup, narrowed_to, not_in, update_from
 from cardledger.session import session_settings
 from tests.support import bag, frame, plan
 
@@ -36,6 +36,14 @@ def test_salting_spreads_hot_and_null_keys_over_the_tasks(spark, as_if_large, sk
     assert max(sizes.values()) < 900 / 4
 
 
+@pytest.mark.parametrize("ids", [("id", "partner"), (None, None)])
+def test_a_join_that_is_skewed_on_both_sides_equals_the_plain_join(spark, as_if_large, skewed, ids):
+    partners = frame(spark, "partner int, key bigint", enumerate([0] * 20 + [1] * 20 + [None] * 5 + [2, 3, 99]))
+    joined = join_many(skewed, partners, ["key"], *ids)
+    assert "_partner_salt" in plan(joined)
+    assert bag(joined) == bag(skewed.join(partners, "key"))
+
+
 def test_a_small_table_is_broadcast_without_salt(skewed, names):
     text = plan(lookup(skewed, names, ["key"]))
     assert "BroadcastHashJoin" in text and "_salt" not in text

@@ -1,12 +1,13 @@
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cardledger.operators.columns import SchemaMismatch
-from cardledger.sinks.scratch import scratch_folder
+from cardledger.sinks.scratch import materialize, scratch_folder, scratch_scope
 from cardledger.sinks.tables import StoredTable
 from tests.support import frame, plan, rows
 
@@ -60,8 +61,19 @@ def test_a_filter_on_the_split_column_prunes_folders(spark, stored):
     assert "PartitionFilters: [isnotnull(month" in plan(stored.read().where("month = 2"))
 
 
+def test_a_scope_removes_only_the_scratch_folders_made_inside_it(spark):
+    def first_file(stored_rows):
+        return Path(urlparse(stored_rows.inputFiles()[0]).path)
+
+    earlier = first_file(materialize(spark.range(1), "earlier"))
+    with scratch_scope(spark):
+        inside = first_file(materialize(spark.range(1), "inside"))
+        assert inside.exists()
+    assert earlier.exists() and not inside.parent.exists()
+
+
 def session_like(master, setting):
-    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+    context = SimpleNamespace(applicationId="another", master=master, getCheckpointDir=lambda: None)
     return SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": setting})
 
 

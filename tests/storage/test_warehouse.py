@@ -7,7 +7,7 @@ from cardledger.analytics.name_search import totals_by_name_fragment
 from cardledger.functions.periods import Period
 from cardledger.operators.columns import SchemaMismatch
 from cardledger.settlement.coverage import report_owners
-from cardledger.sources.catalog import create_database, staged
+from cardledger.sources.catalog import scratch_database, staged
 from cardledger.sources.warehouse import Warehouse
 from tests.support import frame, rows, table, write_warehouse
 
@@ -21,15 +21,15 @@ def test_tables_can_live_in_another_database(spark, tmp_path):
         "report_defs": table(spark, "report_defs", "report_id company_id is_active is_deleted", report),
         "ledger": frame(spark, "transaction_id string", []),
     }
-    create_database(spark, "relations", str(tmp_path / "relations"), tables)
-    names = {name: f"relations.{name}" for name in tables}
-    warehouse = Warehouse(spark, write_warehouse(tmp_path / "tables"), catalog_tables=names)
-
-    assert sorted(rows(warehouse.table("companies"))) == [("C1", "Acme"), ("C2", "Idle")]
-    with pytest.raises(SchemaMismatch, match="ledger: transaction_id"):
-        warehouse.check("companies", "cards", "ledger")
     summaries = table(spark, "report_month", "report_id month_year", ("R", 122019), ("R", 22020), ("R", 22020))
-    assert rows(report_owners(summaries, "relations", PERIOD)) == [("C1", "Acme", 1, 1, 22020)]
+    with scratch_database(spark, tables) as database:
+        names = {name: f"{database}.{name}" for name in tables}
+        warehouse = Warehouse(spark, write_warehouse(tmp_path), catalog_tables=names)
+        assert sorted(rows(warehouse.table("companies"))) == [("C1", "Acme"), ("C2", "Idle")]
+        with pytest.raises(SchemaMismatch, match="ledger: transaction_id"):
+            warehouse.check("companies", "cards", "ledger")
+        assert rows(report_owners(summaries, database, PERIOD)) == [("C1", "Acme", 1, 1, 22020)]
+    assert not spark.catalog.databaseExists(database)
 
 
 def test_a_stored_copy_takes_the_place_of_its_source(spark, tmp_path):

@@ -1,5 +1,6 @@
 """Every stream gives its batch answer whatever the order of arrival, the batches and the restarts."""
 
+import os
 import random
 
 import pyarrow.parquet as pq
@@ -39,7 +40,10 @@ def test_shuffled_batches_with_stops_and_folding_give_the_batch_answer(
         pq.write_table(arrow_table(table, records), folder / f"{table}.parquet")
 
     def deliver_and_run(part, job=stream):
+        """Each file turns up with a modification time a month before the last one's."""
         pq.write_table(arrow_table(stream.SOURCE, arriving[part::4]), inbox / f"{part}.parquet")
+        written_at = 1_600_000_000 - part * 30 * 86_400
+        os.utime(inbox / f"{part}.parquet", (written_at, written_at))
         return job(Warehouse(spark, str(folder)), str(tmp_path / "stream")).catch_up(files_per_batch=1, partitions=2)
 
     class StopsAfterStoring(stream):
