@@ -21,7 +21,7 @@ from cardledger.sources.schemas import PROGRAM
 def imported_programs(
     feed_header: DataFrame, feed_detail: DataFrame, first_date: date | None = None, last_date: date | None = None
 ) -> DataFrame:
-    """The distinct ids, currency and name in each day's import, with its `work_date`.
+    """Each distinct program, currency and name in a span's imports, with its `first_day` and `last_day` there.
 
     A missing date leaves that end of the span open. Records without a client are ignored.
     """
@@ -35,8 +35,11 @@ def imported_programs(
         # As literals, these bounds reach the scan, which then skips the row groups of all other days.
         lowest, highest = imports.agg(F.min("header_id"), F.max("header_id")).first()
         records = records.where(F.col("header_id").between(lowest, highest))
-    programs = records.select("header_id", *PROGRAM, "currency", "client_name").distinct()
-    return lookup(programs, imports, ["header_id"], "inner").drop("header_id")
+    return (
+        lookup(records, imports, ["header_id"], "inner")
+        .groupBy(*PROGRAM, "currency", "client_name")
+        .agg(F.min("work_date").alias("first_day"), F.max("work_date").alias("last_day"))
+    )
 
 
 def new_programs(imported: DataFrame, client_dim: DataFrame) -> DataFrame:
@@ -46,14 +49,14 @@ def new_programs(imported: DataFrame, client_dim: DataFrame) -> DataFrame:
     """
     key = "program_key"
     as_text = imported.withColumns({column: F.col(column).cast("string") for column in PROGRAM})
-    unknown = not_in(as_text.withColumn(key, _program_key()), client_dim.select(_program_key().alias(key)), key)
-    first_days = unknown.groupBy(*PROGRAM).agg(F.min("work_date").alias("work_date"))
-    return lookup(as_text, first_days, [*PROGRAM, "work_date"], "left_semi").select(client_dim.columns)
+    debuts = as_text.groupBy(*PROGRAM).agg(F.min("first_day").alias("first_day"))
+    unknown = not_in(debuts.withColumn(key, _program_key()), client_dim.select(_program_key().alias(key)), key)
+    return lookup(as_text, unknown, [*PROGRAM, "first_day"], "left_semi").select(client_dim.columns)
 
 
 def refresh_client_names(client_dim: DataFrame, imported: DataFrame) -> DataFrame:
     """Give every row of an imported client the greatest name of that client's last day."""
-    return with_client_names(client_dim, latest_row(imported, ["client_id"], ["work_date", "client_name"]))
+    return with_client_names(client_dim, latest_row(imported, ["client_id"], ["last_day", "client_name"]))
 
 
 def synced_dimension(client_dim: DataFrame, imported: DataFrame) -> DataFrame:

@@ -55,11 +55,9 @@ def profile_versions(feed_detail: DataFrame) -> DataFrame:
 
 def profiles_at_expiry(cards: DataFrame, feed_detail: DataFrame, feed_header: DataFrame) -> DataFrame:
     """For each card, the newest record among those imported for a date up to its expiry; else nulls."""
-    moment = ["proxy_number", "as_of_date"]
     expiries = cards.select("row_id", "proxy_number", F.col("expiration_date").cast("date").alias("as_of_date"))
     history = with_work_date(feed_detail, feed_header).select(
         "proxy_number", F.col("work_date").alias("as_of_date"), "detail_id", "work_date", *PROFILE
     )
-    registered = as_of(expiries, history, ["proxy_number"], "as_of_date", ["detail_id"])
-    found = lookup(expiries, registered, moment, row_id="row_id")
+    found = as_of(expiries, history, ["proxy_number"], "as_of_date", ["detail_id"])
     return found.select("row_id", "detail_id", "work_date", *PROFILE).withColumnsRenamed(REGISTERED)

@@ -7,9 +7,13 @@ from pyspark.sql import functions as F
 
 from cardledger.functions.nulls import present
 from cardledger.operators.joins import lookup
+from cardledger.operators.slices import BEFORE_SLICE, SO_FAR, Slicing
 
 _RANK = "_rank"
-_VALUE = "_value"
+_ENTRY = "_entry"
+_BEST = "_best"
+_IS_PROBE = "_is_probe"
+_SPREAD = "_spread"
 
 
 def latest_row(history: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -30,22 +34,35 @@ def latest_with_ties(history: DataFrame, keys: Sequence[str], time: str, row_id:
     return lookup(history, latest_row(moments, keys, [time]), [*keys, time], "inner", row_id)
 
 
-def as_of(probes: DataFrame, history: DataFrame, keys: Sequence[str], day: str, order: Sequence[str]) -> DataFrame:
-    """For each distinct key and day among the probes, find the best history row on or before that day.
+def as_of(
+    probes: DataFrame,
+    history: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    order: Sequence[str],
+    slice_rows: int | None = None,
+) -> DataFrame:
+    """Give each probe the best of its key's history rows at or before its `time`: the greatest in `order`.
 
-    The best row is the one that is greatest in `order`. The result has the keys, the probe's day and the
-    history's other columns, which are null if no row qualifies. Probes with a null key or day are left out.
-
-    Both sides are first reduced to one row per key and day, so however many rows a key has, its window
-    holds at most two for each day of the calendar, and no probe is paired with every earlier row.
+    The history's other columns are added, and are null if no row qualifies. A null key or time matches
+    nothing. Both sides are merged into one timeline per key, along which the best row so far is carried,
+    so there is a single shuffle and no probe is paired with every earlier row.
     """
-    moment = [*keys, day]
-    carried = [column for column in history.columns if column not in moment]
+    carried = [column for column in history.columns if column not in [*keys, time]]
     ranked = F.struct(*order, *(column for column in carried if column not in order))
-    daily_best = latest_row(history.where(present(*moment)), moment, order).select(*moment, ranked.alias(_VALUE))
-    questions = probes.where(present(*moment)).select(moment).distinct()
-    timeline = daily_best.unionByName(questions, allowMissingColumns=True)
-    is_probe = F.col(_VALUE).isNull()
-    so_far = Window.partitionBy(*keys).orderBy(day, is_probe).rowsBetween(Window.unboundedPreceding, 0)
-    answered = timeline.withColumn("_best", F.max(_VALUE).over(so_far)).where(is_probe)
-    return answered.select(*moment, *(F.col("_best")[column].alias(column) for column in carried))
+    # The hashes let a crowd of rows at one instant be cut into slices too.
+    entries = history.where(present(*keys, time)).select(
+        *keys, time, F.lit(False).alias(_IS_PROBE), F.xxhash64(*order).alias(_SPREAD), ranked.alias(_ENTRY)
+    )
+    asked = probes.withColumns({_IS_PROBE: F.lit(True), _SPREAD: F.xxhash64(*probes.columns)})
+
+    timeline_order = [time, _IS_PROBE, _SPREAD]
+    slicing = Slicing(asked.unionByName(entries, allowMissingColumns=True), keys, timeline_order, slice_rows)
+    if slicing.has_long_ties:
+        entries = entries.distinct()
+    timeline = slicing.with_slices(asked).unionByName(slicing.with_slices(entries), allowMissingColumns=True)
+    answered = timeline.withColumn(_BEST, F.max(_ENTRY).over(slicing.window.rowsBetween(*SO_FAR))).where(_IS_PROBE)
+    if slicing.has_cuts:
+        answered = slicing.join_per_slice(answered, slicing.across_slices(timeline, F.max, F.col(_ENTRY)))
+        answered = answered.withColumn(_BEST, F.greatest(_BEST, BEFORE_SLICE))
+    return answered.select(*probes.columns, *(F.col(_BEST)[column].alias(column) for column in carried))

@@ -6,13 +6,10 @@ The input is read up to four times, though in full width only once, so materiali
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardledger.operators.slices import SLICE, Slicing
-
-_BEFORE = "_before"
-_WHOLE = "_whole"
+from cardledger.operators.slices import ALL_SLICES, BEFORE_SLICE, SLICE, SO_FAR, WHOLE, Slicing
 
 
 def running_total(
@@ -32,17 +29,15 @@ def running_total(
     """
     slicing = Slicing(rows, group, order, slice_rows)
     sliced = slicing.with_slices(rows)
-    in_slice = Window.partitionBy(SLICE, *group).orderBy(*order)
-    sums = {name: F.sum(amount).over(in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow))}
-    corrections = {name: F.col(name) + F.coalesce(_BEFORE, F.lit(0))}
+    sums = {name: F.sum(amount).over(slicing.window.rowsBetween(*SO_FAR))}
+    corrections = {name: F.col(name) + F.coalesce(BEFORE_SLICE, F.lit(0))}
     if total:
-        sums[total] = F.sum(amount).over(_whole(in_slice))
-        corrections[total] = F.coalesce(_WHOLE, total)
+        sums[total] = F.sum(amount).over(slicing.window.rowsBetween(*WHOLE))
+        corrections[total] = F.coalesce(ALL_SLICES, total)
     summed = sliced.withColumns(sums)
     if slicing.has_cuts:
-        other_slices = _other_slices(slicing.in_cut_groups(sliced), amount, group)
-        summed = slicing.join_per_slice(summed, other_slices).withColumns(corrections)
-    return summed.drop(SLICE, _BEFORE, _WHOLE)
+        summed = slicing.join_per_slice(summed, slicing.across_slices(sliced, F.sum, amount)).withColumns(corrections)
+    return summed.drop(SLICE, BEFORE_SLICE, ALL_SLICES)
 
 
 def number_rows(
@@ -56,19 +51,3 @@ def number_rows(
     """Add the column `name`: consecutive 64-bit numbers from `start` within each group, in `order`."""
     numbered = running_total(rows, F.lit(1), name, order, group, slice_rows=slice_rows)
     return numbered.withColumn(name, F.col(name) + (start - 1))
-
-
-def _other_slices(sliced: DataFrame, amount: Column, group: Sequence[str]) -> DataFrame:
-    """For each slice of a cut group, the sum over the slices before it and over all the group's slices."""
-    sums = sliced.groupBy(*group, SLICE).agg(F.sum(amount).alias("_sum"))
-    slices = Window.partitionBy(*group).orderBy(SLICE)
-    return sums.select(
-        *group,
-        SLICE,
-        F.sum("_sum").over(slices.rowsBetween(Window.unboundedPreceding, -1)).alias(_BEFORE),
-        F.sum("_sum").over(_whole(slices)).alias(_WHOLE),
-    )
-
-
-def _whole(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

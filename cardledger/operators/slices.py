@@ -9,13 +9,18 @@ values alone, and stays the same when a lost task is run again. They affect bala
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 SLICE = "_slice"
+BEFORE_SLICE = "_before_slice"
+ALL_SLICES = "_all_slices"
+
+SO_FAR = (Window.unboundedPreceding, Window.currentRow)
+WHOLE = (Window.unboundedPreceding, Window.unboundedFollowing)
 
 MIN_SLICE_ROWS = 10_000
 MAX_SLICE_ROWS = 2_000_000
@@ -36,11 +41,16 @@ class Slicing:
     Args:
         order: the columns that order a group, ascending with nulls first. Rows that tie stay together.
         slice_rows: the wanted size of a slice; by default it follows from the row count and the cluster.
+
+    Attributes:
+        window: the ordered window over one slice, for rows that went through `with_slices`.
     """
 
     def __init__(
         self, rows: DataFrame, group: Sequence[str], order: Sequence[str], slice_rows: int | None = None
     ) -> None:
+        # Spark sorts fastest by the first 8 bytes of the first key, which card numbers share; hashes do not.
+        self.window = Window.partitionBy(F.xxhash64(SLICE, *group), SLICE, *group).orderBy(*order)
         self._group = list(group)
         self._key = F.struct(*group, *order)
         keys = rows.select(self._key.alias(_KEY))
@@ -51,8 +61,14 @@ class Slicing:
 
     @property
     def has_cuts(self) -> bool:
+        """Whether any group has several slices."""
         return bool(self._cuts)
 
+    @property
+    def has_long_ties(self) -> bool:
+        """Whether some rows that tie in the order are about enough to fill a slice by themselves."""
+        return len(set(self._cuts)) < len(self._cuts)
+
     def with_slices(self, rows: DataFrame) -> DataFrame:
         """Add `SLICE`, which rises along a group's order and is the same throughout an uncut group.
 
@@ -71,6 +87,20 @@ class Slicing:
         """Keep the rows of the groups that have several slices."""
         return rows.where(_group_hash([F.col(column) for column in self._group]).isin(set(self._cut_groups)))
 
+    def across_slices(self, sliced: DataFrame, aggregate: Callable[[Column], Column], value: Column) -> DataFrame:
+        """Per slice of a cut group, a sum or maximum over the earlier slices and over all of the group's.
+
+        The columns are the group, `SLICE`, `BEFORE_SLICE` and `ALL_SLICES`.
+        """
+        own = self.in_cut_groups(sliced).groupBy(*self._group, SLICE).agg(aggregate(value).alias("_own"))
+        slices = Window.partitionBy(*self._group).orderBy(SLICE)
+        return own.select(
+            *self._group,
+            SLICE,
+            aggregate(F.col("_own")).over(slices.rowsBetween(Window.unboundedPreceding, -1)).alias(BEFORE_SLICE),
+            aggregate(F.col("_own")).over(slices.rowsBetween(*WHOLE)).alias(ALL_SLICES),
+        )
+
     def join_per_slice(self, rows: DataFrame, per_slice: DataFrame) -> DataFrame:
         """Add the columns of a table that has one row per group and `SLICE` of the cut groups; else nulls."""
         identity = [*self._group, SLICE]

@@ -17,39 +17,47 @@ def bounded_version_history(
     (the next run's first position, or null), `record_count` and the values.
 
     Each key's records go through one window, so use this where their number is bounded, as with one
-    record per day. Positions must not repeat within a key.
+    record per day. Records that share a position must be copies, and count once.
     """
-    in_order = Window.partitionBy(*keys).orderBy(position)
+    # The hash only makes the sort cheaper, by telling most keys apart at a glance.
+    in_order = Window.partitionBy("_hash", *keys).orderBy(position)
     state = F.struct(*values)
-    marked = records.withColumns(
+    marked = records.withColumn("_hash", F.xxhash64(*keys)).withColumns(
         {
             "_starts": ~state.eqNullSafe(F.lag(state).over(in_order)),
-            "_record_no": F.row_number().over(in_order),
-            "_records": F.count("*").over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
+            "_ends_series": F.lead(position).over(in_order).isNull(),
+            "_record_no": F.dense_rank().over(in_order).cast("bigint"),
         }
     )
-    next_start = F.coalesce(F.lead("_record_no").over(in_order), F.col("_records") + 1)
-    return marked.where("_starts").select(
+    # A key's last record is kept along with the starts, because it tells the length of the last run.
+    starts, record_no = F.col("_starts"), F.col("_record_no")
+    next_start = F.lead(F.when(starts, record_no).otherwise(record_no + 1)).over(in_order)
+    versions = marked.where(starts | F.col("_ends_series")).select(
         *keys,
         F.row_number().over(in_order).cast("bigint").alias("version_no"),
         F.col(position).alias("valid_from"),
-        F.lead(position).over(in_order).alias("valid_to"),
-        (next_start - F.col("_record_no")).alias("record_count"),
+        F.lead(F.when(starts, F.col(position))).over(in_order).alias("valid_to"),
+        F.coalesce(next_start - record_no, F.lit(1)).alias("record_count"),
         *values,
+        starts,
     )
+    return versions.where(starts).drop("_starts")
 
 
 def version_history(
     records: DataFrame, keys: Sequence[str], position: str, values: Sequence[str], slice_rows: int | None = None
 ) -> DataFrame:
-    """Like `bounded_version_history`, for keys with any number of records. Copies of a record count once.
+    """Like `bounded_version_history`, for keys with any number of records.
 
     Long series are cut into slices. Versions are found inside each slice, and then those that run
     across a cut are joined and all are renumbered.
     """
     records = records.select(*keys, position, *values)
     slicing = Slicing(records, keys, [position], slice_rows)
-    versions = bounded_version_history(slicing.with_slices(records.distinct()), [SLICE, *keys], position, values)
+    if slicing.has_long_ties:
+        # No cut can part the copies of one record, so this many of them are worth a shuffle of their own.
+        records = records.distinct()
+    versions = bounded_version_history(slicing.with_slices(records), [SLICE, *keys], position, values)
     if not slicing.has_cuts:
         return versions.drop(SLICE)
 

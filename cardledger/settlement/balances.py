@@ -1,4 +1,4 @@
-"""Reports' balances over time. Windows here hold one row per month of a report."""
+"""Reports' balances over time. Rows are first reduced to one per month, so the calendar bounds each window."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from cardledger.functions.dates import shift_months
 from cardledger.functions.money import MONEY, money_sum
 from cardledger.functions.nulls import present
-from cardledger.functions.periods import month_index, month_year_of, period_start
-from cardledger.operators.latest import as_of, latest_with_ties
+from cardledger.functions.periods import month_index, period_start
+from cardledger.operators.latest import latest_with_ties
 from cardledger.plans.reports import LEDGER_ORDER, automatic_entries, negative_balance
 from cardledger.sources.schemas import REPORT_MONTH
 
@@ -24,14 +24,17 @@ def carried_balance_history(report_month: DataFrame, ledger: DataFrame) -> DataF
     """For every report month, the debt that the ledger carried into it and the entry that recorded it."""
     # An entry first counts at the next start of a month, or at once if it is made at that very instant.
     first_cutoff = shift_months(F.col("transaction_date") - F.expr("INTERVAL 1 MICROSECOND"), "month", 1)
-    entries = automatic_entries(ledger).withColumn("cutoff", first_cutoff)
-    months = report_month.select("report_id", period_start(F.col("month_year")).alias("cutoff"))
-    return as_of(months, entries, ["report_id"], "cutoff", LEDGER_ORDER).select(
-        "report_id",
-        month_year_of(F.col("cutoff")).alias("month_year"),
-        "transaction_id",
-        negative_balance().alias("previous_month_negative"),
+    entry = F.struct(*LEDGER_ORDER, negative_balance().alias("previous_month_negative"))
+    entries = automatic_entries(ledger).select("report_id", first_cutoff.alias("cutoff"), entry.alias("entry"))
+    reported = report_month.select(*REPORT_MONTH, period_start(F.col("month_year")).alias("cutoff"))
+    months = (
+        reported.unionByName(entries, allowMissingColumns=True)
+        .groupBy("report_id", "cutoff")
+        .agg(F.max("month_year").alias("month_year"), F.max("entry").alias("entry"))
     )
+    carried = months.withColumn("entry", F.max("entry").over(Window.partitionBy("report_id").orderBy("cutoff")))
+    columns = [*REPORT_MONTH, "entry.transaction_id", "entry.previous_month_negative"]
+    return carried.where(present("month_year")).select(columns)
 
 
 def rolled_over(report_month: DataFrame) -> DataFrame:

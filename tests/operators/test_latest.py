@@ -1,7 +1,10 @@
 import random
 from collections import Counter
 
+import pytest
+
 from cardledger.operators.latest import as_of, latest_row, latest_with_ties
+from cardledger.sinks.scratch import materialize
 from tests.support import bag, frame, plan
 
 
@@ -18,21 +21,18 @@ def test_ties_are_all_kept_and_counted(spark):
     assert bag(tied, "id ties last_id") == Counter([(1, 2, 2), (2, 2, 2), (3, 1, 3)])
 
 
-def test_as_of_equals_searching_all_earlier_rows(spark):
+@pytest.mark.parametrize(("slice_rows", "copies"), [(None, 2), (1, 0), (7, 0), (25, 200)])
+def test_as_of_equals_searching_all_earlier_rows(spark, slice_rows, copies):
     rng = random.Random(3)
     keys, days = ["a", "a", "a", "b", "c", None], [None, *range(12)]
     history = [(rng.choice(keys), rng.choice(days), rng.choice([None, "x", "y"]), n) for n in range(40)]
+    history += [("a", 3, "copied", 20_000)] * copies
     probes = [(rng.choice([*keys, "unseen"]), rng.choice([-1, *days])) for _ in range(150)]
 
     def best(key, day):
-        earlier = [row for row in history if row[0] == key and row[1] is not None and row[1] <= day]
+        earlier = [row for row in history if None not in (key, day, row[1]) and row[0] == key and row[1] <= day]
         return (key, day, *max(earlier, key=lambda row: row[3], default=[None] * 4)[2:])
 
-    found = as_of(
-        frame(spark, "key string, day int", probes),
-        frame(spark, "key string, day int, city string, id int", history),
-        ["key"],
-        "day",
-        ["id"],
-    )
-    assert bag(found) == Counter(best(*probe) for probe in set(probes) if None not in probe)
+    asked = materialize(frame(spark, "key string, day int", probes), "probes")
+    known = materialize(frame(spark, "key string, day int, city string, id int", history), "history")
+    assert bag(as_of(asked, known, ["key"], "day", ["id"], slice_rows)) == Counter(best(*probe) for probe in probes)

@@ -6,7 +6,7 @@ import pytest
 
 from cardledger.operators.versioning import version_history
 from cardledger.sinks.scratch import materialize
-from tests.support import bag, frame
+from tests.support import bag, frame, plan
 
 SCHEMA = "card string, id bigint, city string, street string"
 
@@ -36,3 +36,11 @@ def test_versions_are_the_same_wherever_the_series_is_cut(spark, slice_rows):
     stored = materialize(frame(spark, SCHEMA, records), "records")
     history = version_history(stored, ["card"], "id", ["city", "street"], slice_rows)
     assert bag(history) == versions_one_by_one(records)
+
+
+def test_a_flood_of_copies_is_reduced_before_the_window(spark):
+    records = [("card", 5, "a", None)] * 3_000 + [("card", 1, "a", None), ("card", 9, "b", None)]
+    stored = materialize(frame(spark, SCHEMA, records), "flood")
+    history = version_history(stored, ["card"], "id", ["city", "street"], slice_rows=100)
+    assert "functions=[]" in plan(history)
+    assert bag(history) == versions_one_by_one(records)
