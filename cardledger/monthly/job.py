@@ -86,6 +86,9 @@ def run_monthly_report(
 ) -> MonthlyReport:
     """Report on the month two months before the run date, which is today by default.
 
+    The environment keeps the outputs apart. Added facts and summaries go to the warehouse's store, so give
+    a trial a store of its own.
+
     Raises:
         JobFailed: with the cause, such as an input whose columns or types are not the declared ones.
     """

@@ -5,6 +5,7 @@ take summaries as `owned_summaries` gives them.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from cardledger.functions.money import fitted
 from cardledger.functions.periods import Period, period_start
 from cardledger.monthly.environment import Environment
 from cardledger.plans.reports import owned_summaries
+from cardledger.session import run_together
 from cardledger.sinks.csv_files import write_sheet, write_sheets
 from cardledger.sinks.folders import Folder
 from cardledger.sinks.scratch import materialize
@@ -121,15 +123,18 @@ def export_payables_history(
     wanted = report_month.where(F.col("month_year").isin([period.month_year for period in periods]))
     documents = materialize(payable_documents(owned_summaries(wanted, report_defs, companies)), "payables")
 
-    history = f"{output_folder}/{environment}/payables_history"
-    with VersionedFolder(spark, f"{history}/_runs").publish() as run:
+    history = Folder(spark, f"{output_folder}/{environment}/payables_history")
+
+    def publish_month(period: Period, run: str) -> None:
+        written = Folder(spark, run) / f"month_year={period.month_year}"
+        with VersionedFolder(spark, (history / period.folder_label).path).publish() as folder:
+            target = Folder(spark, folder) / FILE_NAMES[environment]
+            if written.find("*.csv"):
+                written.move_to(target)
+            else:
+                write_sheet(documents.limit(0), PAYABLES_HEADINGS, DOCUMENT_KEY, target.path)
+
+    with VersionedFolder(spark, (history / "_runs").path).publish() as run:
         write_sheets(documents, PAYABLES_HEADINGS, DOCUMENT_KEY, run, "month_year")
-        for period in periods:
-            written = Folder(spark, run) / f"month_year={period.month_year}"
-            with VersionedFolder(spark, f"{history}/{period.folder_label}").publish() as folder:
-                target = Folder(spark, folder) / FILE_NAMES[environment]
-                if written.find("*.csv"):
-                    written.move_to(target)
-                else:
-                    write_sheet(documents.limit(0), PAYABLES_HEADINGS, DOCUMENT_KEY, target.path)
+        run_together(spark, *(partial(publish_month, period, run) for period in set(periods)))
     return documents

@@ -1,5 +1,6 @@
 """Ready-made queries for the monthly report and its parts. They write into new scratch folders."""
 
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -90,13 +91,17 @@ def payables_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def card_detail_export(
-    spark: SparkSession, data_dir: str, period: Period = PERIOD, page_size: int = card_sheets.PAGE_SIZE
+    spark: SparkSession,
+    data_dir: str,
+    period: Period = PERIOD,
+    page_size: int = card_sheets.PAGE_SIZE,
+    leave_out: Collection[str] = (),
 ) -> DataFrame:
     """Write the period's paged card sheets, and return every card with its sheet and line."""
     tables = read_tables(spark, data_dir, "cards", "client_dim", "feed_detail")
     rows = materialize(card_sheets.card_sheet_rows(*tables, period, page_size), "card-rows")
-    card_sheets.export_card_sheets(rows, scratch_folder(spark, "card-sheets"))
-    return card_sheets.with_line_numbers(rows)
+    card_sheets.export_card_sheets(rows, scratch_folder(spark, "card-sheets"), leave_out)
+    return card_sheets.with_line_numbers(rows).drop(*leave_out)
 
 
 def card_page_numbers(spark: SparkSession, data_dir: str, page_size: int = 100) -> DataFrame:

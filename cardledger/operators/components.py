@@ -1,13 +1,11 @@
 """Grouping rows that are joined by chains of links.
 
 The method is randomised contraction (Bögeholz, Brand and Todor, "In-database connected component
-analysis", 2020). Each pass merges every node into the best-ranked node near it, which removes a fixed
-share of the nodes on average. So the number of passes grows with the logarithm of the largest group,
+analysis", 2020). Each pass merges the nodes that see the same best-ranked node near them, which removes a
+fixed share of the nodes on average. So the number of passes grows with the logarithm of the largest group,
 not with the length of its chains, and each pass has less to do than the one before.
 """
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -54,14 +52,14 @@ def linked_groups(items: DataFrame, item: str, links: str) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label every `node` that has an edge (`a`, `b`) to another with `component`, one node of its component."""
     merges = []
-    edges, remaining = _store_edges(edges)
-    for step in count():
-        if not remaining:
-            break
+    edges = _stored_edges(edges)
+    while not edges.isEmpty():
         # Each ranking serves two passes: a hub takes the best rank near it, then absorbs its neighbours.
-        merges.append(materialize(_best_neighbours(edges, ranking=step // 2), "merges"))
-        edges, remaining = _store_edges(_renamed(_renamed(edges, merges[-1], "a"), merges[-1], "b"))
+        merge = materialize(_best_neighbours(edges, ranking=len(merges) // 2), "merges")
+        edges = _stored_edges(_renamed(_renamed(edges, merge, "a"), merge, "b"))
+        merges.append(merge)
 
+    # Going backwards, each join is only as large as its own pass.
     labels = merges.pop() if merges else edges.toDF("node", "component")
     for earlier in reversed(merges):
         labels = _renamed(earlier, labels, "component")
@@ -81,8 +79,7 @@ def _renamed(rows: DataFrame, labels: DataFrame, column: str) -> DataFrame:
     return lookup(rows, names, [column]).withColumn(column, F.coalesce("_label", column)).select(rows.columns)
 
 
-def _store_edges(edges: DataFrame) -> tuple[DataFrame, int]:
-    """Store each edge between two different nodes once, and return them with their number."""
+def _stored_edges(edges: DataFrame) -> DataFrame:
+    """Store each edge between two different nodes once."""
     ends = edges.where(F.col("a") != F.col("b")).select(F.least("a", "b"), F.greatest("a", "b")).toDF("a", "b")
-    stored = materialize(ends.distinct(), "edges")
-    return stored, stored.count()
+    return materialize(ends.distinct(), "edges")

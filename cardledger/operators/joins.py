@@ -1,9 +1,8 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
-No table here has a fixed size, so nothing is broadcast by force. Spark broadcasts a side whose size it
-finds below `spark.sql.autoBroadcastJoinThreshold`; beyond that, hot keys are salted. Adaptive skew
-handling alone is not enough, because it passes over joins against a freshly aggregated side, and most
-lookups are of that kind.
+Even the dimensions grow, so a side is broadcast only if its size is found to be below
+`spark.sql.autoBroadcastJoinThreshold`; beyond that, hot keys are salted. Adaptive skew handling alone is
+not enough, because it passes over joins against a freshly aggregated side, and most lookups are such.
 """
 
 import math
@@ -12,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardledger.operators.sizes import broadcast_threshold, estimated_bytes, fits_broadcast
+
 # A key is spread over one salt for about this many of its rows.
 ROWS_PER_SALT = 20_000
 # In a many-to-many join, the most rows of one key that each salt of the other side should meet.
@@ -23,6 +24,8 @@ MAX_HOT_KEYS = 1_000
 # Rows that take less space than this are too few to be worth looking at.
 NEGLIGIBLE_BYTES = 512 * 1024
 
+_HASH = "_hash"
+_HASH_BYTES = 8
 _SALT = "_salt"
 _PARTNER_SALT = "_partner_salt"
 _UPDATE = "_update"
@@ -43,7 +46,7 @@ def lookup(
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be a {how} join")
-    if fits_broadcast(table) or _estimated_bytes(rows) < NEGLIGIBLE_BYTES:
+    if fits_broadcast(table) or estimated_bytes(rows) < NEGLIGIBLE_BYTES:
         return rows.join(table, list(keys), how)
     hot = _hot_keys(rows.select(*keys).sample(SAMPLE_FRACTION, seed=0), ROWS_PER_SALT * SAMPLE_FRACTION)
     if not hot:
@@ -93,22 +96,15 @@ def not_in(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
 
 
 def narrowed_to(history: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Drop the history of keys that no wanted row has, if that can be done without a shuffle.
+    """Drop nearly all the history of keys that no wanted row has, if that can be done without a shuffle.
 
-    Otherwise the history is returned whole: reducing it before it is shuffled is then the cheaper plan.
+    The wanted rows are counted at once. If the hashes of their keys are too many to broadcast, the history
+    is returned whole: reducing it before it is shuffled is then the cheaper plan.
     """
-    wanted_keys = wanted.select(*keys).distinct()
-    return history.join(wanted_keys, list(keys), "left_semi") if fits_broadcast(wanted_keys) else history
-
-
-def fits_broadcast(table: DataFrame) -> bool:
-    """Tell whether Spark's size estimate for a table is within the session's broadcast threshold."""
-    threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return _estimated_bytes(table) <= threshold
-
-
-def _estimated_bytes(rows: DataFrame) -> int:
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    if wanted.count() * _HASH_BYTES > broadcast_threshold(wanted.sparkSession):
+        return history
+    hashes = wanted.select(F.xxhash64(*keys).alias(_HASH))
+    return history.join(F.broadcast(hashes), F.xxhash64(*keys) == F.col(_HASH), "left_semi")
 
 
 def _hot_keys(keys: DataFrame, rows_per_salt: float) -> dict[int, int]:

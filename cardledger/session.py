@@ -23,6 +23,8 @@ SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+MAX_CONCURRENT_STEPS = 10
+
 
 def build_session(app_name: str = "cardledger", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session with the recommended settings. Master and sizing are left to `spark-submit`."""
@@ -50,6 +52,6 @@ def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
 
     Returns their results in order. Every step is allowed to end before a failure is raised.
     """
-    with ThreadPoolExecutor(len(steps) or 1) as pool:
+    with ThreadPoolExecutor(MAX_CONCURRENT_STEPS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cardledger.operators.sizes import estimated_bytes
 from cardledger.sinks.scratch import scratch_folder
 from cardledger.sources.warehouse import Warehouse
 from cardledger.streaming.base import StreamJob
@@ -9,6 +10,8 @@ from cardledger.streaming.cards import CardEnrichmentStream, ProgramTotalsStream
 from cardledger.streaming.feed import ClientDimensionStream, DailyCountsStream, LatestProfilesStream
 from cardledger.streaming.ledger import LedgerBalancesStream
 
+BYTES_PER_PARTITION = 64 * 1024 * 1024
+
 
 def stream_client_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """The client dimension, kept current by every arriving feed record."""
@@ -41,6 +44,9 @@ def stream_ledger_balances(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _catch_up(stream: type[StreamJob], spark: SparkSession, data_dir: str) -> DataFrame:
-    job = stream(Warehouse(spark, data_dir), scratch_folder(spark, "stream"))
-    # Every partition opens a state store of its own, so a single run takes one per core.
-    return job.catch_up(partitions=spark.sparkContext.defaultParallelism)
+    warehouse = Warehouse(spark, data_dir)
+    # Every partition opens a state store of its own, so a single run takes no more than its backlog needs.
+    needed = estimated_bytes(warehouse.table(stream.SOURCE)) // BYTES_PER_PARTITION
+    partitions = max(needed, spark.sparkContext.defaultParallelism)
+    allowed = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return stream(warehouse, scratch_folder(spark, "stream")).catch_up(partitions=min(partitions, allowed))

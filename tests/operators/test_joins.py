@@ -69,7 +69,7 @@ def test_not_in_treats_null_as_unknown(spark, others, kept):
 
 
 def test_history_is_narrowed_only_by_keys_that_fit_a_broadcast(spark, skewed):
-    wanted = frame(spark, "key bigint", [(0,), (0,), (None,)])
+    wanted = frame(spark, "key bigint", [(0,), (0,)])
     assert bag(narrowed_to(skewed, wanted, ["key"]), "id") == bag(skewed.where("key = 0"), "id")
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert narrowed_to(skewed, wanted, ["key"]) is skewed

@@ -67,6 +67,14 @@ def test_rolling_active_cards_are_close_to_the_exact_counts(spark, any_warehouse
     assert_estimates(queries.approx_rolling_active_cards(spark, any_warehouse), statement, any_warehouse)
 
 
+def test_a_window_is_thirty_days_and_may_be_empty(spark):
+    days = ["2020-01-01", "2020-01-30", "2020-01-31"]
+    headers = table(spark, "feed_header", "header_id work_of_date", *enumerate(days))
+    feed = table(spark, "feed_detail", "header_id proxy_number", (0, "p"), (0, "p"), (0, None))
+    windows = estimates.rolling_active_cards(feed, headers).orderBy("work_date")
+    assert rows(windows, "window_rows approx_cards") == [(3, 1), (3, 1), (0, 0)]
+
+
 def test_the_empty_string_is_a_card_and_null_is_not(spark):
     feed = table(spark, "feed_detail", "client_id proxy_number", (1, ""), (2, None))
     assert sorted(rows(estimates.cards_per_client(feed))) == [(1, 1, 1), (2, 1, 0)]
