@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from datetime import datetime
 from functools import reduce
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -92,38 +93,41 @@ def constraint_violations(export: DataFrame, table: TableDeclaration) -> DataFra
     never collide. Declarations on columns that the export lacks are not checked.
     """
 
-    def report(rows: DataFrame, violation: str, key: Sequence[ColumnDeclaration]) -> DataFrame:
-        sharing = F.col("count") if violation.endswith("repeated") else F.lit(None).cast("bigint")
-        return rows.select(
-            table.position,
-            F.lit(violation).alias("violation"),
-            sharing.alias("rows_sharing"),
-            F.lit(",".join(column.name for column in key)).alias("columns"),
-        )
-
     def is_exported(key: Sequence[ColumnDeclaration]) -> bool:
         return bool(key) and _exported_columns(export, key) == list(key)
 
-    found = [report(export.limit(0), "", [])]
+    broken = []
     primary_key = table.named(*table.primary_key)
     if is_exported(primary_key):
         lacking = ~present(*(converted(named(part.name), part) for part in primary_key))
-        found.append(report(export.where(lacking), "primary_key_null", primary_key))
-        found.append(report(_repeats(export, table, primary_key), "primary_key_repeated", primary_key))
+        broken.append(("primary_key_null", primary_key, _rows_where(export, table, lacking)))
+        broken.append(("primary_key_repeated", primary_key, _repeats(export, table, primary_key)))
     for key in filter(is_exported, (table.named(*names) for names in table.unique)):
-        found.append(report(_repeats(export, table, key), "unique_repeated", key))
+        broken.append(("unique_repeated", key, _repeats(export, table, key)))
     for column in _exported_columns(export, table.columns):
         if not column.nullable:
-            found.append(report(export.where(named(column.name).isNull()), "not_null", [column]))
-    return reduce(DataFrame.unionByName, found)
+            broken.append(("not_null", [column], _rows_where(export, table, named(column.name).isNull())))
+
+    no_violations = _labelled("", [], _rows_where(export, table, F.lit(False)))
+    return reduce(DataFrame.unionByName, starmap(_labelled, broken), no_violations)
+
+
+def _rows_where(export: DataFrame, table: TableDeclaration, condition: Column) -> DataFrame:
+    return export.where(condition).select(table.position, F.lit(None).cast("bigint").alias("rows_sharing"))
 
 
 def _repeats(export: DataFrame, table: TableDeclaration, key: Sequence[ColumnDeclaration]) -> DataFrame:
-    """The positions of the rows whose key another row has too, with the `count` of such rows."""
+    """The positions of the rows whose key another row has too, with the number of `rows_sharing` it."""
     parts = {f"_key{place}": converted(named(part.name), part) for place, part in enumerate(key)}
     keyed = export.withColumns(parts).select(table.position, *parts).where(present(*parts))
-    repeated = keyed.groupBy(*parts).count().where(F.col("count") > 1)
-    return lookup(keyed, repeated, list(parts), "inner", table.position)
+    repeated = keyed.groupBy(*parts).agg(F.count("*").alias("rows_sharing")).where(F.col("rows_sharing") > 1)
+    return lookup(keyed, repeated, list(parts), "inner", table.position).drop(*parts)
+
+
+def _labelled(violation: str, key: Sequence[ColumnDeclaration], rows: DataFrame) -> DataFrame:
+    position, rows_sharing = rows.columns
+    columns = ",".join(column.name for column in key)
+    return rows.select(position, F.lit(violation).alias("violation"), rows_sharing, F.lit(columns).alias("columns"))
 
 
 def _default(column: ColumnDeclaration, load_time: Column) -> Column:

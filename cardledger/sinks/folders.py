@@ -16,6 +16,11 @@ class Folder:
     def __truediv__(self, name: str) -> Self:
         return type(self)(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    def exists(self) -> bool:
+        """Tell whether there is a folder at this path, rather than a file or nothing."""
+        file_system, path = self.locate()
+        return file_system.isDirectory(path)
+
     def find(self, pattern: str) -> list[str]:
         """Return the full paths below this folder that match a glob pattern."""
         file_system, path = (self / pattern).locate()

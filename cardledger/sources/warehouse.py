@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardledger.operators.columns import check_columns
 from cardledger.session import run_together
+from cardledger.sinks.folders import Folder
 from cardledger.sinks.scratch import scratch_folder
 from cardledger.sinks.tables import StoredTable
 from cardledger.sources.schemas import SCHEMAS
@@ -43,8 +44,10 @@ class Warehouse:
         if self._has_copy(name):
             return self.stored(name).read()
         if name in self.catalog_tables:
-            return self.spark.table(self.catalog_tables[name]).select(SCHEMAS[name].names)
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self._source_path(name))
+            rows = self.spark.table(self.catalog_tables[name])
+        else:
+            rows = self.spark.read.schema(SCHEMAS[name]).parquet(self._source_path(name))
+        return rows.to(SCHEMAS[name])
 
     def tables(self, *names: str) -> list[DataFrame]:
         """Return several tables' current rows."""
@@ -56,6 +59,8 @@ class Warehouse:
         reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        if Folder(self.spark, self._source_path(name)).exists():
+            return reader.parquet(self._source_path(name))
         # A stream cannot be pointed at a single file, but it can at a pattern that matches one.
         return reader.parquet(f"{self.folder}/{{{name}.parquet}}")
 

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from cardledger.session import session_settings
+from cardledger.sinks.folders import Folder
 from cardledger.sinks.tables import StoredTable
 from cardledger.sources.warehouse import Warehouse
 
@@ -60,11 +61,16 @@ class StreamJob(ABC):
             partitions: how many ways the work is split, by default the session's shuffle partitions. The
                 first start fixes this for the life of the folder.
         """
+        folder = Folder(self.warehouse.spark, self.folder)
+        checkpoint = folder / "checkpoint"
+        if folder.find("*") and not checkpoint.exists():
+            # Batch ids would start over, and the tables would take new batches for repeats of old ones.
+            raise FileExistsError(f"{self.folder} is not empty but has no checkpoint; start in a new folder")
         writer = (
             self.changes(self.warehouse.stream(self.SOURCE, files_per_batch))
             .writeStream.outputMode("update")
             .foreachBatch(self.store)
-            .option("checkpointLocation", f"{self.folder}/checkpoint")
+            .option("checkpointLocation", checkpoint.path)
             .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
         )
         sizing = {"spark.sql.shuffle.partitions": str(partitions)} if partitions else {}

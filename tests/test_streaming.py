@@ -13,7 +13,7 @@ from cardledger.streaming.cards import CardEnrichmentStream, ProgramTotalsStream
 from cardledger.streaming.feed import ClientDimensionStream, DailyCountsStream, LatestProfilesStream
 from cardledger.streaming.ledger import LedgerBalancesStream
 from tests.odd_warehouse import odd_tables
-from tests.support import arrow_table, assert_matches_sql
+from tests.support import arrow_table, assert_matches_sql, rows, table
 
 STREAMS = {
     "stream_client_dimension": (ClientDimensionStream, "client_dim"),
@@ -36,8 +36,8 @@ def test_shuffled_batches_with_stops_and_folding_give_the_batch_answer(
     random.Random(0).shuffle(arriving)
     inbox = folder / f"{stream.SOURCE}.parquet"
     inbox.mkdir(parents=True)
-    for table, records in tables.items():
-        pq.write_table(arrow_table(table, records), folder / f"{table}.parquet")
+    for fixed, records in tables.items():
+        pq.write_table(arrow_table(fixed, records), folder / f"{fixed}.parquet")
 
     def deliver_and_run(part, job=stream):
         """Each file turns up with a modification time a month before the last one's."""
@@ -63,3 +63,16 @@ def test_starting_a_stream_leaves_the_session_settings_as_they_were(spark, odd_f
     before = spark.conf.getAll
     LedgerBalancesStream(Warehouse(spark, odd_folder), str(tmp_path)).catch_up(partitions=1)
     assert spark.conf.getAll == before
+
+
+def test_a_source_that_is_split_into_folders_keeps_its_split_column(spark, tmp_path):
+    cards = table(spark, "cards", "row_id month_year", (1, 12020), (2, 22020), (3, 22020))
+    cards.write.partitionBy("month_year").parquet(str(tmp_path / "cards.parquet"))
+    totals = ProgramTotalsStream(Warehouse(spark, str(tmp_path)), str(tmp_path / "stream")).catch_up(partitions=1)
+    assert sorted(rows(totals, "month_year total_cards")) == [(12020, 1), (22020, 2)]
+
+
+def test_tables_that_have_lost_their_checkpoint_are_not_resumed(spark, odd_folder, tmp_path):
+    (tmp_path / "balances").mkdir()
+    with pytest.raises(FileExistsError, match="no checkpoint"):
+        LedgerBalancesStream(Warehouse(spark, odd_folder), str(tmp_path)).start()
