@@ -11,8 +11,9 @@ from cardledger.functions.money import MONEY
 from cardledger.functions.nulls import present
 from cardledger.functions.periods import period_start, sweep_date
 from cardledger.operators.joins import lookup
-from cardledger.plans.cards import PHYSICAL_CARD, PLACEHOLDER_PROXY, is_identified
+from cardledger.plans.cards import PHYSICAL_CARD, PLACEHOLDER_PROXY, reloaded_cards
 from cardledger.plans.feed import latest_profiles
+from cardledger.sinks.scratch import materialize
 from cardledger.sources.schemas import PROGRAM
 
 
@@ -21,12 +22,9 @@ def physical_cards(cards: DataFrame) -> DataFrame:
 
     A row without a real proxy number or an expiry counts as a card of its own.
     """
-    own_card = F.when(~is_identified(), F.col("row_id"))
-    row = F.struct(*(column for column in cards.columns if column not in PHYSICAL_CARD))
-    loads = cards.groupBy(*PHYSICAL_CARD, own_card).agg(
-        F.max_by(row, "row_id").alias("last_load"), F.count("*").alias("times_loaded")
-    )
-    return loads.select(*PHYSICAL_CARD, "last_load.*", "times_loaded")
+    loads = lookup(cards, materialize(reloaded_cards(cards), "reloaded-cards"), PHYSICAL_CARD, row_id="row_id")
+    last_loads = loads.where(F.col("row_id") == F.coalesce("last_row_id", "row_id"))
+    return last_loads.select(*cards.columns, F.coalesce("times_loaded", F.lit(1)).alias("times_loaded"))
 
 
 def sweep_balances(cards: DataFrame, feed_detail: DataFrame) -> DataFrame:

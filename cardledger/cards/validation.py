@@ -9,7 +9,7 @@ from cardledger.functions.nulls import present
 from cardledger.functions.periods import month_year_of
 from cardledger.functions.text import true_labels
 from cardledger.operators.joins import lookup
-from cardledger.plans.cards import PHYSICAL_CARD, is_identified
+from cardledger.plans.cards import PHYSICAL_CARD, reloaded_cards
 from cardledger.sinks.scratch import materialize
 from cardledger.sinks.tables import StoredTable
 
@@ -24,14 +24,8 @@ class Validation:
 
 def with_problems(cards: DataFrame) -> DataFrame:
     """Add `problems`, the comma-separated labels of all that is wrong with a row; empty for a valid one."""
-    reloaded = (
-        cards.where(is_identified())
-        .groupBy(*PHYSICAL_CARD)
-        .agg(F.min("row_id").alias("first_row_id"), F.count("*").alias("loads"))
-        .where(F.col("loads") > 1)
-    )
     # Few cards are loaded twice. Once stored they are seen to be few, and the wide rows need no shuffle.
-    marked = lookup(cards, materialize(reloaded, "reloaded-cards"), PHYSICAL_CARD, row_id="row_id")
+    marked = lookup(cards, materialize(reloaded_cards(cards), "reloaded-cards"), PHYSICAL_CARD, row_id="row_id")
     problems = {
         "missing_id": ~present("client_id", "subprogram_id", "proxy_number"),
         "missing_amount": ~present("value_load", "breakage"),

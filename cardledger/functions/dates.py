@@ -9,6 +9,7 @@ from datetime import date, datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_MINUTES_PER_UNIT = {"minute": 1, "hour": 60}
 _DAYS_PER_UNIT = {"day": 1, "week": 7}
 _MONTHS_PER_UNIT = {"month": 1, "quarter": 3, "year": 12}
 
@@ -42,7 +43,10 @@ def shift_months(moment: Column, unit: str, months: int) -> Column:
 
 
 def shift_period(moment: Column, unit: str, periods: int) -> Column:
-    """Cut a moment to the start of its unit and move it by that many of the same unit. Gives a timestamp."""
+    """Cut a moment to the start of its unit, from minute to year, and move it by that many of the same unit."""
+    if unit in _MINUTES_PER_UNIT:
+        minutes, length = F.hour(moment) * 60 + F.minute(moment), _MINUTES_PER_UNIT[unit]
+        return day_start(moment) + F.make_dt_interval(mins=minutes - minutes % length + periods * length)
     if unit in _MONTHS_PER_UNIT:
         day = shift_months(moment, unit, periods * _MONTHS_PER_UNIT[unit])
     else:

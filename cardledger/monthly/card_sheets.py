@@ -61,13 +61,18 @@ CARD_HEADINGS = {
 }
 
 
+def check_page_size(page_size: int) -> None:
+    """Raise `ValueError` unless a page can hold a card."""
+    if page_size < 1:
+        raise ValueError(f"the page size must be at least 1, not {page_size}")
+
+
 def paginate(cards: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     """Add `seq_no`, `page_no` and `page_name` within each month and `currency`, in `row_id` order.
 
     Pages are named 'USD', 'USD_2' and so on. Cards without a currency get pages named 'null'.
     """
-    if page_size < 1:
-        raise ValueError(f"the page size must be at least 1, not {page_size}")
+    check_page_size(page_size)
     numbered = number_rows(cards, "seq_no", ["row_id"], ["month_year", "currency"])
     page_no = F.call_function("div", F.col("seq_no") - 1, F.lit(page_size)) + 1
     name = F.concat_ws("_", F.coalesce("currency", F.lit("null")), F.when(page_no > 1, page_no.cast("string")))

@@ -20,10 +20,16 @@ from pyspark.sql import DataFrame
 
 from cardledger.functions.periods import Period, in_period
 from cardledger.monthly import contents
-from cardledger.monthly.card_sheets import PAGE_SIZE, card_headings, card_sheet_rows, write_card_sheets
+from cardledger.monthly.card_sheets import PAGE_SIZE, card_headings, card_sheet_rows, check_page_size, write_card_sheets
 from cardledger.monthly.environment import Environment
 from cardledger.monthly.facts import FactSource, fill_facts
-from cardledger.monthly.payables import export_payables, payable_documents, payments_due, write_payments_sheet
+from cardledger.monthly.payables import (
+    next_payables_file,
+    payable_documents,
+    payments_due,
+    write_payables,
+    write_payments_sheet,
+)
 from cardledger.monthly.programs import ToDate, program_report, program_sheet_rows, write_program_sheet
 from cardledger.monthly.statements import statement_sheet_rows, statements, write_statement_sheet
 from cardledger.monthly.summaries import SummarySource, fill_summaries
@@ -62,6 +68,10 @@ class ReportOptions:
     summary_source: SummarySource | None = None
     clock: datetime | None = None
 
+    def __post_init__(self) -> None:
+        check_page_size(self.page_size)
+        card_headings(self.leave_out)
+
 
 @dataclass(frozen=True)
 class MonthlyReport:
@@ -96,16 +106,14 @@ def run_monthly_report(
     report = VersionedFolder(spark, f"{output_folder}/{environment}/{report_name(period)}")
     with reported(f"monthly report for {period.folder_label}"):
         warehouse.check(*INPUTS)
-        headings = card_headings(options.leave_out)
-        with report.publish() as folder:
-            _, documents = run_together(
+        # The report is published first, so payables are never out without the sheets that explain them.
+        with next_payables_file(spark, output_folder, environment) as payables_path, report.publish() as folder:
+            run_together(
                 spark,
                 lambda: _write_card_detail(warehouse, period, options, folder),
-                lambda: _fill_and_summarize(warehouse, period, options, folder),
+                lambda: _fill_and_summarize(warehouse, period, options, folder, payables_path),
             )
-            # Payables are released only once the sheets that explain them are complete.
-            payables_path = export_payables(documents, output_folder, environment)
-            measured = contents.measure_outputs(spark, folder, payables_path, headings)
+            measured = contents.measure_outputs(spark, folder, payables_path, card_headings(options.leave_out))
             write_sheet(measured, contents.CONTENTS_HEADINGS, ["output_no"], f"{folder}/{contents.CONTENTS}")
         return MonthlyReport(folder, payables_path, measured)
 
@@ -127,8 +135,10 @@ def _write_card_detail(warehouse: Warehouse, period: Period, options: ReportOpti
     write_card_sheets(rows, f"{folder}/{contents.CARD_SHEETS}", options.leave_out)
 
 
-def _fill_and_summarize(warehouse: Warehouse, period: Period, options: ReportOptions, folder: str) -> DataFrame:
-    """Write the three summary sheets from the filled tables, and return the documents to book."""
+def _fill_and_summarize(
+    warehouse: Warehouse, period: Period, options: ReportOptions, folder: str, payables_path: str
+) -> None:
+    """Fill the tables, then write the three summary sheets and the payables from them."""
     fill_tables(warehouse, period, options)
     report_month, report_defs, companies = warehouse.tables("report_month", "report_defs", "companies")
     summaries = owned_summaries(in_period(report_month, period), report_defs, companies)
@@ -141,8 +151,10 @@ def _fill_and_summarize(warehouse: Warehouse, period: Period, options: ReportOpt
         sheet = statement_sheet_rows(statements(summaries, warehouse.table("ledger"), period))
         write_statement_sheet(sheet, f"{folder}/{contents.STATEMENT_SHEET}")
 
-    def write_payments() -> None:
-        write_payments_sheet(payments_due(summaries), f"{folder}/{contents.PAYMENTS_SHEET}")
-
-    run_together(warehouse.spark, write_programs, write_statements, write_payments)
-    return payable_documents(summaries)
+    run_together(
+        warehouse.spark,
+        write_programs,
+        write_statements,
+        lambda: write_payments_sheet(payments_due(summaries), f"{folder}/{contents.PAYMENTS_SHEET}"),
+        lambda: write_payables(payable_documents(summaries), payables_path),
+    )

@@ -4,10 +4,11 @@ The file books each month's own result. The sheet pays what is owed after older
 take summaries as `owned_summaries` gives them.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardledger.functions.money import fitted
@@ -99,11 +100,22 @@ def write_payments_sheet(payments: DataFrame, path: str) -> None:
     write_sheet(payments, PAYMENT_HEADINGS, list(PAYMENT_HEADINGS), path)
 
 
+def write_payables(documents: DataFrame, path: str) -> None:
+    """Write one month's documents as an import file."""
+    write_sheet(documents, PAYABLES_HEADINGS, DOCUMENT_KEY, path)
+
+
+@contextmanager
+def next_payables_file(spark: SparkSession, output_folder: str, environment: Environment) -> Iterator[str]:
+    """Yield the path for a new import file, which takes the last one's place if the block ends well."""
+    with VersionedFolder(spark, f"{output_folder}/{environment}/payables").publish() as folder:
+        yield f"{folder}/{FILE_NAMES[environment]}"
+
+
 def export_payables(documents: DataFrame, output_folder: str, environment: Environment) -> str:
-    """Publish one month's documents as the current import file, in place of the last, and return its path."""
-    with VersionedFolder(documents.sparkSession, f"{output_folder}/{environment}/payables").publish() as folder:
-        path = f"{folder}/{FILE_NAMES[environment]}"
-        write_sheet(documents, PAYABLES_HEADINGS, DOCUMENT_KEY, path)
+    """Publish one month's documents as the current import file, and return its path."""
+    with next_payables_file(documents.sparkSession, output_folder, environment) as path:
+        write_payables(documents, path)
     return path
 
 
@@ -132,7 +144,7 @@ def export_payables_history(
             if written.find("*.csv"):
                 written.move_to(target)
             else:
-                write_sheet(documents.limit(0), PAYABLES_HEADINGS, DOCUMENT_KEY, target.path)
+                write_payables(documents.limit(0), target.path)
 
     with VersionedFolder(spark, (history / "_runs").path).publish() as run:
         write_sheets(documents, PAYABLES_HEADINGS, DOCUMENT_KEY, run, "month_year")

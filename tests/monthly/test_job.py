@@ -66,6 +66,18 @@ def test_a_failed_run_publishes_neither_report_nor_payables(spark, warehouse, tm
     assert [VersionedFolder(spark, f"{tmp_path}/test/{name}").live() for name in (NAME, "payables")] == [[], []]
 
 
+def test_payables_are_withheld_if_the_report_cannot_be_published(spark, warehouse, tmp_path, stop_before_publishing):
+    with stop_before_publishing(NAME):
+        run_monthly_report(warehouse, str(tmp_path), RUN_DATE)
+    assert VersionedFolder(spark, f"{tmp_path}/test/payables").live() == []
+
+
+@pytest.mark.parametrize("options", [{"page_size": 0}, {"leave_out": ["clientkey"]}])
+def test_bad_options_are_refused_before_a_run_starts(options):
+    with pytest.raises(ValueError, match="page size|clientkey"):
+        ReportOptions(**options)
+
+
 def test_inputs_are_checked_before_any_write(warehouse, tmp_path):
     pq.write_table(pa.table({"outstanding_balance": [1.5]}), f"{warehouse.folder}/ledger.parquet")
     with pytest.raises(JobFailed, match=r"outstanding_balance should be decimal\(19,4\) but is double"):
