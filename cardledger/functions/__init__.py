@@ -1 +1 @@
-"""Column expressions for periods, dates, money and text. None depends on the session time zone."""
+"""Column expressions and schema helpers for periods, dates, money and text. None depends on the session time zone."""

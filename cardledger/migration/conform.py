@@ -8,12 +8,12 @@ from itertools import starmap
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardledger.functions.columns import named
 from cardledger.functions.dates import clock_time, day_start
 from cardledger.functions.nulls import present
 from cardledger.functions.text import true_labels
 from cardledger.migration.conversions import converted, has_value, target_type
 from cardledger.migration.declarations import ColumnDeclaration, Family, TableDeclaration
-from cardledger.operators.columns import named
 from cardledger.operators.joins import lookup
 from cardledger.operators.ordering import number_rows
 

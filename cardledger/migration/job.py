@@ -5,9 +5,9 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
+from cardledger.functions.columns import SchemaMismatch
 from cardledger.migration.conform import ERRORS, constraint_violations, migrated
 from cardledger.migration.declarations import TableDeclaration, unquoted
-from cardledger.operators.columns import SchemaMismatch
 from cardledger.outcome import reported
 from cardledger.session import run_together
 from cardledger.sinks.versions import VersionedFolder

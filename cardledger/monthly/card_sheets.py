@@ -2,7 +2,7 @@
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardledger.functions.dates import date_text
@@ -106,9 +106,9 @@ def card_sheet_rows(
 
 
 def with_line_numbers(sheet_rows: DataFrame) -> DataFrame:
-    """Add each card's `line_no` on its sheet. The page size bounds the window."""
-    line_no = F.row_number().over(Window.partitionBy("sheet_name").orderBy(*LINE_ORDER)).cast("bigint")
-    return sheet_rows.select("row_id", "sheet_name", line_no.alias("line_no"), *CARD_HEADINGS)
+    """Add each card's `line_no` on its sheet."""
+    numbered = number_rows(sheet_rows, "line_no", LINE_ORDER, ["sheet_name"])
+    return numbered.select("row_id", "sheet_name", "line_no", *CARD_HEADINGS)
 
 
 def card_headings(leave_out: Collection[str] = ()) -> dict[str, str]:

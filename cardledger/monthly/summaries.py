@@ -5,9 +5,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardledger.functions.columns import with_schema
 from cardledger.functions.money import money_sum
 from cardledger.functions.periods import Period, in_period
-from cardledger.operators.columns import with_schema
 from cardledger.operators.joins import lookup
 from cardledger.plans.cards import card_totals
 from cardledger.plans.programs import with_currency

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from cardledger.operators.columns import check_columns, with_schema
+from cardledger.functions.columns import check_columns, with_schema
 from cardledger.sinks.versions import FULL, VERSION_COLUMN, Version, VersionedFolder
 
 

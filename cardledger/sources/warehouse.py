@@ -7,7 +7,7 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardledger.operators.columns import check_columns
+from cardledger.functions.columns import check_columns
 from cardledger.session import run_together
 from cardledger.sinks.folders import Folder
 from cardledger.sinks.scratch import scratch_folder

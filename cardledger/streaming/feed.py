@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cardledger.functions.columns import with_schema
 from cardledger.functions.nulls import present
-from cardledger.operators.columns import with_schema
 from cardledger.operators.latest import latest_row
 from cardledger.plans.feed import latest_profiles, with_work_date
 from cardledger.plans.programs import listed_programs, with_client_names

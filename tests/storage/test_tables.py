@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cardledger.operators.columns import SchemaMismatch
+from cardledger.functions.columns import SchemaMismatch
 from cardledger.sinks.scratch import materialize, scratch_folder, scratch_scope
 from cardledger.sinks.tables import StoredTable
 from tests.support import frame, plan, rows

@@ -4,8 +4,8 @@ import pytest
 from pyspark.errors import PySparkException
 
 from cardledger.analytics.name_search import totals_by_name_fragment
+from cardledger.functions.columns import SchemaMismatch
 from cardledger.functions.periods import Period
-from cardledger.operators.columns import SchemaMismatch
 from cardledger.settlement.coverage import report_owners
 from cardledger.sources.catalog import scratch_database, staged
 from cardledger.sources.warehouse import Warehouse
