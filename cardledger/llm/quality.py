@@ -59,14 +59,16 @@ class QualityRules:
         max_repeat_percent: the most words that may lie in 3-word windows that the text repeats.
         max_character_distance: the limit for a long text; distances run from 0 (equal) to 1 (disjoint).
         max_word_distance: likewise, for common words.
-        noise_allowance: a squared limit grows by this much times the bins per counted character or word.
+        stray_characters: how many characters of unusual classes, such as a number or a link, any text may have.
+        stray_words: likewise for words; it covers the chance variation of a short text's counts.
     """
 
     min_words: int = 50
     max_repeat_percent: int = 50
-    max_character_distance: float = 0.25
-    max_word_distance: float = 0.28
-    noise_allowance: float = 0.25
+    max_character_distance: float = 0.15
+    max_word_distance: float = 0.2
+    stray_characters: int = 50
+    stray_words: int = 12
 
 
 def fit_references(documents: DataFrame) -> list[LanguageReference]:
@@ -133,13 +135,15 @@ def _common_words(texts: DataFrame) -> dict[str, dict[str, float]]:
     """Per language, its most frequent words of letters alone, with their shares of all its words."""
     counts = texts.select("language", F.explode(_words(F.col("text"))).alias("word")).groupBy("language", "word").count()
     # Spark applies a limit on the rank inside every task, so only a few rows per task meet in the window.
-    rank = F.row_number().over(Window.partitionBy("language").orderBy(F.desc("count"), "word"))
-    spelled = counts.where(F.col("word").rlike(r"^[\p{L}\p{M}]+$"))
-    common = spelled.withColumn("rank", rank).where(F.col("rank") <= COMMON_WORDS)
+    # Other words are ranked last instead of being filtered out, so that both results come from one count.
+    spelled = F.col("word").rlike(r"\A[\p{L}\p{M}]+\z")
+    rank = F.row_number().over(Window.partitionBy("language").orderBy(F.desc("spelled"), F.desc("count"), "word"))
+    common = counts.withColumn("spelled", spelled).withColumn("rank", rank).where(F.col("rank") <= COMMON_WORDS)
     totals = counts.groupBy("language").agg(F.sum("count").alias("total"))
     shares = defaultdict(dict)
     for row in sorted(common.join(totals, "language").collect(), key=lambda row: row.rank):
-        shares[row.language][row.word] = row["count"] / row.total
+        if row.spelled:
+            shares[row.language][row.word] = row["count"] / row.total
     return shares
 
 
@@ -177,8 +181,9 @@ def _nearest_reference(
     known = F.from_json(F.lit(json.dumps([asdict(reference) for reference in references])), _REFERENCES_TYPE)
     n_words, n_characters = F.size(words), array_sum(classes)
 
-    def limit(for_long_text: float, bins: Column, counted: Column) -> Column:
-        return F.sqrt(for_long_text**2 + rules.noise_allowance * bins / counted)
+    def limit(for_long_text: float, strays: int, counted: Column) -> Column:
+        # A small share in a bin that the reference lacks adds half that share to the squared distance.
+        return F.sqrt(for_long_text**2 + strays / counted / 2)
 
     def with_rest(shares: Column) -> Column:
         return let(shares, lambda bound: F.concat(bound, F.array(1 - array_sum(bound, "double"))))
@@ -190,8 +195,8 @@ def _nearest_reference(
             jensen_shannon_distance(character_shares, reference["characters"]),
             jensen_shannon_distance(with_rest(word_shares), with_rest(reference["shares"])),
         )
-        character_limit = limit(rules.max_character_distance, F.size(classes), n_characters)
-        word_limit = limit(rules.max_word_distance, F.size(reference["words"]), n_words)
+        character_limit = limit(rules.max_character_distance, rules.stray_characters, n_characters)
+        word_limit = limit(rules.max_word_distance, rules.stray_words, n_words)
         return let(
             distances,
             lambda pair: F.struct(
@@ -207,7 +212,8 @@ def _nearest_reference(
 
 
 def _words(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit(WORD), 0)
+    # Splitting at one plain character needs no regular expression and is several times faster.
+    return F.array_remove(F.split(F.regexp_replace(text, r"[\x09-\x0D]", " "), " "), "")
 
 
 def _class_counts(text: Column) -> Column:
