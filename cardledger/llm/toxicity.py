@@ -163,7 +163,10 @@ def _counterfactual_changes(text: str, groups: Mapping[str, Sequence[str]], swap
 
 
 def _telling_words(examples: DataFrame, total: int, toxic: int, training: ToxicityTraining) -> dict[str, float]:
-    """Choose words by a G-test of their presence against the label. Each is scaled down the weaker its case."""
+    """Choose words by a G-test of their presence against the label. Each is scaled down the weaker its case.
+
+    Only words that speak for toxicity are used, so a text unlike any example counts as harmless.
+    """
     presence = examples.select("label", F.explode("words").alias("word")).where(F.col("word") != _BIAS)
     counts = presence.groupBy("word").agg(F.count("*").alias("texts"), F.sum("label").alias("toxic"))
     with_word, without = F.col("texts"), total - F.col("texts")
@@ -179,7 +182,8 @@ def _telling_words(examples: DataFrame, total: int, toxic: int, training: Toxici
         + term(misses, without, rate)
         + term(without - misses, without, 1 - rate)
     )
-    telling = counts.select("word", evidence.alias("evidence")).where(F.col("evidence") > training.min_evidence)
+    telling = counts.where(hits > rate * with_word).select("word", evidence.alias("evidence"))
+    telling = telling.where(F.col("evidence") > training.min_evidence)
     strongest = telling.orderBy(F.desc("evidence"), "word").take(training.max_words)
     return {word: 1 - training.min_evidence / strength for word, strength in strongest}
 
