@@ -40,7 +40,8 @@ MIN_SAVING = 0.45
 # The share of a template's words that a passage must have to be reported at all.
 MIN_AGREEMENT = 0.75
 
-_WORD = re.compile(r"[^\W\d_]+|\d+(?:\.\d+)*")
+# Letters, or a number with its points; "GPLv3" is three words, like "GPL v3".
+_WORD = re.compile(r"[^\W\d_]+?(?=v\d)|[^\W\d_]+|\d+(?:\.\d+)*")
 _CUE = re.compile("|".join(CUES))
 _NEGATIONS = ("not", "never", "longer")
 
