@@ -59,16 +59,18 @@ class QualityRules:
         max_repeat_percent: the most words that may lie in 3-word windows that the text repeats.
         max_character_distance: the limit for a long text; distances run from 0 (equal) to 1 (disjoint).
         max_word_distance: likewise, for common words.
-        stray_characters: how many characters of unusual classes, such as a number or a link, any text may have.
+        free_digits: how many digits are left out of any text's histogram, so that a few numbers do no harm.
+        stray_characters: the limit widens by what so many characters of unusual classes would add.
         stray_words: likewise for words; it covers the chance variation of a short text's counts.
     """
 
     min_words: int = 50
     max_repeat_percent: int = 50
-    max_character_distance: float = 0.15
+    max_character_distance: float = 0.13
     max_word_distance: float = 0.2
-    stray_characters: int = 50
-    stray_words: int = 12
+    free_digits: int = 80
+    stray_characters: int = 15
+    stray_words: int = 16
 
 
 def fit_references(documents: DataFrame) -> list[LanguageReference]:
@@ -180,16 +182,22 @@ def _nearest_reference(
     vocabulary = sorted({word for reference in references for word in reference.words})
     known = F.from_json(F.lit(json.dumps([asdict(reference) for reference in references])), _REFERENCES_TYPE)
     n_words, n_characters = F.size(words), array_sum(classes)
-
-    def limit(for_long_text: float, strays: int, counted: Column) -> Column:
+    digits = list(CHARACTER_CLASSES).index("digit")
+    # One digit always stays, so that no histogram is empty.
+    counted = F.transform(
+        classes,
+        lambda count, at: F.when((at == digits) & (count > 0), F.greatest(count - rules.free_digits, F.lit(1))).otherwise(count),
+    )
+
+    def limit(for_long_text: float, strays: int, length: Column) -> Column:
         # A small share in a bin that the reference lacks adds half that share to the squared distance.
-        return F.sqrt(for_long_text**2 + strays / counted / 2)
+        return F.sqrt(for_long_text**2 + strays / length / 2)
 
     def with_rest(shares: Column) -> Column:
         return let(shares, lambda bound: F.concat(bound, F.array(1 - array_sum(bound, "double"))))
 
     def compare(reference: Column, counts: Column) -> Column:
-        character_shares = F.transform(classes, lambda count: count / n_characters)
+        character_shares = let(counted, lambda bound: F.transform(bound, lambda count: count / array_sum(bound)))
         word_shares = F.transform(reference["words"], lambda word: F.coalesce(counts[word], F.lit(0)) / n_words)
         distances = F.array(
             jensen_shannon_distance(character_shares, reference["characters"]),
