@@ -36,7 +36,7 @@ INCIDENTAL_WORDS = frozenset(
     "document text article international".split()
 )
 # To be compared with a block, a template must save this share of what it saves on itself.
-MIN_SAVING = 0.45
+MIN_SAVING = 0.3
 # The share of a template's words that a passage must have to be reported at all.
 MIN_AGREEMENT = 0.75
 
@@ -77,8 +77,8 @@ def standard_templates() -> list[LicenseTemplate]:
 def scan_licenses(documents: DataFrame, templates: Sequence[LicenseTemplate] | None = None) -> DataFrame:
     """Find the notices anywhere in each text. Case, punctuation and line breaks are ignored.
 
-    Of overlapping notices the one with most agreeing words less differences stands; ties go to the first
-    license by name. A null or empty text has none.
+    Of overlapping notices the one with most agreeing words less differences stands; ties go to the greater
+    saving, then to the first license by name. A null or empty text has none.
 
     Returns:
         Per document `doc_id`; `notices` (see `Notice`; in text order, offsets in code points, differences as
@@ -88,7 +88,7 @@ def scan_licenses(documents: DataFrame, templates: Sequence[LicenseTemplate] | N
     templates = standard_templates() if templates is None else list(templates)
     if unusable := [t.license for t in templates if t.terms not in TERMS or not _CUE.search(t.text.lower())]:
         raise ValueError(f"templates need known terms and a cue word: {unusable}")
-    candidates = F.when(F.lower(document_text()).rlike(_CUE.pattern), document_text())
+    candidates = F.when(F.lower(document_text()).rlike("|".join([*CUES, *SYNONYMS])), document_text())
     scanned = map_partitions(
         documents.select(document_id(), candidates.alias("text")),
         partial(_scan, templates=templates),
@@ -122,7 +122,7 @@ class _Matcher:
     def compare(self, words: Sequence[str], spans: Sequence[tuple[int, int]], saving: float) -> Notice | None:
         """Align the template with the stretch of a block around their longest common run, and list what differs."""
         anchor = SequenceMatcher(None, self.words, words, autojunk=False).find_longest_match()
-        slack = 2 + len(self.words) // 8
+        slack = 6 + len(self.words) // 8
         offset = max(anchor.b - anchor.a - slack, 0)
         nearby = words[offset : anchor.b - anchor.a + len(self.words) + slack]
         steps = SequenceMatcher(None, self.words, nearby, autojunk=False).get_opcodes()
@@ -155,8 +155,9 @@ def _scan(rows: Iterator[tuple], templates: Sequence[LicenseTemplate]) -> Iterat
             # Blocks overlap by half, so a notice of up to `stride` words lies wholly in one that has its cue.
             for first in sorted({max(at // stride - back, 0) * stride for at in cues for back in (0, 1)}):
                 block = slice(first, first + 2 * stride)
-                winners = _best_savings(matchers, _spelled(words[block]), plain)
-                notices += filter(None, (matcher.compare(words[block], spans[block], saving) for saving, matcher in winners))
+                for saving, matcher in _best_savings(matchers, _spelled(words[block]), plain):
+                    if notice := matcher.compare(words[block], spans[block], saving):
+                        notices.append(notice)
         yield doc_id, _without_overlaps(notices, len(text or ""))
 
 
@@ -170,7 +171,8 @@ def _best_savings(
 
 def _without_overlaps(notices: list[Notice], text_length: int) -> list[Notice]:
     claimed, kept = bytearray(text_length), []
-    for notice in sorted(notices, key=lambda own: (len(own.differences) - own.agreeing_words, own.license, -own.saving)):
+    best_first = sorted(notices, key=lambda own: (len(own.differences) - own.agreeing_words, -own.saving, own.license))
+    for notice in best_first:
         if not any(claimed[notice.start : notice.end]):
             claimed[notice.start : notice.end] = b"\1" * (notice.end - notice.start)
             kept.append(notice)
