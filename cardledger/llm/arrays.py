@@ -29,7 +29,9 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
     """Replace each element by its combination with all before it, in a logarithmic number of sweeps."""
 
     def sweep(partial: Column, reach: Column) -> Column:
-        return F.transform(partial, lambda own, at: F.when(at < reach, own).otherwise(combine(partial[at - reach], own)))
+        return F.transform(
+            partial, lambda own, at: F.when(at < reach, own).otherwise(combine(partial[at - reach], own))
+        )
 
     def all_sweeps(bound: Column) -> Column:
         sweeps = positions(F.ceil(F.log2(F.size(bound) + 1)).cast("int"))
@@ -43,10 +45,12 @@ def value_counts(values: Column) -> Column:
 
     def count_runs(ordered: Column) -> Column:
         def as_map(starts: Column) -> Column:
-            lengths = F.transform(starts, lambda start, run: F.coalesce(F.get(starts, run + 1), F.size(ordered)) - start)
+            ends = F.transform(starts, lambda _, run: F.coalesce(F.get(starts, run + 1), F.size(ordered)))
+            lengths = F.zip_with(starts, ends, lambda start, end: end - start)
             return F.map_from_arrays(F.transform(starts, lambda start: ordered[start]), lengths)
 
-        return let(F.filter(positions(F.size(ordered)), lambda at: ~ordered[at].eqNullSafe(F.get(ordered, at - 1))), as_map)
+        run_starts = F.filter(positions(F.size(ordered)), lambda at: ~ordered[at].eqNullSafe(F.get(ordered, at - 1)))
+        return let(run_starts, as_map)
 
     return let(F.sort_array(values), count_runs)
 

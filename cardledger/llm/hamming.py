@@ -59,7 +59,8 @@ def _small_buckets(fingerprints: DataFrame, radius: int) -> DataFrame:
         entries = materialize(entries, "buckets")
         buckets = entries.groupBy("bucket").agg(F.count("*").alias("size"), varying)
         crowded = buckets.where((F.col("size") > MAX_BUCKET_SIZE) & (F.bit_count("varying") > radius))
-        crowded = materialize(crowded.select("bucket", _deal_bits(F.col("varying"), radius + 1).alias("masks")), "crowded")
+        masks = _deal_bits(F.col("varying"), radius + 1)
+        crowded = materialize(crowded.select("bucket", masks.alias("masks")), "crowded")
         if crowded.isEmpty():
             return reduce(DataFrame.unionByName, settled, entries)
         marked = lookup(entries, crowded, ["bucket"], row_id="fingerprint")

@@ -118,7 +118,8 @@ def _ngram_blocks(texts: Sequence[str]) -> Iterator[tuple[np.ndarray, np.ndarray
     A block is the numbers of its texts, the column at which each begins, and a matrix that holds for every
     n-gram length and position the bucket.
     """
-    spelled = [f" {b' '.join(text.encode().translate(_BLANK_ASCII_NON_LETTERS).split()).decode().lower()} " for text in texts]
+    words = (b" ".join(text.encode().translate(_BLANK_ASCII_NON_LETTERS).split()) for text in texts)
+    spelled = [f" {own.decode().lower()} " for own in words]
     offsets = np.cumsum([0, *(len(text) + 1 for text in spelled)])
     joined = "\0".join(spelled) + "\0" * LONGEST_NGRAM
     for first in range(0, offsets[-1], _BLOCK_CHARACTERS):

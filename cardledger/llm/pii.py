@@ -181,7 +181,8 @@ def _spans_of(text: Column, recognizer: Recognizer, min_score: float) -> Column:
             return F.when(recognizer.confirm(matches[at]), described)
 
         ends = running(F.transform(matches, lambda match, at: F.length(gaps[at]) + F.length(match)), operator.add)
-        return F.filter(F.transform(ends, span), lambda found: found["score"] >= (0 if recognizer.always else min_score))
+        least = 0 if recognizer.always else min_score
+        return F.filter(F.transform(ends, span), lambda found: found["score"] >= least)
 
     def if_any(matches: Column) -> Column:
         spans = let(F.split(text, recognizer.pattern), lambda gaps: located(matches, gaps))
@@ -194,7 +195,8 @@ def _score(recognizer: Recognizer, context: Column) -> Column:
     def mentions(words: str) -> Column:
         return context.rlike(rf"(?iu)(?<!\p{{L}})(?:{words})(?!\p{{L}})").cast("int")
 
-    score = recognizer.score + CONTEXT_BONUS * mentions(recognizer.context) - CONTEXT_PENALTY * mentions(IMPERSONAL_WORDS)
+    evidence = CONTEXT_BONUS * mentions(recognizer.context) - CONTEXT_PENALTY * mentions(IMPERSONAL_WORDS)
+    score = recognizer.score + evidence
     return F.round(F.least(F.greatest(score, F.lit(0.0)), F.lit(1.0)), 2)
 
 
@@ -211,5 +213,5 @@ def _masked(text: Column, spans: Column) -> Column:
         return F.concat_ws("", F.transform(masks, piece), text_before(F.size(masks), F.size(characters)))
 
     by_start = F.transform(spans, lambda span: F.struct(*(span[name].alias(name) for name in ("start", "end", "kind"))))
-    masked = let(F.split(text, ""), lambda characters: let(merged_spans(by_start), lambda masks: rebuilt(characters, masks)))
+    masked = let(merged_spans(by_start), lambda masks: let(F.split(text, ""), lambda split: rebuilt(split, masks)))
     return F.when(F.size(spans) > 0, masked).otherwise(text)

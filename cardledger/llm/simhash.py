@@ -68,8 +68,8 @@ def find_near_duplicates(
     copies = materialize(prints.groupBy("fingerprint").agg(F.min(precedence).alias("first")), "copies")
 
     labels = connected_components(link_near_fingerprints(copies, max_distance)).withColumnRenamed("node", "fingerprint")
-    labelled = copies.join(labels, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
-    labelled = materialize(labelled, "components")
+    labelled = copies.join(labels, "fingerprint", "left")
+    labelled = materialize(labelled.withColumn("component", F.coalesce("component", "fingerprint")), "components")
     firsts = materialize(labelled.groupBy("component").agg(F.min("first")["key"].alias("leader")), "firsts")
     leaders = lookup(labelled, firsts, ["component"], "inner", "fingerprint").select("fingerprint", "leader")
     return lookup(prints, leaders, ["fingerprint"], "inner").select(

@@ -10,7 +10,9 @@ import numpy as np
 from xxhash import xxh3_64_intdigest
 
 # A fingerprint with what is needed to extend a hit: the words to either side of its k-gram, nearest first.
-SEED_TYPE = "struct<fingerprint:bigint,span:int,gram:array<binary>,position:int,before:array<binary>,after:array<binary>>"
+SEED_TYPE = (
+    "struct<fingerprint:bigint, span:int, gram:array<binary>, position:int, before:array<binary>, after:array<binary>>"
+)
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _WORD_BYTES = bytes(byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256)).lower()
