@@ -11,54 +11,54 @@ from cardledger.analytics.name_search import totals_by_name_fragment
 from cardledger.defaults import PERIOD
 from cardledger.functions.periods import Period
 from cardledger.sources.catalog import staged
-from cardledger.sources.warehouse import read_table, read_tables
+from cardledger.sources.warehouse import Tables, read_table, read_tables
 
 # The tables that can be searched by client name, and the column that holds the load in each.
 LOAD_COLUMNS = {"cards": "value_load", "program_month": "total_load"}
 
 
-def order_breakage(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_breakage(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """Cards, load and breakage per card order."""
     return breakdowns.order_totals(read_table(spark, data_dir, "cards"))
 
 
-def breakage_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
+def breakage_subtotals(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """Every month's totals per program, with subtotals per client and currency."""
     return breakdowns.subtotals(*read_tables(spark, data_dir, "cards", "client_dim"))
 
 
-def top_clients_by_breakage(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_clients_by_breakage(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """The ten clients with the most breakage in each month and currency."""
     return breakdowns.top_clients(*read_tables(spark, data_dir, "cards", "client_dim"))
 
 
-def breakage_by_issue_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
+def breakage_by_issue_cohort(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """Load and breakage by month of issue and months to expiry."""
     return breakdowns.issue_cohorts(*read_tables(spark, data_dir, "cards", "client_dim"))
 
 
-def breakage_by_registered_region(spark: SparkSession, data_dir: str) -> DataFrame:
+def breakage_by_registered_region(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """The money left on cards by the holder's last known country and state."""
     return breakdowns.regional_totals(*read_tables(spark, data_dir, "cards", "feed_detail", "client_dim"))
 
 
-def approx_breakage_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_breakage_quantiles(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """The estimated median and upper percentiles of the balance left per card."""
     return breakdowns.breakage_quantiles(*read_tables(spark, data_dir, "cards", "client_dim"))
 
 
-def program_report_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def program_report_history(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """Every program's monthly and to-date figures for all stored months."""
     return trends.program_history(read_table(spark, data_dir, "program_month"))
 
 
-def breakage_period_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def breakage_period_comparison(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """Each client's monthly breakage compared with the month before and the year before."""
     return trends.period_comparison(read_table(spark, data_dir, "program_month"))
 
 
 def parameterized_period_totals(
-    spark: SparkSession, data_dir: str, period: Period = PERIOD, fragments: Sequence[str] = ("Rewards", "'", "%", "")
+    spark: SparkSession, data_dir: Tables, period: Period = PERIOD, fragments: Sequence[str] = ("Rewards", "'", "%", "")
 ) -> DataFrame:
     """The period's rows and load, in the cards and in the facts, of the clients whose name holds a fragment."""
 

@@ -1,18 +1,21 @@
 """Ready-made queries on single cards. They write into new scratch folders."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardledger.cards.handover import export_cards, import_cards
 from cardledger.cards.holders import holder_groups
+from cardledger.cards.liability import liability_rollforward
 from cardledger.cards.sampling import audit_sample
-from cardledger.cards.sweep import sweep_balances
+from cardledger.cards.sweep import audit_reported_cards, sweep_balances
 from cardledger.cards.validation import validate_cards
-from cardledger.defaults import PERIOD
+from cardledger.defaults import PERIOD, RUN_DATE
 from cardledger.functions.periods import Period, in_period
 from cardledger.plans.programs import with_currency
 from cardledger.sinks.scratch import scratch_folder
-from cardledger.sources.warehouse import read_table, read_tables
+from cardledger.sources.warehouse import Tables, read_table, read_tables
 
 # The columns whose values are most easily harmed by CSV: ids with zeros, times, money and free text.
 ROUND_TRIP_COLUMNS = [
@@ -22,30 +25,41 @@ ROUND_TRIP_COLUMNS = [
 ]
 
 
-def card_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+def card_validation(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """Store the valid and the quarantined cards, and list every card with its problems."""
     stored = validate_cards(read_table(spark, data_dir, "cards"), scratch_folder(spark, "validation"))
     cards = stored.valid.unionByName(stored.quarantine)
     return cards.select("row_id", "problems", (F.col("problems") == "").alias("is_valid"))
 
 
-def card_breakage_derivation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each physical card's load and the balance that can be swept from it."""
-    return sweep_balances(*read_tables(spark, data_dir, "cards", "feed_detail"))
+def card_breakage_derivation(spark: SparkSession, data_dir: Tables, run_date: date = RUN_DATE) -> DataFrame:
+    """Each expired card's load and its balance at the sweep date, rebuilt from its transactions."""
+    return sweep_balances(*read_tables(spark, data_dir, "card_accounts", "card_transactions"), run_date)
+
+
+def reported_card_audit(spark: SparkSession, data_dir: Tables, run_date: date = RUN_DATE) -> DataFrame:
+    """The expired cards that were never reported, and reported figures that the transactions do not support."""
+    derived = card_breakage_derivation(spark, data_dir, run_date)
+    return audit_reported_cards(read_table(spark, data_dir, "cards"), derived, run_date)
+
+
+def card_liability_rollforward(spark: SparkSession, data_dir: Tables, run_date: date = RUN_DATE) -> DataFrame:
+    """The money owed to cardholders, month by month, per client and currency."""
+    return liability_rollforward(*read_tables(spark, data_dir, "card_accounts", "card_transactions"), run_date)
 
 
-def card_audit_sample(spark: SparkSession, data_dir: str, period: Period = PERIOD) -> DataFrame:
+def card_audit_sample(spark: SparkSession, data_dir: Tables, period: Period = PERIOD) -> DataFrame:
     """The period's cards to audit in each currency, picked in proportion to their breakage."""
     cards, client_dim = read_tables(spark, data_dir, "cards", "client_dim")
     return audit_sample(with_currency(in_period(cards, period), client_dim, "row_id"))
 
 
-def cardholder_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def cardholder_groups(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """The holder of every card, found through chains of shared holder ids."""
     return holder_groups(read_table(spark, data_dir, "cards"))
 
 
-def card_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+def card_csv_round_trip(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """Export all cards as CSV files and return what is read back from them."""
     path = export_cards(read_table(spark, data_dir, "cards"), scratch_folder(spark, "card-files"))
     return import_cards(spark, path).select(ROUND_TRIP_COLUMNS)

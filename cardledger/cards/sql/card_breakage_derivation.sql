@@ -1,29 +1,12 @@
-WITH physical AS (
-    SELECT *, count(*) OVER loads AS times_loaded
-    FROM cards
-    WINDOW loads AS (
-        PARTITION BY proxy_number, expiration_date,
-                     if(proxy_number <> '0000000000000' AND expiration_date IS NOT NULL, NULL, row_id)
-    )
-    QUALIFY row_id = max(row_id) OVER loads
-), accounts AS (
-    SELECT * FROM feed_detail
-    WHERE proxy_number <> '0000000000000' AND client_id IS NOT NULL AND subprogram_id IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY proxy_number ORDER BY detail_id DESC) = 1
-), swept AS (
-    SELECT c.*, a.currency, a.client_id AS feed_client, a.subprogram_id AS feed_subprogram,
-           (c.client_id IS NULL OR c.subprogram_id IS NULL) AND a.detail_id IS NOT NULL AS from_feed,
-           CASE WHEN c.value_load IS NULL OR c.breakage IS NULL THEN NULL
-                WHEN c.value_load <= 0 OR c.breakage <= 0 THEN 0
-                ELSE least(c.value_load, c.breakage) END::DECIMAL(19, 4) AS balance,
-           coalesce(c.expiration_date, make_date(c.month_year % 10000, c.month_year // 10000, 1)) AS expiry
-    FROM physical c LEFT JOIN accounts a USING (proxy_number)
+WITH swept AS (
+    SELECT *, (date_trunc('month', expiration_date) + INTERVAL 2 MONTH + INTERVAL 2 DAY)::DATE AS sweep_date
+    FROM card_accounts WHERE expiration_date < TIMESTAMP '2020-03-01'
 )
-SELECT row_id, proxy_number, if(from_feed, feed_client, client_id) AS client_id,
-       if(from_feed, feed_subprogram, subprogram_id) AS subprogram_id, currency, month_year,
-       (date_trunc('month', expiry) + INTERVAL 2 MONTH + INTERVAL 2 DAY)::DATE AS sweep_date, times_loaded, value_load,
-       (value_load - balance)::DECIMAL(19, 4) AS spent, balance AS breakage,
-       (balance - swept.breakage)::DECIMAL(19, 4) AS adjustment,
-       CASE WHEN balance IS NULL THEN 'unknown' WHEN value_load <= 0 THEN 'unfunded'
-            WHEN balance = value_load THEN 'unused' WHEN balance = 0 THEN 'spent' ELSE 'partly_spent' END AS status
-FROM swept
+SELECT a.card_id, proxy_number, client_id, subprogram_id, currency,
+       (month(expiration_date) * 10000 + year(expiration_date))::INT AS month_year, sweep_date,
+       coalesce(sum(amount) FILTER (kind = 'load'), 0)::DECIMAL(19, 4) AS value_load,
+       coalesce(sum(amount), 0)::DECIMAL(19, 4) AS balance,
+       greatest(sum(amount), 0)::DECIMAL(19, 4) AS breakage
+FROM swept a
+LEFT JOIN (SELECT DISTINCT * FROM card_transactions) t ON t.card_id = a.card_id AND txn_time < sweep_date
+GROUP BY ALL

@@ -1,70 +1,76 @@
-"""Deriving what can be swept from each expired card.
+"""Rebuilding what was swept from each expired card, and checking the reported cards against it."""
 
-The processor supplies card rows and profile records but no transactions, so a card's balance is taken
-from its last loaded row and not rebuilt from spending.
-"""
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardledger.functions.money import MONEY
+from cardledger.functions.money import money_sum, or_zero
 from cardledger.functions.nulls import present
-from cardledger.functions.periods import period_start, sweep_date
+from cardledger.functions.periods import month_year_of, period_start, sweep_date
 from cardledger.operators.joins import lookup
-from cardledger.plans.cards import PHYSICAL_CARD, PLACEHOLDER_PROXY, reloaded_cards
-from cardledger.plans.feed import latest_profiles
-from cardledger.sinks.scratch import materialize
+from cardledger.plans.accounts import LOAD, precedes_sweep, received_transactions, sweepable, with_sweep_date
+from cardledger.plans.cards import PLACEHOLDER_PROXY
 from cardledger.sources.schemas import PROGRAM
 
 
-def physical_cards(cards: DataFrame) -> DataFrame:
-    """One row per physical card, the one loaded last, with `times_loaded`.
+def sweep_balances(card_accounts: DataFrame, card_transactions: DataFrame, run_date: date) -> DataFrame:
+    """One row per card swept by the run date, which happens on the 3rd of the second month after its expiry.
 
-    A row without a real proxy number or an expiry counts as a card of its own.
+    Over its transactions before that day, `value_load` sums the loads less their reversals and `balance`
+    sums all. `breakage` is the balance, or 0 if that is negative. `month_year` is the month of expiry.
     """
-    loads = lookup(cards, materialize(reloaded_cards(cards), "reloaded-cards"), PHYSICAL_CARD, row_id="row_id")
-    last_loads = loads.where(F.col("row_id") == F.coalesce("last_row_id", "row_id"))
-    return last_loads.select(*cards.columns, F.coalesce("times_loaded", F.lit(1)).alias("times_loaded"))
+    swept = with_sweep_date(card_accounts, run_date).where(present("sweep_date"))
+    transactions = received_transactions(card_transactions, run_date)
+    dated = lookup(transactions, swept.select("card_id", "sweep_date"), ["card_id"], "inner", "txn_id")
+    sums = dated.where(precedes_sweep()).groupBy("card_id").agg(
+        money_sum(F.when(F.col("kind") == LOAD, F.col("amount"))).alias("value_load"),
+        money_sum("amount").alias("balance"),
+    )
+    return swept.join(sums, "card_id", "left").select(
+        "card_id",
+        "proxy_number",
+        *PROGRAM,
+        "currency",
+        month_year_of(F.col("expiration_date")).alias("month_year"),
+        "sweep_date",
+        or_zero("value_load").alias("value_load"),
+        or_zero("balance").alias("balance"),
+        sweepable(or_zero("balance")).alias("breakage"),
+    )
 
 
-def sweep_balances(cards: DataFrame, feed_detail: DataFrame) -> DataFrame:
-    """Each physical card's load, spending and remaining balance at its sweep date.
+def audit_reported_cards(cards: DataFrame, derived: DataFrame, run_date: date) -> DataFrame:
+    """Per proxy number and swept month, where the reported cards and the `sweep_balances` disagree.
 
-    A card is swept on the 3rd of the second month after it expires, or, lacking an expiry, after its
-    reporting month. No less than nothing and no more than the load can be swept; `adjustment` is what these
-    limits add to the processor's figure. The feed's newest record for the card gives its currency, and
-    its program if the row has none. `status` is 'unknown', 'unfunded', 'unused', 'spent' or 'partly_spent'.
+    `finding` is 'unreported' (the card expired but is in no report), 'unsupported' (the processor knows of
+    no such expiry), 'count_differs' or 'amount_differs'. Cards without a real proxy cannot be compared.
     """
-    columns = ["row_id", *PROGRAM, "month_year", *PHYSICAL_CARD, "value_load", "breakage"]
-    records = feed_detail.where(F.col("proxy_number") != PLACEHOLDER_PROXY).where(present(*PROGRAM))
-    accounts = latest_profiles(records, [*PROGRAM, "currency"]).select(
-        "proxy_number", F.struct(*PROGRAM).alias("account"), "currency"
+    key, sides = ["proxy_number", "month_year"], ["derived", "reported"]
+    reported = cards.where(sweep_date(period_start(F.col("month_year"))) <= F.lit(run_date))
+    first, second = (
+        rows.select(*key, "value_load", "breakage", F.lit(side).alias("side"))
+        for side, rows in zip(sides, (derived, reported))
     )
-    swept = lookup(physical_cards(cards.select(columns)), accounts, ["proxy_number"], row_id="row_id")
-
-    lacks_program = ~present(*PROGRAM)
-    program = F.coalesce(F.when(lacks_program, F.col("account")), F.struct(*PROGRAM))
-    load, reported = F.col("value_load"), F.col("breakage")
-    balance = F.when(present(load, reported), F.greatest(F.least(reported, load), F.lit(0)))
-    status = (
-        F.when(balance.isNull(), "unknown")
-        .when(load <= 0, "unfunded")
-        .when(balance == load, "unused")
-        .when(balance == 0, "spent")
-        .otherwise("partly_spent")
+    figures = {
+        side: {
+            f"{side}_cards": F.count_if(F.col("side") == side),
+            f"{side}_load": money_sum(F.when(F.col("side") == side, F.col("value_load"))),
+            f"{side}_breakage": money_sum(F.when(F.col("side") == side, F.col("breakage"))),
+        }
+        for side in sides
+    }
+    compared = (
+        first.unionByName(second)
+        .where(F.col("proxy_number") != PLACEHOLDER_PROXY)
+        .groupBy(*key)
+        .agg(*(figure.alias(name) for own in figures.values() for name, figure in own.items()))
     )
-    expiry = F.coalesce(F.col("expiration_date").cast("date"), period_start(F.col("month_year")))
-    return swept.select(
-        "row_id",
-        "proxy_number",
-        *(program[column].alias(column) for column in PROGRAM),
-        "currency",
-        "month_year",
-        sweep_date(expiry).alias("sweep_date"),
-        "times_loaded",
-        "value_load",
-        (load - balance).cast(MONEY).alias("spent"),
-        balance.alias("breakage"),
-        (balance - reported).cast(MONEY).alias("adjustment"),
-        status.alias("status"),
+    finding = (
+        F.when(F.col("reported_cards") == 0, "unreported")
+        .when(F.col("derived_cards") == 0, "unsupported")
+        .when(F.col("derived_cards") != F.col("reported_cards"), "count_differs")
+        .otherwise("amount_differs")
     )
+    differs = F.struct(*figures["derived"]) != F.struct(*figures["reported"])
+    return compared.where(differs).withColumn("finding", finding)

@@ -4,6 +4,7 @@ import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
+from decimal import Decimal
 from pathlib import Path
 
 from pyspark.sql import SparkSession
@@ -23,9 +24,11 @@ from cardledger.monthly.job import ReportOptions, run_monthly_report
 from cardledger.monthly.payables import export_payables_history
 from cardledger.monthly.programs import ToDate
 from cardledger.outcome import JobFailed, logger, reported
-from cardledger.registry import ready_made_queries
+from cardledger.quality.closing import close_month
+from cardledger.registry import ready_made_queries, run_query
 from cardledger.session import build_session
-from cardledger.settlement.calculation import summaries_from_settlement
+from cardledger.settlement.calculation import Fees, summaries_from_settlement
+from cardledger.settlement.packages import export_report_packages
 from cardledger.sinks.scratch import scratch_scope
 from cardledger.sources.warehouse import Warehouse
 from cardledger.streaming.cards import CardEnrichmentStream, ProgramTotalsStream
@@ -70,12 +73,38 @@ def _catch_up(spark: SparkSession, arguments: Namespace) -> None:
 def _monthly_report(spark: SparkSession, arguments: Namespace) -> None:
     """Fill the period's tables, then publish its sheets and payables."""
     warehouse = _warehouse(spark, arguments)
-    source = summaries_from_settlement(warehouse) if arguments.settle else None
-    options = ReportOptions(arguments.page_size, arguments.leave_out, arguments.to_date, summary_source=source)
+    options = ReportOptions(
+        arguments.page_size,
+        arguments.leave_out,
+        arguments.to_date,
+        summary_source=summaries_from_settlement(warehouse, _fees(arguments)) if arguments.settle else None,
+        profile_snapshot=arguments.profile_snapshot,
+    )
     report = run_monthly_report(warehouse, arguments.output, arguments.run_date, arguments.environment, options)
     print(report.folder, report.payables_path, sep="\n")
 
 
+def _client_reports(spark: SparkSession, arguments: Namespace) -> None:
+    """Settle reports that lack a summary, then publish each one's own statement and card lines."""
+    packages = export_report_packages(
+        _warehouse(spark, arguments),
+        arguments.output,
+        arguments.run_date,
+        arguments.report_id,
+        arguments.environment,
+        _fees(arguments),
+    )
+    if arguments.report_id is not None:
+        print(packages.first().folder)
+
+
+def _close_month(spark: SparkSession, arguments: Namespace) -> None:
+    """Bring the stored tables up to date for a period, then publish its statement and checks for review."""
+    close = close_month(_warehouse(spark, arguments), arguments.output, arguments.run_date, arguments.environment)
+    print(close.folder)
+    close.summary.show(truncate=False)
+
+
 def _payables_history(spark: SparkSession, arguments: Namespace) -> None:
     """Rebuild the payables files of stored months."""
     warehouse = _warehouse(spark, arguments, "report_month", "report_defs", "companies")
@@ -122,8 +151,8 @@ def _stream(spark: SparkSession, arguments: Namespace) -> None:
 
 
 def _query(spark: SparkSession, arguments: Namespace) -> None:
-    """Run a ready-made query and write its result to a new Parquet folder."""
-    ready_made_queries()[arguments.name](spark, arguments.tables).write.parquet(arguments.output)
+    """Run a ready-made query on the current tables and write its result to a new Parquet folder."""
+    run_query(arguments.name, _warehouse(spark, arguments), arguments.run_date).write.parquet(arguments.output)
 
 
 def _warehouse(spark: SparkSession, arguments: Namespace, *checked: str) -> Warehouse:
@@ -133,14 +162,17 @@ def _warehouse(spark: SparkSession, arguments: Namespace, *checked: str) -> Ware
     return warehouse
 
 
+def _fees(arguments: Namespace) -> Fees:
+    return Fees(arguments.card_fee, arguments.unfunded_card_fee)
+
+
 def _month(text: str) -> Period:
     return Period(*map(int, text.split("-")))
 
 
 def _parser() -> ArgumentParser:
-    tables = ArgumentParser(add_help=False)
-    tables.add_argument("--tables", required=True, help="the folder that holds the source tables")
-    warehouse = ArgumentParser(add_help=False, parents=[tables])
+    warehouse = ArgumentParser(add_help=False)
+    warehouse.add_argument("--tables", required=True, help="the folder that holds the source tables")
     warehouse.add_argument("--store", help="the folder for the tables that jobs change")
     warehouse.add_argument("--environment", type=Environment, choices=Environment, default=Environment.TEST)
     warehouse.add_argument(
@@ -148,6 +180,11 @@ def _parser() -> ArgumentParser:
     )
     output = ArgumentParser(add_help=False)
     output.add_argument("--output", required=True, help="the folder to write to")
+    dated = ArgumentParser(add_help=False)
+    dated.add_argument("--run-date", type=date.fromisoformat, help="default: today")
+    fees = ArgumentParser(add_help=False)
+    for option in ("--card-fee", "--unfunded-card-fee"):
+        fees.add_argument(option, type=Decimal, default=Decimal(0), help="for reports without a rate; default: 0")
 
     parser = ArgumentParser(prog="cardledger", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
@@ -157,19 +194,23 @@ def _parser() -> ArgumentParser:
         added.set_defaults(run=run)
         return added
 
-    daily = command("daily-sync", _daily_sync, warehouse)
-    daily.add_argument("--run-date", type=date.fromisoformat, help="default: today")
+    command("daily-sync", _daily_sync, warehouse, dated)
 
     catch_up = command("catch-up", _catch_up, warehouse)
     catch_up.add_argument("--first-date", type=date.fromisoformat, help="default: the first import")
     catch_up.add_argument("--last-date", type=date.fromisoformat, help="default: the last import")
 
-    monthly = command("monthly-report", _monthly_report, warehouse, output)
-    monthly.add_argument("--run-date", type=date.fromisoformat, help="default: today")
+    monthly = command("monthly-report", _monthly_report, warehouse, output, dated, fees)
     monthly.add_argument("--page-size", type=int, default=PAGE_SIZE, help="the most cards on one sheet")
     monthly.add_argument("--leave-out", nargs="+", default=[], choices=CARD_HEADINGS, metavar="COLUMN")
     monthly.add_argument("--to-date", type=ToDate, choices=ToDate, default=ToDate.SAME_MONTHS)
     monthly.add_argument("--settle", action="store_true", help="work out the amounts of missing summaries too")
+    monthly.add_argument("--profile-snapshot", help="the output of merge-profiles, to spare reading the whole feed")
+
+    client_reports = command("client-reports", _client_reports, warehouse, output, dated, fees)
+    client_reports.add_argument("--report-id", help="default: all live reports")
+
+    command("close-month", _close_month, warehouse, output, dated)
 
     history = command("payables-history", _payables_history, warehouse, output)
     history.add_argument("--months", nargs="+", type=_month, metavar="YYYY-MM", help="default: all stored months")
@@ -189,5 +230,6 @@ def _parser() -> ArgumentParser:
     stream.add_argument("--interval", help="keep running and look for files this often, like '5 minutes'")
     stream.add_argument("--files-per-batch", type=int)
 
-    command("query", _query, tables, output).add_argument("name", choices=ready_made_queries(), metavar="NAME")
+    query = command("query", _query, warehouse, output, dated)
+    query.add_argument("name", choices=ready_made_queries(), metavar="NAME")
     return parser

@@ -8,6 +8,7 @@ from datetime import date, datetime
 from cardledger.functions.periods import Period
 
 RUN_DATE = date(2020, 4, 15)
+CLOSE_DATE = date(2020, 3, 15)
 PERIOD = Period.for_run_date(RUN_DATE)
 REPORT_CLOCK = datetime(2020, 4, 15)
 MIGRATION_CLOCK = datetime(2020, 4, 15, 6, 30)

@@ -8,26 +8,26 @@ from cardledger.defaults import RUN_DATE
 from cardledger.dimension.job import run_catch_up, run_daily_sync
 from cardledger.dimension.sync import imported_programs, name_history, pending_changes
 from cardledger.sinks.scratch import materialize
-from cardledger.sources.warehouse import Warehouse, read_tables
+from cardledger.sources.warehouse import Tables, Warehouse, read_tables
 
 
-def daily_client_sync(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+def daily_client_sync(spark: SparkSession, data_dir: Tables, run_date: date = RUN_DATE) -> DataFrame:
     """The client dimension after one day's import has added its programs and refreshed client names."""
     return run_daily_sync(Warehouse.with_scratch_store(spark, data_dir), run_date)
 
 
-def daily_client_sync_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_client_sync_catch_up(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """The client dimension after every day of the feed has been applied in date order."""
     return run_catch_up(Warehouse.with_scratch_store(spark, data_dir))
 
 
-def daily_client_sync_preview(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+def daily_client_sync_preview(spark: SparkSession, data_dir: Tables, run_date: date = RUN_DATE) -> DataFrame:
     """What one day's import would add to the dimension and rename in it, without changing it."""
     feed_header, feed_detail, client_dim = read_tables(spark, data_dir, "feed_header", "feed_detail", "client_dim")
     imported = materialize(imported_programs(feed_header, feed_detail, run_date, run_date), "imported-programs")
     return pending_changes(client_dim, imported)
 
 
-def client_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def client_name_history(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """The dated history of client names, which the daily job overwrites."""
     return name_history(*read_tables(spark, data_dir, "feed_header", "feed_detail"))

@@ -1,16 +1,25 @@
 """Storing each raw feed record once, dated, with the unusable ones set aside."""
 
-from pyspark.sql import DataFrame, SparkSession
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cardledger.functions.nulls import present
+from cardledger.operators.joins import lookup
+from cardledger.operators.narrowing import ids_seen_before
+from cardledger.operators.sizes import shuffle_partitions
 from cardledger.plans.feed import with_work_date
+from cardledger.sinks.scratch import materialize
 from cardledger.sinks.tables import StoredTable
 from cardledger.sources.schemas import PROGRAM, SCHEMAS
 
 LOADED = "loaded"
 QUARANTINE = "quarantine"
+FOLDERS = ["area", "work_month"]
+# A month is not spread so thinly that its files would hold fewer records.
+MIN_FILE_RECORDS = 50_000
 
 LANDED_SCHEMA = (
     StructType(list(SCHEMAS["feed_detail"]))
@@ -23,16 +32,33 @@ LANDED_SCHEMA = (
 
 
 def classified_records(feed_detail: DataFrame, feed_header: DataFrame) -> DataFrame:
-    """Each record once, with its `copies`, `work_date` and `outcome`: 'loaded', or why it cannot be used."""
-    copied = (F.first(column).alias(column) for column in feed_detail.columns if column != "detail_id")
-    records = feed_detail.groupBy("detail_id").agg(*copied, F.count("*").alias("copies"))
+    """Each record once, with its `copies`, `work_date`, `outcome` ('loaded', or why it cannot be used) and `FOLDERS`.
+
+    One shuffle brings a record's copies together and also gathers each month into as few tasks as its size
+    allows. Copies are alike, so they are counted by a hash aggregate on all columns.
+    """
     outcome = (
         F.when(F.col("work_date").isNull(), "no_date")
         .when(~present(*PROGRAM), "no_program")
         .when(F.col("proxy_number").isNull(), "no_proxy")
         .otherwise(LOADED)
     )
-    return with_work_date(records, feed_header).withColumn("outcome", outcome)
+    area = F.when(F.col("outcome") == LOADED, LOADED).otherwise(QUARANTINE)
+    judged = with_work_date(feed_detail, feed_header).withColumn("outcome", outcome)
+    placed = judged.withColumns({"area": area, "work_month": F.trunc("work_date", "month")})
+    dealt = placed.withColumn("share", _share_of_month(placed)).repartition("work_month", "share")
+    return dealt.groupBy(*dealt.columns).agg(F.count("*").alias("copies")).drop("share")
+
+
+def _share_of_month(records: DataFrame) -> Column:
+    """Deal each month's records by id into shares of about an average task's size."""
+    # One row per calendar month.
+    sizes = dict(records.groupBy("work_month").count().collect())
+    share_size = max(sum(sizes.values()) / shuffle_partitions(records), MIN_FILE_RECORDS)
+    shares = {month: math.ceil(size / share_size) for month, size in sizes.items()}
+    undated = shares.pop(None, 1)
+    by_month = F.map_from_arrays(F.lit(list(shares)).cast("array<date>"), F.lit(list(shares.values())))
+    return F.pmod(F.xxhash64("detail_id"), F.coalesce(by_month[F.col("work_month")], F.lit(undated)))
 
 
 class LandingZone:
@@ -42,18 +68,15 @@ class LandingZone:
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = StoredTable(spark, path, LANDED_SCHEMA, ["area", "work_month"])
+        self._table = StoredTable(spark, path, LANDED_SCHEMA, FOLDERS)
 
     def land(self, feed_detail: DataFrame, feed_header: DataFrame) -> DataFrame:
         """Add the records that are not stored yet, each to its own month, and return those added."""
-        records = classified_records(feed_detail, feed_header)
         if self._table.exists():
-            # Ids rise in load order, so this bound spares reading nearly all that is stored.
-            (lowest,) = feed_detail.agg(F.min("detail_id")).first()
-            records = records.join(self.records().where(F.col("detail_id") >= lowest), "detail_id", "left_anti")
-        area = F.when(F.col("outcome") == LOADED, LOADED).otherwise(QUARANTINE)
-        placed = records.withColumns({"area": area, "work_month": F.trunc("work_date", "month")})
-        return self._table.append(placed.hint("rebalance", *self._table.partition_by))
+            # Stored, the few repeated ids have a known size, so they are usually broadcast.
+            seen = materialize(ids_seen_before(feed_detail, self.records(), "detail_id"), "landed-ids")
+            feed_detail = lookup(feed_detail, seen, ["detail_id"], "left_anti")
+        return self._table.append(classified_records(feed_detail, feed_header))
 
     def records(self) -> DataFrame:
         """Return all landed records, usable or not."""

@@ -9,8 +9,10 @@ from pyspark.sql.types import StructType
 from cardledger.functions.nulls import present
 from cardledger.operators.joins import lookup
 from cardledger.operators.latest import as_of
+from cardledger.operators.narrowing import narrowed_to
 from cardledger.operators.versioning import version_history
 from cardledger.plans.feed import REGISTERED, dated_imports, latest_profiles, with_work_date
+from cardledger.sinks.changelog import Changelog
 from cardledger.sinks.tables import StoredTable
 from cardledger.sources.schemas import PROFILE, SCHEMAS
 
@@ -23,28 +25,45 @@ def split_at(feed_detail: DataFrame, feed_header: DataFrame, cutoff: date) -> tu
     return tuple(lookup(feed_detail, earlier, ["header_id"], how) for how in ("left_semi", "left_anti"))
 
 
-def merged_snapshot(snapshot: DataFrame, records: DataFrame) -> DataFrame:
-    """The latest profile per card after more records, with `merge_action` 'inserted', 'updated' or 'kept'.
+def profile_snapshot(spark: SparkSession, path: str) -> Changelog:
+    """Return the stored table of each card's latest profile, whether or not it has been written."""
+    return Changelog(StoredTable(spark, path, SNAPSHOT_SCHEMA), latest_profiles)
 
-    A record only wins over a stored one with a lower `detail_id`, so imports may be merged in any order.
+
+def profile_changes(stored: DataFrame, records: DataFrame) -> DataFrame:
+    """Each card's newest record if that is new to the stored rows, with `merge_action` 'inserted' or 'updated'.
+
+    A record only wins over stored ones with a lower `detail_id`, so imports may be merged in any order.
+    Only the stored rows of the records' own cards are shuffled.
     """
-    stored, arrived = F.col("stored"), F.col("arrived")
-    record = F.struct("detail_id", *PROFILE)
-    newest = latest_profiles(records).select("proxy_number", record.alias("arrived"))
-    both = snapshot.select("proxy_number", record.alias("stored")).join(newest, "proxy_number", "full")
-    action = F.when(stored.isNull(), "inserted").when(arrived["detail_id"] > stored["detail_id"], "updated")
-    decided = both.withColumn("merge_action", action.otherwise("kept"))
-    winner = F.when(F.col("merge_action") == "kept", stored).otherwise(arrived)
-    return decided.withColumn("winner", winner).select("proxy_number", "winner.*", "merge_action")
+    own_cards = narrowed_to(stored, records, ["proxy_number"])
+    known = own_cards.groupBy("proxy_number").agg(F.max("detail_id").alias("stored_id"))
+    action = F.when(F.col("stored_id").isNull(), "inserted").when(F.col("detail_id") > F.col("stored_id"), "updated")
+    compared = latest_profiles(records).join(known, "proxy_number", "left").withColumn("merge_action", action)
+    return compared.where(present("merge_action")).drop("stored_id")
 
 
 def merge_into_snapshot(spark: SparkSession, path: str, records: DataFrame) -> DataFrame:
-    """Merge records into the stored snapshot, which is created if need be, and return the result as stored.
+    """Merge records into the stored snapshot, which is created if need be, by appending only what they change.
+
+    A merge that stops leaves the previous snapshot whole. Returns the whole snapshot, each profile with its
+    `merge_action`: 'inserted', 'updated' or 'kept'.
+    """
+    snapshot = profile_snapshot(spark, path)
+    changes = snapshot.add(profile_changes(snapshot.unmerged(), records))
+    merged = snapshot.read().join(changes.select("proxy_number", "merge_action"), "proxy_number", "left")
+    return merged.fillna({"merge_action": "kept"})
+
+
+def latest_records(snapshot_path: str, feed_detail: DataFrame) -> DataFrame:
+    """A short stand-in for the feed that has every card's newest record: the snapshot and all that came after it.
 
-    A merge that stops leaves the previous snapshot whole.
+    The snapshot must have taken in every record up to its own highest `detail_id`.
     """
-    table = StoredTable(spark, path, SNAPSHOT_SCHEMA)
-    return table.replace(merged_snapshot(table.read(), records))
+    stored = profile_snapshot(feed_detail.sparkSession, snapshot_path).unmerged()
+    (last_merged,) = stored.agg(F.max("detail_id")).first()
+    newer = feed_detail if last_merged is None else feed_detail.where(F.col("detail_id") > last_merged)
+    return stored.unionByName(newer.select(SNAPSHOT_SCHEMA.names))
 
 
 def profile_versions(feed_detail: DataFrame) -> DataFrame:

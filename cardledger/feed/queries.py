@@ -9,17 +9,17 @@ from cardledger.feed import estimates, profiles
 from cardledger.feed.audit import import_audit
 from cardledger.feed.landing import LandingZone
 from cardledger.sinks.scratch import scratch_folder
-from cardledger.sources.warehouse import read_table, read_tables
+from cardledger.sources.warehouse import Tables, read_table, read_tables
 
 
-def feed_landing(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_landing(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """Land the whole feed, and list each stored record with its date, copies and outcome."""
     zone = LandingZone(spark, scratch_folder(spark, "landing"))
     zone.land(*read_tables(spark, data_dir, "feed_detail", "feed_header"))
     return zone.records().select("detail_id", "work_date", "copies", "outcome")
 
 
-def profile_snapshot_merge(spark: SparkSession, data_dir: str, cutoff: date = PERIOD.start) -> DataFrame:
+def profile_snapshot_merge(spark: SparkSession, data_dir: Tables, cutoff: date = PERIOD.start) -> DataFrame:
     """Store the latest profiles as of a cutoff, merge all other records in, and show what that changed."""
     earlier, others = profiles.split_at(*read_tables(spark, data_dir, "feed_detail", "feed_header"), cutoff)
     path = scratch_folder(spark, "profiles")
@@ -27,32 +27,32 @@ def profile_snapshot_merge(spark: SparkSession, data_dir: str, cutoff: date = PE
     return profiles.merge_into_snapshot(spark, path, others)
 
 
-def profile_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def profile_change_history(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """The version history of each card's registered name and address."""
     return profiles.profile_versions(read_table(spark, data_dir, "feed_detail"))
 
 
-def profile_at_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
+def profile_at_expiry(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """The profile that was registered for each card when it expired."""
     return profiles.profiles_at_expiry(*read_tables(spark, data_dir, "cards", "feed_detail", "feed_header"))
 
 
-def feed_import_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_import_audit(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """For each day, whether its import is missing, doubled or late, and how much of it is read."""
     return import_audit(*read_tables(spark, data_dir, "feed_header", "feed_detail"))
 
 
-def approx_cards_per_client(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_cards_per_client(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """An estimate of how many different cards each client has in the feed."""
     return estimates.cards_per_client(read_table(spark, data_dir, "feed_detail"))
 
 
-def approx_rolling_active_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_rolling_active_cards(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """For each feed day, an estimate of how many different cards had a record in the last 30 days."""
     return estimates.rolling_active_cards(*read_tables(spark, data_dir, "feed_detail", "feed_header"))
 
 
-def approx_hot_feed_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_hot_feed_keys(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """The clients and proxy numbers that flood the feed: all with 0.4% of its rows, none with under 0.2%."""
     feed_detail = read_table(spark, data_dir, "feed_detail")
     return estimates.frequent_values(feed_detail, ["client_id", "proxy_number"], min_share=0.003, tolerance=0.001)

@@ -58,6 +58,19 @@ def column_losses(export: DataFrame, table: TableDeclaration) -> DataFrame:
     )
 
 
+def rejected_values(export: DataFrame, table: TableDeclaration) -> DataFrame:
+    """The position, `column_name` and whole `source_text` of every value that `conform` flags and nulls."""
+
+    def rejected(column: ColumnDeclaration) -> Column:
+        exported = named(column.name)
+        lost = has_value(exported, column) & converted(exported, column).isNull()
+        return F.when(lost, F.struct(F.lit(column.name).alias("name"), exported.cast("string").alias("text")))
+
+    values = F.array(*map(rejected, _exported_columns(export, table.columns)))
+    described = values.cast("array<struct<column_name:string,source_text:string>>")
+    return export.select(table.position, F.inline(described)).where(present("column_name"))
+
+
 def apply_defaults(rows: DataFrame, table: TableDeclaration, clock: datetime | None = None) -> DataFrame:
     """Add the declared columns that the rows lack, filled from their defaults.
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from cardledger.functions.text import INTEGER_PATTERN, shaped_like
-from cardledger.migration.declarations import ColumnDeclaration, Family
+from cardledger.migration.declarations import FIXED_DECIMALS, ColumnDeclaration, Family
 
 MAX_PRECISION = 38
 MAX_UNSIGNED_BIGINT = "18446744073709551615"
@@ -46,7 +46,8 @@ _TARGET_TYPES = {
 def target_type(column: ColumnDeclaration) -> str:
     """The Spark type that holds every value of a declared type, up to 38 digits."""
     if column.family is Family.DECIMAL:
-        return f"decimal({min(column.precision, MAX_PRECISION)},{min(column.scale, MAX_PRECISION)})"
+        precision, scale = FIXED_DECIMALS.get(column.source_type, (column.precision, column.scale))
+        return f"decimal({min(precision, MAX_PRECISION)},{min(scale, MAX_PRECISION)})"
     if column.unsigned and column.source_type == "bigint":
         return "decimal(20,0)"
     return _TARGET_TYPES[column.family]

@@ -31,13 +31,15 @@ TYPE_NAMES = {
     Family.BLOB: ["blob"],
     Family.BINARY: ["binary", "varbinary"],
     Family.INTEGER: ["tinyint", "smallint", "mediumint", "int", "integer", "bigint"],
-    Family.DECIMAL: ["decimal", "numeric", "number"],
+    Family.DECIMAL: ["decimal", "numeric", "number", "money", "smallmoney"],
     Family.FLOAT: ["float", "float4", "float8", "real", "double"],
     Family.TIMESTAMP: ["datetime", "timestamp"],
     Family.DATE: ["date"],
     Family.BIT: ["bit"],
     Family.JSON: ["json"],
 }
+# The decimal types whose name fixes their precision and scale.
+FIXED_DECIMALS = {"money": (19, 4), "smallmoney": (10, 4)}
 _FAMILIES = {name: family for family, names in TYPE_NAMES.items() for name in names}
 
 
@@ -123,3 +125,8 @@ class TableDeclaration:
     def only(self, *names: str) -> Self:
         """Return a declaration of just these columns, without keys."""
         return replace(self, columns=self.named(*names), primary_key=(), unique=())
+
+    def redeclared(self, column: ColumnDeclaration) -> Self:
+        """Return the declaration with this column in the place of the one of its name."""
+        (earlier,) = self.named(column.name)
+        return replace(self, columns=[column if own is earlier else own for own in self.columns])

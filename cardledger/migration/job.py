@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from cardledger.functions.columns import SchemaMismatch
-from cardledger.migration.conform import ERRORS, constraint_violations, migrated
+from cardledger.migration.conform import ERRORS, constraint_violations, migrated, rejected_values
 from cardledger.migration.declarations import TableDeclaration, unquoted
 from cardledger.outcome import reported
 from cardledger.session import run_together
@@ -15,11 +15,12 @@ from cardledger.sinks.versions import VersionedFolder
 
 @dataclass(frozen=True)
 class Migration:
-    """A migrated table as stored, with the report of its rows that break declared constraints."""
+    """A migrated table as stored, with its rows that break declared constraints and the values that did not fit."""
 
     folder: str
     rows: DataFrame
     violations: DataFrame
+    rejects: DataFrame
 
 
 def run_migration(
@@ -27,8 +28,9 @@ def run_migration(
 ) -> Migration:
     """Create or replace the typed table at `target`.
 
-    Rows that break a key or not-null declaration are loaded too, and reported. The table and the report
-    are published together, as the subfolders `rows` and `violations` of a new version, or not at all.
+    Rows that break a key or not-null declaration are loaded too, and reported. A value that does not fit
+    its type is stored as null, and its text is kept, so nothing exported is lost. The subfolders `rows`,
+    `violations` and `rejects` of a new version are published together or not at all.
 
     Raises:
         JobFailed: with the cause, such as an exported column that is not declared.
@@ -43,12 +45,13 @@ def run_migration(
         export = export.toDF(*map(unquoted, export.columns))
         _check_names(export, table)
         with VersionedFolder(spark, target).publish() as folder:
-            rows, violations = run_together(
+            rows, violations, rejects = run_together(
                 spark,
                 lambda: store(migrated(export, table, clock), f"{folder}/rows"),
                 lambda: store(constraint_violations(export, table), f"{folder}/violations"),
+                lambda: store(rejected_values(export, table), f"{folder}/rejects"),
             )
-        return Migration(folder, rows, violations)
+        return Migration(folder, rows, violations, rejects)
 
 
 def _check_names(export: DataFrame, table: TableDeclaration) -> None:

@@ -11,18 +11,19 @@ from cardledger.functions.dates import day_start, shift_months, shift_period
 from cardledger.functions.json_values import array_length, integer_member, json_kind, string_member
 from cardledger.functions.money import whole_units
 from cardledger.migration.conform import apply_defaults, column_losses, conform, constraint_violations
+from cardledger.migration.control import control_totals
 from cardledger.migration.conversions import converted
-from cardledger.migration.declarations import TableDeclaration
+from cardledger.migration.declarations import ColumnDeclaration, TableDeclaration
 from cardledger.migration.job import run_migration
 from cardledger.operators.ordering import number_rows
 from cardledger.sinks.scratch import scratch_folder
-from cardledger.sources.warehouse import read_table
+from cardledger.sources.warehouse import Tables, read_table
 
 LEGACY_ORDERS = TableDeclaration.from_json((resources.files(__package__) / "legacy_orders.json").read_text())
 ORDER_TRACKING = TableDeclaration.from_json((resources.files(__package__) / "order_tracking.json").read_text())
 
 
-def legacy_table_migration(spark: SparkSession, data_dir: str, clock: datetime = MIGRATION_CLOCK) -> DataFrame:
+def legacy_table_migration(spark: SparkSession, data_dir: Tables, clock: datetime = MIGRATION_CLOCK) -> DataFrame:
     """Migrate the legacy orders to a scratch table and return it, showing only whether each has options."""
     export = read_table(spark, data_dir, "legacy_orders")
     orders = run_migration(export, LEGACY_ORDERS, scratch_folder(spark, "orders"), clock).rows
@@ -30,28 +31,36 @@ def legacy_table_migration(spark: SparkSession, data_dir: str, clock: datetime =
     return flagged.withColumnRenamed("options_json", "has_options")
 
 
-def migration_column_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+def migration_control_totals(spark: SparkSession, data_dir: Tables, clock: datetime = MIGRATION_CLOCK) -> DataFrame:
+    """Migrate the orders with their amounts declared as MONEY, and tie the result to the export per currency."""
+    export = read_table(spark, data_dir, "legacy_orders")
+    table = LEGACY_ORDERS.redeclared(ColumnDeclaration("order_amount", "MONEY"))
+    stored = run_migration(export, table, scratch_folder(spark, "orders"), clock).rows
+    return control_totals(export, stored, table.position, "currency", "order_amount")
+
+
+def migration_column_losses(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """How many values of each of the orders' columns a migration would lose, to check declarations first."""
     return column_losses(read_table(spark, data_dir, "legacy_orders"), LEGACY_ORDERS)
 
 
-def conform_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+def conform_strings(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """The orders' character and large-object columns as strings, flagging values longer than declared."""
     columns = ["order_guid", "company_id", "contact_name", "currency", "order_status", "notes", "artwork"]
     return _conformed_orders(spark, data_dir, *columns)
 
 
-def conform_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+def conform_numbers(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """The orders' numbers in widened types, flagging what is no number or does not fit."""
     return _conformed_orders(spark, data_dir, "order_no", "card_count", "order_amount", "fee_rate")
 
 
-def conform_times_and_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+def conform_times_and_flags(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """The orders' datetimes, dates and bits as timestamps, dates and booleans. Zero dates become null."""
     return _conformed_orders(spark, data_dir, "ordered_at", "ship_date", "is_rush")
 
 
-def conform_json(spark: SparkSession, data_dir: str) -> DataFrame:
+def conform_json(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """What kind of JSON each order's options are, with typed members read from the parsed value."""
     text, options = F.col("options_json"), F.col("options")
     orders = read_table(spark, data_dir, "legacy_orders")
@@ -64,24 +73,24 @@ def conform_json(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def apply_column_defaults(spark: SparkSession, data_dir: str, clock: datetime = MIGRATION_CLOCK) -> DataFrame:
+def apply_column_defaults(spark: SparkSession, data_dir: Tables, clock: datetime = MIGRATION_CLOCK) -> DataFrame:
     """The orders' tracking columns, those that the export lacks being filled from their defaults."""
     export = read_table(spark, data_dir, "legacy_orders").select("export_line", "card_count")
     return apply_defaults(export, ORDER_TRACKING, clock)
 
 
-def check_key_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_key_constraints(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """The exported orders that break their primary-key, unique or not-null declarations."""
     return constraint_violations(read_table(spark, data_dir, "legacy_orders"), LEGACY_ORDERS).drop("columns")
 
 
-def assign_identity(spark: SparkSession, data_dir: str, start: int = 100) -> DataFrame:
+def assign_identity(spark: SparkSession, data_dir: Tables, start: int = 100) -> DataFrame:
     """Consecutive surrogate keys for all cards, in the order of their creation."""
     cards = read_table(spark, data_dir, "cards")
     return number_rows(cards, "card_key", ["create_date", "row_id"], start=start).select("row_id", "card_key")
 
 
-def prior_period_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+def prior_period_dates(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """The starts of the calendar periods around each card's creation."""
     created = F.col("create_date")
     return read_table(spark, data_dir, "cards").select(
@@ -93,7 +102,7 @@ def prior_period_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def integer_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
+def integer_amounts(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """Each card's load and breakage rounded to whole units, and whether either was too large for that."""
     load, breakage = F.col("value_load"), F.col("breakage")
     load_lost, breakage_lost = (amount.isNotNull() & whole_units(amount).isNull() for amount in (load, breakage))
@@ -105,5 +114,5 @@ def integer_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _conformed_orders(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+def _conformed_orders(spark: SparkSession, data_dir: Tables, *columns: str) -> DataFrame:
     return conform(read_table(spark, data_dir, "legacy_orders"), LEGACY_ORDERS.only(*columns))

@@ -1,6 +1,7 @@
 """Predicting a card's outcome from its load, its term and its client's and program's track record.
 
 Both models learn from the cards of the months before a cutoff and score the cards from the cutoff on.
+So far as a track record is not trusted, a second fit on load and term alone takes its place.
 """
 
 from collections.abc import Callable
@@ -11,8 +12,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardledger.functions.periods import Period, month_index
-from cardledger.models.features import FEATURES, measurable_cards, share_left, with_features, within_unit_range
+from cardledger.models.features import (
+    CARD_FEATURES,
+    FEATURES,
+    measurable_cards,
+    share_left,
+    with_features,
+    within_unit_range,
+)
 from cardledger.plans.cards import is_unused
+from cardledger.session import run_together
 from cardledger.sinks.scratch import materialize
 
 # A slight penalty keeps the fit defined when features repeat each other, as with one program per client.
@@ -40,13 +49,20 @@ def _learn_and_score(
     label = F.col("label")
     known_outcome = F.when(is_past, outcome.cast("double"))
     labelled = measurable_cards(cards).withColumns({"outcome": outcome, "label": known_outcome})
-    mean, varies = labelled.agg(F.avg(label), F.min(label) < F.max(label)).first()
+    ratio = F.try_divide(F.count_if(label.isNull()), F.count(label))
+    mean, varies, scored_per_known = labelled.agg(F.avg(label), F.min(label) < F.max(label), ratio).first()
     if not varies:
         return labelled.where(label.isNull()).select("row_id", "outcome", F.lit(UNINFORMED if mean is None else mean))
 
-    featured = with_features(labelled, "label", mean).select("row_id", "outcome", label, *FEATURES)
-    featured = materialize(featured, "card-features")
-    training = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(featured.where(label.isNotNull()))
-    model = GeneralizedLinearRegression(family=family, regParam=REGULARIZATION, tol=1e-3).fit(training)
-    score = sum(F.col(name) * float(weight) for name, weight in zip(FEATURES, model.coefficients)) + model.intercept
-    return featured.where(label.isNull()).select("row_id", "outcome", response(score))
+    featured = with_features(labelled, "label", mean, scored_per_known)
+    featured = materialize(featured.select("row_id", "outcome", label, "trust", *FEATURES), "card-features")
+
+    def prediction(inputs: list[str]) -> Column:
+        training = VectorAssembler(inputCols=inputs, outputCol="features").transform(featured.where(label.isNotNull()))
+        model = GeneralizedLinearRegression(family=family, regParam=REGULARIZATION, tol=1e-3).fit(training)
+        terms = (F.col(name) * float(weight) for name, weight in zip(inputs, model.coefficients))
+        return response(sum(terms) + model.intercept)
+
+    informed, blind = run_together(cards.sparkSession, lambda: prediction(FEATURES), lambda: prediction(CARD_FEATURES))
+    mixed = within_unit_range(F.col("trust") * informed + (1 - F.col("trust")) * blind)
+    return featured.where(label.isNull()).select("row_id", "outcome", mixed)

@@ -10,15 +10,14 @@ from cardledger.functions.money import or_zero
 from cardledger.operators.joins import lookup
 from cardledger.sources.schemas import PROGRAM
 
-FEATURES = [
-    "client_effect", "program_effect", "log_load", "log_load_squared", "log_term", "log_term_squared", "no_term",
-]
+CARD_FEATURES = ["log_load", "log_load_squared", "log_term", "log_term_squared", "no_term"]
+FEATURES = ["client_effect", "program_effect", *CARD_FEATURES]
 
 FOLDS = 5
 # A track record is pulled toward the overall mean as if it had this many more, average cards.
 PRIOR_CARDS = 10
-# Longer terms are taken for errors in a date.
-MAX_TERM_MONTHS = 120
+# A record is trusted fully up to this many times the scored cards that its key's past would suggest.
+TRUSTED_GROWTH = 2
 
 
 def measurable_cards(cards: DataFrame) -> DataFrame:
@@ -36,24 +35,27 @@ def share_left() -> Column:
     return within_unit_range(F.col("breakage").cast("double") / F.col("value_load").cast("double"))
 
 
-def with_features(cards: DataFrame, label: str, overall_mean: float) -> DataFrame:
-    """Add the `FEATURES`, none of which is ever null.
+def with_features(cards: DataFrame, label: str, overall_mean: float, scored_per_known: float) -> DataFrame:
+    """Add the `FEATURES` and `trust`, none of which is ever null.
 
     `label` names the outcome to learn from, and must be null on the cards to be scored. That is how
-    their outcomes are kept out of every feature.
+    their outcomes are kept out of every feature. `scored_per_known` is the ratio of the two kinds of card.
+
+    A client or program that has grown far faster than the rest has taken on other business. `trust` in its
+    track record then falls from 1 with the square of the excess growth.
     """
     folded = cards.withColumn("fold", F.pmod(F.hash("row_id"), F.lit(FOLDS)))
-    known = folded.where(F.col(label).isNotNull())
     surplus = F.col(label) - overall_mean
-    featured = folded
+    featured = folded.withColumn("trust", F.lit(1.0))
     for name, keys in (("client_effect", ["client_id"]), ("program_effect", PROGRAM)):
         own_fold = F.when(F.col(label).isNotNull(), F.col("fold")).otherwise(FOLDS)
-        featured = lookup(featured, _track_records(known, keys, surplus), keys, row_id="row_id")
-        featured = featured.withColumn(name, or_zero(F.get("effects", own_fold))).drop("effects")
+        featured = lookup(featured, _track_records(folded, keys, surplus, scored_per_known), keys, row_id="row_id")
+        found = {name: or_zero(F.get("effects", own_fold)), "trust": F.least("trust", "own_trust")}
+        featured = featured.withColumns(found).drop("effects", "own_trust")
 
     log_load = F.log(F.col("value_load").cast("double"))
     term = month_boundaries(F.col("create_date"), F.col("expiration_date"))
-    log_term = F.when(term.between(0, MAX_TERM_MONTHS), F.log1p(term))
+    log_term = F.when(term >= 0, F.log1p(term))
     return featured.withColumns(
         {
             "log_load": log_load,
@@ -65,7 +67,7 @@ def with_features(cards: DataFrame, label: str, overall_mean: float) -> DataFram
     )
 
 
-def _track_records(known: DataFrame, keys: Sequence[str], surplus: Column) -> DataFrame:
+def _track_records(cards: DataFrame, keys: Sequence[str], surplus: Column, scored_per_known: float) -> DataFrame:
     """Per key, its smoothed mean surplus: once without each fold, and last with all of them.
 
     A training card is given the record without its own fold. Otherwise its outcome would leak into its
@@ -76,4 +78,8 @@ def _track_records(known: DataFrame, keys: Sequence[str], surplus: Column) -> Da
         counted = F.when(F.col("fold") != fold, surplus)
         return F.sum(counted) / (F.count(counted) + PRIOR_CARDS)
 
-    return known.groupBy(*keys).agg(F.array(*map(without, range(FOLDS + 1))).alias("effects"))
+    spoken_for = TRUSTED_GROWTH * scored_per_known * F.count(surplus) + PRIOR_CARDS
+    return cards.groupBy(*keys).agg(
+        F.array(*map(without, range(FOLDS + 1))).alias("effects"),
+        (F.try_divide(spoken_for, F.count_if(surplus.isNull())) ** 2).alias("own_trust"),
+    )

@@ -6,27 +6,27 @@ from cardledger.defaults import PERIOD
 from cardledger.functions.periods import Period
 from cardledger.models.card_models import predict_share_left, predict_unused
 from cardledger.models.program_models import breakage_forecast, segmented, spending_habits
-from cardledger.sources.warehouse import read_table
+from cardledger.sources.warehouse import Tables, read_table
 
 # The card models learn from earlier years and score the reporting year.
 CUTOFF = Period(PERIOD.year, 1)
 
 
-def card_breakage_model(spark: SparkSession, data_dir: str, cutoff: Period = CUTOFF) -> DataFrame:
+def card_breakage_model(spark: SparkSession, data_dir: Tables, cutoff: Period = CUTOFF) -> DataFrame:
     """The predicted and the actual share of its load left on each card from the cutoff on."""
     return predict_share_left(read_table(spark, data_dir, "cards"), cutoff)
 
 
-def unused_card_model(spark: SparkSession, data_dir: str, cutoff: Period = CUTOFF) -> DataFrame:
+def unused_card_model(spark: SparkSession, data_dir: Tables, cutoff: Period = CUTOFF) -> DataFrame:
     """How likely each card from the cutoff on was to expire unspent, and whether it did."""
     return predict_unused(read_table(spark, data_dir, "cards"), cutoff)
 
 
-def program_breakage_forecast(spark: SparkSession, data_dir: str, period: Period = PERIOD) -> DataFrame:
+def program_breakage_forecast(spark: SparkSession, data_dir: Tables, period: Period = PERIOD) -> DataFrame:
     """Each program's trend in breakage, and its forecast for the month after the period."""
     return breakage_forecast(read_table(spark, data_dir, "program_month"), period)
 
 
-def program_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def program_segments(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """The programs in four segments by how their cardholders spend."""
     return segmented(spending_habits(read_table(spark, data_dir, "cards")))

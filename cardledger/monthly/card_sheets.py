@@ -2,24 +2,28 @@
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardledger.functions.dates import date_text
 from cardledger.functions.periods import Period, in_period
-from cardledger.operators.joins import join_many, narrowed_to
+from cardledger.operators.joins import join_many
+from cardledger.operators.narrowing import narrowed_to
 from cardledger.operators.ordering import number_rows
+from cardledger.operators.sizes import fits_broadcast
 from cardledger.plans.cards import order_id
 from cardledger.plans.feed import with_registered_profile
 from cardledger.plans.programs import with_currency
 from cardledger.plans.reports import listed_clients, live_reports
 from cardledger.sinks.csv_files import write_pages
+from cardledger.sinks.scratch import materialize
 from cardledger.sinks.tables import StoredTable
 from cardledger.sinks.versions import VersionedFolder
 
 PAGE_SIZE = 250_000
 SHEET_PREFIX = "CARD_DETAIL_"
 LINE_ORDER = ["client_name", "row_id"]
+LINE_COLUMNS = ["client_id", "client_name", "acct_ending", "value_load", "breakage"]
 
 # Card times are stored in Eastern Time already, so the suffix is only a label.
 ZONE_SUFFIX = " ET"
@@ -86,7 +90,11 @@ def card_sheet_rows(
     period_cards = in_period(cards, period)
     # Pages and profiles are found for the cards' keys alone, so the wide rows take part in just one join.
     keys = period_cards.select("row_id", "month_year", "client_id", "proxy_number")
-    paged = paginate(with_currency(keys, client_dim, "row_id"), page_size)
+    if not fits_broadcast(client_dim):
+        # Looking for hot clients would take a pass over the cards of its own.
+        keys = materialize(keys, "card-keys")
+    keys = materialize(with_currency(keys, client_dim, "row_id"), "card-currencies")
+    paged = paginate(keys, page_size)
     found = with_registered_profile(paged, narrowed_to(feed_detail, keys, ["proxy_number"]))
     return (
         period_cards.join(found.drop("client_id", "proxy_number"), "row_id")
@@ -106,9 +114,9 @@ def card_sheet_rows(
 
 
 def with_line_numbers(sheet_rows: DataFrame) -> DataFrame:
-    """Add each card's `line_no` on its sheet."""
-    numbered = number_rows(sheet_rows, "line_no", LINE_ORDER, ["sheet_name"])
-    return numbered.select("row_id", "sheet_name", "line_no", *CARD_HEADINGS)
+    """Add each card's `line_no` on its sheet. The page size bounds the window."""
+    line_no = F.row_number().over(Window.partitionBy("sheet_name").orderBy(*LINE_ORDER))
+    return sheet_rows.select("row_id", "sheet_name", line_no.cast("bigint").alias("line_no"), *CARD_HEADINGS)
 
 
 def card_headings(leave_out: Collection[str] = ()) -> dict[str, str]:
@@ -133,11 +141,11 @@ def export_card_sheets(sheet_rows: DataFrame, output_folder: str, leave_out: Col
 
 def report_lines(report_defs: DataFrame, cards: DataFrame, period: Period) -> DataFrame:
     """For each live report, the period's cards of the clients it lists, with `line_no` in sheet order."""
-    columns = ["client_id", "client_name", "acct_ending", "value_load", "breakage"]
     listings = listed_clients(live_reports(report_defs), "report_id")
-    period_cards = in_period(cards, period).select("row_id", *columns)
-    lines = join_many(period_cards, listings, ["client_id"], "row_id", "report_id")
-    return number_rows(lines, "line_no", LINE_ORDER, ["report_id"]).select("report_id", "row_id", "line_no", *columns)
+    period_cards = in_period(cards, period).select("row_id", *LINE_COLUMNS)
+    lines = materialize(join_many(period_cards, listings, ["client_id"], "row_id", "report_id"), "report-cards")
+    numbered = number_rows(lines, "line_no", LINE_ORDER, ["report_id"])
+    return numbered.select("report_id", "row_id", "line_no", *LINE_COLUMNS)
 
 
 def store_report_lines(lines: DataFrame, path: str) -> DataFrame:

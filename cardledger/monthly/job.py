@@ -18,6 +18,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from cardledger.feed.profiles import latest_records
 from cardledger.functions.periods import Period, in_period
 from cardledger.monthly import contents
 from cardledger.monthly.card_sheets import PAGE_SIZE, card_headings, card_sheet_rows, check_page_size, write_card_sheets
@@ -59,6 +60,8 @@ class ReportOptions:
         fact_source: where missing facts come from; by default the sums of the cards.
         summary_source: where missing summaries come from; by default the sums of the cards.
         clock: the `insert_date` of added facts; by default the current time.
+        profile_snapshot: the folder into which the whole feed has been merged up to some record. The card
+            sheets then read it and the newer records, instead of all the feed's history.
     """
 
     page_size: int = PAGE_SIZE
@@ -67,6 +70,7 @@ class ReportOptions:
     fact_source: FactSource | None = None
     summary_source: SummarySource | None = None
     clock: datetime | None = None
+    profile_snapshot: str | None = None
 
     def __post_init__(self) -> None:
         check_page_size(self.page_size)
@@ -75,11 +79,12 @@ class ReportOptions:
 
 @dataclass(frozen=True)
 class MonthlyReport:
-    """Where a run's outputs are, and their table of contents."""
+    """Where a run's outputs are, their table of contents, and the earlier runs' folders that may be expired."""
 
     folder: str
     payables_path: str
     contents: DataFrame
+    superseded: list[str]
 
 
 def report_name(period: Period) -> str:
@@ -115,7 +120,7 @@ def run_monthly_report(
             )
             measured = contents.measure_outputs(spark, folder, payables_path, card_headings(options.leave_out))
             write_sheet(measured, contents.CONTENTS_HEADINGS, ["output_no"], f"{folder}/{contents.CONTENTS}")
-        return MonthlyReport(folder, payables_path, measured)
+        return MonthlyReport(folder, payables_path, measured, report.superseded())
 
 
 def fill_tables(warehouse: Warehouse, period: Period, options: ReportOptions = ReportOptions()) -> None:
@@ -131,7 +136,10 @@ def fill_tables(warehouse: Warehouse, period: Period, options: ReportOptions = R
 
 
 def _write_card_detail(warehouse: Warehouse, period: Period, options: ReportOptions, folder: str) -> None:
-    rows = card_sheet_rows(*warehouse.tables("cards", "client_dim", "feed_detail"), period, options.page_size)
+    cards, client_dim, records = warehouse.tables("cards", "client_dim", "feed_detail")
+    if options.profile_snapshot:
+        records = latest_records(options.profile_snapshot, records)
+    rows = card_sheet_rows(cards, client_dim, records, period, options.page_size)
     write_card_sheets(rows, f"{folder}/{contents.CARD_SHEETS}", options.leave_out)
 
 

@@ -15,41 +15,41 @@ from cardledger.plans.programs import with_currency
 from cardledger.plans.reports import owned_summaries
 from cardledger.sinks.scratch import materialize, scratch_folder
 from cardledger.sources.schemas import PROGRAM_MONTH, REPORT_MONTH
-from cardledger.sources.warehouse import Warehouse, read_table, read_tables
+from cardledger.sources.warehouse import Tables, Warehouse, read_table, read_tables
 
 
-def monthly_breakage_report(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+def monthly_breakage_report(spark: SparkSession, data_dir: Tables, run_date: date = RUN_DATE) -> DataFrame:
     """Run the whole monthly job, and list every output with its rows and control total."""
     warehouse = Warehouse.with_scratch_store(spark, data_dir)
     options = ReportOptions(clock=REPORT_CLOCK)
     return run_monthly_report(warehouse, scratch_folder(spark, "report"), run_date, options=options).contents
 
 
-def program_facts_backfill(spark: SparkSession, data_dir: str, period: Period = PERIOD) -> DataFrame:
+def program_facts_backfill(spark: SparkSession, data_dir: Tables, period: Period = PERIOD) -> DataFrame:
     """The period's facts after the gaps are filled, each with its origin: 'stored', 'fetched' or 'zero'."""
     warehouse = Warehouse.with_scratch_store(spark, data_dir)
     stored = in_period(warehouse.stored_copy("program_month").read(), period).withColumn("origin", F.lit("stored"))
     return stored.unionByName(facts.fill_facts(warehouse, period, clock=REPORT_CLOCK))
 
 
-def report_summaries_backfill(spark: SparkSession, data_dir: str, period: Period = PERIOD) -> DataFrame:
+def report_summaries_backfill(spark: SparkSession, data_dir: Tables, period: Period = PERIOD) -> DataFrame:
     """The summaries added for live reports that had none for the period."""
     added = summaries.fill_summaries(Warehouse.with_scratch_store(spark, data_dir), period)
     return added.select(*REPORT_MONTH, "currency", "total_cards", "total_load", "total_breakage")
 
 
-def late_card_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+def late_card_restatement(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """All monthly facts after late cards have corrected them, each with what the merge did."""
     restated = facts.restate_facts(Warehouse.with_scratch_store(spark, data_dir), REPORT_CLOCK)
     return restated.select(*PROGRAM_MONTH, *facts.FIGURES, "merge_action")
 
 
-def program_totals_to_date(spark: SparkSession, data_dir: str, period: Period = PERIOD) -> DataFrame:
+def program_totals_to_date(spark: SparkSession, data_dir: Tables, period: Period = PERIOD) -> DataFrame:
     """Each program's totals to date under both the report's rule and the chronological one."""
     return programs.totals_to_date_by_mode(read_table(spark, data_dir, "program_month"), period)
 
 
-def program_sheet(spark: SparkSession, data_dir: str, period: Period = PERIOD) -> DataFrame:
+def program_sheet(spark: SparkSession, data_dir: Tables, period: Period = PERIOD) -> DataFrame:
     """Write and return the sheet of cards, load and breakage per program, with totals per currency."""
     report = programs.program_report(*read_tables(spark, data_dir, "program_month", "client_dim"), period)
     sheet = programs.program_sheet_rows(report)
@@ -57,42 +57,42 @@ def program_sheet(spark: SparkSession, data_dir: str, period: Period = PERIOD) -
     return sheet
 
 
-def client_statement(spark: SparkSession, data_dir: str, period: Period = PERIOD) -> DataFrame:
+def client_statement(spark: SparkSession, data_dir: Tables, period: Period = PERIOD) -> DataFrame:
     """The revenue-share statement of every live report, with the debt carried from the ledger."""
     ledger = read_table(spark, data_dir, "ledger")
     return statements.statements(_period_summaries(spark, data_dir, period), ledger, period)
 
 
-def client_statement_sheet(spark: SparkSession, data_dir: str, period: Period = PERIOD) -> DataFrame:
+def client_statement_sheet(spark: SparkSession, data_dir: Tables, period: Period = PERIOD) -> DataFrame:
     """Write and return the sheet of statements, with totals per currency."""
     sheet = statements.statement_sheet_rows(client_statement(spark, data_dir, period))
     statements.write_statement_sheet(sheet, scratch_folder(spark, "statement-sheet"))
     return sheet
 
 
-def payments_sheet(spark: SparkSession, data_dir: str, period: Period = PERIOD) -> DataFrame:
+def payments_sheet(spark: SparkSession, data_dir: Tables, period: Period = PERIOD) -> DataFrame:
     """Write and return the sheet of amounts to pay, with remittance instructions."""
     payments = materialize(payables.payments_due(_period_summaries(spark, data_dir, period)), "payments")
     payables.write_payments_sheet(payments, scratch_folder(spark, "payments-sheet"))
     return payments
 
 
-def payables_export(spark: SparkSession, data_dir: str, period: Period = PERIOD) -> DataFrame:
+def payables_export(spark: SparkSession, data_dir: Tables, period: Period = PERIOD) -> DataFrame:
     """Write the period's accounts-payable import file, and return its invoices and credit memos."""
     documents = materialize(payables.payable_documents(_period_summaries(spark, data_dir, period)), "payables")
     payables.export_payables(documents, scratch_folder(spark, "payables"), Environment.TEST)
     return documents.drop("month_year")
 
 
-def payables_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def payables_history(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """Write the import file of every stored month, and return all their documents."""
     output_folder = scratch_folder(spark, "payables")
-    return payables.export_payables_history(Warehouse(spark, data_dir), output_folder, Environment.TEST)
+    return payables.export_payables_history(Warehouse.of(spark, data_dir), output_folder, Environment.TEST)
 
 
 def card_detail_export(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Tables,
     period: Period = PERIOD,
     page_size: int = card_sheets.PAGE_SIZE,
     leave_out: Collection[str] = (),
@@ -104,24 +104,24 @@ def card_detail_export(
     return card_sheets.with_line_numbers(rows).drop(*leave_out)
 
 
-def card_page_numbers(spark: SparkSession, data_dir: str, page_size: int = 100) -> DataFrame:
+def card_page_numbers(spark: SparkSession, data_dir: Tables, page_size: int = 100) -> DataFrame:
     """The page of every card within its month and currency."""
     cards = with_currency(*read_tables(spark, data_dir, "cards", "client_dim"), "row_id")
     return card_sheets.paginate(materialize(cards.select("row_id", "month_year", "currency"), "cards"), page_size)
 
 
-def report_card_lines(spark: SparkSession, data_dir: str, period: Period = PERIOD) -> DataFrame:
+def report_card_lines(spark: SparkSession, data_dir: Tables, period: Period = PERIOD) -> DataFrame:
     """Store and return the card lines behind each live report's statement."""
     lines = card_sheets.report_lines(*read_tables(spark, data_dir, "report_defs", "cards"), period)
     return card_sheets.store_report_lines(lines, scratch_folder(spark, "report-lines"))
 
 
-def report_calendar(spark: SparkSession, data_dir: str, today: date = RUN_DATE) -> DataFrame:
+def report_calendar(spark: SparkSession, data_dir: Tables, today: date = RUN_DATE) -> DataFrame:
     """The period, sweep date and labels of a run on the date of each ledger entry."""
     entries = read_table(spark, data_dir, "ledger").select("transaction_id", "transaction_date")
     return with_report_calendar(entries, F.col("transaction_date"), today).drop("transaction_date")
 
 
-def _period_summaries(spark: SparkSession, data_dir: str, period: Period) -> DataFrame:
+def _period_summaries(spark: SparkSession, data_dir: Tables, period: Period) -> DataFrame:
     report_month, report_defs, companies = read_tables(spark, data_dir, "report_month", "report_defs", "companies")
     return owned_summaries(in_period(report_month, period), report_defs, companies)

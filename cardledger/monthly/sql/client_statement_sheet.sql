@@ -14,12 +14,14 @@ WITH details AS (
     FROM details GROUP BY currency
 )
 SELECT row_number() OVER (
-           ORDER BY section, company_id, report_id, client_ids NULLS FIRST, client_names NULLS FIRST,
-                    currency NULLS FIRST, total_cards NULLS FIRST, total_load NULLS FIRST, total_breakage NULLS FIRST,
-                    shared_reissue_count NULLS FIRST, shared_reissue_total NULLS FIRST, card_fee_deduction NULLS FIRST,
-                    unfunded_card_fee_deduction NULLS FIRST, client_reissue_count NULLS FIRST,
-                    client_reissue_total NULLS FIRST, additional_adjustments NULLS FIRST,
-                    current_month_breakage NULLS FIRST, breakage_owed NULLS FIRST
+           ORDER BY section, company_id, report_id, currency NULLS FIRST,
+                    md5(array_to_string(list_transform([
+                        client_ids, client_names, currency, total_cards::TEXT, total_load::TEXT, total_breakage::TEXT,
+                        vat_tax::TEXT, shared_reissue_count::TEXT, shared_reissue_total::TEXT, net_breakage::TEXT,
+                        card_fee_deduction::TEXT, unfunded_card_fee_deduction::TEXT, client_reissue_count::TEXT,
+                        client_reissue_total::TEXT, additional_adjustments::TEXT, current_month_breakage::TEXT,
+                        previous_month_negative::TEXT, breakage_owed::TEXT
+                    ], lambda stated: coalesce(stated, '?')), '|'))
        ) AS row_no,
        * EXCLUDE (section, report_id)
 FROM sheet

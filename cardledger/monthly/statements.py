@@ -50,6 +50,8 @@ STATEMENT_HEADINGS = {
 _LABELS = ["company_id", "company_name", "report_name", "client_ids", "client_names", "currency"]
 _RATIOS = ["avg_load", "breakage_pct", "share_label"]
 SUMMED = [column for column in STATEMENT_HEADINGS if column not in [*_LABELS, *_RATIOS]]
+# What can differ between two statements of one report.
+_STATED = ["client_ids", "client_names", "currency", *SUMMED]
 
 
 def statements(summaries: DataFrame, ledger: DataFrame, period: Period) -> DataFrame:
@@ -76,8 +78,11 @@ def statements(summaries: DataFrame, ledger: DataFrame, period: Period) -> DataF
 def statement_sheet_rows(statement_rows: DataFrame) -> DataFrame:
     """Lay out statements by company and report, with a blank row and totals per currency."""
     details = statement_rows.withColumn("client_names", F.substring("client_names", 1, CLIENT_NAMES_WIDTH))
-    order = ["company_id", "report_id", *(column for column in STATEMENT_HEADINGS if column != "company_id")]
-    return with_totals(details, order, "currency", SUMMED, "company_id").drop("report_id")
+    # Keys are sampled to number a large sheet, so a digest stands in for the columns of unlimited length.
+    stated = (F.coalesce(F.col(column).cast("string"), F.lit("?")) for column in _STATED)
+    keyed = details.withColumn("digest", F.md5(F.concat_ws("|", *stated)))
+    order = ["company_id", "report_id", "currency", "digest"]
+    return with_totals(keyed, order, "currency", SUMMED, "company_id").drop("report_id", "digest")
 
 
 def write_statement_sheet(sheet: DataFrame, path: str) -> None:

@@ -11,7 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardledger.operators.sizes import broadcast_threshold, estimated_bytes, fits_broadcast
+from cardledger.operators.sizes import estimated_bytes, fits_broadcast, shuffle_partitions
+from cardledger.sinks.scratch import materialize
 
 # A key is spread over one salt for about this many of its rows.
 ROWS_PER_SALT = 20_000
@@ -19,13 +20,13 @@ ROWS_PER_SALT = 20_000
 PARTNERS_PER_SALT = 100
 # The share of rows that is counted to find the hot keys.
 SAMPLE_FRACTION = 0.002
-# Only the heaviest keys are salted. Any other holds under a thousandth of the rows and is joined as it is.
-MAX_HOT_KEYS = 1_000
+# Only the heaviest keys are salted: so many that any other holds under half of an average task's rows.
+HOT_KEYS_PER_PARTITION = 2
 # Rows that take less space than this are too few to be worth looking at.
 NEGLIGIBLE_BYTES = 512 * 1024
 
-_HASH = "_hash"
-_HASH_BYTES = 8
+_ROW_ID = "_row_id"
+_PARTNER_ID = "_partner_id"
 _SALT = "_salt"
 _PARTNER_SALT = "_partner_salt"
 _UPDATE = "_update"
@@ -61,14 +62,22 @@ def join_many(
     """An inner join in which a key may be hot on either side, or on both.
 
     The partners of a crowded key are dealt into blocks, which turns the join into a `lookup` of blocks.
+    Its output may dwarf its input, so rows are spread one by one: a side without an id is stored with one.
     """
-    crowded = {} if fits_broadcast(partners) else _hot_keys(partners.select(*keys), PARTNERS_PER_SALT)
+    crowded = _hot_keys(partners.select(*keys), PARTNERS_PER_SALT)
     if not crowded:
         return lookup(rows, partners, keys, "inner", row_id)
-    salts = _salt_count(keys, crowded)
-    blocks = _spread(partners, _PARTNER_SALT, salts, partner_id)
-    joined = lookup(_copied(rows, _PARTNER_SALT, salts), blocks, [*keys, _PARTNER_SALT], "inner", row_id)
-    return joined.drop(_PARTNER_SALT)
+    if row_id is None:
+        rows, row_id = _with_stored_id(rows, _ROW_ID), _ROW_ID
+    if partner_id is None:
+        partners, partner_id = _with_stored_id(partners, _PARTNER_ID), _PARTNER_ID
+    if fits_broadcast(partners):
+        joined = rows.repartition(shuffle_partitions(rows), row_id).join(partners, list(keys))
+    else:
+        salts = _salt_count(keys, crowded)
+        blocks = _spread(partners, _PARTNER_SALT, salts, partner_id)
+        joined = lookup(_copied(rows, _PARTNER_SALT, salts), blocks, [*keys, _PARTNER_SALT], "inner", row_id)
+    return joined.drop(_PARTNER_SALT, _ROW_ID, _PARTNER_ID)
 
 
 def update_from(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -95,24 +104,17 @@ def not_in(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
     return unmatched.where(unknown_keys == 0)
 
 
-def narrowed_to(history: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Drop nearly all the history of keys that no wanted row has, if that can be done without a shuffle.
-
-    The wanted rows are counted at once. If the hashes of their keys are too many to broadcast, the history
-    is returned whole: reducing it before it is shuffled is then the cheaper plan.
-    """
-    if wanted.count() * _HASH_BYTES > broadcast_threshold(wanted.sparkSession):
-        return history
-    hashes = wanted.select(F.xxhash64(*keys).alias(_HASH))
-    return history.join(F.broadcast(hashes), F.xxhash64(*keys) == F.col(_HASH), "left_semi")
-
-
 def _hot_keys(keys: DataFrame, rows_per_salt: float) -> dict[int, int]:
     """Return the number of salts for the hash of each key that needs several, heaviest first."""
-    max_salts = 4 * int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(keys)
     counts = keys.groupBy(F.xxhash64(*keys.columns)).count().where(F.col("count") > rows_per_salt)
-    heaviest = counts.orderBy(F.desc("count")).take(MAX_HOT_KEYS)
-    return {key_hash: min(math.ceil(count / rows_per_salt), max_salts) for key_hash, count in heaviest}
+    heaviest = counts.orderBy(F.desc("count")).take(HOT_KEYS_PER_PARTITION * partitions)
+    return {key_hash: min(math.ceil(count / rows_per_salt), 4 * partitions) for key_hash, count in heaviest}
+
+
+def _with_stored_id(rows: DataFrame, name: str) -> DataFrame:
+    """Ids drawn on the fly could change when a task is run again; stored ones cannot."""
+    return materialize(rows.withColumn(name, F.monotonically_increasing_id()), "identified-rows")
 
 
 def _salt_count(keys: Sequence[str], hot: dict[int, int]) -> Column:

@@ -16,3 +16,8 @@ def broadcast_threshold(spark: SparkSession) -> int:
 def fits_broadcast(table: DataFrame) -> bool:
     """Tell whether Spark will broadcast a table of its own accord."""
     return estimated_bytes(table) <= broadcast_threshold(table.sparkSession)
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    """Return into how many partitions the rows' session shuffles."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

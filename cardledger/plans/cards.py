@@ -33,11 +33,10 @@ def order_id() -> Column:
 
 
 def reloaded_cards(cards: DataFrame) -> DataFrame:
-    """The physical cards that have several rows, with `times_loaded`, `first_row_id` and `last_row_id`."""
+    """The physical cards that have several rows, with `times_loaded` and `first_row_id`."""
     loads = cards.where(is_identified()).groupBy(*PHYSICAL_CARD)
-    return loads.agg(
-        F.count("*").alias("times_loaded"), F.min("row_id").alias("first_row_id"), F.max("row_id").alias("last_row_id")
-    ).where(F.col("times_loaded") > 1)
+    counted = loads.agg(F.count("*").alias("times_loaded"), F.min("row_id").alias("first_row_id"))
+    return counted.where(F.col("times_loaded") > 1)
 
 
 def card_totals(cards: DataFrame, keys: Sequence[Column | str], *extra: Column) -> DataFrame:

@@ -1,56 +1,65 @@
 """Ready-made checks of the warehouse."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from cardledger.defaults import PERIOD
+from cardledger.defaults import CLOSE_DATE, PERIOD
 from cardledger.functions.periods import Period
 from cardledger.plans.reports import owned_summaries
 from cardledger.quality import integrity, reconciliation
+from cardledger.quality.closing import close_month
 from cardledger.quality.outliers import breakage_outliers
-from cardledger.sources.warehouse import Warehouse, read_table, read_tables
+from cardledger.sinks.scratch import scratch_folder
+from cardledger.sources.warehouse import Tables, Warehouse, read_table, read_tables
+
+
+def month_close_audit(spark: SparkSession, data_dir: Tables, run_date: date = CLOSE_DATE) -> DataFrame:
+    """Close a month in a scratch store, and give each review query's number of rows and the amount at stake."""
+    return close_month(Warehouse.with_scratch_store(spark, data_dir), scratch_folder(spark, "close"), run_date).summary
 
 
-def dimension_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def dimension_conflicts(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """The clients whose dimension rows would double report lines or leave their currency or name unclear."""
     return integrity.conflicting_clients(read_table(spark, data_dir, "client_dim"))
 
 
-def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
+def orphan_references(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """How many rows of each table the report's joins would lose for want of a parent."""
-    return integrity.warehouse_orphans(Warehouse(spark, data_dir))
+    return integrity.warehouse_orphans(Warehouse.of(spark, data_dir))
 
 
-def program_fact_gaps(spark: SparkSession, data_dir: str, period: Period = PERIOD) -> DataFrame:
+def program_fact_gaps(spark: SparkSession, data_dir: Tables, period: Period = PERIOD) -> DataFrame:
     """The runs of months in which a listed program has no fact."""
     return integrity.fact_gaps(*read_tables(spark, data_dir, "client_dim", "program_month"), period)
 
 
-def card_currency_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+def card_currency_mismatches(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """The cards that land on another currency's sheet, per month and pair of currencies."""
     return integrity.currency_mismatches(*read_tables(spark, data_dir, "cards", "client_dim"))
 
 
-def facts_to_cards_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def facts_to_cards_reconciliation(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """The program months whose stored facts disagree with their cards."""
     return reconciliation.facts_against_cards(*read_tables(spark, data_dir, "program_month", "cards"))
 
 
-def summaries_to_facts_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def summaries_to_facts_reconciliation(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """Each report's monthly breakage checked against the facts of the clients it lists."""
     return reconciliation.summaries_against_facts(*read_tables(spark, data_dir, "report_month", "program_month"))
 
 
-def payables_to_payments_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def payables_to_payments_reconciliation(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """What the payables file books beside what the payments sheet pays."""
     tables = read_tables(spark, data_dir, "report_month", "report_defs", "companies")
     return reconciliation.payables_against_payments(owned_summaries(*tables))
 
 
-def unbooked_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+def unbooked_summaries(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """The summaries of all months that the payables file leaves out or books incompletely, and why."""
     return reconciliation.unbooked_summaries(*read_tables(spark, data_dir, "report_month", "report_defs", "companies"))
 
 
-def program_breakage_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+def program_breakage_outliers(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """The months in which a program's breakage percentage is far from its own norm."""
     return breakage_outliers(read_table(spark, data_dir, "program_month"))

@@ -1,12 +1,16 @@
-"""Finding the ready-made queries by name."""
+"""Finding and running the ready-made queries by name."""
 
 import inspect
 from collections.abc import Callable
+from datetime import date
 from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
-Query = Callable[[SparkSession, str], DataFrame]
+from cardledger.functions.periods import Period
+from cardledger.sources.warehouse import Tables, Warehouse
+
+Query = Callable[[SparkSession, Tables], DataFrame]
 
 # The packages that have a `queries` module.
 SUBJECTS = [
@@ -23,3 +27,11 @@ def ready_made_queries() -> dict[str, Query]:
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
     }
+
+
+def run_query(name: str, warehouse: Warehouse, run_date: date | None = None) -> DataFrame:
+    """Run a query on a warehouse's current tables as of a run date, by default today. The store is only read."""
+    query, run_date = ready_made_queries()[name], run_date or date.today()
+    dates = {"run_date": run_date, "today": run_date, "period": Period.for_run_date(run_date)}
+    wanted = inspect.signature(query).parameters
+    return query(warehouse.spark, warehouse, **{key: value for key, value in dates.items() if key in wanted})

@@ -4,13 +4,10 @@
                              - card fees - client_reissue_total - additional_adjustments
     breakage_owed          = current_month_breakage + the debt carried from the ledger
 
-The tables record no reissues or fees as such, so they are derived from the period's cards:
-
-- A card that is loaded again in the period is a reissue at shared cost. Its balance went to its
-  replacement, so it is taken off the breakage before that is shared.
-- An overdrawn card is a reissue at the company's cost, which is the amount overdrawn.
-- A balance above its card's load is no breakage. The company's share of the excess is an adjustment.
-- Every card carries a fee, which depends on whether it was ever funded.
+- Earnings and fees are taken from the same rows: the period's cards of the clients that the report lists.
+- A card's fee depends on whether it has a load above 0. The rates are those in force at the first instant
+  of the period, so a change in mid-month applies from the next.
+- Reissues are those made in the period for the listed clients' cards. The issuer's own cost the company nothing.
 """
 
 from dataclasses import dataclass
@@ -19,109 +16,117 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardledger.functions.money import fitted, money_sum, or_zero
+from cardledger.functions.dates import clock_time
+from cardledger.functions.money import MONEY, fitted, money_sum, or_zero
 from cardledger.functions.periods import Period, in_period
 from cardledger.monthly.summaries import SummarySource
 from cardledger.operators.joins import lookup
-from cardledger.plans.cards import PHYSICAL_CARD, is_identified
-from cardledger.plans.programs import fact_totals, with_currency
+from cardledger.operators.latest import latest_row
+from cardledger.operators.narrowing import narrowed_to
+from cardledger.plans.cards import card_totals
+from cardledger.plans.programs import currencies
 from cardledger.plans.reports import carried_balances, listed_clients
 from cardledger.sources.warehouse import Warehouse
 
-_COUNTS = ["total_cards", "shared_reissue_count", "client_reissue_count"]
-_AMOUNTS = [
-    "total_load", "total_breakage", "shared_reissue_total", "client_reissue_total",
-    "card_fee_deduction", "unfunded_card_fee_deduction", "excess",
-]
+INPUTS = ["cards", "client_dim", "card_accounts", "card_reissues", "report_fees", "report_adjustments", "ledger"]
+# Who bears a reissue's cost, as exact text: both parties, or the company alone.
+BEARERS = ("shared", "client")
+
+_COUNTS = ["total_cards", "funded_cards", "shared_reissue_count", "client_reissue_count"]
+_AMOUNTS = ["total_load", "total_breakage", "shared_reissue_total", "client_reissue_total"]
 
 
 @dataclass(frozen=True)
 class Fees:
-    """What the issuer charges per expired card, in the card's own currency."""
+    """What the issuer charges per expired card where the fee schedule gives a report no rate."""
 
-    funded_card: Decimal = Decimal("0.10")
-    unfunded_card: Decimal = Decimal("0.50")
+    funded_card: Decimal = Decimal(0)
+    unfunded_card: Decimal = Decimal(0)
 
 
-def client_charges(period_cards: DataFrame, fees: Fees) -> DataFrame:
-    """Per client, the reissues, fees and `excess` balances of one period's cards."""
-    own_card = F.when(~is_identified(), F.col("row_id"))
-    cards = period_cards.groupBy("client_id", *PHYSICAL_CARD, own_card).agg(
-        F.count("*").alias("loads"),
-        or_zero(F.sum("breakage")).alias("loaded_balances"),
-        F.max_by("value_load", "row_id").alias("value_load"),
-        or_zero(F.max_by("breakage", "row_id")).alias("balance"),
+def client_reissues(card_reissues: DataFrame, card_accounts: DataFrame, period: Period) -> DataFrame:
+    """Per client, the count and cost of the period's reissues for each of the `BEARERS`."""
+    when, bearer = F.col("reissue_date"), F.col("cost_bearer")
+    charged = card_reissues.where(
+        (when >= clock_time(period.start)) & (when < clock_time(period.shifted(1).start)) & bearer.isin(*BEARERS)
     )
-    load, balance = F.col("value_load"), F.col("balance")
-    return cards.groupBy("client_id").agg(
-        F.sum(F.col("loads") - 1).alias("shared_reissue_count"),
-        money_sum(F.col("loaded_balances") - balance).alias("shared_reissue_total"),
-        F.count_if(balance < 0).alias("client_reissue_count"),
-        money_sum(F.when(balance < 0, -balance)).alias("client_reissue_total"),
-        fitted(F.count_if(load > 0) * fees.funded_card).alias("card_fee_deduction"),
-        fitted(F.count_if(load <= 0) * fees.unfunded_card).alias("unfunded_card_fee_deduction"),
-        money_sum(F.when(balance > load, balance - load)).alias("excess"),
+    owners = narrowed_to(card_accounts.select("card_id", "client_id"), charged, ["card_id"])
+    return lookup(charged, owners, ["card_id"], "inner", "reissue_id").groupBy("client_id").agg(
+        *(F.count_if(bearer == name).alias(f"{name}_reissue_count") for name in BEARERS),
+        *(money_sum(F.when(bearer == name, F.col("amount"))).alias(f"{name}_reissue_total") for name in BEARERS),
     )
 
 
-def settlements(
-    reports: DataFrame,
-    program_month: DataFrame,
-    cards: DataFrame,
-    ledger: DataFrame,
-    period: Period,
-    fees: Fees = Fees(),
-) -> DataFrame:
+def rates_in_force(report_fees: DataFrame, period: Period) -> DataFrame:
+    """Per report, its `card_fee` and `unfunded_card_fee` as the period begins; of equal dates the last entered."""
+    earlier = report_fees.where(F.col("valid_from") <= clock_time(period.start))
+    return latest_row(earlier, ["report_id"], ["valid_from", "fee_id"]).drop("valid_from", "fee_id")
+
+
+def settlements(reports: DataFrame, warehouse: Warehouse, period: Period, fees: Fees = Fees()) -> DataFrame:
     """One settlement for each of the given report definitions, even if none of its cards expired.
 
-    Cards, load and breakage come from the facts of the clients that it lists. Without a `client_share`
-    its result is unknown, which shows as null.
+    Without a `client_share` its result is unknown, which shows as null.
     """
-    facts = fact_totals(in_period(program_month, period), ["client_id"])
-    charges = client_charges(in_period(cards, period), fees)
-    per_client = facts.withColumnRenamed("breakage", "total_breakage").join(charges, "client_id", "full")
-    per_report = (
-        lookup(listed_clients(reports, "report_id"), per_client, ["client_id"], "inner", "report_id")
-        .groupBy("report_id")
-        .agg(*(F.sum(name).alias(name) for name in _COUNTS), *(money_sum(name).alias(name) for name in _AMOUNTS))
+    cards, client_dim, accounts, reissues, report_fees, adjustments, ledger = warehouse.tables(*INPUTS)
+    funded = F.count_if(F.col("value_load") > 0).alias("funded_cards")
+    expired = card_totals(in_period(cards, period), ["client_id"], funded)
+    per_client = (
+        expired.withColumnRenamed("breakage", "total_breakage")
+        .join(client_reissues(reissues, accounts, period), "client_id", "full")
+        .join(currencies(client_dim, ["client_id"]), "client_id", "full")
     )
+    listed = lookup(listed_clients(reports, "report_id"), per_client, ["client_id"], "inner", "report_id")
+    per_report = listed.groupBy("report_id").agg(
+        F.max("currency").alias("currency"),
+        *(F.sum(name).alias(name) for name in _COUNTS),
+        *(money_sum(name).alias(name) for name in _AMOUNTS),
+    )
+    adjustment = money_sum("amount").alias("additional_adjustments")
+    adjusted = in_period(adjustments, period).groupBy("report_id").agg(adjustment)
+    zero_if_absent = [*_COUNTS, *_AMOUNTS, "additional_adjustments", "previous_month_negative"]
     figures = (
-        reports.join(per_report, "report_id", "left")
+        reports.select("report_id", "client_share")
+        .join(per_report, "report_id", "left")
+        .join(rates_in_force(report_fees, period), "report_id", "left")
+        .join(adjusted, "report_id", "left")
         .join(carried_balances(ledger, period), "report_id", "left")
-        .withColumns({name: or_zero(name) for name in [*_COUNTS, *_AMOUNTS, "previous_month_negative"]})
+        .withColumns({name: or_zero(name) for name in zero_if_absent})
     )
-    share = F.col("client_share") * Decimal("0.01")
-    earned = fitted((F.col("total_breakage") - F.col("shared_reissue_total")) * share)
-    charged = F.col("card_fee_deduction") + F.col("unfunded_card_fee_deduction") + F.col("client_reissue_total")
-    return (
-        figures.withColumn("additional_adjustments", fitted(F.col("excess") * share))
-        .withColumn("current_month_breakage", fitted(earned - charged - F.col("additional_adjustments")))
-        .select(
-            "report_id",
-            F.lit(period.month_year).alias("month_year"),
-            "total_cards",
-            "total_load",
-            "total_breakage",
-            "shared_reissue_count",
-            "shared_reissue_total",
-            "client_reissue_count",
-            "client_reissue_total",
-            "card_fee_deduction",
-            "unfunded_card_fee_deduction",
-            "additional_adjustments",
-            "current_month_breakage",
-            "previous_month_negative",
-            fitted(F.col("current_month_breakage") + F.col("previous_month_negative")).alias("breakage_owed"),
-        )
+    return _with_results(figures, fees).select(
+        "report_id",
+        F.lit(period.month_year).alias("month_year"),
+        "currency",
+        "total_cards",
+        "total_load",
+        "total_breakage",
+        "shared_reissue_count",
+        "shared_reissue_total",
+        "client_reissue_count",
+        "client_reissue_total",
+        "card_fee_deduction",
+        "unfunded_card_fee_deduction",
+        "additional_adjustments",
+        "current_month_breakage",
+        "previous_month_negative",
+        "breakage_owed",
     )
 
 
 def summaries_from_settlement(warehouse: Warehouse, fees: Fees = Fees()) -> SummarySource:
     """A source of summaries for the monthly job that settles each due report, so that it is booked and paid."""
+    return lambda reports, period: settlements(reports, warehouse, period, fees)
 
-    def fetch(reports: DataFrame, period: Period) -> DataFrame:
-        settled = settlements(reports, *warehouse.tables("program_month", "cards", "ledger"), period, fees)
-        clients = with_currency(listed_clients(reports, "report_id"), warehouse.table("client_dim"), "report_id")
-        return settled.join(clients.groupBy("report_id").agg(F.max("currency").alias("currency")), "report_id", "left")
 
-    return fetch
+def _with_results(figures: DataFrame, fees: Fees) -> DataFrame:
+    funded, unfunded = F.col("funded_cards"), F.col("total_cards") - F.col("funded_cards")
+    rate = F.coalesce("card_fee", F.lit(fees.funded_card).cast(MONEY))
+    unfunded_rate = F.coalesce("unfunded_card_fee", F.lit(fees.unfunded_card).cast(MONEY))
+    card_fees = {"card_fee_deduction": funded * rate, "unfunded_card_fee_deduction": unfunded * unfunded_rate}
+    earned = fitted((F.col("total_breakage") - F.col("shared_reissue_total")) * F.col("client_share") * Decimal("0.01"))
+    deducted = sum(map(F.col, [*card_fees, "client_reissue_total", "additional_adjustments"]))
+    return (
+        figures.withColumns({name: fitted(fee) for name, fee in card_fees.items()})
+        .withColumn("current_month_breakage", fitted(earned - deducted))
+        .withColumn("breakage_owed", fitted(F.col("current_month_breakage") + F.col("previous_month_negative")))
+    )

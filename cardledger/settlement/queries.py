@@ -1,50 +1,63 @@
 """Ready-made queries on reports and their ledger."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from cardledger.defaults import PERIOD
+from cardledger.defaults import PERIOD, RUN_DATE
 from cardledger.functions.periods import Period
 from cardledger.plans.reports import live_reports
 from cardledger.settlement import balances, coverage
-from cardledger.settlement.calculation import settlements
-from cardledger.sinks.scratch import materialize
+from cardledger.settlement.calculation import Fees, settlements
+from cardledger.settlement.packages import export_report_packages
+from cardledger.sinks.scratch import materialize, scratch_folder
 from cardledger.sources.catalog import scratch_database
-from cardledger.sources.warehouse import read_table, read_tables
+from cardledger.sources.warehouse import Tables, Warehouse, read_table, read_tables
 
 
-def client_settlement_calculation(spark: SparkSession, data_dir: str, period: Period = PERIOD) -> DataFrame:
+def client_settlement_calculation(
+    spark: SparkSession, data_dir: Tables, period: Period = PERIOD, fees: Fees = Fees()
+) -> DataFrame:
     """Each live report's reissues, fees, adjustments, share and amount owed for the period."""
-    report_defs, *others = read_tables(spark, data_dir, "report_defs", "program_month", "cards", "ledger")
-    return settlements(live_reports(report_defs), *others, period)
+    warehouse = Warehouse.of(spark, data_dir)
+    return settlements(live_reports(warehouse.table("report_defs")), warehouse, period, fees)
+
+
+def client_report_export(
+    spark: SparkSession, data_dir: Tables, run_date: date = RUN_DATE, report_id: str | None = None
+) -> DataFrame:
+    """Settle the reports that lack a summary, write each report's own package, and list what the packages hold."""
+    warehouse = Warehouse.with_scratch_store(spark, data_dir)
+    return export_report_packages(warehouse, scratch_folder(spark, "packages"), run_date, report_id).drop("folder")
 
 
-def latest_ledger_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_ledger_entries(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """The ledger entries tied for each report's latest date."""
     return balances.closing_entries(read_table(spark, data_dir, "ledger"))
 
 
-def carry_forward_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def carry_forward_history(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """The debt carried from the ledger into every report month."""
     return balances.carried_balance_history(*read_tables(spark, data_dir, "report_month", "ledger"))
 
 
-def negative_balance_rollover(spark: SparkSession, data_dir: str) -> DataFrame:
+def negative_balance_rollover(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """Each report's monthly payouts if losses were carried forward until covered."""
     return balances.rolled_over(read_table(spark, data_dir, "report_month"))
 
 
-def report_client_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_client_pairs(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """Every summary's client ids and names, split into rows and paired by position."""
     return coverage.client_pairs(read_table(spark, data_dir, "report_month"))
 
 
-def report_overlap_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_overlap_groups(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """The groups of live reports that list the same clients, directly or through other reports."""
     return coverage.overlap_groups(read_table(spark, data_dir, "report_defs"))
 
 
 def external_report_owners(
-    spark: SparkSession, data_dir: str, database: str | None = None, period: Period = PERIOD
+    spark: SparkSession, data_dir: Tables, database: str | None = None, period: Period = PERIOD
 ) -> DataFrame:
     """Whose reports are up to date, with reports and companies read from another database.
 
@@ -58,6 +71,6 @@ def external_report_owners(
         return materialize(coverage.report_owners(report_month, database, period), "report-owners")
 
 
-def client_share_coverage(spark: SparkSession, data_dir: str, period: Period = PERIOD) -> DataFrame:
+def client_share_coverage(spark: SparkSession, data_dir: Tables, period: Period = PERIOD) -> DataFrame:
     """How much of each client's breakage the live reports together promise to companies."""
     return coverage.share_coverage(*read_tables(spark, data_dir, "report_defs", "program_month"), period)

@@ -47,7 +47,19 @@ def write_pages(
 ) -> None:
     """Write one sorted file per value of the column `page`. Pages must be of a bounded size."""
     pages = rows.repartition(page).sortWithinPartitions(page, *order)
-    write_csv(_headed(pages, {**headings, page: page}), path, [page])
+    one_file_each = _headed(pages, {**headings, page: page}).write.options(**CSV_FORMAT, maxRecordsPerFile=0)
+    one_file_each.partitionBy(page).csv(path)
+
+
+def write_package_part(
+    rows: DataFrame, headings: Mapping[str, str], order: Sequence[str], path: str, part: str
+) -> None:
+    """Add a sorted sheet named `part` to the folder of each value of the column `package`, all in one pass."""
+    # Were the part a constant, Spark would drop it from the order and sort again, by the folders alone.
+    ordered = rows.withColumn("part", F.when(F.length("package") >= 0, part)).orderBy("package", "part", *order)
+    sheets = _headed(ordered, {**headings, "package": "package", "part": "part"})
+    writer = sheets.write.options(**CSV_FORMAT, maxRecordsPerFile=MAX_RECORDS_PER_FILE)
+    writer.mode("append").partitionBy("package", "part").csv(path)
 
 
 def _headed(rows: DataFrame, headings: Mapping[str, str]) -> DataFrame:

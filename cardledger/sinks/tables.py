@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from cardledger.functions.columns import check_columns, with_schema
-from cardledger.sinks.versions import FULL, VERSION_COLUMN, Version, VersionedFolder
+from cardledger.sinks.versions import ADDED, FULL, VERSION_COLUMN, Version, VersionedFolder, fold_tag
 
 
 class StoredTable:
@@ -51,13 +51,17 @@ class StoredTable:
         A stream passes its batch id, so that a batch repeated after a restart is not added again.
         """
         if batch_id is None:
-            return self._write(rows, "added")
+            return self._write(rows, ADDED)
         if stored := self._batch_version(batch_id):
             return self._read_back(stored.path, rows.schema)
         return self._write(rows, f"batch-{batch_id}")
 
+    def fold(self, first: Version, rows: DataFrame) -> None:
+        """Put these rows in the place of a live version and all after it."""
+        self._write(rows, fold_tag(first))
+
     def has_batch(self, batch_id: int) -> bool:
-        """Tell whether a stream's batch has been appended since the table was last replaced."""
+        """Tell whether a stream's batch has been appended and not yet been folded or replaced."""
         return self._batch_version(batch_id) is not None
 
     def _batch_version(self, batch_id: int) -> Version | None:

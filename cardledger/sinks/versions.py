@@ -7,53 +7,81 @@ Every write goes to a new numbered subfolder, and an empty marker file publishes
     client_dim/version=000003/_PUBLISHED.full     current
 
 So a stopped run leaves the previous output whole, and a job may read the table that it is replacing.
-Nothing is overwritten or deleted. Each folder must have one writer at a time.
+Nothing is overwritten or deleted; `superseded` names what may be expired. Each folder must have one writer
+at a time.
 """
 
 import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from itertools import count, takewhile
+from threading import Lock
 
 from pyspark.sql import SparkSession
 
+from cardledger.outcome import logger
 from cardledger.sinks.folders import Folder
 
 VERSION_COLUMN = "version"
 FULL = "full"
+ADDED = "added"
 
 _MARKER = "_PUBLISHED"
 _MARKER_PATH = re.compile(rf"/{VERSION_COLUMN}=(\d+)/{_MARKER}\.([^/]+)$")
+_FOLDED_FROM = "from-"
 
 
 @dataclass(frozen=True, order=True)
 class Version:
-    """A published subfolder. One tagged `FULL` replaces all before it; any other adds to them."""
+    """A published subfolder. One tagged `FULL` replaces all before it, a fold replaces some, any other adds."""
 
     number: int
     tag: str
     path: str
 
+    @property
+    def first_number(self) -> int:
+        """The earliest version that this one stands for."""
+        if self.tag.startswith(_FOLDED_FROM):
+            return int(self.tag.removeprefix(_FOLDED_FROM))
+        return 0 if self.tag == FULL else self.number
+
+
+def fold_tag(first: Version) -> str:
+    """The tag of a version that replaces this one and all after it."""
+    return f"{_FOLDED_FROM}{first.first_number}"
+
 
 class VersionedFolder:
-    """A folder whose content changes only by the publishing of a new version."""
+    """A folder whose content changes only by the publishing of a new version.
+
+    The folder is listed once. After that only the next numbers are looked for, so the cost of a stream's
+    batch does not grow with the versions that it has left behind.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._folder = Folder(spark, path)
+        self._live: list[Version] = []
+        self._last_started = 0
+        self._lock = Lock()
 
     @contextmanager
     def publish(self, tag: str = FULL) -> Iterator[str]:
         """Yield a new path to write to, and publish it if the block ends without an error."""
-        started = [int(path.rpartition("=")[2]) for path in self._folder.find(f"{VERSION_COLUMN}=*")]
-        version = self._subfolder(max(started, default=0) + 1)
+        earlier = self.live()
+        version = self._subfolder(self._last_started + 1)
         yield version.path
         version.mark(f"{_MARKER}.{tag}")
+        for replaced in sorted(set(earlier) - set(self.live())):
+            logger.info("%s is superseded and may be expired", replaced.path)
 
     def live(self) -> list[Version]:
-        """Return the versions that make up the content: the last full one and all after it."""
-        published = self._published()
-        first = max((version.number for version in published if version.tag == FULL), default=0)
-        return [version for version in published if version.number >= first]
+        """Return the versions that make up the content, oldest first."""
+        with self._lock:
+            for version in self._newly_published():
+                self._live = [*(kept for kept in self._live if kept.number < version.first_number), version]
+            return list(self._live)
 
     def current(self) -> str:
         """Return the path of the newest published version."""
@@ -62,9 +90,30 @@ class VersionedFolder:
             raise FileNotFoundError(f"nothing has been published in {self._folder.path}")
         return live[-1].path
 
-    def _published(self) -> list[Version]:
-        markers = map(_MARKER_PATH.search, self._folder.find(f"{VERSION_COLUMN}=*/{_MARKER}.*"))
+    def superseded(self) -> list[str]:
+        """Return the replaced and abandoned subfolders that are still there. They may hold what a rerun left out."""
+        live = {version.number for version in self.live()}
+        spent = (number for number in self._started() if number not in live and number < max(live, default=0))
+        return [self._subfolder(number).path for number in spent]
+
+    def _newly_published(self) -> list[Version]:
+        if self._live and self._markers(self._name(self._live[-1].number)):
+            later = list(takewhile(lambda number: self._subfolder(number).exists(), count(self._live[-1].number + 1)))
+            self._last_started = max(later, default=self._live[-1].number)
+            return [version for number in later for version in self._markers(self._name(number))]
+        self._live, self._last_started = [], max(self._started(), default=0)
+        return self._markers(f"{VERSION_COLUMN}=*") if self._last_started else []
+
+    def _started(self) -> list[int]:
+        return sorted(int(path.rpartition("=")[2]) for path in self._folder.find(f"{VERSION_COLUMN}=*"))
+
+    def _markers(self, subfolders: str) -> list[Version]:
+        markers = map(_MARKER_PATH.search, self._folder.find(f"{subfolders}/{_MARKER}.*"))
         return sorted(Version(int(found[1]), found[2], self._subfolder(int(found[1])).path) for found in markers)
 
     def _subfolder(self, number: int) -> Folder:
-        return self._folder / f"{VERSION_COLUMN}={number:06d}"
+        return self._folder / self._name(number)
+
+    @staticmethod
+    def _name(number: int) -> str:
+        return f"{VERSION_COLUMN}={number:06d}"

@@ -3,6 +3,7 @@
 import uuid
 from collections.abc import Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -29,3 +30,13 @@ def read_sheet(spark: SparkSession, path: str, headings: Mapping[str, str]) -> D
     """Read a sheet back as text, under its column names instead of its header texts."""
     schema = StructType([StructField(heading, StringType()) for heading in headings.values()])
     return read_csv(spark, path, schema).toDF(*headings)
+
+
+def read_package_part(spark: SparkSession, path: str, part: str, headings: Mapping[str, str]) -> DataFrame:
+    """Read one part of all the packages in a folder back as text; no rows if no package has that part."""
+    try:
+        return read_sheet(spark, f"{path}/package=*/part={part}", headings)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], StructType([StructField(column, StringType()) for column in headings]))

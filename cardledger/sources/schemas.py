@@ -144,4 +144,22 @@ SCHEMAS = {
         options_json=_TEXT,
         artwork=BinaryType(),
     ),
+    # One row per card at the processor, expired or not; card_id is unique.
+    "card_accounts": _columns(
+        card_id=_LONG,
+        proxy_number=_TEXT,
+        client_id=_LONG,
+        subprogram_id=_LONG,
+        currency=_TEXT,
+        create_date=_TIME,
+        expiration_date=_TIME,
+    ),
+    # One row per signed movement of money on a card; rows that share a txn_id are copies.
+    "card_transactions": _columns(txn_id=_LONG, card_id=_LONG, txn_time=_TIME, kind=_TEXT, amount=_MONEY),
+    # One row per replacement of a card, with its cost and who bears it; reissue_id is unique.
+    "card_reissues": _columns(reissue_id=_LONG, card_id=_LONG, reissue_date=_TIME, cost_bearer=_TEXT, amount=_MONEY),
+    # One row per report and change of its fees per expired card; fee_id is unique.
+    "report_fees": _columns(fee_id=_LONG, report_id=_TEXT, valid_from=_TIME, card_fee=_MONEY, unfunded_card_fee=_MONEY),
+    # One row per manual deduction from a report's month, or credit if negative; adjustment_id is unique.
+    "report_adjustments": _columns(adjustment_id=_LONG, report_id=_TEXT, month_year=_INT, amount=_MONEY),
 }

@@ -1,7 +1,7 @@
 """The issuer's tables, by name, wherever they are kept."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import partial
 from typing import Self
 
@@ -27,22 +27,34 @@ class Warehouse:
         store: holds the copies of the tables that jobs change. Once a copy exists, it is the table.
         catalog_tables: the catalog names of source tables that live in another database, such as
             `{"companies": "crm.companies"}`.
+        underlying: for a trial, the warehouse whose tables it starts from, stored copies included.
     """
 
     spark: SparkSession
     folder: str
     store: str | None = None
     catalog_tables: Mapping[str, str] = field(default_factory=dict)
+    underlying: Self | None = None
+    _checked: set[str] = field(default_factory=set, init=False, repr=False, compare=False)
 
     @classmethod
-    def with_scratch_store(cls, spark: SparkSession, folder: str) -> Self:
+    def of(cls, spark: SparkSession, tables: "Tables") -> Self:
+        """Return the warehouse of a folder of source tables, or the one given."""
+        return tables if isinstance(tables, cls) else cls(spark, tables)
+
+    @classmethod
+    def with_scratch_store(cls, spark: SparkSession, tables: "Tables") -> Self:
         """Return a warehouse for a trial run: whatever jobs change goes to a new scratch folder."""
-        return cls(spark, folder, scratch_folder(spark, "store"))
+        real = cls.of(spark, tables)
+        return replace(real, store=scratch_folder(spark, "store"), underlying=real)
 
     def table(self, name: str) -> DataFrame:
-        """Return a table's current rows."""
+        """Return a table's current rows. A source table is checked the first time; see `check`."""
         if self._has_copy(name):
             return self.stored(name).read()
+        if self.underlying:
+            return self.underlying.table(name)
+        self.check(name)
         if name in self.catalog_tables:
             rows = self.spark.table(self.catalog_tables[name])
         else:
@@ -51,6 +63,7 @@ class Warehouse:
 
     def tables(self, *names: str) -> list[DataFrame]:
         """Return several tables' current rows."""
+        self.check(*names)
         return [self.table(name) for name in names]
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
@@ -66,7 +79,12 @@ class Warehouse:
 
     def check(self, *names: str) -> None:
         """Raise `SchemaMismatch` unless these tables really have their declared columns and types."""
-        run_together(self.spark, *(partial(self._check_source, name) for name in names if not self._has_copy(name)))
+        unchecked = [name for name in names if name not in self._checked and not self._has_copy(name)]
+        if self.underlying:
+            self.underlying.check(*unchecked)
+        elif unchecked:
+            run_together(self.spark, *(partial(self._check_source, name) for name in unchecked))
+        self._checked.update(unchecked)
 
     def stored(self, name: str) -> StoredTable:
         """Return the place of a maintained table in the store, whether or not it has been written."""
@@ -86,6 +104,9 @@ class Warehouse:
             found = self.spark.table(self.catalog_tables[name])
         else:
             found = self.spark.read.parquet(self._source_path(name))
+            # An id that names subfolders is inferred as narrowly as its values allow, but reads as declared.
+            narrow = [column for column, kind in found.dtypes if kind == "int" and column.endswith("_id")]
+            found = found.withColumns({column: found[column].cast("bigint") for column in narrow}) if narrow else found
         check_columns(found, SCHEMAS[name], name)
 
     def _has_copy(self, name: str) -> bool:
@@ -95,11 +116,15 @@ class Warehouse:
         return f"{self.folder}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Return one source table of a folder."""
-    return Warehouse(spark, folder).table(name)
+# What a ready-made query reads: a folder of source tables, or a warehouse that may have stored copies too.
+Tables = str | Warehouse
+
+
+def read_table(spark: SparkSession, tables: Tables, name: str) -> DataFrame:
+    """Return one table."""
+    return Warehouse.of(spark, tables).table(name)
 
 
-def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
-    """Return several source tables of a folder."""
-    return Warehouse(spark, folder).tables(*names)
+def read_tables(spark: SparkSession, tables: Tables, *names: str) -> list[DataFrame]:
+    """Return several tables."""
+    return Warehouse.of(spark, tables).tables(*names)

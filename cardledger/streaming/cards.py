@@ -6,14 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardledger.operators.joins import lookup
+from cardledger.operators.narrowing import narrowed_to
+from cardledger.operators.sizes import fits_broadcast
 from cardledger.plans.cards import card_totals, order_id
 from cardledger.plans.feed import REGISTERED, registered_profiles
-from cardledger.plans.programs import with_currency
+from cardledger.plans.programs import currencies
+from cardledger.sinks.changelog import Changelog, last_written
 from cardledger.sinks.scratch import materialize
 from cardledger.sources.schemas import PROGRAM_MONTH
 from cardledger.sources.warehouse import Warehouse
 from cardledger.streaming.base import StreamJob
-from cardledger.streaming.changelog import Changelog, last_written
 
 
 class ProgramTotalsStream(StreamJob):
@@ -55,14 +57,20 @@ class CardEnrichmentStream(StreamJob):
         return source.select(*needed, order_id().alias("order_id"))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        cards = with_currency(batch, self.warehouse.table("client_dim"), "row_id")
-        enriched = lookup(cards, self._profiles, ["proxy_number"], row_id="row_id")
+        enriched = batch
+        for key, table in self._lookups.items():
+            needed = table if fits_broadcast(table) else narrowed_to(table, batch, [key])
+            enriched = lookup(enriched, needed, [key], row_id="row_id")
         self._cards.append(enriched.select(self._cards.schema.names).hint("rebalance", "month_year"), batch_id)
 
     def result(self) -> DataFrame:
         return self._cards.read()
 
     @cached_property
-    def _profiles(self) -> DataFrame:
-        """The feed is reduced once for the whole run, not once per batch."""
-        return materialize(registered_profiles(self.warehouse.table("feed_detail")), "registered-profiles")
+    def _lookups(self) -> dict[str, DataFrame]:
+        """The fixed tables by their key. They are reduced once for the whole run, not once per batch."""
+        client_dim, feed_detail = self.warehouse.tables("client_dim", "feed_detail")
+        return {
+            "client_id": materialize(currencies(client_dim, ["client_id"]), "currencies"),
+            "proxy_number": materialize(registered_profiles(feed_detail), "registered-profiles"),
+        }

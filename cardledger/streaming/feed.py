@@ -7,12 +7,13 @@ from pyspark.sql.types import StructType
 from cardledger.functions.columns import with_schema
 from cardledger.functions.nulls import present
 from cardledger.operators.latest import latest_row
+from cardledger.operators.narrowing import ids_seen_before
 from cardledger.plans.feed import latest_profiles, with_work_date
 from cardledger.plans.programs import listed_programs, with_client_names
+from cardledger.sinks.changelog import Changelog, added_up, last_written
 from cardledger.sources.schemas import PROFILE, PROGRAM, SCHEMAS
 from cardledger.sources.warehouse import Warehouse
 from cardledger.streaming.base import StreamJob
-from cardledger.streaming.changelog import Changelog, added_up, last_written
 
 
 class ClientDimensionStream(StreamJob):
@@ -21,6 +22,9 @@ class ClientDimensionStream(StreamJob):
     A new program is added once, with the currency of its oldest record, and all of a client's rows carry
     the name on that client's newest record. The stream tracks both records per program, so one that
     arrives out of order can still correct a currency and can never bring back an old name.
+
+    The starting rows are stored once. A batch upserts only the programs that it has seen, and `result` lays
+    these over the starting rows.
     """
 
     SOURCE = "feed_detail"
@@ -28,9 +32,8 @@ class ClientDimensionStream(StreamJob):
     def __init__(self, warehouse: Warehouse, folder: str) -> None:
         super().__init__(warehouse, folder)
         schema = "client_id bigint, subprogram_id bigint, currency string, client_name string, last_detail_id bigint"
-        self._start = warehouse.table("client_dim")
         self._sightings = Changelog(self._table("sightings", schema), last_written(PROGRAM))
-        self._dimension = self._table("client_dim", SCHEMAS["client_dim"])
+        self._start = self._table("client_dim", SCHEMAS["client_dim"])
 
     def changes(self, source: DataFrame) -> DataFrame:
         return (
@@ -44,14 +47,17 @@ class ClientDimensionStream(StreamJob):
         )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
+        if not self._start.exists():
+            self._start.replace(self.warehouse.table("client_dim"))
         self._sightings.add(batch, batch_id)
-        sightings = self._sightings.read()
-        added = sightings.where(present(*PROGRAM)).join(listed_programs(self._start), PROGRAM, "left_anti")
-        rows = self._start.unionByName(with_schema(added, SCHEMAS["client_dim"]))
-        self._dimension.replace(with_client_names(rows, latest_row(sightings, ["client_id"], ["last_detail_id"])))
 
     def result(self) -> DataFrame:
-        return self._dimension.read() if self._dimension.exists() else self._start
+        if not self._sightings.exists():
+            return self.warehouse.table("client_dim")
+        start, sightings = self._start.read(), self._sightings.read()
+        added = sightings.where(present(*PROGRAM)).join(listed_programs(start), PROGRAM, "left_anti")
+        rows = start.unionByName(with_schema(added, SCHEMAS["client_dim"]))
+        return with_client_names(rows, latest_row(sightings, ["client_id"], ["last_detail_id"]))
 
 
 class LatestProfilesStream(StreamJob):
@@ -81,8 +87,8 @@ class LatestProfilesStream(StreamJob):
 class DailyCountsStream(StreamJob):
     """Counts feed records per work day and client, a re-sent record once however late it comes again.
 
-    The ids of all counted records are stored. They rise in load order, so a batch is checked only against
-    the row groups that overlap its own range of ids.
+    The ids of all counted records are stored. A batch reads only the row groups that overlap its own ids,
+    and shuffles only the stored ids that it may repeat.
     """
 
     SOURCE = "feed_detail"
@@ -92,7 +98,7 @@ class DailyCountsStream(StreamJob):
     def __init__(self, warehouse: Warehouse, folder: str) -> None:
         super().__init__(warehouse, folder)
         schema = "work_date date, client_id bigint, record_count bigint, nameless_records bigint"
-        self._counted = Changelog(self._table("counted", "detail_id bigint"), lambda ids: ids)
+        self._counted = Changelog(self._table("counted", "detail_id bigint"), lambda ids: ids, sort_by=["detail_id"])
         self._counts = Changelog(self._table("counts", schema), added_up(self.KEY, self.COUNTS))
 
     def changes(self, source: DataFrame) -> DataFrame:
@@ -100,10 +106,11 @@ class DailyCountsStream(StreamJob):
         return source.select("detail_id", "header_id", "client_id", is_nameless.alias("is_nameless"))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        lowest, highest = batch.agg(F.min("detail_id"), F.max("detail_id")).first()
-        known = self._counted.read().where(F.col("detail_id").between(lowest, highest))
+        unseen = batch.distinct()
+        if self._counted.exists():
+            unseen = unseen.join(ids_seen_before(batch, self._counted.read(), "detail_id"), "detail_id", "left_anti")
         # A repeated batch gets back the records that it stored the first time, and counts those.
-        new = self._counted.add(batch.distinct().join(known, "detail_id", "left_anti"), batch_id)
+        new = self._counted.add(unseen, batch_id)
         counts = (
             with_work_date(new, self.warehouse.table("feed_header"))
             .groupBy(*self.KEY)

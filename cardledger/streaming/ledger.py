@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardledger.plans.reports import LEDGER_ORDER, automatic_entries, negative_balance
+from cardledger.sinks.changelog import Changelog, last_written
 from cardledger.sources.warehouse import Warehouse
 from cardledger.streaming.base import StreamJob
-from cardledger.streaming.changelog import Changelog, last_written
 
 
 class LedgerBalancesStream(StreamJob):

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardledger.operators.sizes import estimated_bytes
 from cardledger.sinks.scratch import scratch_folder
-from cardledger.sources.warehouse import Warehouse
+from cardledger.sources.warehouse import Tables, Warehouse
 from cardledger.streaming.base import StreamJob
 from cardledger.streaming.cards import CardEnrichmentStream, ProgramTotalsStream
 from cardledger.streaming.feed import ClientDimensionStream, DailyCountsStream, LatestProfilesStream
@@ -13,38 +13,38 @@ from cardledger.streaming.ledger import LedgerBalancesStream
 BYTES_PER_PARTITION = 64 * 1024 * 1024
 
 
-def stream_client_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_client_dimension(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """The client dimension, kept current by every arriving feed record."""
     return _catch_up(ClientDimensionStream, spark, data_dir)
 
 
-def stream_latest_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_latest_profiles(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """Each card's latest registered name and address, from the arriving feed."""
     return _catch_up(LatestProfilesStream, spark, data_dir)
 
 
-def stream_feed_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_feed_daily_counts(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """The arriving feed's distinct records per work day and client."""
     return _catch_up(DailyCountsStream, spark, data_dir)
 
 
-def stream_program_month_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_program_month_totals(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """The monthly totals of each program, from the arriving cards."""
     return _catch_up(ProgramTotalsStream, spark, data_dir)
 
 
-def stream_card_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_card_enrichment(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """Every arriving card with its currency, order id and latest registered profile."""
     return _catch_up(CardEnrichmentStream, spark, data_dir)
 
 
-def stream_ledger_balances(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_ledger_balances(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """Each report's carried debt, from the arriving ledger entries."""
     return _catch_up(LedgerBalancesStream, spark, data_dir)
 
 
-def _catch_up(stream: type[StreamJob], spark: SparkSession, data_dir: str) -> DataFrame:
-    warehouse = Warehouse(spark, data_dir)
+def _catch_up(stream: type[StreamJob], spark: SparkSession, data_dir: Tables) -> DataFrame:
+    warehouse = Warehouse.of(spark, data_dir)
     # Every partition opens a state store of its own, so a single run takes no more than its backlog needs.
     needed = estimated_bytes(warehouse.table(stream.SOURCE)) // BYTES_PER_PARTITION
     partitions = max(needed, spark.sparkContext.defaultParallelism)

@@ -38,6 +38,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the sample warehouses."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -54,6 +56,21 @@ def as_if_large(spark, monkeypatch):
         yield
 
 
+@pytest.fixture
+def executed_plans(spark):
+    """A function that returns the plan of every action run since the test began."""
+    history = spark._jsparkSession.sharedState().statusStore()
+
+    def executions():
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        latest = history.executionsList(max(history.executionsCount() - 50, 0), 50)
+        return [latest.apply(number) for number in range(latest.size())]
+
+    earlier = max((execution.executionId() for execution in executions()), default=-1)
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        yield lambda: [run.physicalPlanDescription() for run in executions() if run.executionId() > earlier]
+
+
 @pytest.fixture
 def stop_before_publishing(monkeypatch):
     """A context in which a write below a matching path dies after its files are written."""

@@ -126,4 +126,24 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
             trans_by=["Auto", "Auto", "auto", "Auto "], transaction_date=MOMENTS, outstanding_balance=BALANCES,
         ),
         "legacy_orders": draw(200, unique={"export_line": serial}, **LEGACY_POOLS),
+        "card_accounts": draw(
+            60, unique={"card_id": range(61)}, **ids, proxy_number=PROXIES, currency=CURRENCIES,
+            create_date=MOMENTS, expiration_date=[*MOMENTS, "2020-03-01 00:00:00"],
+        ),
+        "card_transactions": draw(
+            300, unique={"txn_id": serial}, copies=True, card_id=range(64), amount=[*BALANCES, "-25"],
+            txn_time=[*days, "2020-04-03 00:00:00", "2020-04-02 23:59:59.999999"][::-1],
+            kind=["load", "purchase", "refund", "fee", "correction", "LOAD", "fee "],
+        ),
+        "card_reissues": draw(
+            80, unique={"reissue_id": serial}, card_id=range(64), reissue_date=[*MOMENTS, "2020-03-01 00:00:00"],
+            cost_bearer=["shared", "client", "client", "issuer", "SHARED", "client "], amount=BALANCES,
+        ),
+        "report_fees": draw(
+            60, unique={"fee_id": serial}, report_id=[*REPORTS, "unknown"], valid_from=MOMENTS,
+            card_fee=BALANCES, unfunded_card_fee=BALANCES,
+        ),
+        "report_adjustments": draw(
+            60, {"month_year": MONTHS}, {"adjustment_id": serial}, report_id=[*REPORTS, "unknown"], amount=BALANCES
+        ),
     }

@@ -4,7 +4,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from cardledger.operators.joins import join_many, lookup, narrowed_to, not_in, update_from
+from cardledger.operators.joins import join_many, lookup, not_in, update_from
 from cardledger.session import session_settings
 from tests.support import bag, frame, plan
 
@@ -44,6 +44,18 @@ def test_a_join_that_is_skewed_on_both_sides_equals_the_plain_join(spark, as_if_
     assert bag(joined) == bag(skewed.join(partners, "key"))
 
 
+@pytest.mark.parametrize("broadcast", [True, False])
+def test_identical_hot_rows_in_one_file_on_both_sides_are_spread_over_the_tasks(spark, request, tmp_path, broadcast):
+    if not broadcast:
+        request.getfixturevalue("as_if_large")
+    for name, size in (("facts", 600), ("dimension", 150)):
+        spark.range(size, numPartitions=1).select(F.lit(0).alias("key")).write.parquet(str(tmp_path / name))
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        joined = join_many(*(spark.read.parquet(str(tmp_path / name)) for name in ("facts", "dimension")), ["key"])
+        sizes = bag(joined.select(F.spark_partition_id()))
+    assert joined.columns == ["key"] and sizes.total() == 600 * 150 and max(sizes.values()) < sizes.total() / 4
+
+
 def test_a_small_table_is_broadcast_without_salt(skewed, names):
     text = plan(lookup(skewed, names, ["key"]))
     assert "BroadcastHashJoin" in text and "_salt" not in text
@@ -66,10 +78,3 @@ def test_update_overwrites_with_null_and_keeps_unmatched_and_repeated_rows(spark
 def test_not_in_treats_null_as_unknown(spark, others, kept):
     keys = frame(spark, "key string", zip(["a", "b", "b", None]))
     assert bag(not_in(keys, frame(spark, "key string", zip(others)), "key")) == Counter(zip(kept))
-
-
-def test_history_is_narrowed_only_by_keys_that_fit_a_broadcast(spark, skewed):
-    wanted = frame(spark, "key bigint", [(0,), (0,)])
-    assert bag(narrowed_to(skewed, wanted, ["key"]), "id") == bag(skewed.where("key = 0"), "id")
-    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        assert narrowed_to(skewed, wanted, ["key"]) is skewed

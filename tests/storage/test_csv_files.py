@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql.types import StructType
 
 from cardledger.session import session_settings
+from cardledger.sinks import csv_files
 from cardledger.sinks.csv_files import write_csv, write_pages, write_sheet, write_sheets
 from cardledger.sources.csv_files import read_csv
 from tests.support import bag, frame, rows, sheet_lines
@@ -83,6 +84,13 @@ def test_split_sheets_are_sorted_by_a_column_that_they_do_not_show(shuffled, tmp
         assert sheet_lines(tmp_path / "out" / f"page={page}") == [["Value"], *in_place_order(shuffled, page)]
 
 
+def test_a_page_is_one_file_at_any_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_files, "MAX_RECORDS_PER_FILE", 2)
+    with session_settings(spark, {"spark.sql.files.maxRecordsPerFile": "2"}):
+        write_pages(spark.range(9).selectExpr("id", "id % 2 AS page"), {"id": "Id"}, ["id"], f"{tmp_path}/out", "page")
+    assert len(list(tmp_path.glob("out/page=*/*.csv"))) == 2
+
+
 def test_an_empty_sheet_still_has_its_header(shuffled, tmp_path):
     write_sheet(shuffled.limit(0), {"value": "Value"}, ["place"], str(tmp_path / "sheet"))
     assert sheet_lines(tmp_path / "sheet") == [["Value"]]

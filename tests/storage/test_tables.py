@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cardledger.functions.columns import SchemaMismatch
+from cardledger.sinks import changelog
+from cardledger.sinks.folders import Folder
 from cardledger.sinks.scratch import materialize, scratch_folder, scratch_scope
 from cardledger.sinks.tables import StoredTable
 from tests.support import frame, plan, rows
@@ -50,6 +52,32 @@ def test_a_repeated_batch_returns_what_it_stored_the_first_time(spark, stored):
     assert rows(stored.append(frame(spark, SCHEMA, [(1, "again")]), batch_id=0)) == rows(stored.read()) == [(1, "a")]
 
 
+def test_replaced_and_abandoned_versions_are_named_for_expiry(spark, stored, stop_before_publishing, caplog):
+    caplog.set_level("INFO", "cardledger")
+    stored.replace(frame(spark, SCHEMA, [(1, "a")]))
+    with stop_before_publishing("a table"):
+        stored.replace(frame(spark, SCHEMA, [(1, "half")]))
+    assert stored.versions.superseded() == []
+    stored.replace(frame(spark, SCHEMA, [(1, "b")]))
+    assert stored.versions.superseded() == [f"{stored.path}/version=000001", f"{stored.path}/version=000002"]
+    assert "version=000001 is superseded" in caplog.text
+
+
+def test_a_changelog_folds_only_its_newest_versions_and_never_lists_the_old_ones(spark, stored, monkeypatch):
+    monkeypatch.setattr(changelog, "FOLD_VERSIONS", 2)
+    log, find, patterns = changelog.Changelog(stored, changelog.last_written(["month"])), Folder.find, []
+    log.add(frame(spark, SCHEMA, [(9, "first")]), 0)
+    monkeypatch.setattr(Folder, "find", lambda folder, pattern: patterns.append(pattern) or find(folder, pattern))
+    oldest = []
+    for batch_id in range(1, 8):
+        log.add(frame(spark, SCHEMA, [(batch_id % 2, str(batch_id))]), batch_id)
+        oldest.append(stored.versions.live()[0].number)
+    assert sorted(rows(log.read())) == [(0, "6"), (1, "7"), (9, "first")]
+    assert len(set(oldest)) == 3 and len(stored.versions.live()) <= 4
+    assert not any(pattern.startswith("version=*") for pattern in patterns)
+    assert StoredTable(spark, stored.path, stored.schema).versions.live() == stored.versions.live()
+
+
 def test_rows_of_the_wrong_shape_are_refused_before_anything_is_written(spark, stored):
     with pytest.raises(SchemaMismatch, match="month should be int but is string; name should be string but is missing"):
         stored.append(frame(spark, "month string", []))

@@ -1,15 +1,17 @@
 from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
 from cardledger.analytics.name_search import totals_by_name_fragment
 from cardledger.functions.columns import SchemaMismatch
 from cardledger.functions.periods import Period
+from cardledger.monthly.queries import payables_export
 from cardledger.settlement.coverage import report_owners
 from cardledger.sources.catalog import scratch_database, staged
 from cardledger.sources.warehouse import Warehouse
-from tests.support import frame, rows, table, write_warehouse
+from tests.support import arrow_table, frame, rows, table, write_warehouse
 
 PERIOD = Period(2020, 2)
 
@@ -32,6 +34,20 @@ def test_tables_can_live_in_another_database(spark, tmp_path):
     assert not spark.catalog.databaseExists(database)
 
 
+def test_a_missing_column_stops_a_query_before_it_writes(spark, tmp_path, executed_plans):
+    folder = write_warehouse(tmp_path / "tables")
+    pq.write_table(arrow_table("report_month", []).drop("current_month_breakage"), f"{folder}/report_month.parquet")
+    with pytest.raises(SchemaMismatch, match="current_month_breakage should be decimal.* but is missing"):
+        payables_export(spark, folder)
+    assert executed_plans() == []
+
+
+def test_a_feed_that_is_split_into_folders_by_import_passes_the_check(spark, tmp_path):
+    feed = table(spark, "feed_detail", "detail_id header_id", (1, 5))
+    feed.write.partitionBy("header_id").parquet(str(tmp_path / "feed_detail.parquet"))
+    assert rows(Warehouse(spark, str(tmp_path)).table("feed_detail")) == rows(feed)
+
+
 def test_a_stored_copy_takes_the_place_of_its_source(spark, tmp_path):
     folder = write_warehouse(tmp_path / "tables", client_dim=[{"client_id": "1"}])
     warehouse = Warehouse(spark, folder, str(tmp_path / "store"))
@@ -40,6 +56,10 @@ def test_a_stored_copy_takes_the_place_of_its_source(spark, tmp_path):
     assert sorted(rows(warehouse.table("client_dim"), "client_id")) == [("1",), ("2",)]
     assert rows(Warehouse(spark, folder).table("client_dim"), "client_id") == [("1",)]
 
+    trial = Warehouse.with_scratch_store(spark, warehouse)
+    trial.stored_copy("client_dim").append(table(spark, "client_dim", "client_id", ("3",)))
+    assert (trial.table("client_dim").count(), warehouse.table("client_dim").count()) == (3, 2)
+
 
 @pytest.fixture
 def cards(spark):

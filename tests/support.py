@@ -29,10 +29,14 @@ def arrow_table(name: str, records) -> pa.Table:
     return pa.Table.from_pylist([{key: typed(key, value) for key, value in row.items()} for row in records], schema)
 
 
-def table(spark, name: str, columns: str = "", *records) -> DataFrame:
+def records(columns: str, *tuples) -> list[dict]:
+    """Dicts from tuples for the space-separated columns."""
+    return [dict(zip(columns.split(), values, strict=True)) for values in tuples]
+
+
+def table(spark, name: str, columns: str = "", *tuples) -> DataFrame:
     """A warehouse table from tuples for the space-separated columns."""
-    dicts = [dict(zip(columns.split(), record, strict=True)) for record in records]
-    return spark.createDataFrame(arrow_table(name, dicts), SCHEMAS[name])
+    return spark.createDataFrame(arrow_table(name, records(columns, *tuples)), SCHEMAS[name])
 
 
 def frame(spark, schema: str, records) -> DataFrame:
@@ -77,9 +81,8 @@ def plan(result: DataFrame) -> str:
 def run_sql(statement: str, folder) -> pa.Table:
     """Run a statement in DuckDB over a warehouse folder."""
     with duckdb.connect() as database:
-        for name in SCHEMAS:
-            path = Path(folder) / f"{name}.parquet"
-            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        for path in Path(folder).glob("*.parquet"):
+            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return pa.table(database.sql(statement))
 
 

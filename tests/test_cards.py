@@ -2,10 +2,13 @@ from collections import Counter
 from datetime import date
 from pathlib import Path
 
+import pytest
+
 from cardledger.cards.handover import export_cards, import_cards
 from cardledger.cards.holders import holder_groups
+from cardledger.cards.liability import liability_rollforward
 from cardledger.cards.sampling import audit_sample
-from cardledger.cards.sweep import sweep_balances
+from cardledger.cards.sweep import audit_reported_cards, sweep_balances
 from cardledger.cards.validation import validate_cards
 from cardledger.sources.warehouse import read_table
 from tests.support import bag, rows, table
@@ -43,18 +46,52 @@ def test_holder_ids_link_only_within_their_scope(spark):
     assert bag(holder_groups(cards)) == Counter([*linked, *((row_id, row_id, 1) for row_id in (4, 5, 6, 7))])
 
 
-def test_a_sweep_takes_each_physical_card_once_and_never_more_than_its_load(spark):
+@pytest.fixture
+def processor(spark):
+    """A card swept on 3 March, an overdrawn one, one without transactions and one that is not swept yet."""
+    accounts = table(
+        spark, "card_accounts", "card_id proxy_number client_id expiration_date",
+        (1, "p1", 8, "2020-01-31 23:59:59"), (2, "p2", 8, "2020-02-29"), (3, "p3", 9, "2020-02-01"),
+        (4, "p4", 8, "2020-03-01"),
+    )
+    load = (1, 1, "2019-12-05", "load", 100)
+    transactions = table(
+        spark, "card_transactions", "txn_id card_id txn_time kind amount",
+        load, load, (2, 1, "2019-12-06", "load", -10), (3, 1, "2020-03-02 23:59:59", "purchase", -30),
+        (4, 1, "2020-03-03", "refund", 5), (5, 1, None, "fee", -1), (6, 2, "2019-12-31", "fee", -2),
+        (7, 4, "2020-04-15 23:59:59", "LOAD", 7), (8, 4, "2020-04-16", "load", 9), (9, 99, "2020-01-01", "load", 9),
+    )
+    return accounts, transactions, date(2020, 4, 15)
+
+
+def test_a_sweep_takes_what_the_transactions_before_its_day_have_left(processor):
+    assert sorted(rows(sweep_balances(*processor), "card_id month_year sweep_date value_load balance breakage")) == [
+        (1, 12020, date(2020, 3, 3), 90, 60, 60),
+        (2, 22020, date(2020, 4, 3), 0, -2, 0),
+        (3, 22020, date(2020, 4, 3), 0, 0, 0),
+    ]
+
+
+def test_the_liability_runs_through_quiet_months_and_falls_by_what_is_swept(processor):
+    assert set(rows(liability_rollforward(*processor))) == {
+        (8, None, 122019, 0, 90, 0, -2, 0, 0, 88),
+        (8, None, 12020, 88, 0, 0, 0, 0, 0, 88),
+        (8, None, 22020, 88, 0, 0, 0, 0, 0, 88),
+        (8, None, 32020, 88, 0, -25, 0, 0, 60, 3),
+        (8, None, 42020, 3, 0, 0, 0, 7, 0, 10),
+    }
+
+
+def test_reported_cards_are_held_against_the_derived_ones(spark, processor):
     cards = table(
-        spark, "cards", "row_id month_year proxy_number expiration_date value_load breakage",
-        (1, 22020, "p", "2020-02-29", 50, 40),
-        (2, 32020, "p", "2020-02-29", 50, 60),
-        (3, 112019, "0000000000000", None, 50, -5),
-        (4, 112019, "0000000000000", None, None, 5),
+        spark, "cards", "proxy_number month_year value_load breakage",
+        ("p1", 12020, 90, "60.0001"), ("p2", 22020, None, 0), ("p2", 22020, 0, 0), ("p3", 12020, 0, 0),
+        ("p4", 32020, 1, 1), ("0000000000000", 12020, 1, 1), (None, 12020, 1, 1),
     )
-    feed = table(spark, "feed_detail", "detail_id proxy_number client_id subprogram_id currency", (1, "p", 8, 9, "EUR"))
-    columns = "row_id client_id currency sweep_date times_loaded breakage adjustment status"
-    assert sorted(rows(sweep_balances(cards, feed), columns)) == [
-        (2, 8, "EUR", date(2020, 4, 3), 2, 50, -10, "unused"),
-        (3, None, None, date(2020, 1, 3), 1, 0, 5, "spent"),
-        (4, None, None, date(2020, 1, 3), 1, None, None, "unknown"),
+    findings = audit_reported_cards(cards, sweep_balances(*processor), date(2020, 4, 15))
+    assert sorted(rows(findings, "proxy_number month_year finding")) == [
+        ("p1", 12020, "amount_differs"),
+        ("p2", 22020, "count_differs"),
+        ("p3", 12020, "unsupported"),
+        ("p3", 22020, "unreported"),
     ]

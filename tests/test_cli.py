@@ -1,10 +1,13 @@
+from datetime import date
 from importlib import resources
 from pathlib import Path
 
 import pytest
 
 from cardledger.cli import main
-from tests.support import sheet_lines, write_warehouse
+from cardledger.quality.closing import close_month
+from cardledger.sources.warehouse import Warehouse
+from tests.support import records, rows, sheet_lines, write_warehouse
 
 
 @pytest.fixture
@@ -27,10 +30,44 @@ def test_the_monthly_report_sees_what_the_daily_job_stored(tables, tmp_path, cap
     assert payables.is_dir() and [path.name for path in (tmp_path / "store").iterdir()] == ["test"]
 
 
+def test_january_is_closed_and_then_queried_from_the_stored_tables(spark, tmp_path, capsys):
+    folder = write_warehouse(
+        tmp_path / "tables",
+        feed_header=records("header_id work_of_date", (1, "2020-03-15"), (2, "2020-03-16")),
+        feed_detail=records("header_id client_id subprogram_id currency", (1, 1, 10, "EUR"), (2, 1, 11, "USD")),
+        cards=records(
+            "client_id subprogram_id month_year breakage", (1, 10, 12020, 7), (1, 10, 22020, 9), (2, 1, 12020, 4)
+        ),
+        companies=records("company_id", ("C",)),
+        report_defs=records("report_id company_id client_ids is_active is_deleted", ("R", "C", "1", True, False)),
+        ledger=records(
+            "report_id trans_by transaction_date outstanding_balance",
+            ("R", "Auto", "2020-01-01", 3), ("R", "Auto", "2020-01-02", 99),
+        ),
+    )
+    shared = ["--tables", folder, "--store", str(tmp_path / "store"), "--run-date", "2020-03-15"]
+    assert main(["close-month", *shared, "--output", str(tmp_path / "out")]) == 0
+    assert main(["query", "client_statement", *shared, "--output", str(tmp_path / "january")]) == 0
+    statement = spark.read.parquet(str(tmp_path / "january"))
+    assert rows(statement, "report_id currency total_breakage previous_month_negative") == [("R", "EUR", 7, -3)]
+    assert rows(spark.read.parquet(capsys.readouterr().out.splitlines()[0] + "/client_statement")) == rows(statement)
+
+    warehouse = Warehouse(spark, folder, str(tmp_path / "store/test"))
+    again = close_month(warehouse, str(tmp_path / "out"), date(2020, 3, 15))
+    assert sorted(rows(again.summary)) == [
+        ("card_currency_mismatches", 0, 0),
+        ("client_statement", 1, -3),
+        ("dimension_conflicts", 0, 0),
+        ("facts_to_cards_reconciliation", 1, 4),
+        ("summaries_to_facts_reconciliation", 1, 0),
+    ]
+
+
 @pytest.mark.parametrize(
     "command",
     [
         "catch-up --tables {tables} --store {out} --first-date 2020-04-01",
+        "client-reports --tables {tables} --store {out}/store --output {out} --card-fee 0.10",
         "restate-facts --tables {tables} --store {out}",
         "payables-history --tables {tables} --output {out} --months 2019-11 --environment production",
         "land-feed --tables {tables} --output {out}",

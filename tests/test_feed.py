@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from cardledger.feed import estimates, queries
 from cardledger.feed.landing import LandingZone
-from cardledger.feed.profiles import merge_into_snapshot
+from cardledger.feed.profiles import latest_records, merge_into_snapshot, profile_snapshot
+from cardledger.plans.feed import latest_profiles
 from tests.support import bag, rows, run_sql, table
 
 
@@ -39,6 +40,14 @@ def test_a_merge_never_lets_an_older_record_win(spark, tmp_path, stop_before_pub
     later = [("a", 4, "Older"), ("b", 7, None), ("c", 1, "Metz"), (None, 9, "Nowhere")]
     assert merge(*later) == [("a", "Lyon", "kept"), ("b", None, "updated"), ("c", "Metz", "inserted")]
     assert merge(*later) == [("a", "Lyon", "kept"), ("b", None, "kept"), ("c", "Metz", "kept")]
+    assert profile_snapshot(spark, str(tmp_path)).unmerged().count() == 4
+
+
+def test_a_snapshot_and_the_newer_records_stand_in_for_the_whole_feed(spark, odd_folder, tmp_path):
+    feed = spark.read.parquet(f"{odd_folder}/feed_detail.parquet")
+    merge_into_snapshot(spark, str(tmp_path), feed.where(F.col("detail_id") < 0.9 * 2**40))
+    shortened = latest_records(str(tmp_path), feed)
+    assert bag(latest_profiles(shortened)) == bag(latest_profiles(feed)) and shortened.count() < feed.count() / 3
 
 
 def assert_estimates(result, statement, folder):

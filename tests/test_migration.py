@@ -25,6 +25,7 @@ FLAGGED = object()
         ({"source_type": "binary"}, {"Az": b"Az"}),
         ({"source_type": "bigint", "unsigned": True}, {str(2**64 - 1): 2**64 - 1, str(2**64): FLAGGED, "-1": FLAGGED}),
         ({"source_type": "tinyint"}, {" +4294967296 ": 2**32, "2.0": FLAGGED, "": FLAGGED, str(2**63): FLAGGED}),
+        ({"source_type": "MONEY"}, {"-1.00005": Decimal("-1.0001"), "1" + "0" * 15: FLAGGED, "$1": FLAGGED}),
         ({"source_type": "int", "unsigned": True}, {"1": 1, "-1": FLAGGED}),
         (
             {"source_type": "decimal", "precision": 65, "scale": 2},
@@ -115,6 +116,14 @@ def test_a_table_is_stored_typed_with_its_violations_and_replaced_whole(
     assert stored() == expected
 
 
+def test_the_text_of_every_flagged_value_is_stored_even_beyond_the_json_parsers_limits(spark, tmp_path):
+    huge = '{"channel": "a", "n": ' + "7" * 1_200 + "}"
+    declared = TableDeclaration("line", [ColumnDeclaration("options", "json"), ColumnDeclaration("day", "date")])
+    export = frame(spark, "line int, options string, day string", [(1, huge, "2019-02-29"), (2, "{}", "0000-00-00")])
+    rejects = run_migration(export, declared, str(tmp_path)).rejects
+    assert sorted(rows(rejects)) == [(1, "day", "2019-02-29"), (1, "options", huge)]
+
+
 def test_an_undeclared_column_is_not_silently_lost(export, orders, tmp_path):
     with pytest.raises(JobFailed, match="extra"):
         run_migration(export.selectExpr("*", "'x' AS extra"), orders, str(tmp_path / "target"))

@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from cardledger.functions.periods import Period
 from cardledger.models.card_models import predict_share_left, predict_unused
+from cardledger.models.features import with_features
 from cardledger.models.program_models import HABITS, breakage_forecast, segmented, spending_habits
 from cardledger.sources.warehouse import read_table
 from tests.support import frame, rows, table
@@ -35,6 +36,22 @@ def test_unused_probabilities_rank_later_cards_and_are_calibrated(cards):
     assert probability.mean() == pytest.approx(unused.mean(), abs=0.05)
 
 
+def test_a_program_that_takes_over_a_third_of_all_later_cards_does_not_bias_the_mean(spark):
+    """In the past only programs 0 and 1 have unused cards; later, program 0 also gets a third of the others'."""
+    past = [(program, 122019, 10 * (program < 2 and card > 4)) for program in range(20) for card in range(50)]
+    later = [(0 if number % 3 == 0 else program, 12020, left) for number, (program, _, left) in enumerate(past)]
+    numbered = ((row_id, 1, 10, *card) for row_id, card in enumerate(past + later))
+    cards = table(spark, "cards", "row_id subprogram_id value_load client_id month_year breakage", *numbered)
+    _, unused, probability = np.array(rows(predict_unused(cards, CUTOFF))).T
+    assert probability.mean() == pytest.approx(unused.mean(), abs=0.05)
+
+
+def test_a_very_long_term_reaches_the_model(spark):
+    cards = table(spark, "cards", "row_id value_load create_date expiration_date", (1, 10, "2007-07-01", "2020-01-01"))
+    featured = with_features(cards.withColumn("label", F.lit(1.0)), "label", 0.5, 1.0)
+    assert rows(featured, "log_term no_term") == [(pytest.approx(np.log1p(150)), 0)]
+
+
 @both_models
 def test_later_outcomes_do_not_influence_predictions(cards, predict):
     altered = F.when(F.col("month_year") % 10000 >= 2020, F.col("breakage") * 0).otherwise(F.col("breakage"))

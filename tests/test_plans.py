@@ -1,19 +1,23 @@
 """The shape of the plans over the largest tables."""
 
 import re
+from collections import Counter
+from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from cardledger.defaults import PERIOD, RUN_DATE
 from cardledger.dimension.sync import imported_programs, synced_dimension
+from cardledger.feed import landing
 from cardledger.feed.profiles import profile_versions, profiles_at_expiry
-from cardledger.monthly.card_sheets import card_sheet_rows, report_lines
+from cardledger.monthly.card_sheets import card_sheet_rows, report_lines, store_report_lines
 from cardledger.monthly.programs import program_report
 from cardledger.monthly.statements import statements
 from cardledger.plans.reports import owned_summaries
 from cardledger.session import session_settings
 from cardledger.sources.warehouse import Warehouse
-from tests.support import plan
+from tests.support import bag, plan
 
 
 def days_programs(tables):
@@ -39,9 +43,16 @@ def tables(spark, data_root):
 
 
 @pytest.mark.parametrize("name", PLANS)
-def test_no_table_is_broadcast_by_force_paired_up_or_sent_through_python(spark, tables, name):
+@pytest.mark.parametrize("large", [False, True])
+def test_no_table_is_broadcast_by_force_paired_up_or_sent_through_python(spark, request, tables, name, large):
+    """All that is broadcast is the cells of a Bloom filter and one row per slice, which are both bounded."""
+    if large:
+        request.getfixturevalue("as_if_large")
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        assert not re.search("Broadcast|CartesianProduct|Python", plan(PLANS[name](tables)))
+        text = plan(PLANS[name](tables))
+    assert not re.search("NestedLoop|CartesianProduct|Python", text)
+    bounded = r"\[_cell#|\[_key#" if large else r"\[_cell#"
+    assert all(re.search(bounded, join) for join in re.findall("BroadcastHashJoin .*", text))
 
 
 def test_the_daily_job_reads_only_its_import_and_columns_of_the_feed(spark, tables):
@@ -56,3 +67,25 @@ def test_every_scan_of_the_cards_is_limited_to_the_period(spark, tables):
         scans = [line for line in plan(PLANS["card sheets"](tables)).splitlines() if "cards.parquet" in line]
     assert scans and all("EqualTo(month_year,22020)" in scan for scan in scans)
     assert sum("card_comment" in scan for scan in scans) == 1
+
+
+def test_large_card_sheets_scan_the_cards_twice_and_still_narrow_the_feed(as_if_large, tables, executed_plans):
+    PLANS["card sheets"](tables).write.format("noop").mode("overwrite").save()
+    assert "".join(executed_plans()).count("/cards.parquet]") == 2
+    assert "BroadcastHashJoin LeftSemi" in executed_plans()[-1]
+
+
+def test_large_report_lines_are_joined_once(as_if_large, tables, executed_plans, tmp_path):
+    store_report_lines(PLANS["report lines"](tables), str(tmp_path))
+    assert sum("/cards.parquet]" in text and "/report_defs.parquet]" in text for text in executed_plans()) == 1
+
+
+def test_landing_takes_one_shuffle_and_no_sort_and_spreads_a_heavy_month(spark, tables, monkeypatch):
+    monkeypatch.setattr(landing, "MIN_FILE_RECORDS", 10)
+    feed_detail, feed_header = tables("feed_detail", "feed_header")
+    heavy = F.least("work_of_date", F.lit("2019-06-01").cast("timestamp_ntz"))
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        landed = landing.classified_records(feed_detail, feed_header.withColumn("work_of_date", heavy))
+        assert "Sort" not in plan(landed) and plan(landed).count("Exchange hashpartitioning") == 1
+        tasks = Counter(month for month, _ in bag(landed.select("work_month", F.spark_partition_id())))
+    assert tasks.pop(date(2019, 6, 1)) > 1 and set(tasks.values()) == {1}

@@ -1,51 +1,104 @@
+from datetime import date
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
 from cardledger.functions.periods import Period
 from cardledger.monthly.job import ReportOptions, fill_tables
+from cardledger.outcome import JobFailed
 from cardledger.settlement.balances import rolled_over
 from cardledger.settlement.calculation import Fees, summaries_from_settlement
+from cardledger.settlement.packages import current_packages, export_report_packages
+from cardledger.settlement.queries import client_settlement_calculation
 from cardledger.sources.warehouse import Warehouse
-from tests.support import rows, table, write_warehouse
+from tests.support import records, rows, sheet_lines, table, write_warehouse
+
+RUN_DATE, PERIOD = date(2020, 4, 15), Period(2020, 2)
+SETTLED = {
+    "currency": "GBP",
+    "total_cards": 3,
+    "total_breakage": 126,
+    "shared_reissue_count": 1,
+    "shared_reissue_total": 30,
+    "client_reissue_total": 4,
+    "card_fee_deduction": 2 * Decimal("1.5"),
+    "unfunded_card_fee_deduction": 2,
+    "additional_adjustments": 8 - 3,
+    "current_month_breakage": (126 - 30) // 2 - 3 - 2 - 4 - 5,
+    "breakage_owed": 34 - 20,
+}
 
 
 @pytest.fixture
 def warehouse(spark, tmp_path):
-    """One card loaded twice, one overdrawn, one with more than its load and one never funded."""
-    loads = [("twice", 100, 30), ("twice", 100, 40), ("overdrawn", 10, -4), ("excess", 50, 60), ("unfunded", 0, 0)]
-    shared = {"client_id": 1, "subprogram_id": 1, "month_year": 22020, "expiration_date": "2020-02-29"}
-    report = {"report_id": "R", "client_ids": "1", "client_share": 50, "is_active": True, "is_deleted": False}
-    debt = {"report_id": "R", "trans_by": "Auto", "transaction_date": "2020-02-01", "outstanding_balance": 20}
+    """Report R has cards but neither a fact nor a summary; report 'a/b' has a summary but no fee schedule."""
     folder = write_warehouse(
         tmp_path / "tables",
-        cards=[
-            {"row_id": row_id, "proxy_number": proxy, "value_load": load, "breakage": balance, **shared}
-            for row_id, (proxy, load, balance) in enumerate(loads)
-        ],
-        client_dim=[{"client_id": "1", "subprogram_id": "1", "currency": "GBP"}],
-        report_defs=[report],
-        ledger=[{"transaction_id": 1, **debt}],
+        cards=records(
+            "row_id client_id client_name month_year value_load breakage",
+            (1, 1, "b", 22020, 100, 66), (2, 1, "a", 22020, 100, 60), (3, 1, None, 22020, 0, None),
+            (4, 1, "a", 12020, 9, 9), (5, 2, "c", 22020, 10, 10),
+        ),
+        client_dim=records("client_id currency", ("1", "GBP")),
+        companies=records("company_id", ("C",)),
+        report_defs=records(
+            "report_id company_id client_ids client_share is_active is_deleted",
+            ("R", "C", "1,01", 50, True, False), ("a/b", "C", "2", 50, True, False),
+        ),
+        report_month=records("report_id month_year total_breakage", ("a/b", 22020, 11)),
+        card_accounts=records("card_id client_id", (70, 1)),
+        card_reissues=records(
+            "reissue_id card_id reissue_date cost_bearer amount",
+            (1, 70, "2020-02-01", "shared", 30), (2, 70, "2020-02-29 23:59:59", "client", 4),
+            (3, 70, "2020-02-10", "issuer", 99), (4, 70, "2020-03-01", "shared", 99),
+            (5, 71, "2020-02-10", "shared", 99),
+        ),
+        report_fees=records(
+            "fee_id report_id valid_from card_fee unfunded_card_fee",
+            (1, "R", "2020-02-01", 9, 9), (2, "R", "2020-02-01", "1.5", 2), (3, "R", "2019-01-01", 9, 9),
+            (4, "R", "2020-02-15", 9, 9),
+        ),
+        report_adjustments=records("report_id month_year amount", ("R", 22020, 8), ("R", 22020, -3), ("R", 12020, 99)),
+        ledger=records("report_id trans_by transaction_date outstanding_balance", ("R", "Auto", "2020-02-01", 20)),
     )
     return Warehouse(spark, folder, str(tmp_path / "store"))
 
 
-def test_the_monthly_job_can_settle_due_reports_from_the_facts_it_has_just_filled(warehouse):
-    source = summaries_from_settlement(warehouse, Fees(funded_card=Decimal(1), unfunded_card=Decimal(2)))
-    fill_tables(warehouse, Period(2020, 2), ReportOptions(summary_source=source))
-    expected = {
-        "currency": "GBP",
-        "total_breakage": 126,
-        "shared_reissue_count": 1,
-        "shared_reissue_total": 30,
-        "client_reissue_total": 4,
-        "card_fee_deduction": 3,
-        "unfunded_card_fee_deduction": 2,
-        "additional_adjustments": 5,
-        "current_month_breakage": (126 - 30) // 2 - 4 - 3 - 2 - 5,
-        "breakage_owed": 34 - 20,
-    }
-    assert rows(warehouse.table("report_month"), " ".join(expected)) == [tuple(expected.values())]
+def test_a_report_with_cards_but_no_fact_is_paid_its_share(spark, warehouse):
+    settled = client_settlement_calculation(spark, warehouse.folder, fees=Fees(funded_card=Decimal("0.25")))
+    assert rows(settled.where("report_id = 'R'"), " ".join(SETTLED)) == [tuple(SETTLED.values())]
+    assert rows(settled.where("report_id <> 'R'"), "card_fee_deduction breakage_owed") == [(0.25, 4.75)]
+
+
+def test_no_sample_report_is_charged_card_fees_without_cards(spark, data_root):
+    settled = client_settlement_calculation(spark, str(data_root / "sf0.01"))
+    assert settled.where("total_cards = 0 AND card_fee_deduction + unfunded_card_fee_deduction <> 0").isEmpty()
+
+
+def test_the_monthly_job_can_settle_due_reports(warehouse):
+    fill_tables(warehouse, PERIOD, ReportOptions(summary_source=summaries_from_settlement(warehouse)))
+    added = warehouse.table("report_month").where("report_id = 'R'")
+    assert rows(added, " ".join(SETTLED)) == [tuple(SETTLED.values())]
+
+
+def test_exporting_one_report_again_gives_the_same_package_and_leaves_the_others(spark, warehouse, tmp_path):
+    output = str(tmp_path / "out")
+    first = sorted(rows(export_report_packages(warehouse, output, RUN_DATE)))
+    assert [row[:-1] for row in first] == [
+        ("R", "C", "settled", 1, 3, 126, 126, 14),
+        ("a/b", "C", "stored", 1, 1, 11, 10, 0),
+    ]
+    lines = sheet_lines(Path(first[0][-1], "part=card_lines"))
+    assert [line[:3] for line in lines[1:]] == [["R", "1", "3"], ["R", "2", "2"], ["R", "3", "1"]]
+
+    ((*_, again),) = rows(export_report_packages(warehouse, output, RUN_DATE, "R"))
+    for part in ("part=statement", "part=card_lines"):
+        assert sheet_lines(Path(again, part)) == sheet_lines(Path(first[0][-1], part))
+    assert dict(rows(current_packages(spark, output, PERIOD), "report_id folder")) == {"R": again, "a/b": first[1][-1]}
+    assert warehouse.table("report_month").count() == 2
+    with pytest.raises(JobFailed, match="no live report"):
+        export_report_packages(warehouse, output, RUN_DATE, "r")
 
 
 def test_a_loss_is_carried_over_year_ends_and_gaps_until_it_is_covered(spark):

@@ -7,16 +7,16 @@ import pyarrow.parquet as pq
 import pytest
 
 from cardledger.definitions import sql_definition
+from cardledger.sinks import changelog
 from cardledger.sources.warehouse import Warehouse
-from cardledger.streaming import changelog
 from cardledger.streaming.cards import CardEnrichmentStream, ProgramTotalsStream
 from cardledger.streaming.feed import ClientDimensionStream, DailyCountsStream, LatestProfilesStream
 from cardledger.streaming.ledger import LedgerBalancesStream
 from tests.odd_warehouse import odd_tables
-from tests.support import arrow_table, assert_matches_sql, rows, table
+from tests.support import arrow_table, assert_matches_sql, bag, records, rows, table
 
 STREAMS = {
-    "stream_client_dimension": (ClientDimensionStream, "client_dim"),
+    "stream_client_dimension": (ClientDimensionStream, "sightings"),
     "stream_latest_profiles": (LatestProfilesStream, "profiles"),
     "stream_feed_daily_counts": (DailyCountsStream, "counts"),
     "stream_program_month_totals": (ProgramTotalsStream, "totals"),
@@ -29,7 +29,7 @@ STREAMS = {
 def test_shuffled_batches_with_stops_and_folding_give_the_batch_answer(
     spark, tmp_path, monkeypatch, stop_before_publishing, name
 ):
-    monkeypatch.setattr(changelog, "MAX_VERSIONS", 2)
+    monkeypatch.setattr(changelog, "FOLD_VERSIONS", 2)
     stream, last_table = STREAMS[name]
     tables, folder = odd_tables(seed=2), tmp_path / "tables"
     arriving = tables.pop(stream.SOURCE)
@@ -59,6 +59,18 @@ def test_shuffled_batches_with_stops_and_folding_give_the_batch_answer(
     assert_matches_sql(deliver_and_run(3), sql_definition(name), folder)
 
 
+def test_a_batch_stores_only_the_programs_that_it_has_seen(spark, tmp_path):
+    known = records("client_id subprogram_id client_name", *((str(client), "1", "old") for client in range(50)))
+    pq.write_table(arrow_table("client_dim", known), tmp_path / "client_dim.parquet")
+    (tmp_path / "feed_detail.parquet").mkdir()
+    for number, record in enumerate([(1, 7, 2, "first"), (2, 8, 1, "second")]):
+        arrived = arrow_table("feed_detail", records("detail_id client_id subprogram_id client_name", record))
+        pq.write_table(arrived, tmp_path / "feed_detail.parquet" / f"{number}.parquet")
+        dimension = ClientDimensionStream(Warehouse(spark, str(tmp_path)), str(tmp_path / "out")).catch_up(partitions=1)
+    assert bag(dimension, "client_name") == {("old",): 48, ("first",): 2, ("second",): 1}
+    assert sum(pq.read_metadata(path).num_rows for path in (tmp_path / "out").rglob("part-*.parquet")) == 50 + 2
+
+
 def test_starting_a_stream_leaves_the_session_settings_as_they_were(spark, odd_folder, tmp_path):
     before = spark.conf.getAll
     LedgerBalancesStream(Warehouse(spark, odd_folder), str(tmp_path)).catch_up(partitions=1)
