@@ -26,13 +26,13 @@ def map_partitions(rows: DataFrame, work: Callable[[Iterator[tuple]], Iterable[t
     return rows.mapInArrow(run, declared)
 
 
-def chunked(rows: Iterable[tuple]) -> Iterator[list[tuple]]:
-    """Gather rows into lists that end at `CHUNK_ROWS` rows or `CHUNK_BYTES` of texts and arrays."""
+def chunked(rows: Iterable[tuple], chunk_bytes: int = CHUNK_BYTES) -> Iterator[list[tuple]]:
+    """Gather rows into lists that end at `CHUNK_ROWS` rows or `chunk_bytes` of texts and arrays."""
     chunk, size = [], 0
     for row in rows:
         chunk.append(row)
         size += sum(len(value) for value in row if isinstance(value, (str, bytes, list, np.ndarray)))
-        if size >= CHUNK_BYTES or len(chunk) >= CHUNK_ROWS:
+        if size >= chunk_bytes or len(chunk) >= CHUNK_ROWS:
             yield chunk
             chunk, size = [], 0
     if chunk:

@@ -41,6 +41,8 @@ from cardledger.operators.ordering import running_total
 from cardledger.sinks.scratch import materialize
 
 SHARD_TEXT_BYTES = 160 << 20
+# The larger a batch, the fewer of its words are distinct and have to be looked up one by one.
+ENCODING_BATCH_BYTES = 4 << 20
 
 
 def write_token_records(
@@ -137,7 +139,7 @@ def _write_shard(rows: Iterator[tuple], folder: str, definition: Broadcast, end_
     records_path, index_path = _shard_files(folder, first[0])
     number = offset = start = 0
     with create_file(index_path) as index, create_file(records_path) as records:
-        for chunk in chunked(chain([first], rows)):
+        for chunk in chunked(chain([first], rows), ENCODING_BATCH_BYTES):
             for (shard, doc_id, _, tag), ids in zip(chunk, encoder.encode([text for _, _, text, _ in chunk])):
                 length = records.write(frame(serialize_sequence(doc_id, ids + end, len(end))))
                 index.write(struct.pack(INDEX_ENTRY, offset, length, start))

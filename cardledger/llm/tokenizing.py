@@ -1,10 +1,13 @@
 """Turning texts into token ids with the `tokenizers` library, without tokenizing a common word twice."""
 
 import re
+import string
 from collections.abc import Sequence
-from itertools import chain, filterfalse, pairwise
+from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 # What one task remembers, counting each piece's text, its ids and the interpreter's overhead.
@@ -12,8 +15,11 @@ MEMORY_BYTES = 200_000_000
 _ENTRY_OVERHEAD = 130
 _PIECES_PER_CALL = 200
 
-# A byte-level tokenizer always starts a new token at such a space, whatever stands before it.
-_CUT = re.compile(r" (?=\w)")
+# A byte-level tokenizer starts a new token at any space that is followed by neither white space nor a special
+# token. These are first bytes of characters that can be neither; Unicode's spaces begin with C2 or E1 to E3.
+_WORD_STARTS = [*(string.ascii_letters + string.digits).encode(), *range(0xC3, 0xE1), *range(0xE4, 0xF5)]
+_OPENINGS = frozenset(b" %c" % byte for byte in _WORD_STARTS)
+_NOTHING = pa.scalar(b"", pa.large_binary())
 
 
 class TextEncoder:
@@ -36,7 +42,7 @@ class TextEncoder:
         # In a byte-level vocabulary each character of a token stands for one byte of text.
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
-        self._known: dict[str, bytes] = {}
+        self._known: dict[bytes, bytes] = {}
         self._known_bytes = 0
 
     def encode(self, texts: Sequence[str]) -> list[bytes]:
@@ -45,28 +51,49 @@ class TextEncoder:
             return [self._ids(text).tobytes() for text in texts]
         if self._known_bytes > MEMORY_BYTES:
             self._known, self._known_bytes = {}, 0
-        pieces = [_CUT.split(text) for text in texts]
-        heads = [self._ids(own.pop(0)).tobytes() for own in pieces]
-        unseen = list(set(filterfalse(self._known.__contains__, chain.from_iterable(pieces))))
+        pieces, text_starts = _cut(texts)
+        distinct = pieces.dictionary_encode()
+        spellings = distinct.dictionary.to_numpy(zero_copy_only=False)
+        packed = np.fromiter(map(self._known.get, spellings), object, len(spellings))
+        unseen = np.flatnonzero(np.equal(packed, None))
         for first in range(0, len(unseen), _PIECES_PER_CALL):
-            self._learn(unseen[first : first + _PIECES_PER_CALL])
-        return [head + b"".join(map(self._known.__getitem__, own)) for head, own in zip(heads, pieces)]
-
-    def _learn(self, pieces: list[str]) -> None:
-        """Tokenize pieces in one call, each after its space, and share the ids out by the bytes that they cover."""
-        text = " " + " ".join(pieces)
-        ids = self._ids(text)
-        piece_ends = np.cumsum([len(piece.encode()) + 1 for piece in pieces])
-        cuts = np.searchsorted(self._token_bytes[ids].cumsum(), piece_ends, side="right") * ids.itemsize
+            places = unseen[first : first + _PIECES_PER_CALL]
+            learned = self._learn(spellings[places].tolist())
+            packed[places] = np.fromiter(map(learned.get, spellings[places]), object, len(places))
+        per_piece = pa.array(packed, pa.large_binary()).take(distinct.indices)
+        return pc.binary_join(pa.LargeListArray.from_arrays(text_starts, per_piece), _NOTHING).to_pylist()
+
+    def _learn(self, pieces: list[bytes]) -> dict[bytes, bytes]:
+        """Tokenize the pieces that begin at a cut in one call, and share the ids out by the bytes that they cover."""
+        inner = [piece for piece in pieces if piece[:2] in _OPENINGS]
+        ids = self._ids(b"".join(inner).decode())
+        ends = np.searchsorted(self._token_bytes[ids].cumsum(), np.cumsum(list(map(len, inner))), side="right")
         packed = ids.tobytes()
-        self._known.update(zip(pieces, [packed[start:end] for start, end in pairwise([0, *cuts.tolist()])]))
-        self._known_bytes += len(text) + len(packed) + _ENTRY_OVERHEAD * len(pieces)
+        learned = dict(zip(inner, [packed[start:end] for start, end in pairwise([0, *(ends * ids.itemsize).tolist()])]))
+        learned |= {piece: self._ids(piece.decode()).tobytes() for piece in pieces if piece not in learned}
+        self._known |= learned
+        self._known_bytes += 2 * sum(map(len, pieces)) + _ENTRY_OVERHEAD * len(pieces)
+        return learned
 
     def _ids(self, text: str) -> np.ndarray:
         (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
         return np.array(encoding.ids, self.id_type)
 
 
+def _cut(texts: Sequence[str]) -> tuple[pa.Array, np.ndarray]:
+    """Return the pieces of all the texts, and the number of each text's first piece followed by their count."""
+    encoded = [text.encode() for text in texts]
+    data = np.frombuffer(b"".join(encoded), np.uint8)
+    text_offsets = np.cumsum([0, *map(len, encoded)])
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[text_offsets] = True
+    spaces = np.flatnonzero(data[:-1] == ord(" "))
+    is_cut[spaces[np.isin(np.arange(256), _WORD_STARTS)[data[spaces + 1]]]] = True
+    cuts = np.flatnonzero(is_cut)
+    pieces = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
+    return pieces, np.searchsorted(cuts, text_offsets)
+
+
 def _cuts_at_spaces(tokenizer: Tokenizer, vocabulary: dict[str, int]) -> bool:
     """Whether the tokenizer is a plain byte-level BPE, whose tokens cover a text's bytes one for one."""
     splitter, model = tokenizer.pre_tokenizer, tokenizer.model
@@ -79,7 +106,7 @@ def _cuts_at_spaces(tokenizer: Tokenizer, vocabulary: dict[str, int]) -> bool:
         and not (model.dropout or model.continuing_subword_prefix or model.end_of_word_suffix)
         and vocabulary.keys() >= set(splitter.alphabet())
         and all(
-            re.fullmatch("[!-~]+", added.content) and not (added.lstrip or added.rstrip)
+            re.fullmatch("(?![0-9A-Za-z])[!-~]+", added.content) and not (added.lstrip or added.rstrip)
             for added in tokenizer.get_added_tokens_decoder().values()
         )
     )
