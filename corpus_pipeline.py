@@ -6,6 +6,9 @@ repeated row one copy survives deduplication; rows without a source are mixed as
 empty table passes through every stage. The operators' own docstrings state the details.
 """
 
+from argparse import ArgumentParser
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +20,8 @@ from cardledger.llm.queries import default_tokenizer_file
 from cardledger.llm.simhash import drop_near_duplicates
 from cardledger.llm.token_records import write_token_records
 from cardledger.operators.ordering import number_rows
-from cardledger.sinks.scratch import materialize, scratch_folder
+from cardledger.session import build_session
+from cardledger.sinks.scratch import materialize, scratch_folder, scratch_scope
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,13 +44,13 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return mix_sources(docs, tempered_weights(docs))
 
 
-def write_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write token records and return where each lies, with their `folder`.
+def write_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str, folder: str | None = None) -> DataFrame:
+    """Write token records to a new folder, by default a scratch one, and return where each lies.
 
     Records are stored by id. `read_order` numbers them as they stood in the input's files, so fetching them
     in that order replays the mixture.
     """
-    folder = scratch_folder(spark, "tokens")
+    folder = folder or scratch_folder(spark, "tokens")
     arrival = F.struct(
         F.input_file_name().alias("file"),
         F.input_file_block_start().alias("block"),
@@ -66,9 +70,25 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, token_folder: str | None = None) -> DataFrame:
     """Apply the stages to the folder's documents. Each result is written as Parquet and read again by the next."""
     docs = read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        step = partial(stage, folder=token_folder) if stage is write_token_ids else stage
+        docs = materialize(step(spark, docs, sf_dir), name)
     return docs
+
+
+def main(argv: list[str] | None = None) -> None:
+    """Run the pipeline, leaving `tokens` and their `locations` in the output folder."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("--tables", required=True, help="the folder that holds documents and benchmark")
+    parser.add_argument("--output", required=True, help="a new folder")
+    arguments = parser.parse_args(argv)
+    spark = build_session("corpus pipeline")
+    with scratch_scope(spark):
+        run(spark, arguments.tables, f"{arguments.output}/tokens").write.parquet(f"{arguments.output}/locations")
+
+
+if __name__ == "__main__":
+    main()
