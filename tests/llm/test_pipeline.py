@@ -5,7 +5,7 @@ import pytest
 import corpus_pipeline
 from cardledger.definitions import sql_definition
 from cardledger.llm import queries
-from cardledger.llm.token_records import fetch_token_records
+from cardledger.llm.token_records import fetch_token_records, read_token_records
 from cardledger.sinks.scratch import materialize
 from tests.llm.corpus import documents, odd_records, prose
 from tests.support import assert_matches_sql, frame, rows
@@ -45,9 +45,10 @@ def test_each_stage_removes_its_own_cases_and_the_records_replay_the_mixture(spa
 
 def test_odd_rows_pass_through_all_stages(spark, tmp_path):
     records = [(doc_id, text, None, None) for doc_id, text, *_ in odd_records() if doc_id not in (10, 11, -(2**63))]
-    located = corpus_pipeline.run(spark, write_corpus(spark, tmp_path, records))
-    found = [doc_id for (doc_id,) in rows(located.orderBy("start"), "doc_id")]
-    assert found == [None, 12, 100, 100, 2**63 - 1]
+    corpus_pipeline.main(["--tables", write_corpus(spark, tmp_path, records), "--output", f"{tmp_path}/out"])
+    locations = spark.read.parquet(f"{tmp_path}/out/locations")
+    for written in (locations, read_token_records(spark, f"{tmp_path}/out/tokens")):
+        assert rows(written.orderBy("start"), "doc_id") == list(zip([None, 12, 100, 100, 2**63 - 1]))
 
 
 def test_an_empty_corpus_passes_through_all_stages(spark, tmp_path):
