@@ -20,7 +20,8 @@ def spark(tmp_path_factory):
     session = build_session(
         "cardledger-tests",
         {
-            "spark.master": "local[*]",
+            # As on a cluster, a failed task is tried again.
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "4g",
             # The tables are tiny, so optimizing the JVM's code would cost more than it saves.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
