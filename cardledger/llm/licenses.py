@@ -63,7 +63,7 @@ class Notice(NamedTuple):
     license: str
     terms: str
     confirmed: bool
-    saving: float
+    saved_bytes: int
     agreeing_words: int
     differences: list[str]
 
@@ -93,7 +93,7 @@ def scan_licenses(documents: DataFrame, templates: Sequence[LicenseTemplate] | N
         documents.select(document_id(), candidates.alias("text")),
         partial(_scan, templates=templates),
         "doc_id bigint, notices array<struct<start:int, end:int, license:string, terms:string, confirmed:boolean, "
-        "saving:double, agreeing_words:int, differences:array<string>>>",
+        "saved_bytes:int, agreeing_words:int, differences:array<string>>>",
     )
     confirmed = F.filter("notices", lambda notice: notice["confirmed"])
     strictest_first = F.filter(F.lit(list(reversed(TERMS))), lambda kind: F.array_contains(confirmed["terms"], kind))
@@ -112,14 +112,10 @@ class _Matcher:
         self.template = template
         self.words = [_normalized(word) for word in _WORD.findall(template.text)]
         spelled = _spelled(self.words)
-        self._plain, self._primed = _compressor(), _compressor(spelled)
-        self._full_saving = max(len(self._plain.compress(spelled)) - len(self._primed.compress(spelled)), 1)
+        self.primed = _compressor(spelled)
+        self.saved_on_itself = len(_compressor().compress(spelled)) - len(self.primed.compress(spelled))
 
-    def saving(self, block: bytes, plain_size: int) -> float:
-        """The bytes that the template saves on a block, as a share of what it saves on itself."""
-        return (plain_size - len(self._primed.compress(block))) / self._full_saving
-
-    def compare(self, words: Sequence[str], spans: Sequence[tuple[int, int]], saving: float) -> Notice | None:
+    def compare(self, words: Sequence[str], spans: Sequence[tuple[int, int]], saved_bytes: int) -> Notice | None:
         """Align the template with the stretch of a block around their longest common run, and list what differs."""
         anchor = SequenceMatcher(None, self.words, words, autojunk=False).find_longest_match()
         slack = 6 + len(self.words) // 8
@@ -139,7 +135,7 @@ class _Matcher:
                 differences += [f"+{word}" for word in nearby[max(other_first, first) : min(other_end, end)]]
         confirmed = all(difference[1:] in INCIDENTAL_WORDS for difference in differences)
         place = spans[offset + first][0], spans[offset + end - 1][1]
-        return Notice(*place, self.template.license, self.template.terms, confirmed, saving, agreeing, differences)
+        return Notice(*place, self.template.license, self.template.terms, confirmed, saved_bytes, agreeing, differences)
 
 
 def _scan(rows: Iterator[tuple], templates: Sequence[LicenseTemplate]) -> Iterator[tuple]:
@@ -155,24 +151,38 @@ def _scan(rows: Iterator[tuple], templates: Sequence[LicenseTemplate]) -> Iterat
             # Blocks overlap by half, so a notice of up to `stride` words lies wholly in one that has its cue.
             for first in sorted({max(at // stride - back, 0) * stride for at in cues for back in (0, 1)}):
                 block = slice(first, first + 2 * stride)
-                for saving, matcher in _best_savings(matchers, _spelled(words[block]), plain):
-                    if notice := matcher.compare(words[block], spans[block], saving):
-                        notices.append(notice)
+                notices += _notices_in_block(words[block], spans[block], matchers, plain)
         yield doc_id, _without_overlaps(notices, len(text or ""))
 
 
-def _best_savings(
-    matchers: Sequence[_Matcher], block: bytes, plain: zstandard.ZstdCompressor
-) -> list[tuple[float, _Matcher]]:
-    plain_size = len(plain.compress(block))
-    ranked = sorted(((matcher.saving(block, plain_size), matcher) for matcher in matchers), key=lambda pair: -pair[0])
-    return [(saving, matcher) for saving, matcher in ranked if saving >= MIN_SAVING]
+def _notices_in_block(
+    words: list[str], spans: list[tuple[int, int]], matchers: Sequence[_Matcher], plain: zstandard.ZstdCompressor
+) -> Iterator[Notice]:
+    """Compare templates by falling saving until one agrees exactly; take out the best passage and begin again."""
+    while any(map(_CUE.search, words)):
+        block = _spelled(words)
+        plain_size = len(plain.compress(block))
+        saved = {matcher: plain_size - len(matcher.primed.compress(block)) for matcher in matchers}
+        winners = [matcher for matcher in matchers if saved[matcher] >= MIN_SAVING * matcher.saved_on_itself]
+        compared = []
+        for matcher in sorted(winners, key=saved.get, reverse=True):
+            if notice := matcher.compare(words, spans, saved[matcher]):
+                compared.append(notice)
+                if not notice.differences:
+                    break
+        if not compared:
+            return
+        yield (best := min(compared, key=_precedence))
+        words = ["" if best.start <= start < best.end else word for word, (start, _) in zip(words, spans)]
+
+
+def _precedence(notice: Notice) -> tuple:
+    return len(notice.differences) - notice.agreeing_words, -notice.saved_bytes, notice.license
 
 
 def _without_overlaps(notices: list[Notice], text_length: int) -> list[Notice]:
     claimed, kept = bytearray(text_length), []
-    best_first = sorted(notices, key=lambda own: (len(own.differences) - own.agreeing_words, -own.saving, own.license))
-    for notice in best_first:
+    for notice in sorted(notices, key=_precedence):
         if not any(claimed[notice.start : notice.end]):
             claimed[notice.start : notice.end] = b"\1" * (notice.end - notice.start)
             kept.append(notice)

@@ -43,9 +43,9 @@ def test_harmless_rewording_is_confirmed_and_a_word_that_matters_is_not(spark):
 
 def test_several_notices_far_into_a_long_text_are_located_and_the_strictest_terms_stand(spark):
     first, second = "Licensed under CC BY-NC 4.0", "Released under the MIT License"
-    text = f"😀 İ {prose(0, 20_000)} {first}. {second}."
+    text = f"😀 İ {prose(0, 20_000)} {first}. {second}. {second}."
     ((notices, licenses, terms),) = rows(scan(spark, text), "notices licenses terms")
-    assert [text[notice["start"] : notice["end"]] for notice in notices] == [first, second]
+    assert [text[notice["start"] : notice["end"]] for notice in notices] == [first, second, second]
     assert (licenses, terms) == (["CC-BY-NC-4.0", "MIT"], "non_commercial")
 
 
