@@ -45,6 +45,7 @@ def test_a_rerun_replaces_stale_sheets_and_adds_no_facts(spark, warehouse, tmp_p
     assert listed(second) == [("CARD_DETAIL_USD", 11, 22), *SUMMARIES]
     assert list(map(bag, warehouse.tables("program_month", "report_month"))) == stored
     assert second.folder == VersionedFolder(spark, f"{tmp_path}/production/{NAME}").current()
+    assert (first.superseded, second.superseded) == ([], [first.folder])
     assert sheet_lines(f"{second.folder}/Contents")[1] == ["1", "CARD_DETAIL_USD", "11", "22.0000"]
 
 

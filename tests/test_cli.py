@@ -24,7 +24,9 @@ def tables(spark, tmp_path):
 def test_the_monthly_report_sees_what_the_daily_job_stored(tables, tmp_path, capsys):
     shared = ["--tables", tables, "--store", str(tmp_path / "store"), "--run-date", "2020-04-15"]
     assert main(["daily-sync", *shared]) == 0
-    assert main(["monthly-report", *shared, "--output", str(tmp_path / "out"), "--leave-out", "client_key"]) == 0
+    assert main(["merge-profiles", "--tables", tables, "--output", str(tmp_path / "profiles")]) == 0
+    options = ["--leave-out", "client_key", "--profile-snapshot", str(tmp_path / "profiles")]
+    assert main(["monthly-report", *shared, "--output", str(tmp_path / "out"), *options]) == 0
     report, payables = map(Path, capsys.readouterr().out.splitlines())
     assert sheet_lines(report / "Contents")[1] == ["1", "CARD_DETAIL_EUR", "1", "2.0000"]
     assert payables.is_dir() and [path.name for path in (tmp_path / "store").iterdir()] == ["test"]

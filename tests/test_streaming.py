@@ -71,6 +71,11 @@ def test_a_batch_stores_only_the_programs_that_it_has_seen(spark, tmp_path):
     assert sum(pq.read_metadata(path).num_rows for path in (tmp_path / "out").rglob("part-*.parquet")) == 50 + 2
 
 
+def test_large_fixed_tables_are_narrowed_to_a_batch(spark, as_if_large, odd_folder, tmp_path, executed_plans):
+    CardEnrichmentStream(Warehouse(spark, odd_folder), str(tmp_path)).catch_up(partitions=1)
+    assert "BroadcastHashJoin LeftSemi" in executed_plans()[-1]
+
+
 def test_starting_a_stream_leaves_the_session_settings_as_they_were(spark, odd_folder, tmp_path):
     before = spark.conf.getAll
     LedgerBalancesStream(Warehouse(spark, odd_folder), str(tmp_path)).catch_up(partitions=1)
