@@ -69,7 +69,7 @@ def write_token_records(
     spark = documents.sparkSession
     definition = spark.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
     tag = F.lit(None).cast("string") if tag is None else tag
-    texts = documents.select(document_id(), document_text(), tag.alias("tag"))
+    texts = documents.select(document_id(), "text", tag.alias("tag"))
     text_bytes = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shard_count = max(math.ceil(text_bytes / shard_text_bytes), spark.sparkContext.defaultParallelism)
 
@@ -77,7 +77,7 @@ def write_token_records(
     order = ["doc_id", F.xxhash64("text")]
     ordered = texts.repartitionByRange(shard_count, *order).sortWithinPartitions(*order)
     map_partitions(
-        ordered.select(F.spark_partition_id(), "*"),
+        ordered.select(F.spark_partition_id(), "doc_id", document_text(), "tag"),
         partial(_write_shard, folder=folder, definition=definition, end_id=end_id),
         "doc_id bigint, shard int, record bigint, offset bigint, length bigint, shard_start bigint, n_tokens bigint, "
         f"tag {texts.schema['tag'].dataType.simpleString()}",

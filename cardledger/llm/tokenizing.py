@@ -2,8 +2,7 @@
 
 import re
 import string
-from collections.abc import Sequence
-from itertools import pairwise
+from collections.abc import Container, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -15,10 +14,13 @@ MEMORY_BYTES = 200_000_000
 _ENTRY_OVERHEAD = 130
 _PIECES_PER_CALL = 200
 
+_ALPHANUMERIC = (string.ascii_letters + string.digits).encode()
 # A byte-level tokenizer starts a new token at any space that is followed by neither white space nor a special
 # token. These are first bytes of characters that can be neither; Unicode's spaces begin with C2 or E1 to E3.
-_WORD_STARTS = [*(string.ascii_letters + string.digits).encode(), *range(0xC3, 0xE1), *range(0xE4, 0xF5)]
+_WORD_STARTS = [*_ALPHANUMERIC, *range(0xC3, 0xE1), *range(0xE4, 0xF5)]
 _OPENINGS = frozenset(b" %c" % byte for byte in _WORD_STARTS)
+# It also starts one where any of these follows a letter or digit.
+_CLOSERS = frozenset(b".,;:!?\n")
 _NOTHING = pa.scalar(b"", pa.large_binary())
 
 
@@ -38,7 +40,7 @@ class TextEncoder:
         self._tokenizer.no_padding()
         vocabulary = self._tokenizer.get_vocab()
         self.id_type = np.dtype("<u2" if max(vocabulary.values()) < 2**16 else "<u4")
-        self._cuts_at_spaces = _cuts_at_spaces(self._tokenizer, vocabulary)
+        self._can_be_cut = _can_be_cut(self._tokenizer, vocabulary)
         # In a byte-level vocabulary each character of a token stands for one byte of text.
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
@@ -47,7 +49,7 @@ class TextEncoder:
 
     def encode(self, texts: Sequence[str]) -> list[bytes]:
         """Return each text's ids, packed as `id_type`."""
-        if not self._cuts_at_spaces:
+        if not self._can_be_cut:
             return [self._ids(text).tobytes() for text in texts]
         if self._known_bytes > MEMORY_BYTES:
             self._known, self._known_bytes = {}, 0
@@ -65,11 +67,14 @@ class TextEncoder:
 
     def _learn(self, pieces: list[bytes]) -> dict[bytes, bytes]:
         """Tokenize the pieces that begin at a cut in one call, and share the ids out by the bytes that they cover."""
-        inner = [piece for piece in pieces if piece[:2] in _OPENINGS]
-        ids = self._ids(b"".join(inner).decode())
-        ends = np.searchsorted(self._token_bytes[ids].cumsum(), np.cumsum(list(map(len, inner))), side="right")
+        inner = [piece for piece in pieces if piece[:2] in _OPENINGS or piece[0] in _CLOSERS]
+        # Punctuation is put after a word again, so that it cannot join the piece before it.
+        spelled = [b" a" + piece if piece[0] in _CLOSERS else piece for piece in inner]
+        ids = self._ids(b"".join(spelled).decode())
+        ends = np.cumsum(list(map(len, spelled)))
+        bounds = np.searchsorted(self._token_bytes[ids].cumsum(), [ends - list(map(len, inner)), ends], side="right")
         packed = ids.tobytes()
-        learned = dict(zip(inner, [packed[start:end] for start, end in pairwise([0, *(ends * ids.itemsize).tolist()])]))
+        learned = {piece: packed[start:end] for piece, start, end in zip(inner, *(bounds * ids.itemsize).tolist())}
         learned |= {piece: self._ids(piece.decode()).tobytes() for piece in pieces if piece not in learned}
         self._known |= learned
         self._known_bytes += 2 * sum(map(len, pieces)) + _ENTRY_OVERHEAD * len(pieces)
@@ -86,15 +91,19 @@ def _cut(texts: Sequence[str]) -> tuple[pa.Array, np.ndarray]:
     data = np.frombuffer(b"".join(encoded), np.uint8)
     text_offsets = np.cumsum([0, *map(len, encoded)])
     is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[:-2] = (data[:-1] == ord(" ")) & _among(data[1:], _WORD_STARTS)
+    is_cut[1:-1] |= _among(data[:-1], _ALPHANUMERIC) & _among(data[1:], _CLOSERS)
     is_cut[text_offsets] = True
-    spaces = np.flatnonzero(data[:-1] == ord(" "))
-    is_cut[spaces[np.isin(np.arange(256), _WORD_STARTS)[data[spaces + 1]]]] = True
     cuts = np.flatnonzero(is_cut)
     pieces = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
     return pieces, np.searchsorted(cuts, text_offsets)
 
 
-def _cuts_at_spaces(tokenizer: Tokenizer, vocabulary: dict[str, int]) -> bool:
+def _among(data: np.ndarray, members: Container[int]) -> np.ndarray:
+    return np.frombuffer(data.tobytes().translate(bytes(byte in members for byte in range(256))), bool)
+
+
+def _can_be_cut(tokenizer: Tokenizer, vocabulary: dict[str, int]) -> bool:
     """Whether the tokenizer is a plain byte-level BPE, whose tokens cover a text's bytes one for one."""
     splitter, model = tokenizer.pre_tokenizer, tokenizer.model
     return (
@@ -106,7 +115,7 @@ def _cuts_at_spaces(tokenizer: Tokenizer, vocabulary: dict[str, int]) -> bool:
         and not (model.dropout or model.continuing_subword_prefix or model.end_of_word_suffix)
         and vocabulary.keys() >= set(splitter.alphabet())
         and all(
-            re.fullmatch("(?![0-9A-Za-z])[!-~]+", added.content) and not (added.lstrip or added.rstrip)
+            re.fullmatch("(?![0-9A-Za-z]|.*[.,;:!?])[!-~]+", added.content) and not (added.lstrip or added.rstrip)
             for added in tokenizer.get_added_tokens_decoder().values()
         )
     )
