@@ -11,7 +11,7 @@ A *word* is a run of anything but ASCII white space, taken as it stands.
 
 import json
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -21,10 +21,10 @@ from cardledger.llm.arrays import array_sum, let, positions, value_counts
 from cardledger.llm.documents import document_id, document_text
 
 WORD = r"[^\x20\x09-\x0D]+"
-# The classes are disjoint and the usually largest come first. One more bin holds all other characters.
+# The classes are disjoint. White space of all kinds counts as spaces, and one more bin holds all other characters.
 CHARACTER_CLASSES = {
-    "lower_or_uncased": r"[\p{Ll}\p{Lo}\p{Lm}\p{M}]",
-    "space": r"[\x20\x09-\x0D]",
+    "space": " ",
+    "lower_or_uncased": r"[a-z\p{Ll}\p{Lo}\p{Lm}\p{M}]",
     "upper": r"[\p{Lu}\p{Lt}]",
     "punctuation": r"[.,;:'\"()\-]",
     "digit": r"\p{N}",
@@ -84,11 +84,11 @@ def fit_references(documents: DataFrame) -> list[LanguageReference]:
     largest = sizes.where(F.col("count") >= MIN_REFERENCE_DOCUMENTS).orderBy(F.desc("count"), "lang")
     own = [row.lang for row in largest.take(MAX_REFERENCES)]
     language = F.when(F.col("lang").isin(own), F.col("lang")).otherwise(OTHER_LANGUAGES)
-    texts = labelled.select(language.alias("language"), "text")
+    texts = labelled.select(language.alias("language"), _plainly_spaced(F.col("text")).alias("text"))
 
     words = _common_words(texts)
     return [
-        LanguageReference(name, [share / (sum(shares) or 1) for share in shares], [*words[name]], [*words[name].values()])
+        LanguageReference(name, [own / (sum(shares) or 1) for own in shares], [*words[name]], [*words[name].values()])
         for name, size, shares in sorted(_typical_characters(texts).collect())
         if size >= MIN_REFERENCE_DOCUMENTS or not own
     ]
@@ -135,7 +135,8 @@ def _typical_characters(texts: DataFrame) -> DataFrame:
 
 def _common_words(texts: DataFrame) -> dict[str, dict[str, float]]:
     """Per language, its most frequent words of letters alone, with their shares of all its words."""
-    counts = texts.select("language", F.explode(_words(F.col("text"))).alias("word")).groupBy("language", "word").count()
+    words = texts.select("language", F.explode(_words(F.col("text"))).alias("word"))
+    counts = words.groupBy("language", "word").count()
     # Spark applies a limit on the rank inside every task, so only a few rows per task meet in the window.
     # Other words are ranked last instead of being filtered out, so that both results come from one count.
     spelled = F.col("word").rlike(r"\A[\p{L}\p{M}]+\z")
@@ -150,7 +151,7 @@ def _common_words(texts: DataFrame) -> dict[str, dict[str, float]]:
 
 
 def _assessment(references: Sequence[LanguageReference], rules: QualityRules) -> Column:
-    def assess(text: Column, words: Column, classes: Column, repeated: Column) -> Column:
+    def assess(words: Column, classes: Column, repeated: Column) -> Column:
         n_words = F.size(words).cast("bigint")
         failed = (n_words < max(rules.min_words, 1)) | (100 * repeated > rules.max_repeat_percent * n_words)
         count_of = {name: classes[at] for at, name in enumerate(CHARACTER_CLASSES)}
@@ -160,7 +161,7 @@ def _assessment(references: Sequence[LanguageReference], rules: QualityRules) ->
                 n_words.alias("n_words"),
                 (array_sum(classes) - count_of["space"]).alias("word_chars"),
                 count_of["symbol"].cast("bigint").alias("n_symbols"),
-                _duplicate_lines(text).cast("bigint").alias("n_dup_lines"),
+                _duplicate_lines(document_text()).cast("bigint").alias("n_dup_lines"),
                 repeated.alias("n_repeat_words"),
                 failed.alias("base_failed"),
                 (~failed & F.coalesce(nearest["strain"] <= 1, F.lit(True))).alias("kept"),
@@ -170,9 +171,9 @@ def _assessment(references: Sequence[LanguageReference], rules: QualityRules) ->
 
     def measure(text: Column, words: Column) -> Column:
         counts = F.struct(_class_counts(text).alias("classes"), _repeated_words(words).alias("repeated"))
-        return let(counts, lambda bound: assess(text, words, bound["classes"], bound["repeated"]))
+        return let(counts, lambda bound: assess(words, bound["classes"], bound["repeated"]))
 
-    return let(document_text(), lambda text: let(_words(text), lambda words: measure(text, words)))
+    return let(_plainly_spaced(document_text()), lambda text: let(_words(text), lambda words: measure(text, words)))
 
 
 def _nearest_reference(
@@ -182,12 +183,7 @@ def _nearest_reference(
     vocabulary = sorted({word for reference in references for word in reference.words})
     known = F.from_json(F.lit(json.dumps([asdict(reference) for reference in references])), _REFERENCES_TYPE)
     n_words, n_characters = F.size(words), array_sum(classes)
-    digits = list(CHARACTER_CLASSES).index("digit")
-    # One digit always stays, so that no histogram is empty.
-    counted = F.transform(
-        classes,
-        lambda count, at: F.when((at == digits) & (count > 0), F.greatest(count - rules.free_digits, F.lit(1))).otherwise(count),
-    )
+    counted = _without_free_digits(classes, rules.free_digits)
 
     def limit(for_long_text: float, strays: int, length: Column) -> Column:
         # A small share in a bin that the reference lacks adds half that share to the squared distance.
@@ -219,21 +215,33 @@ def _nearest_reference(
     return let(common, lambda counts: F.array_min(F.transform(known, lambda reference: compare(reference, counts))))
 
 
-def _words(text: Column) -> Column:
-    # Splitting at one plain character needs no regular expression and is several times faster.
-    return F.array_remove(F.split(F.regexp_replace(text, r"[\x09-\x0D]", " "), " "), "")
+def _without_free_digits(classes: Column, free: int) -> Column:
+    """One digit always stays, so that no histogram is empty."""
+    digits = list(CHARACTER_CLASSES).index("digit")
+    left = F.greatest(classes[digits] - free, F.least(classes[digits], F.lit(1)))
+    return F.transform(classes, lambda count, at: F.when(at == digits, left).otherwise(count))
+
+
+def _plainly_spaced(text: Column) -> Column:
+    """The text with a space for each white-space character, so that finding them needs no regular expression."""
+    return F.regexp_replace(text, r"[\x09-\x0D]", " ")
+
+
+def _words(spaced: Column) -> Column:
+    return F.array_remove(F.split(spaced, " "), "")
 
 
-def _class_counts(text: Column) -> Column:
-    """The characters per class. Each class is struck out in turn, so later patterns see little text."""
+def _class_counts(spaced: Column) -> Column:
+    """The characters per class. Each class is struck out in turn, so later patterns see few and long runs."""
 
     def lengths(rest: Column, patterns: list[str]) -> Column:
         if not patterns:
             return F.array(F.length(rest), F.lit(0))
-        later = let(F.regexp_replace(rest, f"{patterns[0]}+", ""), lambda less: lengths(less, patterns[1:]))
+        struck = F.replace(rest, F.lit(" ")) if patterns[0] == " " else F.regexp_replace(rest, f"{patterns[0]}+", "")
+        later = let(struck, lambda less: lengths(less, patterns[1:]))
         return F.concat(F.array(F.length(rest)), later)
 
-    left = lengths(text, list(CHARACTER_CLASSES.values()))
+    left = lengths(spaced, list(CHARACTER_CLASSES.values()))
     return let(left, lambda bound: F.array(*(bound[at] - bound[at + 1] for at in range(len(CHARACTER_CLASSES) + 1))))
 
 
@@ -265,7 +273,7 @@ def _repeated_words(words: Column) -> Column:
     return let(F.sort_array(repeats["at"]), covered)
 
 
-def _sharing_a_key(values: Column, key) -> Column:
+def _sharing_a_key(values: Column, key: Callable[[Column], Column]) -> Column:
     """The values whose key, by which they sort first, belongs to another value too."""
 
     def beside_an_equal(ordered: Column) -> Column:
