@@ -10,15 +10,18 @@ A *word* is a run of anything but ASCII white space, taken as it stands.
 """
 
 import json
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
+from functools import partial
+from statistics import median
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardledger.llm.arrays import array_sum, let, positions, value_counts
 from cardledger.llm.documents import document_id, document_text
+from cardledger.session import run_together
 
 WORD = r"[^\x20\x09-\x0D]+"
 # The classes are disjoint. White space of all kinds counts as spaces, and one more bin holds all other characters.
@@ -38,6 +41,9 @@ OTHER_LANGUAGES = "mul"
 
 _REFERENCES_TYPE = "array<struct<language:string,characters:array<double>,words:array<string>,shares:array<double>>>"
 _POSITION_BITS = 32
+# Bands of lengths, each this much longer than the last, go to the folds in turn.
+_BAND_RATIO = 1.2
+_FOLDS = 5
 
 
 @dataclass(frozen=True)
@@ -76,20 +82,25 @@ class QualityRules:
 def fit_references(documents: DataFrame) -> list[LanguageReference]:
     """Count the characters and words of all documents by their `lang`.
 
-    The corpus itself will do as long as most of it is prose. Null and rare languages are counted together,
-    and if even together they are too few to trust, they give a reference only where there is no other.
+    The corpus itself will do as long as most of its different texts are prose. Texts are dealt into folds by
+    length, and every share is the median over the folds. A flood of copies or near copies has one length, so
+    it cannot bend a reference even if it is most of its language.
+
+    Null and rare languages are counted together, and if even together they are too few to trust, they give a
+    reference only where there is no other.
     """
     labelled = documents.select(F.col("lang").cast("string"), document_text()).where(F.col("text").rlike(WORD))
     sizes = labelled.where(F.col("lang").isNotNull()).groupBy("lang").count()
     largest = sizes.where(F.col("count") >= MIN_REFERENCE_DOCUMENTS).orderBy(F.desc("count"), "lang")
     own = [row.lang for row in largest.take(MAX_REFERENCES)]
     language = F.when(F.col("lang").isin(own), F.col("lang")).otherwise(OTHER_LANGUAGES)
-    texts = labelled.select(language.alias("language"), _plainly_spaced(F.col("text")).alias("text"))
+    fold = (F.floor(F.log(_BAND_RATIO, F.octet_length("text"))) % _FOLDS).cast("int")
+    texts = labelled.select(language, fold, _plainly_spaced(F.col("text"))).toDF("language", "fold", "text")
 
-    words = _common_words(texts)
+    words, characters = run_together(documents.sparkSession, partial(_common_words, texts), partial(_characters, texts))
     return [
-        LanguageReference(name, [own / (sum(shares) or 1) for own in shares], [*words[name]], [*words[name].values()])
-        for name, size, shares in sorted(_typical_characters(texts).collect())
+        LanguageReference(name, shares, list(words[name]), list(words[name].values()))
+        for name, (size, shares) in sorted(characters.items())
         if size >= MIN_REFERENCE_DOCUMENTS or not own
     ]
 
@@ -125,28 +136,40 @@ def jensen_shannon_distance(first: Column, second: Column) -> Column:
     return F.sqrt(F.greatest(1 - array_sum(F.zip_with(first, second, overlap), "double") / 2, F.lit(0.0)))
 
 
-def _typical_characters(texts: DataFrame) -> DataFrame:
-    """Per language, its number of texts and each class's median share, which a minority of junk does not move."""
-    counted = texts.select("language", F.explode(F.array(_class_counts(F.col("text")))).alias("counts"))
+def _characters(texts: DataFrame) -> dict[str, tuple[int, list[float]]]:
+    """Per language, its number of texts and the typical share of each character class."""
+    counted = texts.select("language", "fold", F.explode(F.array(_class_counts(F.col("text")))).alias("counts"))
     # Rounding bounds the distinct values that an exact median keeps count of.
     shares = [F.round(F.col("counts")[at] / array_sum(F.col("counts")), 3) for at in range(len(CHARACTER_CLASSES) + 1)]
-    return counted.groupBy("language").agg(F.count("*"), F.array(*map(F.median, shares)))
+    per_fold = counted.groupBy("language", "fold").agg(F.count("*"), F.array(*map(F.median, shares)))
+    sizes, folds = Counter(), defaultdict(list)
+    for language, _, size, medians in per_fold.collect():
+        sizes[language] += size
+        folds[language].append(medians)
+    typical = {language: list(map(median, zip(*own))) for language, own in folds.items()}
+    return {name: (sizes[name], [share / (sum(own) or 1) for share in own]) for name, own in typical.items()}
 
 
 def _common_words(texts: DataFrame) -> dict[str, dict[str, float]]:
-    """Per language, its most frequent words of letters alone, with their shares of all its words."""
-    words = texts.select("language", F.explode(_words(F.col("text"))).alias("word"))
-    counts = words.groupBy("language", "word").count()
-    # Spark applies a limit on the rank inside every task, so only a few rows per task meet in the window.
+    """Per language, its most frequent words of letters alone, with their typical shares of all its words."""
+    words = texts.select("language", "fold", F.explode(_words(F.col("text"))).alias("word"))
+    per_fold = F.array(*(F.count_if(F.col("fold") == fold) for fold in range(_FOLDS)))
+    counts = words.groupBy("language", "word").agg(per_fold.alias("counts"))
     # Other words are ranked last instead of being filtered out, so that both results come from one count.
-    spelled = F.col("word").rlike(r"\A[\p{L}\p{M}]+\z")
-    rank = F.row_number().over(Window.partitionBy("language").orderBy(F.desc("spelled"), F.desc("count"), "word"))
-    common = counts.withColumn("spelled", spelled).withColumn("rank", rank).where(F.col("rank") <= COMMON_WORDS)
-    totals = counts.groupBy("language").agg(F.sum("count").alias("total"))
+    merit = F.struct(
+        F.col("word").rlike(r"\A[\p{L}\p{M}]+\z").alias("spelled"),
+        F.sort_array("counts")[_FOLDS // 2].alias("middle"),
+        F.array_max("counts").alias("most"),
+    )
+    # Spark applies a limit on the rank inside every task, so only a few rows per task meet in the window.
+    rank = F.row_number().over(Window.partitionBy("language").orderBy(F.desc("merit"), "word"))
+    common = counts.withColumn("merit", merit).withColumn("rank", rank).where(F.col("rank") <= COMMON_WORDS)
+    all_words = F.array(*(F.sum(F.col("counts")[fold]) for fold in range(_FOLDS)))
+    totals = counts.groupBy("language").agg(all_words.alias("totals"))
     shares = defaultdict(dict)
     for row in sorted(common.join(totals, "language").collect(), key=lambda row: row.rank):
-        if row.spelled:
-            shares[row.language][row.word] = row["count"] / row.total
+        if row.merit.spelled:
+            shares[row.language][row.word] = median(own / total for own, total in zip(row.counts, row.totals) if total)
     return shares
 
 

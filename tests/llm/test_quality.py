@@ -69,9 +69,10 @@ def test_junk_goes_and_prose_stays_whole_whatever_its_own_label(spark, reference
     assert rows(assess_quality(documents(spark, unseen), references), "reference") == [("ru",), ("de",)]
 
 
-def test_copies_of_one_junk_text_in_a_third_of_the_rows_do_not_turn_the_references(spark):
+@pytest.mark.parametrize("flood", [JUNK[0], JUNK[3], "spam " * 500], ids=["symbols", "keywords", "one word"])
+def test_near_copies_of_junk_that_are_most_of_a_language_do_not_bend_its_reference(spark, flood):
     english = CLEAN[:20]
-    corpus = documents(spark, [*english, *((doc_id, JUNK[0]) for doc_id in range(1000, 1010))])
+    corpus = documents(spark, [*english, *((doc_id, f"{flood} {doc_id}") for doc_id in range(950, 1050))])
     assert bag(drop_low_quality(corpus, fit_references(corpus))) == bag(documents(spark, english))
 
 
