@@ -14,11 +14,12 @@ from collections.abc import Mapping, Sequence
 from fractions import Fraction
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardledger.llm.documents import document_key
+from cardledger.llm.documents import document_id, document_key
 from cardledger.operators.ordering import number_rows
+from cardledger.operators.sizes import shuffle_partitions
 
 # Bounds the broadcast schedule, and with it how finely weights are met.
 MAX_PERIOD = 50_000
@@ -80,7 +81,7 @@ def schedule_mixture(
 
     Rows whose `source` is null or not among the weights form one source, weighed under `None`. Rows of a
     source without a positive weight get no slot; a weighed source without rows is ignored. Repeated rows
-    count as separate documents, and texts matter only to order rows that share an id.
+    count as separate documents, and `text`, which may be absent, only orders rows that share an id.
 
     Args:
         weights: relative shares of the blocks, for at most `MAX_PERIOD` sources.
@@ -92,7 +93,7 @@ def schedule_mixture(
         the block), `release`, `deadline`, `slot` and `selected` (whether the slot lies before the end).
     """
     if block_size < 1 or epochs < 1 or len(weights) > MAX_PERIOD or any(weight < 0 for weight in weights.values()):
-        raise ValueError(f"mixing needs a positive block size and epochs, and at most {MAX_PERIOD} weights of 0 or more")
+        raise ValueError(f"block size and epochs must be positive, with up to {MAX_PERIOD} weights of 0 or more")
     source = F.col("source").cast("string")
     stream = F.when(source.isin([name for name in weights if name is not None]), source).alias("stream")
     sizes = dict(documents.groupBy(stream).count().collect())
@@ -102,10 +103,9 @@ def schedule_mixture(
         F.struct("*").alias("document"),
         stream,
         F.xxhash64(F.lit(seed), "doc_id").alias("lot"),
-        document_key().alias("key"),
+        (document_key() if "text" in documents.columns else document_id()).alias("key"),
     )
-    partitions = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    slice_rows = max(sum(sizes.values()) // (2 * partitions), MIN_SLICE_ROWS)
+    slice_rows = max(sum(sizes.values()) // (2 * shuffle_partitions(documents)), MIN_SLICE_ROWS)
     ranked = number_rows(shuffled, "rank", ["lot", "key"], ["stream"], start=0, slice_rows=slice_rows)
     ranked = ranked.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(epochs - 1))))
 
@@ -126,7 +126,9 @@ def schedule_mixture(
     )
 
 
-def mix_sources(documents: DataFrame, weights: Weights, block_size: int = 1, epochs: int = 1, seed: int = 0) -> DataFrame:
+def mix_sources(
+    documents: DataFrame, weights: Weights, block_size: int = 1, epochs: int = 1, seed: int = 0
+) -> DataFrame:
     """Return the rows that `schedule_mixture` selects, with all their columns, sorted into the mixture's order."""
     schedule = schedule_mixture(documents, weights, block_size, epochs, seed)
     return schedule.where("selected").orderBy("slot", "place").select("document.*")

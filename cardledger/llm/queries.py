@@ -85,9 +85,9 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its window and slot in a mixture that holds the largest sources back, and whether it is used."""
-    documents = read_corpus_table(spark, data_dir, "documents")
+    documents = read_corpus_table(spark, data_dir, "documents").select("doc_id", "source")
     schedule = schedule_mixture(documents, tempered_weights(documents))
-    return schedule.select("document.doc_id", "document.source", "weight", "block", "release", "deadline", "slot", "selected")
+    return schedule.select("document.*", "weight", "block", "release", "deadline", "slot", "selected")
 
 
 def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,7 +105,8 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_record_round_trip(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
     """Write the documents as token records, and return each one's place, length and checksum as read back."""
     folder = scratch_folder(spark, "tokens")
-    write_token_records(read_corpus_table(spark, data_dir, "documents"), folder, tokenizer_file or default_tokenizer_file())
+    documents = read_corpus_table(spark, data_dir, "documents")
+    write_token_records(documents, folder, tokenizer_file or default_tokenizer_file())
     records = read_token_records(spark, folder)
     return records.select("doc_id", "start", "n_tokens", F.crc32("packed_ids").alias("ids_crc32"))
 
