@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardledger.llm.arrays import array_sum, merged_spans
-from cardledger.llm.documents import document_key
+from cardledger.llm.documents import KEY_TYPE, document_key
 from cardledger.llm.tasks import map_partitions
 from cardledger.llm.winnowing import SEED_TYPE, hash_words, seeds, split_words, winnow
 from cardledger.operators.joins import join_many
@@ -59,7 +59,7 @@ def find_contamination(
         bloom=documents.sparkSession.sparkContext.broadcast(cells),
     )
     texts = documents.select(document_key().alias("key"), F.col("text").cast("binary"))
-    schema = f"key {texts.schema['key'].dataType.simpleString()}, n_words bigint, seeds array<{SEED_TYPE}>"
+    schema = f"key {KEY_TYPE}, n_words bigint, seeds array<{SEED_TYPE}>"
     probed = materialize(map_partitions(texts, probe, schema), "document-seeds")
 
     matches = _extended_hits(probed.select("key", F.inline("seeds")), item_seeds)

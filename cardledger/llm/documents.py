@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+KEY_TYPE = "struct<doc_id:bigint, text_hash:bigint>"
+
 
 def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Return the table `<name>.parquet` of a folder."""
@@ -21,7 +23,8 @@ def document_text() -> Column:
 
 def document_key() -> Column:
     """A join key that is never null and that tells apart different texts under one id."""
-    return F.struct(document_id(), F.xxhash64("text").alias("text_hash"))
+    # With nullable fields, like a key read from Parquet, it needs no cast and no new shuffle to be joined with one.
+    return F.struct(document_id(), F.xxhash64("text")).cast(KEY_TYPE)
 
 
 def is_held_out(folds: int = 5) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_digest
 
-from cardledger.llm.documents import document_key
+from cardledger.llm.documents import KEY_TYPE, document_key
 from cardledger.llm.hamming import link_near_fingerprints
 from cardledger.llm.tasks import map_partitions
 from cardledger.operators.components import connected_components
@@ -61,7 +61,7 @@ def find_near_duplicates(
     prints = map_partitions(
         texts,
         lambda rows: ((key, simhash(text, shingle_words)) for key, text in rows),
-        f"key {texts.schema['key'].dataType.simpleString()}, fingerprint bigint",
+        f"key {KEY_TYPE}, fingerprint bigint",
     )
     prints = materialize(prints, "fingerprints")
     precedence = F.struct(F.col("key.doc_id").isNull().alias("nameless"), "key")
@@ -87,7 +87,8 @@ def drop_near_duplicates(
     """Keep exactly one row of each group of `find_near_duplicates`, with all its columns: that with the smallest id."""
     groups = find_near_duplicates(documents, shingle_words, max_distance)
     keyed = documents.select(F.struct("*").alias("row"), document_key().alias("key"))
-    # Repeats of a row are dropped inside each task first, and the join reuses the window's shuffle.
+    # Repeats of a row are dropped inside each task first, so any number of them costs one row per task.
     repeat_number = F.row_number().over(Window.partitionBy("key").orderBy("key"))
     once = keyed.withColumn("repeat", repeat_number).where(F.col("repeat") == 1)
-    return once.join(groups.where("is_first").select("key"), "key", "left_semi").select("row.*")
+    # An inner join reuses the window's shuffle. Spark would move a semi join below it and shuffle the texts twice.
+    return once.join(groups.where("is_first").select("key").distinct(), "key").select("row.*")

@@ -98,6 +98,8 @@ def test_exactly_one_whole_row_of_each_group_stays_when_one_text_is_a_third_of_a
     copies = [(doc_id, prose(0).upper()) for doc_id in (None, *range(5, 55))]
     kept = [*unique, (4, prose(0)), (60, None), (None, prose(1))]
     survivors = drop_near_duplicates(documents(spark, [*copies, *kept, *kept[-3:], (61, " ")]))
+    above_the_texts = plan(survivors).partition("Scan")[0]
+    assert "WindowGroupLimit" in above_the_texts and above_the_texts.count("Exchange") == 1
     assert bag(survivors) == bag(documents(spark, kept))
 
 
