@@ -10,7 +10,7 @@ A *word* is a run of anything but ASCII white space, taken as it stands.
 """
 
 import json
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 from functools import partial
@@ -44,6 +44,8 @@ _POSITION_BITS = 32
 # Bands of lengths, each this much longer than the last, go to the folds in turn.
 _BAND_RATIO = 1.2
 _FOLDS = 5
+# A fold with less text is too noisy to have a say beside the others.
+_MIN_FOLD_WORDS, _MIN_FOLD_CHARACTERS = 100, 500
 
 
 @dataclass(frozen=True)
@@ -139,15 +141,24 @@ def jensen_shannon_distance(first: Column, second: Column) -> Column:
 def _characters(texts: DataFrame) -> dict[str, tuple[int, list[float]]]:
     """Per language, its number of texts and the typical share of each character class."""
     counted = texts.select("language", "fold", F.explode(F.array(_class_counts(F.col("text")))).alias("counts"))
-    # Rounding bounds the distinct values that an exact median keeps count of.
-    shares = [F.round(F.col("counts")[at] / array_sum(F.col("counts")), 3) for at in range(len(CHARACTER_CLASSES) + 1)]
-    per_fold = counted.groupBy("language", "fold").agg(F.count("*"), F.array(*map(F.median, shares)))
-    sizes, folds = Counter(), defaultdict(list)
-    for language, _, size, medians in per_fold.collect():
-        sizes[language] += size
-        folds[language].append(medians)
-    typical = {language: list(map(median, zip(*own))) for language, own in folds.items()}
-    return {name: (sizes[name], [share / (sum(own) or 1) for share in own]) for name, own in typical.items()}
+    length = array_sum(F.col("counts"))
+    # Rounding bounds the distinct values that an exact median keeps count of. Texts weigh by their length.
+    shares = [F.round(F.col("counts")[at] / length, 3) for at in range(len(CHARACTER_CLASSES) + 1)]
+    medians = F.array(*(F.percentile(share, 0.5, length) for share in shares))
+    per_fold = counted.groupBy("language", "fold").agg(F.count("*"), F.sum(length), medians)
+    folds, found = defaultdict(list), {}
+    for language, _, *figures in per_fold.collect():
+        folds[language].append(figures)
+    for language, own in folds.items():
+        sizes, lengths, histograms = zip(*own)
+        typical = [_across_folds(values, lengths, _MIN_FOLD_CHARACTERS) for values in zip(*histograms)]
+        found[language] = sum(sizes), [share / (sum(typical) or 1) for share in typical]
+    return found
+
+
+def _across_folds(values: Sequence[float], sizes: Sequence[int], least: int) -> float:
+    """The median over the folds of at least some size, or else over the largest."""
+    return median(value for value, size in zip(values, sizes) if size >= min(least, max(sizes)))
 
 
 def _common_words(texts: DataFrame) -> dict[str, dict[str, float]]:
@@ -169,7 +180,8 @@ def _common_words(texts: DataFrame) -> dict[str, dict[str, float]]:
     shares = defaultdict(dict)
     for row in sorted(common.join(totals, "language").collect(), key=lambda row: row.rank):
         if row.merit.spelled:
-            shares[row.language][row.word] = median(own / total for own, total in zip(row.counts, row.totals) if total)
+            in_folds = [own / max(total, 1) for own, total in zip(row.counts, row.totals)]
+            shares[row.language][row.word] = _across_folds(in_folds, row.totals, _MIN_FOLD_WORDS)
     return shares
 
 
