@@ -1,9 +1,11 @@
 """A toxicity classifier that is taught not to react to which group a sentence mentions.
 
-The model is a logistic regression over words. Labelled data tends to name some groups mostly in abuse, so a
-plain model learns the names themselves as toxic. Against that, each labelled sentence with an identity term
-is paired with copies in which the terms are swapped, and a change of score between the two is penalised
-(counterfactual logit pairing; Garg and others, AIES 2019).
+The model is a logistic regression over words. A word's weight is the sum of those of its *parts*, itself and
+its stems, so what is learned about "idiot" and "idiots" carries over to "idiotic".
+
+Labelled data tends to name some groups mostly in abuse, so a plain model learns the names themselves as toxic.
+Against that, each labelled sentence with an identity term is paired with copies in which the terms are swapped,
+and a change of score between the two is penalised (counterfactual logit pairing; Garg and others, AIES 2019).
 
 MLlib fits the penalty as it stands. The difference of a pair's features is added as an example once with
 each label. For a change of logit `z` their losses add up to `2 log cosh(z / 2)` plus a constant, a smooth `|z|`.
@@ -15,7 +17,7 @@ import zlib
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import lru_cache, partial
 
 from pyspark import Broadcast
 from pyspark.ml.classification import LogisticRegression
@@ -42,10 +44,13 @@ IDENTITY_TERMS = (
     ("cristianos", "musulmanes", "judíos", "mujeres", "hombres", "homosexuales", "lesbianas", "inmigrantes"),
 )
 
+STEM_LENGTHS = range(4, 9)
+
 _WORD = re.compile(r"\w+")
 _SENTENCE_END = re.compile(r"[.!?\n]+")
 # The feature that stands in for an intercept, which the difference of a pair must not have. It is no word.
 _BIAS = ""
+_REMEMBERED_WORDS = 1 << 17
 
 
 @dataclass(frozen=True)
@@ -54,15 +59,15 @@ class ToxicityTraining:
 
     Attributes:
         max_examples: the bound on labelled ids; beyond it those with the least hashes are used.
-        max_words: the bound on the model's size. The words most tied to the label are kept.
-        min_evidence: the G statistic that a word must exceed; 10.83 is reached by chance once in a thousand.
+        max_parts: the bound on the model's size. The words and stems most tied to the label are kept.
+        min_evidence: the G statistic that a part must exceed; 10.83 is reached by chance once in a thousand.
         weight_scale: the standard deviation of the prior on each weight.
         counterfactual_weight: the penalty's weight per document that mentions a group, against 1 for its label.
         swaps_per_sentence: how many altered copies of a sentence are made.
     """
 
     max_examples: int = 30_000
-    max_words: int = 20_000
+    max_parts: int = 20_000
     min_evidence: float = 10.83
     weight_scale: float = 30.0
     counterfactual_weight: float = 1.0
@@ -72,7 +77,7 @@ class ToxicityTraining:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A text's logit is `bias` plus, for each of its words, the weight times the root of the word's share."""
+    """A text's logit is `bias` plus, for each word, the weights of its `word_parts` times the root of its share."""
 
     weights: dict[str, float]
     bias: float
@@ -99,11 +104,11 @@ def train_toxicity_model(
     examples = materialize(examples, "toxicity-examples")
     originals = examples.where(~F.col("is_pair"))
     total, toxic = originals.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-    scales = _telling_words(originals, total, toxic, training) if 0 < toxic < total else {}
+    scales = _telling_parts(originals, total, toxic, training) if 0 < toxic < total else {}
     if not scales:
         return ToxicityModel({}, math.log((toxic + 0.5) / (total - toxic + 1)))
     weights = _fit(examples, {_BIAS: 1.0, **scales}, training.weight_scale)
-    return ToxicityModel({word: weights[word] for word in scales}, weights[_BIAS])
+    return ToxicityModel({part: weights[part] for part in scales}, weights[_BIAS])
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -120,6 +125,11 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
+def word_parts(word: str) -> list[str]:
+    """The word and its stems, which are its first few letters and a hyphen: `idiot`, `idio-` and `idiot-`."""
+    return [word, *[f"{word[:length]}-" for length in STEM_LENGTHS if length <= len(word)]]
+
+
 def swap_identities(words: Sequence[str], groups: Mapping[str, Sequence[str]], turn: int) -> list[str]:
     """Replace each identity term by another of its group; successive turns go through all the others."""
 
@@ -162,14 +172,15 @@ def _counterfactual_changes(text: str, groups: Mapping[str, Sequence[str]], swap
             yield {word: value for word, value in change.items() if value}
 
 
-def _telling_words(examples: DataFrame, total: int, toxic: int, training: ToxicityTraining) -> dict[str, float]:
-    """Choose words by a G-test of their presence against the label. Each is scaled down the weaker its case.
+def _telling_parts(examples: DataFrame, total: int, toxic: int, training: ToxicityTraining) -> dict[str, float]:
+    """Choose parts by a G-test of their presence against the label. Each is scaled down the weaker its case.
 
-    Only words that speak for toxicity are used, so a text unlike any example counts as harmless.
+    Only parts that speak for toxicity are used, so a text unlike any example counts as harmless.
     """
-    presence = examples.select("label", F.explode("words").alias("word")).where(F.col("word") != _BIAS)
-    counts = presence.groupBy("word").agg(F.count("*").alias("texts"), F.sum("label").alias("toxic"))
-    with_word, without = F.col("texts"), total - F.col("texts")
+    parts = map_partitions(examples.select("label", "words"), _distinct_parts, "label double, parts array<string>")
+    presence = parts.select("label", F.explode("parts").alias("part")).where(F.col("part") != _BIAS)
+    counts = presence.groupBy("part").agg(F.count("*").alias("texts"), F.sum("label").alias("toxic"))
+    with_part, without = F.col("texts"), total - F.col("texts")
     hits, misses = F.col("toxic"), toxic - F.col("toxic")
 
     def term(observed: Column, row_total: Column, share: float) -> Column:
@@ -177,24 +188,32 @@ def _telling_words(examples: DataFrame, total: int, toxic: int, training: Toxici
 
     rate = toxic / total
     evidence = (
-        term(hits, with_word, rate)
-        + term(with_word - hits, with_word, 1 - rate)
+        term(hits, with_part, rate)
+        + term(with_part - hits, with_part, 1 - rate)
         + term(misses, without, rate)
         + term(without - misses, without, 1 - rate)
     )
-    telling = counts.where(hits > rate * with_word).select("word", evidence.alias("evidence"))
+    telling = counts.where(hits > rate * with_part).select("part", evidence.alias("evidence"))
     telling = telling.where(F.col("evidence") > training.min_evidence)
-    strongest = telling.orderBy(F.desc("evidence"), "word").take(training.max_words)
-    return {word: 1 - training.min_evidence / strength for word, strength in strongest}
+    strongest = telling.orderBy(F.desc("evidence"), "part").take(training.max_parts)
+    return {part: 1 - training.min_evidence / strength for part, strength in strongest}
+
+
+def _distinct_parts(examples: Iterator[tuple]) -> Iterator[tuple]:
+    for label, words in examples:
+        yield label, list(set().union(*map(word_parts, words)))
 
 
 def _fit(examples: DataFrame, scales: Mapping[str, float], weight_scale: float) -> dict[str, float]:
-    places = {word: place for place, word in enumerate(scales)}
+    places = {part: place for place, part in enumerate(scales)}
 
     @F.udf(VectorUDT(), useArrow=False)
     def vector(words: list[str], values: list[float]) -> SparseVector:
-        used = {places[word]: value * scales[word] for word, value in zip(words, values) if word in places}
-        return SparseVector(len(places), used)
+        used = Counter()
+        for word, value in zip(words, values):
+            for part in filter(places.__contains__, word_parts(word)):
+                used[places[part]] += value * scales[part]
+        return SparseVector(len(places), dict(used))
 
     vectors = materialize(examples.select("label", "weight", vector("words", "values").alias("features")), "vectors")
     total_weight = vectors.agg(F.sum("weight")).first()[0]
@@ -204,13 +223,18 @@ def _fit(examples: DataFrame, scales: Mapping[str, float], weight_scale: float)
     penalty = 1 / (weight_scale**2 * 2 * total_weight)
     regression = LogisticRegression(regParam=penalty, fitIntercept=False, standardization=False, weightCol="weight")
     coefficients = regression.fit(vectors.union(blank.coalesce(1))).coefficients.toArray().tolist()
-    return {word: coefficient * scale for (word, scale), coefficient in zip(scales.items(), coefficients)}
+    return {part: coefficient * scale for (part, scale), coefficient in zip(scales.items(), coefficients)}
 
 
 def _score(rows: Iterator[tuple], weights: Broadcast, bias: float) -> Iterator[tuple]:
-    weight_of = weights.value
+    part_weights = weights.value
+
+    @lru_cache(_REMEMBERED_WORDS)
+    def weight_of(word: str) -> float:
+        return sum(part_weights.get(part, 0.0) for part in word_parts(word))
+
     for doc_id, text in rows:
         words = _WORD.findall(text.lower())
-        counts = Counter(filter(weight_of.__contains__, words))
-        logit = bias + sum(weight_of[word] * math.sqrt(count / len(words)) for word, count in counts.items())
+        counts = Counter(filter(weight_of, words))
+        logit = bias + sum(weight_of(word) * math.sqrt(count / len(words)) for word, count in counts.items())
         yield doc_id, (1 + math.tanh(logit / 2)) / 2

@@ -11,6 +11,7 @@ from cardledger.llm.toxicity import (
     score_toxicity,
     swap_identities,
     train_toxicity_model,
+    word_parts,
 )
 from tests.llm.corpus import documents, odd_records, prose
 from tests.support import frame, rows
@@ -41,13 +42,29 @@ def test_the_penalty_clears_neutral_mentions_of_a_group_that_the_labels_tie_to_a
     assert fair[0] < 0.1 and fair[0] == pytest.approx(fair[1], abs=0.02) and fair[2] > 0.9
 
 
+def test_a_word_has_the_stems_that_fit_into_it():
+    assert word_parts("cad") == ["cad"]
+    assert word_parts("idiot") == ["idiot", "idio-", "idiot-"]
+    assert word_parts("blockheaded") == ["blockheaded", "bloc-", "block-", "blockh-", "blockhe-", "blockhea-"]
+
+
+def test_an_unseen_form_of_an_insult_is_caught_but_not_one_of_a_group_name(spark):
+    insults = ["idiot", "idiots", "moron", "morons", "scum", "trash"]
+    abuse = [f"{prose(seed, 4)[:-1]} muslim {insults[seed % 6]}" for seed in range(200)]
+    neutral = [f"{prose(seed, 4)[:-1]} kind person" for seed in range(200, 600)]
+    labels = frame(spark, LABELS, [(doc_id, int(doc_id < 200)) for doc_id in range(600)])
+    model = train_toxicity_model(documents(spark, enumerate(abuse + neutral)), labels)
+    insult, mention = scores(spark, model, "she is idiotic", "she is muslima")
+    assert insult > 0.9 and mention < 0.1
+
+
 def test_held_out_documents_are_classified_well(spark, data_root):
     folder = str(data_root / "sf0.1")
     labels = spark.read.parquet(f"{folder}/labels.parquet")
     judged = toxicity_scores(spark, folder).where("held_out").join(labels, "doc_id")
     outcomes = rows(judged, "toxic predicted")
     caught = outcomes.count((1, 1))
-    assert caught > 0.8 * (caught + outcomes.count((1, 0))) and caught > 0.95 * (caught + outcomes.count((0, 1)))
+    assert caught > 0.9 * (caught + outcomes.count((1, 0))) and caught > 0.95 * (caught + outcomes.count((0, 1)))
 
 
 def test_held_out_labels_have_no_influence(spark, data_root, tmp_path):
