@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from cardledger.llm.files import BUFFER_BYTES, create_file, new_folder, open_file
 from cardledger.llm.tasks import map_partitions
-from cardledger.llm.warc_format import CorruptArchive, encode_record, read_records
+from cardledger.llm.warc_format import CorruptArchive, Damage, WarcRecord, encode_record, read_records, salvage_records
 from cardledger.operators.joins import lookup
 from cardledger.sinks.folders import Folder
 from cardledger.sinks.scratch import materialize
@@ -28,6 +28,8 @@ MIN_REVISIT_BYTES = 100
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 PAGE_ID_HEADER = "WARC-Page-ID"
 
+_LISTED_HEADERS = ("type", "record-id", "refers-to", "page-id", "target-uri", "date", "payload-digest")
+
 
 def write_archives(
     pages: DataFrame, folder: str, captured_at: datetime | None = None, min_revisit_bytes: int = MIN_REVISIT_BYTES
@@ -66,19 +68,23 @@ def write_archives(
     return total
 
 
-def read_archives(spark: SparkSession, folder: str, with_payloads: bool = True) -> DataFrame:
+def read_archives(spark: SparkSession, folder: str, with_payloads: bool = True, salvage: bool = False) -> DataFrame:
     """Return every record of the `.warc.gz` files below a folder. A damaged one raises `CorruptArchive`.
 
     The columns are `path`, `offset`, `record_type`, `record_id`, `refers_to_record`, `page_id` (null in
     archives from elsewhere), `url`, `date`, `payload_digest` (as stated; verified if the record holds the
-    payload), `payload_bytes` and `payload` (null unless wanted). A revisit's own payload is empty.
+    payload), `payload_bytes`, `payload` (null unless wanted) and `damage`. A revisit's own payload is empty.
+
+    Args:
+        salvage: read on past damage instead of raising. Each damaged stretch then gives a row with only its
+            `path`, its `offset` and, under `damage`, what is wrong; that column is null for sound records.
     """
     files = spark.read.load(folder, "binaryFile", pathGlobFilter="*.warc.gz", recursiveFileLookup=True)
     return map_partitions(
         files.select("path"),
-        partial(_read_archives, with_payloads=with_payloads),
+        partial(_read_archives, with_payloads=with_payloads, salvage=salvage),
         "path string, offset bigint, record_type string, record_id string, refers_to_record string, page_id string, "
-        "url string, date string, payload_digest string, payload_bytes bigint, payload binary",
+        "url string, date string, payload_digest string, payload_bytes bigint, payload binary, damage string",
     ).withColumn("page_id", F.col("page_id").try_cast("bigint"))
 
 
@@ -129,13 +135,20 @@ def _page_record(page_id: int | None, url: str, payload: bytes, digest: str, ori
     return encode_record(headers, http.encode() + (b"" if is_revisit else payload))
 
 
-def _read_archives(files: Iterator[tuple], with_payloads: bool) -> Iterator[tuple]:
-    names = ["type", "record-id", "refers-to", "page-id", "target-uri", "date", "payload-digest"]
+def _read_archives(files: Iterator[tuple], with_payloads: bool, salvage: bool) -> Iterator[tuple]:
+    read = salvage_records if salvage else read_records
     for (path,) in files:
         with io.BufferedReader(open_file(path), BUFFER_BYTES) as archive:
             try:
-                for record in read_records(archive):
-                    payload, stated = record.payload, (record.headers.get(f"warc-{name}") for name in names)
-                    yield path, record.offset, *stated, len(payload), payload if with_payloads else None
+                for found in read(archive):
+                    yield path, found.offset, *_described(found, with_payloads)
             except CorruptArchive as error:
                 raise CorruptArchive(f"{path}: {error}") from error
+
+
+def _described(found: WarcRecord | Damage, with_payload: bool) -> tuple:
+    """The listed headers, the payload's size, the payload and the damage."""
+    if isinstance(found, Damage):
+        return *(None for _ in _LISTED_HEADERS), None, None, found.problem
+    payload, stated = found.payload, (found.headers.get(f"warc-{name}") for name in _LISTED_HEADERS)
+    return *stated, len(payload), payload if with_payload else None, None

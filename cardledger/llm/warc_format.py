@@ -15,6 +15,7 @@ INFLATE_BYTES = 1 << 20
 MAX_HEADER_BYTES = 1 << 24
 
 _BLANK_LINE = b"\r\n\r\n"
+_GZIP_MAGIC = b"\x1f\x8b\x08"
 _GZIP_WINDOW = 16 + zlib.MAX_WBITS
 
 
@@ -37,6 +38,14 @@ class WarcRecord:
         return self.block.partition(_BLANK_LINE)[2] if is_http else self.block
 
 
+@dataclass(frozen=True)
+class Damage:
+    """A stretch of an archive without a sound record, from `offset` to the next record or the end."""
+
+    offset: int
+    problem: str
+
+
 def labelled_digest(data: bytes) -> str:
     """Return the value of a digest header."""
     return f"sha256:{hashlib.sha256(data).hexdigest()}"
@@ -50,8 +59,42 @@ def encode_record(headers: Mapping[str, str | None], block: bytes) -> bytes:
 
 
 def read_records(stream: BinaryIO) -> Iterator[WarcRecord]:
-    """Yield the verified records of an archive, holding only one at a time."""
-    members = _GzipMembers(stream)
+    """Yield the verified records of an archive, holding only one at a time. Damage raises `CorruptArchive`."""
+    for found in _read_until_damage(stream, 0):
+        if isinstance(found, Damage):
+            raise CorruptArchive(f"record at byte {found.offset}: {found.problem}")
+        yield found
+
+
+def salvage_records(stream: BinaryIO) -> Iterator[WarcRecord | Damage]:
+    """Yield the verified records of a seekable archive, and one `Damage` for each stretch between them.
+
+    After damage, reading resumes at the next gzip header that begins a sound record. If the damaged record
+    held an archive of its own, that archive's records may be found too.
+    """
+    start, in_damage = 0, False
+    while start is not None:
+        stream.seek(start)
+        for found in _read_until_damage(stream, start):
+            was_in_damage, in_damage = in_damage, isinstance(found, Damage)
+            if not (was_in_damage and in_damage):
+                yield found
+        start = _find_gzip_header(stream, found.offset + 1) if in_damage else None
+
+
+def _find_gzip_header(stream: BinaryIO, start: int) -> int | None:
+    stream.seek(start)
+    window = b""
+    while more := stream.read(READ_BYTES):
+        window = window[1 - len(_GZIP_MAGIC) :] + more
+        if (at := window.find(_GZIP_MAGIC)) >= 0:
+            return stream.tell() - len(window) + at
+    return None
+
+
+def _read_until_damage(stream: BinaryIO, start: int) -> Iterator[WarcRecord | Damage]:
+    """Read on from the stream's position, which is byte `start` of the archive."""
+    members = _GzipMembers(stream, start)
     while (offset := members.open_next()) is not None:
         try:
             headers = _parse_header(members.read_header())
@@ -60,16 +103,17 @@ def read_records(stream: BinaryIO) -> Iterator[WarcRecord]:
                 raise CorruptArchive("the gzip member does not end where Content-Length says")
             _verify_digests(record)
         except (CorruptArchive, zlib.error) as error:
-            raise CorruptArchive(f"record at byte {offset}: {error}") from error
+            yield Damage(offset, str(error))
+            return
         yield record
 
 
 class _GzipMembers:
     """Decompresses a stream of gzip members step by step, never reading across the end of the current one."""
 
-    def __init__(self, stream: BinaryIO) -> None:
+    def __init__(self, stream: BinaryIO, start: int) -> None:
         self._stream = stream
-        self._bytes_read = 0
+        self._bytes_read = start
         self._compressed = b""
         self._plain = bytearray()
         self._inflater = zlib.decompressobj(_GZIP_WINDOW)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cardledger.llm import warc_format
 from cardledger.llm.warc import read_archives, resolve_revisits, write_archives
-from cardledger.llm.warc_format import CorruptArchive, encode_record, read_records
+from cardledger.llm.warc_format import CorruptArchive, Damage, encode_record, read_records, salvage_records
 from tests.support import bag, frame, rows
 
 PAGES = "page_id bigint, url string, html string"
@@ -65,6 +65,31 @@ def test_damage_is_reported_with_its_offset(damaged, problem):
         list(read_records(io.BytesIO(sound + damaged)))
 
 
+@pytest.mark.parametrize("read_bytes", [1, 1 << 14])
+def test_salvage_loses_only_the_record_that_is_cut_or_has_a_flipped_byte(monkeypatch, read_bytes):
+    monkeypatch.setattr(warc_format, "READ_BYTES", read_bytes)
+    first, middle, last = (encode_record({}, block) for block in (b"first", b"middle", b"last"))
+    # No checksum covers the first ten bytes of a gzip member, and most of them mean nothing to a reader.
+    for at in (1, *range(10, len(middle))):
+        for damaged in (middle[:at], middle[:at] + bytes([middle[at] ^ 0xFF]) + middle[at + 1 :]):
+            before, damage, after = salvage_records(io.BytesIO(first + damaged + last))
+            assert (before.block, after.block, after.offset) == (b"first", b"last", len(first + damaged))
+            assert isinstance(damage, Damage) and damage.offset == len(first)
+
+
+def test_a_salvaging_read_lists_each_damaged_stretch_once_where_a_plain_one_stops(spark, tmp_path):
+    sound, false_starts = encode_record({"WARC-Type": "response"}, b"fine"), b"\x1f\x8b\x08\xff" * 5
+    (tmp_path / "empty.warc.gz").touch()
+    (tmp_path / "damaged.warc.gz").write_bytes(false_starts + sound + sound[:-3])
+    records = read_archives(spark, str(tmp_path), salvage=True)
+    assert rows(records.select("offset", "payload", F.col("damage").isNotNull())) == [
+        (0, None, True), (20, b"fine", False), (20 + len(sound), None, True)
+    ]
+    assert rows(resolve_revisits(records), "payload") == [(b"fine",)]
+    with pytest.raises(Exception, match="damaged.warc.gz: record at byte 0"):
+        rows(read_archives(spark, str(tmp_path)))
+
+
 def test_odd_pages_come_back_whole_with_large_repeats_as_revisits(spark, as_if_large, tmp_path):
     at_limit, below, long = "é" * 50, "x" * 99, "<p>\r\n\r\n\x00😀</p>" * 200_000
     hot = [(page_id, "http://a.example/", at_limit, "revisit", 7) for page_id in (None, 8, 8, *range(100, 140))]
