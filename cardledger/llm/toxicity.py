@@ -17,7 +17,7 @@ import zlib
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import lru_cache, partial
+from functools import partial
 
 from pyspark import Broadcast
 from pyspark.ml.classification import LogisticRegression
@@ -50,7 +50,8 @@ _WORD = re.compile(r"\w+")
 _SENTENCE_END = re.compile(r"[.!?\n]+")
 # The feature that stands in for an intercept, which the difference of a pair must not have. It is no word.
 _BIAS = ""
-_REMEMBERED_WORDS = 1 << 17
+# A word shares so many first letters with all its parts, so most words are ruled out without being split.
+_OPENING = min(STEM_LENGTHS)
 
 
 @dataclass(frozen=True)
@@ -206,13 +207,15 @@ def _distinct_parts(examples: Iterator[tuple]) -> Iterator[tuple]:
 
 def _fit(examples: DataFrame, scales: Mapping[str, float], weight_scale: float) -> dict[str, float]:
     places = {part: place for place, part in enumerate(scales)}
+    openings = {part[:_OPENING] for part in scales}
 
     @F.udf(VectorUDT(), useArrow=False)
     def vector(words: list[str], values: list[float]) -> SparseVector:
         used = Counter()
         for word, value in zip(words, values):
-            for part in filter(places.__contains__, word_parts(word)):
-                used[places[part]] += value * scales[part]
+            if word[:_OPENING] in openings:
+                for part in filter(places.__contains__, word_parts(word)):
+                    used[places[part]] += value * scales[part]
         return SparseVector(len(places), dict(used))
 
     vectors = materialize(examples.select("label", "weight", vector("words", "values").alias("features")), "vectors")
@@ -228,13 +231,13 @@ def _fit(examples: DataFrame, scales: Mapping[str, float], weight_scale: float)
 
 def _score(rows: Iterator[tuple], weights: Broadcast, bias: float) -> Iterator[tuple]:
     part_weights = weights.value
+    openings = {part[:_OPENING] for part in part_weights}
 
-    @lru_cache(_REMEMBERED_WORDS)
     def weight_of(word: str) -> float:
         return sum(part_weights.get(part, 0.0) for part in word_parts(word))
 
     for doc_id, text in rows:
         words = _WORD.findall(text.lower())
-        counts = Counter(filter(weight_of, words))
+        counts = Counter([word for word in words if word[:_OPENING] in openings])
         logit = bias + sum(weight_of(word) * math.sqrt(count / len(words)) for word, count in counts.items())
         yield doc_id, (1 + math.tanh(logit / 2)) / 2
