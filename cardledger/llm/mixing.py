@@ -4,57 +4,68 @@ Each source is shuffled and cut into blocks. Block `k` of a source with weight `
 `floor(k / w)` and is due before slot `ceil((k + 1) / w)`, and each slot goes to the released block with the
 earliest deadline. After any number of slots, every source is then less than one block from its share.
 
-With weights in whole numbers that order repeats after their sum, the *period*. Only one period is worked out
-in sequence; every block's slot then follows from its number, in parallel.
+With weights in whole numbers that order repeats after their sum, the *period*. Only one period is worked out,
+a short one in sequence and a long one in parallel; every block's slot then follows from its *turn* in it.
 """
 
 import heapq
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from fractions import Fraction
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
+from cardledger.llm.deadlines import LAST_SLOT, assign_slots
 from cardledger.llm.documents import document_id, document_key
+from cardledger.llm.tasks import CHUNK_ROWS, map_partitions
+from cardledger.operators.joins import lookup
 from cardledger.operators.ordering import number_rows
 from cardledger.operators.sizes import shuffle_partitions
+from cardledger.sinks.scratch import materialize
 
-# Bounds the broadcast schedule, and with it how finely weights are met.
+# A period of up to so many slots is quicker to work out in sequence.
+SHORT_PERIOD = 10_000
+# How finely fractional weights are met.
 MAX_PERIOD = 50_000
 MAX_OWN_SOURCES = 1_000
 MIN_SLICE_ROWS = 500
 
-Weights = Mapping[str | None, float]
+# The key of the null source. The others are in hexadecimal, so they keep their order and come before it.
+_UNNAMED = "~"
 
+Weights = Mapping[str | None, float] | DataFrame
 
-def tempered_weights(documents: DataFrame, exponent: float = 0.5) -> dict[str | None, int]:
-    """Return weights that hold large sources back and can be met without repeating a document.
+
+def tempered_targets(documents: DataFrame, exponent: float = 0.5) -> DataFrame:
+    """Return per `source` a `weight` that holds large ones back and can be met without repeating a document.
 
     A source's share of the corpus is its size to the power `exponent`, but no more than it has. So small
-    sources are used up, all but a rounding remainder, and only the large ones lose documents. Sources too
-    small or too many for a weight of their own are weighed together with the null source, under `None`.
+    sources are used up, and only the large ones lose documents. The null source counts like any other.
     """
-    sizes = documents.groupBy(F.col("source").cast("string")).count()
+    sizes = materialize(documents.groupBy(F.col("source").cast("string")).count(), "source-sizes")
     total, tempered_total = sizes.agg(F.sum("count"), F.sum(F.pow("count", exponent))).first()
-    if not total:
-        return {}
-    wanted = F.least("count", F.round(F.pow("count", exponent) * (total / tempered_total))).cast("bigint")
-    targets = sizes.select("source", wanted.alias("wanted"))
-    all_wanted = targets.agg(F.sum("wanted")).first()[0]
-    periods = math.ceil(all_wanted / MAX_PERIOD)
-    large = targets.where(F.col("source").isNotNull() & (F.col("wanted") >= periods))
-    own = dict(large.orderBy(F.desc("wanted"), "source").take(MAX_OWN_SOURCES))
-    wanted_of = {**own, None: all_wanted - sum(own.values())}
-    return {source: count // periods for source, count in wanted_of.items() if count >= periods}
+    scale = total / tempered_total if total else 0
+    wanted = F.least("count", F.round(F.pow("count", exponent) * scale)).cast("bigint")
+    return sizes.select("source", wanted.alias("weight"))
+
+
+def tempered_weights(documents: DataFrame, exponent: float = 0.5) -> dict[str | None, int]:
+    """Return `tempered_targets` in memory. Sources beyond the largest are weighed together, under `None`."""
+    targets = tempered_targets(documents, exponent)
+    own = dict(targets.where("source IS NOT NULL").orderBy(F.desc("weight"), "source").take(MAX_OWN_SOURCES))
+    rest = (targets.agg(F.sum("weight")).first()[0] or 0) - sum(own.values())
+    return {**own, None: rest} if rest else own
 
 
 def whole_quotas(weights: Sequence[float]) -> list[int]:
-    """Return blocks per period in the weights' proportions: exactly if `MAX_PERIOD` allows, else rounded."""
+    """Return blocks per period in the weights' proportions: exactly if they are whole or `MAX_PERIOD` allows."""
     exact = [Fraction(weight).limit_denominator(10**12) for weight in weights]
     total = sum(exact)
-    period = min(math.lcm(*((weight / total).denominator for weight in exact)), MAX_PERIOD)
+    longest = total if all(weight.denominator == 1 for weight in exact) else MAX_PERIOD
+    period = min(math.lcm(*((weight / total).denominator for weight in exact)), longest)
     return [max(round(weight / total * period), 1) for weight in exact]
 
 
@@ -82,9 +93,11 @@ def schedule_mixture(
     Rows whose `source` is null or not among the weights form one source, weighed under `None`. Rows of a
     source without a positive weight get no slot; a weighed source without rows is ignored. Repeated rows
     count as separate documents, and `text`, which may be absent, only orders rows that share an id.
+    Past the end, a block still has a slot of its own between its release and its deadline.
 
     Args:
-        weights: relative shares of the blocks, for at most `MAX_PERIOD` sources.
+        weights: relative shares of the blocks: a mapping, or a table of `source` and a whole-number `weight`.
+            Shares so far apart that a deadline would not fit in 64 bits raise an error.
         block_size: the documents per block. A source's last block may have fewer.
         epochs: how often a source may be gone through, in the same order. A row is listed once for each.
 
@@ -92,37 +105,39 @@ def schedule_mixture(
         `document` (the input row as a struct), `weight` (its source's share), `epoch`, `block`, `place` (in
         the block), `release`, `deadline`, `slot` and `selected` (whether the slot lies before the end).
     """
-    if block_size < 1 or epochs < 1 or len(weights) > MAX_PERIOD or any(weight < 0 for weight in weights.values()):
-        raise ValueError(f"block size and epochs must be positive, with up to {MAX_PERIOD} weights of 0 or more")
-    source = F.col("source").cast("string")
-    stream = F.when(source.isin([name for name in weights if name is not None]), source).alias("stream")
-    sizes = dict(documents.groupBy(stream).count().collect())
-    plan, period, end = _period_plan(sizes, weights, block_size, epochs)
-
+    if block_size < 1 or epochs < 1 or not _are_valid(weights):
+        raise ValueError("block size and epochs must be positive, with weights of 0 or more, whole ones in a table")
+    sources, plan, period = _source_plan(documents, weights, block_size, epochs)
+    turns = _short_period(plan, period) if period <= SHORT_PERIOD else _long_period(plan, period)
+
+    def placed(blocks: DataFrame) -> DataFrame:
+        # A period that ends past the last slot is never begun a second time.
+        offset = F.expr("block div turns") * min(period, LAST_SLOT)
+        found = lookup(blocks.withColumn("turn", F.expr("block % turns")), turns, ["stream", "turn"])
+        return found.withColumns({name: offset + F.col(name) for name in ("release", "deadline", "slot")})
+
+    end = placed(plan.withColumn("block", F.col("blocks") * epochs)).agg(F.min("slot")).first()[0] or 0
     shuffled = documents.select(
         F.struct("*").alias("document"),
-        stream,
+        _source_key().alias("name"),
         F.xxhash64(F.lit(seed), "doc_id").alias("lot"),
         (document_key() if "text" in documents.columns else document_id()).alias("key"),
     )
-    slice_rows = max(sum(sizes.values()) // (2 * shuffle_partitions(documents)), MIN_SLICE_ROWS)
+    shuffled = lookup(shuffled, sources.drop("size"), ["name"])
+    total = sources.agg(F.sum("size")).first()[0] or 0
+    slice_rows = max(total // (2 * shuffle_partitions(documents)), MIN_SLICE_ROWS)
     ranked = number_rows(shuffled, "rank", ["lot", "key"], ["stream"], start=0, slice_rows=slice_rows)
     ranked = ranked.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(epochs - 1))))
-
-    plan = F.broadcast(documents.sparkSession.createDataFrame(plan))
-    planned = ranked.join(plan, F.col("stream").eqNullSafe(F.col("planned_stream")), "left")
-    planned = planned.withColumn("block", F.expr(f"epoch * blocks + rank div {block_size}"))
-    slot = F.expr(f"(block div quota) * {period} + slots[int(block % quota)]")
-    return planned.select(
+    return placed(ranked.withColumn("block", F.expr(f"epoch * blocks + rank div {block_size}"))).select(
         "document",
-        F.coalesce(F.col("quota") / max(period, 1), F.lit(0.0)).alias("weight"),
+        F.coalesce("weight", F.lit(0.0)).alias("weight"),
         "epoch",
         "block",
         (F.col("rank") % block_size).alias("place"),
-        F.expr(f"(block * {period}) div quota").alias("release"),
-        F.expr(f"((block + 1) * {period} + quota - 1) div quota").alias("deadline"),
-        slot.alias("slot"),
-        F.coalesce(slot < end, F.lit(False)).alias("selected"),
+        "release",
+        "deadline",
+        "slot",
+        F.coalesce(F.col("slot") < end, F.lit(False)).alias("selected"),
     )
 
 
@@ -134,20 +149,89 @@ def mix_sources(
     return schedule.where("selected").orderBy("slot", "place").select("document.*")
 
 
-def _period_plan(
-    sizes: Mapping[str | None, int], weights: Weights, block_size: int, epochs: int
-) -> tuple[pa.Table, int, int]:
-    """Return a row per scheduled source, the period, and the first slot for which there is no block."""
-    streams = sorted((name for name in sizes if weights.get(name)), key=lambda name: (name is None, name))
-    quotas = whole_quotas([weights[name] for name in streams])
-    slots, period = earliest_deadline_first(quotas), sum(quotas)
-    blocks = [math.ceil(Fraction(sizes[name], block_size)) for name in streams]
-    first_missing = (divmod(count * epochs, quota) for count, quota in zip(blocks, quotas))
-    end = min((periods * period + own[turn] for (periods, turn), own in zip(first_missing, slots)), default=0)
+def _are_valid(weights: Weights) -> bool:
+    if isinstance(weights, DataFrame):
+        return isinstance(weights.schema["weight"].dataType, IntegralType) and weights.where("weight < 0").isEmpty()
+    return all(weight >= 0 for weight in weights.values())
+
+
+def _source_key() -> Column:
+    return F.coalesce(F.hex(F.col("source").cast("string")), F.lit(_UNNAMED))
+
+
+def _source_plan(
+    documents: DataFrame, weights: Weights, block_size: int, epochs: int
+) -> tuple[DataFrame, DataFrame, int]:
+    """Return a row per source, a row per scheduled stream, and the period. Unlisted sources share a stream."""
+    if isinstance(weights, DataFrame):
+        listed = weights.groupBy(_source_key().alias("stream")).agg(F.sum("weight").alias("turns"))
+    else:
+        names = documents.sparkSession.createDataFrame(pa.table({"source": pa.array(list(weights), pa.string())}))
+        listed = names.withColumn("stream", _source_key())
+    sizes = documents.groupBy(_source_key().alias("name")).agg(F.count("*").alias("size"))
+    sources = sizes.join(listed.select("stream"), F.col("name") == F.col("stream"), "left").fillna(_UNNAMED, "stream")
+    sources = materialize(sources, "source-streams")
+    streams = sources.groupBy("stream").agg(F.expr(f"(sum(size) + {block_size - 1}) div {block_size}").alias("blocks"))
+    streams = streams.join(listed, "stream")
+    plan, period = _table_quotas(streams) if isinstance(weights, DataFrame) else _mapped_quotas(streams, weights)
+    if period > SHORT_PERIOD:
+        # Nothing before the end depends on a source's turns after the first for which it has no block.
+        plan = plan.withColumn("turns", F.least("turns", F.col("blocks") * epochs + 1))
+    return materialize(lookup(sources, plan.drop("quota"), ["stream"]), "source-plan"), plan, period
+
+
+def _table_quotas(streams: DataFrame) -> tuple[DataFrame, int]:
+    """As `_mapped_quotas`, for streams that come with their `turns`. Only the period is held in memory."""
+    plan = materialize(streams.where("turns > 0"), "stream-quotas")
+    period = plan.agg(F.sum("turns")).first()[0] or 0
+    return plan.withColumns({"quota": F.hex("turns"), "weight": F.col("turns") / max(period, 1)}), period
+
+
+def _mapped_quotas(streams: DataFrame, weights: Mapping[str | None, float]) -> tuple[DataFrame, int]:
+    """Return the weighed streams and the period. `quota` is in hexadecimal, since it may exceed 64 bits."""
+    weighed = [stream for stream in streams.collect() if weights[stream.source]]
+    quotas = whole_quotas([weights[stream.source] for stream in weighed])
+    period = sum(quotas)
+    if any(stream.blocks * period > LAST_SLOT * quota for stream, quota in zip(weighed, quotas)):
+        raise ValueError("the weights are so far apart that a deadline would not fit in 64 bits")
     plan = {
-        "planned_stream": pa.array(streams, pa.string()),
-        "quota": pa.array(quotas, pa.int64()),
-        "blocks": pa.array(blocks, pa.int64()),
-        "slots": pa.array(slots, pa.list_(pa.int32())),
+        "stream": pa.array([stream.stream for stream in weighed], pa.string()),
+        "blocks": pa.array([stream.blocks for stream in weighed], pa.int64()),
+        "turns": pa.array([min(quota, LAST_SLOT) for quota in quotas], pa.int64()),
+        "quota": pa.array([f"{quota:X}" for quota in quotas], pa.string()),
+        "weight": pa.array([quota / period for quota in quotas], pa.float64()),
     }
-    return pa.table(plan), period, end
+    return streams.sparkSession.createDataFrame(pa.table(plan)), period
+
+
+def _window(turn: int, quota: int, period: int) -> tuple[int, int]:
+    """Return the release and the deadline of a source's turn."""
+    return turn * period // quota, ((turn + 1) * period + quota - 1) // quota
+
+
+def _short_period(plan: DataFrame, period: int) -> DataFrame:
+    """Return `release`, `deadline` and `slot` per `stream` and `turn`. There are no more streams than slots."""
+    quotas = dict(sorted(plan.select("stream", "turns").collect()))
+    numbers = ("turn", "release", "deadline", "slot")
+    schema = pa.schema({"stream": pa.string(), **dict.fromkeys(numbers, pa.int64())})
+    turns = [
+        dict(zip(schema.names, (stream, turn, *_window(turn, quotas[stream], period), slot)))
+        for stream, slots in zip(quotas, earliest_deadline_first(list(quotas.values())))
+        for turn, slot in enumerate(slots)
+    ]
+    return plan.sparkSession.createDataFrame(pa.Table.from_pylist(turns, schema))
+
+
+def _long_period(plan: DataFrame, period: int) -> DataFrame:
+    """As `_short_period`, for any number of slots and streams."""
+
+    def windows(runs: Iterator[tuple]) -> Iterator[tuple]:
+        for stream, digits, turns, first in runs:
+            quota = int(digits, 16)
+            for turn in range(first, min(first + CHUNK_ROWS, turns)):
+                yield stream, turn, *_window(turn, quota, period)
+
+    firsts = F.explode(F.sequence(F.lit(0), F.col("turns") - 1, F.lit(CHUNK_ROWS))).alias("first")
+    runs = plan.select("stream", "quota", "turns", firsts).repartition(shuffle_partitions(plan), "stream", "first")
+    blocks = map_partitions(runs, windows, "stream string, turn bigint, release bigint, deadline bigint")
+    return materialize(assign_slots(blocks), "period")

@@ -5,8 +5,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from cardledger.llm import mixing
+from cardledger.llm import deadlines, mixing
 from cardledger.llm.mixing import earliest_deadline_first, mix_sources, schedule_mixture, tempered_weights, whole_quotas
+from cardledger.llm.queries import source_mixture
 from tests.llm.corpus import documents, odd_records
 from tests.support import bag, rows
 
@@ -16,6 +17,16 @@ def corpus(spark, sizes):
     return documents(spark, [(doc_id, "", "en", source) for doc_id, source in enumerate(sources)])
 
 
+def placements(given_rows, weights, **options):
+    schedule = schedule_mixture(given_rows, weights, **options)
+    return bag(schedule.select("document.doc_id", *schedule.columns[1:]))
+
+
+def tempered_schedule(spark, folder, sizes):
+    corpus(spark, sizes).write.parquet(f"{folder}/documents.parquet")
+    return source_mixture(spark, str(folder))
+
+
 def assert_fair(sequence, weights):
     """After every block, each source is less than one block from its share."""
     served, total = Counter(), sum(weights.values())
@@ -60,11 +71,26 @@ def test_rows_come_out_whole_and_in_one_order_however_they_were_partitioned(spar
     assert_fair([row[3] for row in mixed], weights)
 
 
-def test_tempered_weights_cut_only_large_sources_and_pool_the_tail(spark, monkeypatch):
+def test_tempered_weights_cut_only_large_sources(spark):
     given_rows = corpus(spark, {"hot": 400, "b": 25, "c": 4, None: 1})
     assert tempered_weights(given_rows) == {"hot": round(430 * 20 / 28), "b": 25, "c": 4, None: 1}
-    monkeypatch.setattr(mixing, "MAX_PERIOD", 70)
-    assert tempered_weights(given_rows) == {"hot": 61, "b": 5, None: 1}
+
+
+def test_rare_and_null_sources_are_kept_whole_beside_a_large_one(spark, tmp_path):
+    small = {"odd": 41, "rare": 1, None: 1}
+    schedule = tempered_schedule(spark, tmp_path, {"hot": 110_000, **small})
+    kept = dict(rows(schedule.where("selected").groupBy("source").count()))
+    assert kept.pop("hot") < 110_000 and kept == small
+
+
+@pytest.mark.parametrize("quotas", [[301, 97, 97, 13, 5, 2, 1], [*range(1, 25), *[1] * 60, 150]])
+def test_a_period_worked_out_in_parallel_equals_the_sequential_one(spark, monkeypatch, quotas):
+    weights = dict(zip([None, "", "é", *map(str, range(len(quotas)))], quotas))
+    given_rows = corpus(spark, {source: 3 * quota for source, quota in weights.items()})
+    sequential = placements(given_rows, weights, block_size=2, epochs=2)
+    monkeypatch.setattr(mixing, "SHORT_PERIOD", 0)
+    monkeypatch.setattr(deadlines, "MIN_BAND_BLOCKS", 1)
+    assert placements(given_rows, weights, block_size=2, epochs=2) == sequential
 
 
 def test_odd_and_repeated_rows_each_get_a_slot(spark):
