@@ -30,7 +30,6 @@ from cardledger.sinks.scratch import materialize
 SHORT_PERIOD = 10_000
 # How finely fractional weights are met.
 MAX_PERIOD = 50_000
-MAX_OWN_SOURCES = 1_000
 MIN_SLICE_ROWS = 500
 
 # The key of the null source. The others are in hexadecimal, so they keep their order and come before it.
@@ -53,11 +52,8 @@ def tempered_targets(documents: DataFrame, exponent: float = 0.5) -> DataFrame:
 
 
 def tempered_weights(documents: DataFrame, exponent: float = 0.5) -> dict[str | None, int]:
-    """Return `tempered_targets` in memory. Sources beyond the largest are weighed together, under `None`."""
-    targets = tempered_targets(documents, exponent)
-    own = dict(targets.where("source IS NOT NULL").orderBy(F.desc("weight"), "source").take(MAX_OWN_SOURCES))
-    rest = (targets.agg(F.sum("weight")).first()[0] or 0) - sum(own.values())
-    return {**own, None: rest} if rest else own
+    """Return all of `tempered_targets` in memory, to be read or adjusted. With many sources, mix by the table."""
+    return dict(tempered_targets(documents, exponent).collect())
 
 
 def whole_quotas(weights: Sequence[float]) -> list[int]:

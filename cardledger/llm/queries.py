@@ -9,7 +9,7 @@ from cardledger.llm.decontamination import find_contamination
 from cardledger.llm.documents import is_held_out, read_corpus_table
 from cardledger.llm.language import identify_language, train_language_model
 from cardledger.llm.licenses import scan_licenses
-from cardledger.llm.mixing import schedule_mixture, tempered_weights
+from cardledger.llm.mixing import schedule_mixture, tempered_targets
 from cardledger.llm.pii import PLAIN_KINDS, find_personal_data
 from cardledger.llm.quality import assess_quality, fit_references
 from cardledger.llm.simhash import find_near_duplicates
@@ -86,7 +86,7 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its window and slot in a mixture that holds the largest sources back, and whether it is used."""
     documents = read_corpus_table(spark, data_dir, "documents").select("doc_id", "source")
-    schedule = schedule_mixture(documents, tempered_weights(documents))
+    schedule = schedule_mixture(documents, tempered_targets(documents))
     return schedule.select("document.*", "weight", "block", "release", "deadline", "slot", "selected")
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cardledger.llm.decontamination import drop_contaminated
 from cardledger.llm.documents import read_corpus_table
-from cardledger.llm.mixing import mix_sources, tempered_weights
+from cardledger.llm.mixing import mix_sources, tempered_targets
 from cardledger.llm.quality import drop_low_quality, fit_references
 from cardledger.llm.queries import default_tokenizer_file
 from cardledger.llm.simhash import drop_near_duplicates
@@ -41,7 +41,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Interleave the sources, leaving out what the largest have beyond their tempered shares."""
-    return mix_sources(docs, tempered_weights(docs))
+    return mix_sources(docs, tempered_targets(docs))
 
 
 def write_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str, folder: str | None = None) -> DataFrame:

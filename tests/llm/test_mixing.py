@@ -93,6 +93,24 @@ def test_a_period_worked_out_in_parallel_equals_the_sequential_one(spark, monkey
     assert placements(given_rows, weights, block_size=2, epochs=2) == sequential
 
 
+def test_each_of_many_sources_has_its_own_weight_and_slots(spark, tmp_path, as_if_large):
+    sizes = {**{f"large{n:04}": 9 for n in range(1_100)}, **{f"small{n:04}": 1 for n in range(3_300)}}
+    targets = {source: min(size, 6) for source, size in sizes.items()}
+    placed = rows(tempered_schedule(spark, tmp_path, sizes).where("selected"), "slot source weight")
+    slots = zip(targets, earliest_deadline_first(list(targets.values())))
+    expected = sorted((slot, source, targets[source] / 9_900) for source, own in slots for slot in own)
+    assert sorted(placed)[:9_900] == expected
+
+
+def test_a_table_of_weights_mixes_like_a_mapping(spark):
+    given_rows = corpus(spark, {"a": 30, "unlisted": 4, None: 3, "banned": 2})
+    weights = {"a": 4, None: 2, "banned": 0, "absent": 5}
+    table = spark.createDataFrame(list(weights.items()), "source string, weight bigint")
+    assert placements(given_rows, table) == placements(given_rows, weights)
+    with pytest.raises(ValueError, match="weights"):
+        schedule_mixture(given_rows, table.selectExpr("source", "weight / 3 AS weight"))
+
+
 def test_odd_and_repeated_rows_each_get_a_slot(spark):
     given_rows = documents(spark, odd_records())
     assert bag(mix_sources(given_rows, Counter(source for *_, source in odd_records()))) == bag(given_rows)
