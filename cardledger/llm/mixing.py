@@ -28,8 +28,6 @@ from cardledger.sinks.scratch import materialize
 
 # A period of up to so many slots is quicker to work out in sequence.
 SHORT_PERIOD = 10_000
-# How finely fractional weights are met.
-MAX_PERIOD = 50_000
 MIN_SLICE_ROWS = 500
 
 # The key of the null source. The others are in hexadecimal, so they keep their order and come before it.
@@ -57,12 +55,12 @@ def tempered_weights(documents: DataFrame, exponent: float = 0.5) -> dict[str |
 
 
 def whole_quotas(weights: Sequence[float]) -> list[int]:
-    """Return blocks per period in the weights' proportions: exactly if they are whole or `MAX_PERIOD` allows."""
-    exact = [Fraction(weight).limit_denominator(10**12) for weight in weights]
-    total = sum(exact)
-    longest = total if all(weight.denominator == 1 for weight in exact) else MAX_PERIOD
-    period = min(math.lcm(*((weight / total).denominator for weight in exact)), longest)
-    return [max(round(weight / total * period), 1) for weight in exact]
+    """Return the fewest blocks per period that are exactly in the weights' proportions."""
+    exact = [_as_fraction(weight) for weight in weights]
+    scale = math.lcm(*(weight.denominator for weight in exact))
+    quotas = [int(weight * scale) for weight in exact]
+    common = math.gcd(*quotas)
+    return [quota // common for quota in quotas]
 
 
 def earliest_deadline_first(quotas: Sequence[int]) -> list[list[int]]:
@@ -145,6 +143,13 @@ def mix_sources(
     return schedule.where("selected").orderBy("slot", "place").select("document.*")
 
 
+def _as_fraction(weight: float) -> Fraction:
+    """Read a float as the simple fraction that gives it, such as a third, or else digit for digit."""
+    written = Fraction(str(weight))
+    simple = written.limit_denominator(10**6)
+    return simple if isinstance(weight, float) and float(simple) == weight else written
+
+
 def _are_valid(weights: Weights) -> bool:
     if isinstance(weights, DataFrame):
         return isinstance(weights.schema["weight"].dataType, IntegralType) and weights.where("weight < 0").isEmpty()

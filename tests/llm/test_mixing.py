@@ -42,9 +42,11 @@ def test_a_period_is_filled_and_never_strays_by_a_whole_block(quotas):
     assert_fair([by_slot[slot] for slot in range(sum(quotas))], dict(enumerate(quotas)))
 
 
-def test_weights_become_the_smallest_exact_quotas_or_are_rounded():
+def test_weights_become_the_smallest_exact_quotas():
     assert whole_quotas([0.5, 0.3, 0.2]) == whole_quotas([50, 30, 20]) == [5, 3, 2]
-    assert whole_quotas([1, 1e-9]) == [mixing.MAX_PERIOD, 1]
+    assert whole_quotas([1, 1e-9]) == [10**9, 1]
+    assert whole_quotas([1, 1e-13]) == [10**13, 1]
+    assert whole_quotas([1 / 2, 1 / 3, 1 / 6]) == [3, 2, 1]
 
 
 def test_a_hot_source_is_sliced_and_the_mixture_is_fair_until_a_source_runs_out(spark, monkeypatch):
@@ -111,6 +113,21 @@ def test_a_table_of_weights_mixes_like_a_mapping(spark):
         schedule_mixture(given_rows, table.selectExpr("source", "weight / 3 AS weight"))
 
 
+def test_a_tiny_weight_does_not_end_the_mixture_early(spark):
+    assert mix_sources(corpus(spark, {"a": 125_000, "b": 1}), {"a": 1, "b": 8e-6}).count() == 125_001
+
+
+def test_a_period_beyond_64_bits_gives_every_block_a_slot_in_its_window(spark):
+    given_rows, weights = corpus(spark, {"a": 300, "b": 300, "c": 300}), {"a": 2**0.5, "b": 3**0.5, "c": 5**0.5 / 1e9}
+    placed = sorted(rows(schedule_mixture(given_rows, weights), "slot release deadline document.source selected"))
+    assert len({slot for slot, release, deadline, *_ in placed if release <= slot < deadline}) == 900
+    used = {slot: source for slot, _, _, source, selected in placed if selected}
+    assert list(used) == list(range(len(used))) and Counter(used.values())["b"] == 300
+    assert_fair(used.values(), dict(zip(weights, whole_quotas(list(weights.values())))))
+    with pytest.raises(ValueError, match="64 bits"):
+        schedule_mixture(given_rows, {"a": 1, "b": 1e-30})
+
+
 def test_odd_and_repeated_rows_each_get_a_slot(spark):
     given_rows = documents(spark, odd_records())
     assert bag(mix_sources(given_rows, Counter(source for *_, source in odd_records()))) == bag(given_rows)
