@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardledger.llm.arrays import array_sum, let, merged_spans, running
+from cardledger.llm.arrays import array_sum, let, merged_spans, positions, running
 from cardledger.llm.documents import document_id, document_text
 
 MIN_SCORE = 0.5
@@ -167,16 +167,15 @@ def find_personal_data(
 
 
 def _spans_of(text: Column, recognizer: Recognizer, min_score: float) -> Column:
-    """Locate matches by adding up their lengths and those of the gaps between them, which also give the context."""
+    """Locate matches by adding up their lengths and those of the gaps between them."""
 
     def located(matches: Column, gaps: Column) -> Column:
         def span(end: Column, at: Column) -> Column:
-            before, after = F.right(gaps[at], F.lit(CONTEXT_BEFORE)), F.left(gaps[at + 1], F.lit(CONTEXT_AFTER))
             described = F.struct(
                 F.lit(recognizer.kind).alias("kind"),
                 (end - F.length(matches[at])).alias("start"),
                 end.alias("end"),
-                _score(recognizer, F.concat_ws(" ", before, after)).alias("score"),
+                let(_context(matches, gaps, at), lambda context: _score(recognizer, context)).alias("score"),
             )
             return F.when(recognizer.confirm(matches[at]), described)
 
@@ -191,6 +190,27 @@ def _spans_of(text: Column, recognizer: Recognizer, min_score: float) -> Column:
     return let(F.regexp_extract_all(text, F.lit(recognizer.pattern), 0), if_any)
 
 
+def _context(matches: Column, gaps: Column, at: Column) -> Column:
+    """The text on both sides of a match, neighbouring matches included.
+
+    It is put together from the nearest pieces, because `substring` would walk the text from its start for
+    every match. No match is empty, so a window reaches no more neighbours than it has characters.
+    """
+
+    def further_back(text: Column, step: Column) -> Column:
+        longer = F.right(F.concat(gaps[at - step - 1], matches[at - step - 1], text), F.lit(CONTEXT_BEFORE))
+        return F.when(F.length(text) < CONTEXT_BEFORE, longer).otherwise(text)
+
+    def further_on(text: Column, step: Column) -> Column:
+        longer = F.left(F.concat(text, matches[at + step + 1], gaps[at + step + 2]), F.lit(CONTEXT_AFTER))
+        return F.when(F.length(text) < CONTEXT_AFTER, longer).otherwise(text)
+
+    earlier, later = F.least(at, F.lit(CONTEXT_BEFORE)), F.least(F.size(matches) - at - 1, F.lit(CONTEXT_AFTER))
+    before = F.aggregate(positions(earlier), F.right(gaps[at], F.lit(CONTEXT_BEFORE)), further_back)
+    after = F.aggregate(positions(later), F.left(gaps[at + 1], F.lit(CONTEXT_AFTER)), further_on)
+    return F.concat_ws(" ", before, after)
+
+
 def _score(recognizer: Recognizer, context: Column) -> Column:
     def mentions(words: str) -> Column:
         return context.rlike(rf"(?iu)(?<!\p{{L}})(?:{words})(?!\p{{L}})").cast("int")

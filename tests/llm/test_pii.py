@@ -80,6 +80,21 @@ def test_checksums_confirm_and_context_words_decide_the_doubtful_kinds(spark):
     assert [masked for _, masked in scan(spark, *expected)] == list(expected.values())
 
 
+def test_context_reaches_past_neighbouring_proposals_to_the_edge_of_its_window(spark):
+    # The numbers and the secret are made up for the test.
+    pair = "555-010-4477, 555-010-4478"
+    expected = {
+        f"Phone: {pair}": "Phone: [LOCAL_PHONE], [LOCAL_PHONE]",
+        "aws_secret_access_key = 0a1b2c3d4e5f0a1b2c3d4e5f": "aws_secret_access_key = [SECRET]",
+        "routing 123456789, 123456780": "routing 123456789, [ROUTING_NUMBER]",
+        f"Phone: 😀😀😀😀 {pair}, 555-010-4479": "Phone: 😀😀😀😀 [LOCAL_PHONE], [LOCAL_PHONE], [LOCAL_PHONE]",
+        f"Phone: 😀😀😀😀😀 {pair}, 555-010-4479": "Phone: 😀😀😀😀😀 [LOCAL_PHONE], [LOCAL_PHONE], 555-010-4479",
+        f"{pair} phone": "[LOCAL_PHONE], [LOCAL_PHONE] phone",
+        f"{pair}, phone": "555-010-4477, [LOCAL_PHONE], phone",
+    }
+    assert [masked for _, masked in scan(spark, *expected)] == list(expected.values())
+
+
 def test_context_moves_the_score_of_a_plain_kind_but_never_drops_it(spark):
     found = scan(spark, "server 10.0.0.1", "see 10.0.0.1", "version 10.0.0.1")
     assert [span["score"] for (span,), _ in found] == [0.95, 0.6, 0.35]
