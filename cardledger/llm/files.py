@@ -1,19 +1,12 @@
 """Binary files that tasks stream to and from shared storage: a mounted folder, HDFS or an object store."""
 
-import posixpath
-import re
-import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
-from urllib.parse import quote
+from contextlib import AbstractContextManager
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import SparkSession
 
 from cardledger.sinks.folders import Folder
-
-BUFFER_BYTES = 1 << 20
+from cardledger.sinks.task_files import locate, whole_file
 
 
 def qualified(spark: SparkSession, path: str) -> str:
@@ -24,34 +17,15 @@ def qualified(spark: SparkSession, path: str) -> str:
 
 def new_folder(spark: SparkSession, path: str) -> str:
     """Create a folder that must not exist yet, and return its full URI."""
-    file_system, folder = Folder(spark, path).locate()
-    if file_system.exists(folder):
-        raise FileExistsError(path)
-    file_system.mkdirs(folder)
-    return qualified(spark, path)
-
+    return Folder(spark, path).create()
 
-@contextmanager
-def create_file(uri: str) -> Iterator[pa.NativeFile]:
-    """Write a file that appears under its name only once it is whole.
 
-    Each attempt of a task writes under a hidden name of its own, so a lost or repeated attempt never leaves
-    a partial or second copy where readers look.
-    """
-    file_system, path = _locate(uri)
-    hidden = posixpath.join(posixpath.dirname(path), f"_attempt-{uuid.uuid4().hex}")
-    with file_system.open_output_stream(hidden, compression=None, buffer_size=BUFFER_BYTES) as stream:
-        yield stream
-    file_system.move(hidden, path)
+def create_file(uri: str) -> AbstractContextManager[pa.NativeFile]:
+    """Write a file that appears under its name only once it is whole."""
+    return whole_file(*locate(uri))
 
 
 def open_file(uri: str) -> pa.NativeFile:
     """Open a file for reading, in sequence or at any offset."""
-    file_system, path = _locate(uri)
+    file_system, path = locate(uri)
     return file_system.open_input_file(path)
-
-
-def _locate(uri: str) -> tuple[fs.FileSystem, str]:
-    if uri.startswith(("file:", "/")):
-        return fs.LocalFileSystem(), re.sub("^file:/+", "/", uri)
-    return fs.FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", uri), safe=":/@"))

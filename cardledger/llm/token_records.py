@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardledger.llm.documents import document_id, document_text
-from cardledger.llm.files import BUFFER_BYTES, create_file, new_folder, open_file, qualified
+from cardledger.llm.files import create_file, new_folder, open_file, qualified
 from cardledger.llm.framing import (
     INDEX_ENTRY,
     INDEX_ENTRY_BYTES,
@@ -39,6 +39,7 @@ from cardledger.llm.tasks import chunked, map_partitions
 from cardledger.llm.tokenizing import TextEncoder
 from cardledger.operators.ordering import running_total
 from cardledger.sinks.scratch import materialize
+from cardledger.sinks.task_files import BUFFER_BYTES
 
 SHARD_TEXT_BYTES = 160 << 20
 # The larger a batch, the fewer of its words are distinct and have to be looked up one by one.

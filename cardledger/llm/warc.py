@@ -16,12 +16,13 @@ from urllib.parse import quote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardledger.llm.files import BUFFER_BYTES, create_file, new_folder, open_file
+from cardledger.llm.files import create_file, new_folder, open_file
 from cardledger.llm.tasks import map_partitions
 from cardledger.llm.warc_format import CorruptArchive, Damage, WarcRecord, encode_record, read_records, salvage_records
 from cardledger.operators.joins import lookup
 from cardledger.sinks.folders import Folder
 from cardledger.sinks.scratch import materialize
+from cardledger.sinks.task_files import BUFFER_BYTES
 
 MIN_REVISIT_BYTES = 100
 # The profile that the WARC standard defines for a record whose payload equals an earlier one's.

@@ -26,10 +26,9 @@ from cardledger.outcome import reported
 from cardledger.plans.reports import live_reports, owned_summaries
 from cardledger.settlement import calculation
 from cardledger.settlement.calculation import Fees, summaries_from_settlement
-from cardledger.sinks.csv_files import write_package_part
+from cardledger.sinks.package_files import PackageFolder
 from cardledger.sinks.scratch import materialize
 from cardledger.sinks.versions import ADDED, VERSION_COLUMN, VersionedFolder
-from cardledger.sources.csv_files import read_package_part
 from cardledger.sources.warehouse import Warehouse
 
 INPUTS = ["report_defs", "companies", "report_month", *calculation.INPUTS]
@@ -75,8 +74,8 @@ def export_report_packages(
         stated = statements(owned_summaries(in_period(summaries.read(), period), reports, companies), ledger, period)
         with _versions(spark, output_folder, environment, period).publish(ADDED) as folder:
             packages = f"{folder}/packages"
-            _write_parts(stated, report_lines(reports, cards, period), packages)
-            contents = _measure(reports, settled, packages)
+            written = _write_parts(stated, report_lines(reports, cards, period), packages)
+            contents = _measure(reports, settled, *written, packages)
             contents.write.parquet(f"{folder}/contents")
         return spark.read.schema(contents.schema).parquet(f"{folder}/contents")
 
@@ -110,23 +109,28 @@ def _package_name() -> Column:
     return F.when(report_id.rlike(r"\A[A-Z][A-Z0-9-]{0,62}\z"), report_id).otherwise(F.sha2(report_id, 256))
 
 
-def _write_parts(stated: DataFrame, lines: DataFrame, packages: str) -> None:
+def _write_parts(stated: DataFrame, lines: DataFrame, packages: str) -> tuple[DataFrame, DataFrame]:
+    """Write both parts of every package, and return them as read back from the files."""
+    folder = PackageFolder(stated.sparkSession, packages)
     stated = stated.withColumns({"package": _package_name(), "content": F.xxhash64(*STATEMENT_PART)})
-    write_package_part(materialize(stated, "statements"), STATEMENT_PART, ["content"], packages, "statement")
-    write_package_part(lines.withColumn("package", _package_name()), LINES_PART, ["line_no"], packages, "card_lines")
+    return (
+        folder.add_part("statement", materialize(stated, "statements"), STATEMENT_PART, ["content"]),
+        folder.add_part("card_lines", lines.withColumn("package", _package_name()), LINES_PART, ["line_no"]),
+    )
 
 
-def _measure(reports: DataFrame, settled: DataFrame, packages: str) -> DataFrame:
+def _measure(
+    reports: DataFrame, settled: DataFrame, statement_records: DataFrame, line_records: DataFrame, packages: str
+) -> DataFrame:
     def total(column: str) -> Column:
         return money_sum(F.col(column).cast(MONEY))
 
-    spark = reports.sparkSession
-    stated = read_package_part(spark, packages, "statement", STATEMENT_PART).groupBy("report_id").agg(
+    stated = statement_records.groupBy("report_id").agg(
         F.count("*").alias("statement_rows"),
         total("total_breakage").alias("stated_breakage"),
         total("breakage_owed").alias("breakage_owed"),
     )
-    lines = read_package_part(spark, packages, "card_lines", LINES_PART).groupBy("report_id").agg(
+    lines = line_records.groupBy("report_id").agg(
         F.count("*").alias("card_rows"), total("breakage").alias("card_breakage")
     )
     origins = settled.select("report_id", F.lit("settled").alias("origin"))

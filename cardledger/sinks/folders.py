@@ -21,6 +21,14 @@ class Folder:
         file_system, path = self.locate()
         return file_system.isDirectory(path)
 
+    def create(self) -> str:
+        """Create this folder, which must not exist yet, and return its full URI."""
+        file_system, path = self.locate()
+        if file_system.exists(path):
+            raise FileExistsError(self.path)
+        file_system.mkdirs(path)
+        return file_system.makeQualified(path).toString()
+
     def find(self, pattern: str) -> list[str]:
         """Return the full paths below this folder that match a glob pattern."""
         file_system, path = (self / pattern).locate()

@@ -101,6 +101,14 @@ def test_exporting_one_report_again_gives_the_same_package_and_leaves_the_others
         export_report_packages(warehouse, output, RUN_DATE, "r")
 
 
+def test_package_folders_are_neither_committed_nor_listed_one_by_one(warehouse, executed_plans, tmp_path):
+    exported = export_report_packages(warehouse, str(tmp_path / "out"), RUN_DATE)
+    assert sorted(rows(exported, "report_id statement_rows card_rows")) == [("R", 1, 3), ("a/b", 1, 1)]
+    assert len(list(tmp_path.glob("out/**/package=*/part=*/*.csv"))) == 4
+    plans = "".join(executed_plans())
+    assert ", CSV, " not in plans and "Scan csv" not in plans
+
+
 def test_a_loss_is_carried_over_year_ends_and_gaps_until_it_is_covered(spark):
     earnings = [(112019, 10), (122019, -30), (12020, 5), (32020, None), (42020, 40)]
     columns = "report_id month_year current_month_breakage"
